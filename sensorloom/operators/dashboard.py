@@ -37,6 +37,10 @@ _EVENT_DETAILS = (
     "error_description",
 )
 
+# Where the warning lines on the temperature (°C) and vibration (mm/s) charts start out.
+TEMP_LINE = 80.0
+VIBRATION_LINE = 5.0
+
 # Added to a series' range, so that a constant series scales to 0 instead of dividing by it.
 _RANGE_PADDING = 0.001
 
@@ -82,7 +86,9 @@ def trend_series(hourly: DataFrame, machines: Choice = None, sites: Choice = Non
     return series.orderBy(*ascending(["hour_timestamp", "machine_id"]))
 
 
-def threshold_breaches(hourly: DataFrame, temp: float = 80.0, vibration: float = 5.0) -> DataFrame:
+def threshold_breaches(
+    hourly: DataFrame, temp: float = TEMP_LINE, vibration: float = VIBRATION_LINE
+) -> DataFrame:
     """Mark the hours above the viewer's warning lines. These never affect the health grade."""
     return hourly.select(
         *HOUR_KEY,

@@ -15,7 +15,9 @@ REGISTER_DATES = ("install_date", "last_maintenance")
 
 
 def parse_reading_time(df: DataFrame) -> DataFrame:
-    """Replace the `timestamp` text with the UTC time `reading_timestamp`."""
+    """Replace the `timestamp` text with the UTC time `reading_timestamp`, unless a loader has."""
+    if "reading_timestamp" in df.columns:
+        return df
     parsed = df.withColumn("timestamp", parse_utc("timestamp"))
     return parsed.withColumnRenamed("timestamp", "reading_timestamp")
 

@@ -30,12 +30,6 @@ def dates_in(df: DataFrame) -> list[date | None]:
     return [row[0] for row in df.select(READING_DATE).distinct().collect()]
 
 
-def on_dates(dates: Collection[date | None]) -> Column:
-    """A filter for these reading dates that prunes folders. None selects the undated rows."""
-    listed = F.col(READING_DATE).isin([day for day in dates if day is not None])
-    return listed | F.col(READING_DATE).isNull() if None in dates else listed
-
-
 def folder_of(path: str, day: date | None) -> str:
     """The folder in which the table at `path` keeps a date."""
     return files.join(path, f"{READING_DATE}={day or _NO_DATE}")
@@ -67,7 +61,13 @@ def write_by_date(readings: DataFrame, path: str) -> DataFrame:
 
 def reload_date(readings: DataFrame, path: str, day: date | None) -> None:
     """Replace one date's folder with that date's `readings`, leaving all others untouched."""
-    replace_partitions(with_reading_date(readings).filter(on_dates([day])), path, READING_DATE)
+    spark, folder = readings.sparkSession, folder_of(path, day)
+    old_files = set(files.find(spark, folder, "part-*"))
+    rows = with_reading_date(readings).filter(F.col(READING_DATE).eqNullSafe(day))
+    replace_partitions(rows, path, READING_DATE)
+    # Spark leaves a folder as it is when there are no rows for it.
+    if old_files & set(files.find(spark, folder, "part-*")):
+        replace_table(readings.limit(0), folder)
 
 
 def reading_extent() -> list[Column]:

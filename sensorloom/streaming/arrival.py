@@ -41,6 +41,11 @@ def read_arrivals(spark: SparkSession, root: str) -> Load:
     return split_outcomes(read_dates(spark, files.join(root, "rows"), _STORED))
 
 
+def watch_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the readings that `ingest_on_arrival` commits, to feed the live tables from."""
+    return split_outcomes(spark.readStream.schema(_STORED).parquet(files.join(root, "rows"))).accepted
+
+
 def daily_arrivals(accepted: DataFrame) -> DataFrame:
     """How many readings each machine has on each date, and the times they span."""
     days = accepted.groupBy("machine_id", READING_DATE)
