@@ -9,6 +9,7 @@ from sensorloom.functions.clock import DAY, floor_time
 from sensorloom.functions.columns import has_status
 from sensorloom.operators.hourly import by_hour
 from sensorloom.operators.staging import on_timeline, with_values
+from sensorloom.session import shuffle_tasks
 
 # 2^14 HyperLogLog buckets: a standard error of 0.8% from at most 8 KB.
 _HLL_BITS = 14
@@ -62,8 +63,10 @@ def approx_sensor_percentiles(stg: DataFrame) -> DataFrame:
         )
         for sensor in _SENSORS
     ]
+    # One task merges a sketch from every scan task, so their number must not grow with the data.
     return (
-        stg.groupBy("model")
+        stg.coalesce(shuffle_tasks(stg.sparkSession))
+        .groupBy("model")
         .agg(F.array(*summaries).alias("summaries"))
         .select("model", F.inline("summaries"))
         .filter(F.col("value_count") > 0)

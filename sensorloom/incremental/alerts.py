@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from sensorloom import schemas
 from sensorloom.config import AnomalyRules
-from sensorloom.functions.clock import HOUR, slot_of
+from sensorloom.incremental.footprint import MACHINE_HOUR, with_hour
 from sensorloom.incremental.tables import BATCH, BatchLog, MergedTable, Revision
 from sensorloom.operators.anomalies import drop_glitches, int_anomaly_detection
 from sensorloom.operators.joins import broadcast_if_small, join_null_safe
 from sensorloom.sources.dated import READING_DATE, with_reading_date
 
-_MACHINE_HOUR = ["machine_id", "hour"]
-
 
 class AlertFeed(MergedTable):
     """Adds, changes and withdraws alerts by detecting again in just the hours a batch affects.
@@ -39,7 +37,7 @@ class AlertFeed(MergedTable):
     def revise(self, batch: DataFrame, batch_id: str) -> Revision:
         dated = with_reading_date(batch)
         self.readings.append(dated, batch_id)
-        counts = _with_hour(drop_glitches(dated)).groupBy(*_MACHINE_HOUR, READING_DATE)
+        counts = with_hour(drop_glitches(dated)).groupBy(*MACHINE_HOUR, READING_DATE)
         self._index.append(counts.agg(F.count("*").alias("n")), batch_id)
 
         needed = broadcast_if_small(self._hours_needed(batch_id))
@@ -47,11 +45,11 @@ class AlertFeed(MergedTable):
         stale_dates = [day for day in is_stale if is_stale[day]]
         hours = needed.drop(READING_DATE)
 
-        readings = _with_hour(self.readings.read(is_stale.keys()).drop(BATCH))
-        context = join_null_safe(readings, hours, _MACHINE_HOUR, "inner")
+        readings = with_hour(self.readings.read(is_stale.keys()).drop(BATCH))
+        context = join_null_safe(readings, hours, MACHINE_HOUR, "inner")
         detected = int_anomaly_detection(context, self.rules).filter("is_stale")
         old = self.stored(stale_dates)
-        kept = join_null_safe(_with_hour(old), hours.filter("is_stale"), _MACHINE_HOUR, "left_anti")
+        kept = join_null_safe(with_hour(old), hours.filter("is_stale"), MACHINE_HOUR, "left_anti")
         return Revision(kept.select(old.columns).union(detected.select(old.columns)), stale_dates)
 
     def read(self) -> DataFrame:
@@ -62,7 +60,7 @@ class AlertFeed(MergedTable):
         """The machine-hours whose alerts may have changed (`is_stale`), and those feeding them."""
         hours = (
             self._index.read()
-            .groupBy(*_MACHINE_HOUR, READING_DATE)
+            .groupBy(*MACHINE_HOUR, READING_DATE)
             .agg(F.sum("n").alias("n"), F.bool_or(F.col(BATCH) == batch_id).alias("is_touched"))
         )
         forward = Window.partitionBy("machine_id").orderBy(F.asc_nulls_last("hour"))
@@ -76,9 +74,5 @@ class AlertFeed(MergedTable):
             .withColumn("is_stale", F.coalesce(before < touched_through + reach, F.lit(False)))
             .withColumn("is_needed", through > next_stale - reach)
             .filter("is_needed")
-            .select(*_MACHINE_HOUR, READING_DATE, "is_stale")
+            .select(*MACHINE_HOUR, READING_DATE, "is_stale")
         )
-
-
-def _with_hour(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("hour", slot_of("reading_timestamp", HOUR))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from sensorloom import schemas
 from sensorloom.functions.columns import ascending
+from sensorloom.incremental.footprint import Footprint
 from sensorloom.incremental.tables import BatchLog, MergedTable, Revision
+from sensorloom.operators.ranking import first_of_each
 from sensorloom.operators.staging import on_timeline
-from sensorloom.sources.dated import READING_DATE, dates_in, with_reading_date
+from sensorloom.sources.dated import READING_DATE, with_reading_date
 
 _KEY = ("machine_id", "reading_timestamp")
 
@@ -32,15 +34,12 @@ class CorrectedReadings(MergedTable):
         self.quarantine.append(dated.filter(lacks_key), batch_id)
 
         keyed = on_timeline(dated)
+        footprint = Footprint(keyed)
+        contested, untouched = footprint.split(self.stored(footprint.dates))
         values = [name for name in schemas.READING_COLUMNS if name not in _KEY]
-        # Spark applies this rank limit before the shuffle too, so a flood of copies is no hot key.
         best_first = Window.partitionBy(*_KEY).orderBy(F.desc("_ingested_at"), *ascending(values))
-        return Revision(
-            keyed.unionByName(self.stored(dates_in(keyed)))
-            .withColumn("_place", F.row_number().over(best_first))
-            .filter(F.col("_place") == 1)
-            .drop("_place")
-        )
+        winners = first_of_each(keyed.unionByName(contested), best_first)
+        return Revision(winners.unionByName(untouched))
 
     def read(self) -> DataFrame:
         """The winning version of every reading."""

@@ -15,6 +15,7 @@ from sensorloom.config import HEALTH_GRADES
 from sensorloom.functions.columns import ascending, named
 from sensorloom.functions.numeric import exceeds
 from sensorloom.operators.hourly import HOUR_KEY
+from sensorloom.operators.ranking import first_of_each
 
 Choice = Sequence[str] | None
 
@@ -37,6 +38,12 @@ _EVENT_DETAILS = (
     "error_description",
 )
 
+_NORMALIZED = {
+    "norm_temp": "avg_temp_c",
+    "norm_vibration": "avg_vibration",
+    "norm_power": "avg_power_kw",
+}
+
 # Where the warning lines on the temperature (°C) and vibration (mm/s) charts start out.
 TEMP_LINE = 80.0
 VIBRATION_LINE = 5.0
@@ -131,29 +138,25 @@ def recent_anomalies(events: DataFrame, machines: Choice = None, n: int = 50) ->
 def machine_snapshot(health: DataFrame, machine_id: str | None = None) -> DataFrame:
     """The deep-dive figures of one machine, or of each. Of several rows, the first is taken."""
     by_placement = Window.partitionBy("machine_id").orderBy(*ascending(["site", "model"]))
-    return (
-        _one_or_every_machine(health, machine_id)
-        .withColumn("_place", F.row_number().over(by_placement))
-        .filter(F.col("_place") == 1)
-        .select(
-            "machine_id", "current_temp", "current_vibration", "current_power", "total_errors_24h"
-        )
+    return first_of_each(_one_or_every_machine(health, machine_id), by_placement).select(
+        "machine_id", "current_temp", "current_vibration", "current_power", "total_errors_24h"
     )
 
 
 def normalized_metrics(hourly: DataFrame, machine_id: str | None = None) -> DataFrame:
     """Scale the hourly series of one machine, or of each, to its own range, to share a chart."""
-    history = Window.partitionBy("machine_id")
+    rows = _one_or_every_machine(hourly, machine_id)
+    ranges = rows.groupBy("machine_id").agg(
+        *[F.min(mean).alias(f"least_{mean}") for mean in _NORMALIZED.values()],
+        *[F.max(mean).alias(f"greatest_{mean}") for mean in _NORMALIZED.values()],
+    )
 
-    def scaled(name: str) -> Column:
-        least, greatest = F.min(name).over(history), F.max(name).over(history)
-        return (F.col(name) - least) / (greatest - least + _RANGE_PADDING)
+    def scaled(mean: str) -> Column:
+        least, greatest = F.col(f"least_{mean}"), F.col(f"greatest_{mean}")
+        return (F.col(mean) - least) / (greatest - least + _RANGE_PADDING)
 
-    return _one_or_every_machine(hourly, machine_id).select(
-        *HOUR_KEY,
-        scaled("avg_temp_c").alias("norm_temp"),
-        scaled("avg_vibration").alias("norm_vibration"),
-        scaled("avg_power_kw").alias("norm_power"),
+    return rows.join(ranges, "machine_id").select(
+        *HOUR_KEY, *[scaled(mean).alias(name) for name, mean in _NORMALIZED.items()]
     )
 
 

@@ -26,10 +26,11 @@ from sensorloom.functions.columns import ascending
 from sensorloom.operators.joins import fits_broadcast, join_null_safe
 from sensorloom.operators.ranking import number_rows
 from sensorloom.operators.staging import on_timeline
+from sensorloom.session import shuffle_tasks
 from sensorloom.sources.scratch import checkpoint
 
-# Session setting: the most rows of one machine that a task may sort. Unset, it is the mean size
-# of a shuffle partition, but never so low that splitting costs more than it saves.
+# Session setting: the most rows of one machine that a task may sort. Unset, it is half the mean
+# size of a shuffle partition, but never so low that splitting costs more than it saves.
 MAX_MACHINE_ROWS = "spark.sensorloom.maxMachineRows"
 _WORTH_SPLITTING = 50_000
 
@@ -43,20 +44,26 @@ _BORROWED = "_borrowed"
 
 @dataclass(frozen=True)
 class Histories:
-    """Rows labelled with their `CHUNK`, borrowed copies included."""
+    """Rows to run windows over. If `is_split`, they have a `CHUNK` and include borrowed copies."""
 
     rows: DataFrame
     order: Sequence[str]
     is_split: bool
 
+    @property
+    def chunk_key(self) -> list[str]:
+        """The columns that tell chunks apart."""
+        return ["machine_id", CHUNK] if self.is_split else ["machine_id"]
+
     @property
     def window(self) -> WindowSpec:
         """One chunk of one machine, in order."""
-        return Window.partitionBy("machine_id", CHUNK).orderBy(*ascending(self.order))
+        return Window.partitionBy(*self.chunk_key).orderBy(*ascending(self.order))
 
     def with_columns(self, **columns: Column) -> DataFrame:
         """Add columns computed over `window`, and drop the borrowed copies."""
-        return self.rows.withColumns(columns).filter(~F.col(_BORROWED)).drop(_BORROWED)
+        rows = self.rows.withColumns(columns)
+        return rows.filter(~F.col(_BORROWED)).drop(_BORROWED) if self.is_split else rows
 
 
 def split_histories(rows: DataFrame, order: Sequence[str], lookback: int) -> Histories:
@@ -78,7 +85,7 @@ def split_instants(readings: DataFrame, lookback: int, **values: Column) -> Hist
 
     histories = _split(rows, [TIME], lookback, to_instants)
     # Few readings share an instant, so one shuffle serves both the grouping and the window.
-    instants = to_instants(histories.rows.repartition("machine_id", CHUNK))
+    instants = to_instants(histories.rows.repartition(*histories.chunk_key))
     return Histories(instants, [TIME], histories.is_split)
 
 
@@ -90,7 +97,7 @@ def _split(
 ) -> Histories:
     busy, limit = _busy_machines(rows)
     if not busy:
-        return Histories(rows.withColumns({CHUNK: F.lit(0), _BORROWED: F.lit(False)}), order, False)
+        return Histories(rows, order, is_split=False)
 
     named_ids = [machine for machine in busy if machine is not None]
     is_busy = F.col("machine_id").isNotNull() & F.col("machine_id").isin(named_ids)
@@ -118,7 +125,7 @@ def _split(
         .withColumn(_BORROWED, F.col(CHUNK) != home)
         .drop("_before", "_through")
     )
-    return Histories(chunked, order, True)
+    return Histories(chunked, order, is_split=True)
 
 
 def _busy_machines(rows: DataFrame) -> tuple[list[str | None], int]:
@@ -128,8 +135,7 @@ def _busy_machines(rows: DataFrame) -> tuple[list[str | None], int]:
     if configured := spark.conf.get(MAX_MACHINE_ROWS, None):
         limit = F.lit(int(configured))
     else:
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        fair_share = sizes.agg(F.floor(F.sum("count") / tasks)).scalar()
+        fair_share = sizes.agg(F.floor(F.sum("count") / (2 * shuffle_tasks(spark)))).scalar()
         limit = F.greatest(fair_share, F.lit(_WORTH_SPLITTING))
     found = sizes.withColumn("limit", limit).filter(F.col("count") > F.col("limit")).collect()
     return [row.machine_id for row in found], found[0].limit if found else 0

@@ -1,10 +1,10 @@
-"""Exact row numbers and medians for groups too large for one task."""
+"""First rows, exact row numbers and medians for groups too large for one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import ascending
@@ -16,6 +16,15 @@ _SKETCH_ACCURACY = 10_000
 _BRACKET = (0.5 - 4 / _SKETCH_ACCURACY, 0.5 + 4 / _SKETCH_ACCURACY)
 
 
+def first_of_each(df: DataFrame, group: WindowSpec, count: int = 1) -> DataFrame:
+    """The first `count` rows of each ordered group.
+
+    Spark also applies such a limit before the shuffle, so even a huge group is no hot key.
+    """
+    placed = df.withColumn("_place", F.row_number().over(group))
+    return placed.filter(F.col("_place") <= count).drop("_place")
+
+
 def number_rows(df: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each `key` from 1 in ascending `order`, like `row_number` but in parallel.
 

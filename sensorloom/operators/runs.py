@@ -40,7 +40,7 @@ def find_runs(
     )
     if min_length > 1:
         rows = rows.filter(~(F.col("_starts") & F.col("_next_starts").eqNullSafe(True)))
-    runs = rows.groupBy(*_CHUNK_KEY, "run_no", *values).agg(
+    runs = rows.groupBy(*histories.chunk_key, "run_no", *values).agg(
         F.min(TIME).alias("run_start"),
         F.max(TIME).alias("run_end"),
         F.count("*").alias("run_length"),

@@ -13,6 +13,7 @@ from sensorloom.operators import anomalies
 from sensorloom.operators.histories import TIME, split_histories
 from sensorloom.operators.intervals import merge_spans
 from sensorloom.operators.lookups import with_error_description
+from sensorloom.operators.ranking import first_of_each
 from sensorloom.operators.staging import on_timeline, stg_telemetry
 from sensorloom.sources.dated import READING_DATE, dates_in, stored_dates, with_reading_date
 from sensorloom.sources.scratch import checkpoint
@@ -72,8 +73,8 @@ class LiveAlerts(MergedTable):
         self._feed.append(with_reading_date(alerts), batch_id)
 
         latest_first = Window.partitionBy("machine_id").orderBy(*map(F.desc_nulls_first, order))
-        last = notable.filter("ends_chunk").withColumn("age", F.row_number().over(latest_first))
-        return Revision(last.filter(F.col("age") <= kept).select(stored.columns))
+        last = first_of_each(notable.filter("ends_chunk"), latest_first, kept)
+        return Revision(last.select(stored.columns))
 
     def read(self) -> DataFrame:
         """Every alert raised so far."""

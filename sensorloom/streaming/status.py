@@ -16,6 +16,7 @@ from sensorloom.operators.hourly import (
     hourly_totals,
     metrics_from_totals,
 )
+from sensorloom.operators.ranking import first_of_each
 from sensorloom.operators.staging import on_timeline, stg_telemetry
 from sensorloom.sources.scratch import checkpoint
 
@@ -83,12 +84,8 @@ class SilentMachines(MergedTable):
         latest_first = Window.partitionBy("machine_id").orderBy(
             F.desc("last_seen"), F.asc_nulls_last("last_site")
         )
-        latest = checkpoint(
-            sightings.unionByName(self.stored().drop("silent_minutes"))
-            .withColumn("_place", F.row_number().over(latest_first))
-            .filter(F.col("_place") == 1)
-            .drop("_place")
-        )
+        known = sightings.unionByName(self.stored().drop("silent_minutes"))
+        latest = checkpoint(first_of_each(known, latest_first))
         silence = latest.agg(F.max("last_seen")).scalar() - F.col("last_seen")
         is_silent = silence > minutes(self.silent_after_minutes)
         return Revision(
