@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorloom import schemas
 from sensorloom.config import AnomalyRules
 from sensorloom.incremental.footprint import MACHINE_HOUR, with_hour
-from sensorloom.incremental.tables import BATCH, BatchLog, MergedTable, Revision
+from sensorloom.incremental.tables import BATCH, BatchLog, Dates, MergedTable, Revision
 from sensorloom.operators.anomalies import drop_glitches, int_anomaly_detection
-from sensorloom.operators.joins import broadcast_if_small, join_null_safe
-from sensorloom.sources.dated import READING_DATE, with_reading_date
+from sensorloom.operators.joins import fits_broadcast, join_null_safe
+from sensorloom.session import in_parallel
+from sensorloom.sources.dated import READING_DATE, dates_in, with_reading_date
+from sensorloom.sources.scratch import checkpoint
+
+_KEY = ("machine_id", "period")
 
 
 class AlertFeed(MergedTable):
@@ -36,43 +40,57 @@ class AlertFeed(MergedTable):
 
     def revise(self, batch: DataFrame, batch_id: str) -> Revision:
         dated = with_reading_date(batch)
-        self.readings.append(dated, batch_id)
-        counts = with_hour(drop_glitches(dated)).groupBy(*MACHINE_HOUR, READING_DATE)
-        self._index.append(counts.agg(F.count("*").alias("n")), batch_id)
+        hours = with_hour(drop_glitches(dated)).groupBy(*MACHINE_HOUR, READING_DATE)
+        additions = {self.readings: dated, self._index: hours.agg(F.count("*").alias("n"))}
+        in_parallel(lambda log: log.append(additions[log], batch_id), additions)
+
+        index = self._index.read().withColumn("is_touched", F.col(BATCH) == batch_id)
+        period = _period(dates_in(index.filter("is_touched")))
+        needed = checkpoint(self._periods_needed(index.withColumn("period", period)))
+        day = F.struct(READING_DATE)
+        needed_days, stale_days, are_few = needed.agg(
+            F.collect_set(day), F.collect_set(F.when(needed.is_stale, day)), fits_broadcast(needed)
+        ).first()
 
-        needed = broadcast_if_small(self._hours_needed(batch_id))
-        is_stale = dict(needed.groupBy(READING_DATE).agg(F.bool_or("is_stale")).collect())
-        stale_dates = [day for day in is_stale if is_stale[day]]
-        hours = needed.drop(READING_DATE)
+        def match(rows: DataFrame, periods: DataFrame, how: str) -> DataFrame:
+            periods = periods.drop(READING_DATE)
+            keyed = with_hour(rows).withColumn("period", period)
+            return join_null_safe(keyed, F.broadcast(periods) if are_few else periods, _KEY, how)
 
-        readings = with_hour(self.readings.read(is_stale.keys()).drop(BATCH))
-        context = join_null_safe(readings, hours, MACHINE_HOUR, "inner")
+        context = match(self.readings.read([row[0] for row in needed_days]), needed, "inner")
         detected = int_anomaly_detection(context, self.rules).filter("is_stale")
+        stale_dates = [row[0] for row in stale_days]
         old = self.stored(stale_dates)
-        kept = join_null_safe(with_hour(old), hours.filter("is_stale"), MACHINE_HOUR, "left_anti")
+        kept = match(old, needed.filter("is_stale"), "left_anti")
         return Revision(kept.select(old.columns).union(detected.select(old.columns)), stale_dates)
 
     def read(self) -> DataFrame:
         """One row per flagged reading among all received so far."""
         return self.stored().drop(READING_DATE)
 
-    def _hours_needed(self, batch_id: str) -> DataFrame:
-        """The machine-hours whose alerts may have changed (`is_stale`), and those feeding them."""
-        hours = (
-            self._index.read()
-            .groupBy(*MACHINE_HOUR, READING_DATE)
-            .agg(F.sum("n").alias("n"), F.bool_or(F.col(BATCH) == batch_id).alias("is_touched"))
+    def _periods_needed(self, index: DataFrame) -> DataFrame:
+        """Each machine's periods whose alerts may have changed (`is_stale`), or that feed those."""
+        periods = index.groupBy(*_KEY, READING_DATE).agg(
+            F.sum("n").alias("n"), F.bool_or("is_touched").alias("is_touched")
         )
-        forward = Window.partitionBy("machine_id").orderBy(F.asc_nulls_last("hour"))
-        backward = Window.partitionBy("machine_id").orderBy(F.desc_nulls_first("hour"))
+        forward = Window.partitionBy("machine_id").orderBy(F.asc_nulls_last("period"))
+        backward = Window.partitionBy("machine_id").orderBy(F.desc_nulls_first("period"))
         reach, through = self.rules.preceding, F.col("through")
         before = through - F.col("n")
         touched_through = F.max(F.when(F.col("is_touched"), through)).over(forward)
         next_stale = F.min(F.when(F.col("is_stale"), before)).over(backward)
         return (
-            hours.withColumn("through", F.sum("n").over(forward))
+            periods.withColumn("through", F.sum("n").over(forward))
             .withColumn("is_stale", F.coalesce(before < touched_through + reach, F.lit(False)))
             .withColumn("is_needed", through > next_stale - reach)
             .filter("is_needed")
-            .select(*MACHINE_HOUR, READING_DATE, "is_stale")
+            .select(*_KEY, READING_DATE, "is_stale")
         )
+
+
+def _period(touched: Dates) -> Column:
+    """The unit of recomputation: an hour on and beside the touched dates, elsewhere a whole day."""
+    hour, day = F.col("hour"), F.col(READING_DATE)
+    dates = [date for date in touched if date is not None]
+    is_near = day.isin(dates) | F.date_add(day, 1).isin(dates) | F.date_sub(day, 1).isin(dates)
+    return F.when(is_near, hour).otherwise(hour - hour % 24)

@@ -71,7 +71,9 @@ def predict_incident_types(labelled: DataFrame, unlabelled: DataFrame) -> DataFr
     labels = StringIndexer(inputCol="type", outputCol="label").fit(labelled)
     if len(labels.labels) == 1:
         return unlabelled.withColumn("predicted_type", F.lit(labels.labels[0]))
-    forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=1).fit(labels.transform(labelled))
+    # Trees differ by their features only; resampling rows would tie the model to the partitioning.
+    learner = RandomForestClassifier(numTrees=30, maxDepth=6, bootstrap=False, seed=1)
+    forest = learner.fit(labels.transform(labelled))
     predicted = F.get(F.lit(labels.labels), F.col("prediction").cast("int"))
     return forest.transform(unlabelled).select(
         *unlabelled.columns, predicted.alias("predicted_type")

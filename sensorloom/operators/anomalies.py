@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom import schemas
 from sensorloom.config import AnomalyRules
 from sensorloom.functions.columns import has_status
 from sensorloom.functions.numeric import exceeds
-from sensorloom.operators.histories import CHUNK, TIME, split_histories
+from sensorloom.functions.windows import moving_mean
+from sensorloom.operators.histories import CHUNK, TIME, Histories, split_histories
 from sensorloom.operators.lookups import with_error_description
 
 FLAGS = ("is_temp_anomaly", "is_vibration_anomaly", "is_error_state")
 
+# The measures that have a baseline, and what it is called.
+BASELINES = {"temperature_c": "rolling_avg_temp", "vibration_mm_s": "rolling_avg_vibration"}
+
 # The columns that decide a reading's baselines; other columns only order readings that tie on all.
 BASELINE_INPUTS = ("machine_id", "site", "model", TIME, "temperature_c", "vibration_mm_s")
 
@@ -23,12 +27,12 @@ def drop_glitches(df: DataFrame) -> DataFrame:
     return df.filter(F.col("temperature_c").isNotNull())
 
 
-def moving_means(history: WindowSpec, preceding: int) -> dict[str, Column]:
-    """The two baselines over an ordered window: the row itself and up to `preceding` before it."""
-    frame = history.rowsBetween(-preceding, Window.currentRow)
+def moving_means(histories: Histories, preceding: int) -> dict[str, Column]:
+    """The two baselines, for histories that measured the `BASELINES` columns."""
+    bounds = (histories.max_rows, histories.peak)
     return {
-        "rolling_avg_temp": F.avg("temperature_c").over(frame),
-        "rolling_avg_vibration": F.avg("vibration_mm_s").over(frame),
+        name: moving_mean(F.col(measure), histories.window, preceding, *bounds)
+        for measure, name in BASELINES.items()
     }
 
 
@@ -39,8 +43,8 @@ def rolling_baseline(df: DataFrame, preceding: int = AnomalyRules.preceding) ->
     baseline. Readings at the same time are ordered by their other staged columns.
     """
     ties = [c for c in schemas.STAGED_COLUMNS if c in df.columns and c not in ("machine_id", TIME)]
-    histories = split_histories(df, [TIME, *ties], lookback=preceding)
-    return histories.with_columns(**moving_means(histories.window, preceding)).drop(CHUNK)
+    histories = split_histories(df, [TIME, *ties], lookback=preceding, measured=BASELINES)
+    return histories.with_columns(**moving_means(histories, preceding)).drop(CHUNK)
 
 
 def temperature_jumped(delta: Column | float) -> Column:

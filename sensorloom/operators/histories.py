@@ -15,8 +15,8 @@ Finding a row's place in its history takes one of two routes:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -44,11 +44,16 @@ _BORROWED = "_borrowed"
 
 @dataclass(frozen=True)
 class Histories:
-    """Rows to run windows over. If `is_split`, they have a `CHUNK` and include borrowed copies."""
+    """Rows to run windows over. If `is_split`, they have a `CHUNK` and include borrowed copies.
+
+    No chunk has more than `max_rows` rows, and no measured value is further than `peak` from 0.
+    """
 
     rows: DataFrame
     order: Sequence[str]
     is_split: bool
+    max_rows: int
+    peak: float
 
     @property
     def chunk_key(self) -> list[str]:
@@ -66,13 +71,17 @@ class Histories:
         return rows.filter(~F.col(_BORROWED)).drop(_BORROWED) if self.is_split else rows
 
 
-def split_histories(rows: DataFrame, order: Sequence[str], lookback: int) -> Histories:
+def split_histories(
+    rows: DataFrame, order: Sequence[str], lookback: int, measured: Iterable[str] = ()
+) -> Histories:
     """Chunk each machine's rows, sorted by `order`, for windows that reach `lookback` rows back.
 
-    `order` must hold `reading_timestamp`. `rows` is scanned up to three times, twice for only a
-    few columns, so it should be stored or cheap to recompute.
+    `order` must hold `reading_timestamp`. The `peak` is taken over the `measured` columns.
+
+    This call already scans a few columns of `rows`, twice if a machine is busy, so `rows` should
+    be stored or cheap to recompute.
     """
-    return _split(rows, order, lookback, lambda busy_rows: busy_rows)
+    return _split(rows, order, lookback, measured, lambda busy_rows: busy_rows)
 
 
 def split_instants(readings: DataFrame, lookback: int, **values: Column) -> Histories:
@@ -83,21 +92,21 @@ def split_instants(readings: DataFrame, lookback: int, **values: Column) -> Hist
         keys = [name for name in df.columns if name not in values]
         return df.groupBy(*keys).agg(*[F.max(name).alias(name) for name in values])
 
-    histories = _split(rows, [TIME], lookback, to_instants)
+    histories = _split(rows, [TIME], lookback, (), to_instants)
     # Few readings share an instant, so one shuffle serves both the grouping and the window.
-    instants = to_instants(histories.rows.repartition(*histories.chunk_key))
-    return Histories(instants, [TIME], histories.is_split)
+    return replace(histories, rows=to_instants(histories.rows.repartition(*histories.chunk_key)))
 
 
 def _split(
     rows: DataFrame,
     order: Sequence[str],
     lookback: int,
+    measured: Iterable[str],
     before_numbering: Callable[[DataFrame], DataFrame],
 ) -> Histories:
-    busy, limit = _busy_machines(rows)
+    busy, limit, peak = _take_census(rows, measured)
     if not busy:
-        return Histories(rows, order, is_split=False)
+        return Histories(rows, order, is_split=False, max_rows=limit, peak=peak)
 
     named_ids = [machine for machine in busy if machine is not None]
     is_busy = F.col("machine_id").isNotNull() & F.col("machine_id").isin(named_ids)
@@ -114,9 +123,10 @@ def _split(
         )
 
     chunk_rows = max(limit // _CHUNKS_PER_TASK, 1)
+    unplaced = F.when(is_busy, F.raise_error("The readings changed after they were counted"))
 
     def chunk_at(position: Column) -> Column:
-        return F.coalesce(F.floor(position / chunk_rows), F.lit(0))
+        return F.coalesce(F.floor(position / chunk_rows), unplaced, F.lit(0))
 
     home = chunk_at(F.col("_before"))
     last_borrower = chunk_at(F.col("_through") - 1 + lookback) if lookback else home
@@ -125,20 +135,32 @@ def _split(
         .withColumn(_BORROWED, F.col(CHUNK) != home)
         .drop("_before", "_through")
     )
-    return Histories(chunked, order, is_split=True)
+    # A chunk's last minute and its first borrowed one can each overshoot by up to the limit.
+    max_rows = chunk_rows + lookback + 2 * limit
+    return Histories(chunked, order, is_split=True, max_rows=max_rows, peak=peak)
 
 
-def _busy_machines(rows: DataFrame) -> tuple[list[str | None], int]:
-    """The machines over the row limit, and that limit. There are at most `total / limit`."""
+def _take_census(rows: DataFrame, measured: Iterable[str]) -> tuple[list[str | None], int, float]:
+    """The machines over the row limit (at most `total / limit`), that limit, and the peak."""
     spark = rows.sparkSession
-    sizes = rows.groupBy("machine_id").count()
-    if configured := spark.conf.get(MAX_MACHINE_ROWS, None):
-        limit = F.lit(int(configured))
-    else:
-        fair_share = sizes.agg(F.floor(F.sum("count") / (2 * shuffle_tasks(spark)))).scalar()
-        limit = F.greatest(fair_share, F.lit(_WORTH_SPLITTING))
-    found = sizes.withColumn("limit", limit).filter(F.col("count") > F.col("limit")).collect()
-    return [row.machine_id for row in found], found[0].limit if found else 0
+    peak = F.array_max(F.array(F.lit(0.0), *[F.max(F.abs(name)) for name in measured]))
+    sizes = (
+        rows.groupBy("machine_id")
+        .agg(F.count("*").alias("size"), peak.alias("peak"))
+        .rollup("machine_id")
+        .agg(F.sum("size").alias("size"), F.max("peak").alias("peak"), F.grouping_id().alias("all"))
+    )
+    configured = int(spark.conf.get(MAX_MACHINE_ROWS, "0"))
+    least, shares = configured or _WORTH_SPLITTING, 2 * shuffle_tasks(spark)
+    largest = sizes.filter((sizes["all"] == 1) | (sizes["size"] > least)).orderBy(
+        F.desc("all"), F.desc("size")
+    )
+    found = largest.collect() if configured else largest.take(1 + shares)
+    if not found:
+        return [], least, 0.0
+    fleet, *machines = found
+    limit = configured or max(least, fleet.size // shares)
+    return [row.machine_id for row in machines if row.size > limit], limit, fleet.peak
 
 
 def _place_by_minute(

@@ -23,6 +23,7 @@ SELECT ['model', 'site', 'country', 'fleet'][1 + bit_count(grouping(country, sit
 FROM raw_telemetry
 LEFT JOIN (SELECT site, min(country) AS country FROM raw_sites GROUP BY site) USING (site)
 GROUP BY ROLLUP (country, site, model)
+HAVING reading_count > 0
 """
 
 

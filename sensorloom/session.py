@@ -9,7 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -53,13 +54,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_parallel(action: Callable[[str], T], names: Iterable[str]) -> dict[str, T]:
+def in_parallel(action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run independent Spark actions side by side, so that small ones use otherwise idle cores.
 
     Waits for all of them, then raises the first failure, if any.
     """
-    names = list(names)
-    with ThreadPoolExecutor(max(len(names), 1)) as pool:
+    items = list(items)
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
         inherit = inheritable_thread_target(SparkSession.active())
-        running = {name: pool.submit(inherit(action), name) for name in names}
-    return {name: outcome.result() for name, outcome in running.items()}
+        running = {item: pool.submit(inherit(action), item) for item in items}
+    return {item: outcome.result() for item, outcome in running.items()}

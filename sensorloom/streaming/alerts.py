@@ -57,9 +57,9 @@ class LiveAlerts(MergedTable):
         rows = batch.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True
         )
-        histories = split_histories(rows, order, lookback=kept)
+        histories = split_histories(rows, order, lookback=kept, measured=anomalies.BASELINES)
         measured = histories.with_columns(
-            **anomalies.moving_means(histories.window, kept),
+            **anomalies.moving_means(histories, kept),
             ends_chunk=F.lead("is_new", kept).over(histories.window).isNull(),
         )
         scored = anomalies.score_severity(anomalies.raise_flags(measured, self.rules), 0)

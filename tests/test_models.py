@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 from datetime import date, datetime
 
 import pytest
@@ -92,6 +94,17 @@ def test_the_baseline_spans_61_rows_across_any_gap(spark):
     assert (means[0], means[60], means[61]) == (111, 51, 50)
 
 
+@pytest.mark.parametrize("outlier", [0.0, 1e9, 1e300, float("nan")])
+def test_baselines_keep_their_precision_long_after_an_outlier(spark, outlier):
+    rng = random.Random(9)
+    levels = [outlier, *[rng.uniform(0, 100) for _ in range(20_000)], *[0.0] * 61]
+    baselines = anomalies.rolling_baseline(staged(spark, series("m1", vibration_mm_s=levels)))
+    means = [mean for _, mean in values(baselines, "reading_timestamp", "rolling_avg_vibration")]
+    exact = [math.fsum(levels[end - 60 : end + 1]) / 61 for end in range(61, len(levels))]
+    assert means[61:] == pytest.approx(exact, abs=1e-12)
+    assert means[-1] == 0
+
+
 def test_flags_are_strict_and_only_rises_count(spark):
     rows = [
         *series("at limit", temperature_c=[50.0, 70.0]),
