@@ -1,15 +1,17 @@
-"""Audits of the feed itself: values missing from the lookups, and how late readings arrive."""
+"""Audits of the feed itself: lookups that disagree with it, and how late readings arrive."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import HOUR, hours, in_seconds, minutes, slot_of
 from sensorloom.operators.histories import TIME
-from sensorloom.operators.staging import with_values
+from sensorloom.operators.hourly import PLACEMENT
+from sensorloom.operators.ranking import first_of_each
+from sensorloom.operators.staging import on_timeline, with_values
 
 
 def lookup_mismatch_audit(
@@ -40,6 +42,35 @@ def lookup_mismatch_audit(
     )
 
 
+def register_audit(stg: DataFrame, machines: DataFrame) -> DataFrame:
+    """The register's listings that need a look, each with its `finding`.
+
+    That is the first that applies of `never_reported`, `other_model` and `other_site`, judged by
+    the machine's latest reading that names both, or else `listed_twice`.
+    """
+    placements = with_values(on_timeline(stg), "site", "model").groupBy(*PLACEMENT).agg(
+        F.max(TIME).alias("last_seen")
+    )
+    latest_first = Window.partitionBy("machine_id").orderBy(F.desc("last_seen"), "site", "model")
+    reported = first_of_each(placements, latest_first).withColumnsRenamed(
+        {"site": "reported_site", "model": "reported_model"}
+    )
+    listed = with_values(machines, "machine_id").select(*PLACEMENT)
+    finding = (
+        F.when(F.col("last_seen").isNull(), "never_reported")
+        .when(~F.col("model").eqNullSafe(F.col("reported_model")), "other_model")
+        .when(~F.col("site").eqNullSafe(F.col("reported_site")), "other_site")
+        .when(F.col("listings") > 1, "listed_twice")
+    )
+    return (
+        listed.distinct()
+        .join(listed.groupBy("machine_id").agg(F.count("*").alias("listings")), "machine_id")
+        .join(reported, "machine_id", "left")
+        .withColumn("finding", finding)
+        .filter(F.col("finding").isNotNull())
+    )
+
+
 def late_arrival_report(stg: DataFrame) -> DataFrame:
     """How late each site's readings arrive, to decide how long an hour must stay open.
 

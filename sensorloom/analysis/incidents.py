@@ -8,11 +8,21 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import hours, in_hours, in_seconds
-from sensorloom.functions.columns import has_status
+from sensorloom.functions.clock import hours, in_hours, in_seconds, minutes
+from sensorloom.functions.columns import has_status, named
+from sensorloom.functions.numeric import mean_from_totals, totals_for_means
 from sensorloom.operators.anomalies import temperature_jumped, vibration_jumped
 from sensorloom.operators.histories import TIME
-from sensorloom.operators.intervals import SpanSegments, mark_covered, merge_intervals, to_spans
+from sensorloom.operators.intervals import (
+    INTERVAL_KEY,
+    SpanSegments,
+    mark_covered,
+    mark_logged,
+    merge_intervals,
+    merge_spans,
+    slot_spans,
+    to_spans,
+)
 from sensorloom.operators.joins import with_greatest_before
 from sensorloom.sources.scratch import checkpoint
 
@@ -39,40 +49,28 @@ def fault_precursors(stg: DataFrame, incidents: DataFrame) -> DataFrame:
     faults = incidents.filter(F.col("type") == "fault")
     onset = ["machine_id", "start_time"]
     onsets = faults.select(*onset).distinct()
-
-    def look_back(period: str, since: int, until: int) -> Column:
-        return F.struct(
-            F.lit(period).alias("period"),
-            (F.col("start_time") - hours(since)).alias("span_start"),
-            (F.col("start_time") - hours(until)).alias("span_end"),
-        )
-
-    periods = F.array(look_back("last_hour", 1, 0), look_back("earlier", 12, 6))
+    start = F.col("start_time")
+    periods = F.array(
+        _period("last_hour", start - hours(1), start),
+        _period("earlier", start - hours(12), start - hours(6)),
+    )
     segments = SpanSegments(onsets.select(*onset, F.inline(periods)))
     totals = checkpoint(
         segments.totals(
             stg,
             latest=F.max(F.struct(TIME, "vibration_mm_s")),
             warnings=F.count_if(has_status("warning")),
-            vibration_sum=F.sum("vibration_mm_s"),
-            vibration_count=F.count("vibration_mm_s"),
+            **totals_for_means({"vibration": F.col("vibration_mm_s")}),
         )
     )
-
-    def total(column: str, period: str) -> Column:
-        return F.sum(F.when(F.col("period") == period, F.col(column)))
-
-    def vibration(period: str) -> Column:
-        mean = F.try_divide(total("vibration_sum", period), total("vibration_count", period))
-        return mean.alias(f"vibration_{period}")
-
+    in_last_hour = F.col("period") == "last_hour"
     run_up = (
         segments.within_spans(totals)
         .groupBy(*onset)
         .agg(
-            total("warnings", "last_hour").alias("warnings"),
-            vibration("last_hour"),
-            vibration("earlier"),
+            F.sum(F.when(in_last_hour, F.col("warnings"))).alias("warnings"),
+            mean_from_totals("vibration", in_last_hour).alias("vibration_last_hour"),
+            mean_from_totals("vibration", ~in_last_hour).alias("vibration_earlier"),
         )
     )
     last = with_greatest_before(onsets, "start_time", totals, "segment_start", last=F.col("latest"))
@@ -91,18 +89,68 @@ def fault_precursors(stg: DataFrame, incidents: DataFrame) -> DataFrame:
     )
 
 
+def maintenance_effect(stg: DataFrame, incidents: DataFrame, window_hours: int = 6) -> DataFrame:
+    """Whether each logged maintenance helped.
+
+    Compares the `window_hours` before its start with those after its end: the mean vibration and
+    temperature while running, and the share of readings in error.
+    """
+    visits = incidents.filter(F.col("type") == "maintenance")
+    start, end, window = F.col("span_start"), F.col("span_end"), hours(window_hours)
+    periods = F.array(_period("before", start - window, start), _period("after", end, end + window))
+    spans = to_spans(visits.select(*INTERVAL_KEY).distinct())
+    segments = SpanSegments(spans.select(*INTERVAL_KEY, F.inline(periods)))
+    signals = {
+        "vibration": F.when(has_status("running"), F.col("vibration_mm_s")),
+        "temp": F.when(has_status("running"), F.col("temperature_c")),
+        "error_pct": has_status("error").cast("int") * 100,
+    }
+    means = {
+        f"{name}_{period}": mean_from_totals(name, F.col("period") == period)
+        for name in signals
+        for period in ("before", "after")
+    }
+    compared = (
+        segments.within_spans(segments.totals(stg, **totals_for_means(signals)))
+        .groupBy(*INTERVAL_KEY)
+        .agg(*named(means))
+    )
+    return visits.join(compared, list(INTERVAL_KEY), "left").select(
+        "incident_id", *INTERVAL_KEY, *means
+    )
+
+
+def unlogged_faults(stg: DataFrame, incidents: DataFrame, max_gap_minutes: int = 10) -> DataFrame:
+    """The sessions of error readings that no fault in the log overlaps, for the crews to write up.
+
+    Log times are rough, so a fault logged within `max_gap_minutes` of a session also explains it.
+    """
+    gap = minutes(max_gap_minutes)
+    slots = slot_spans(stg.filter(has_status("error")), [], max_gap_minutes, errors=F.count("*"))
+    sessions = merge_spans(slots, ["machine_id"], gap, error_readings=F.sum("errors"))
+    widened = sessions.select(
+        "machine_id",
+        F.col("span_start").alias("first_error"),
+        F.col("span_end").alias("last_error"),
+        "error_readings",
+        (F.col("span_start") - gap).alias("span_start"),
+        (F.col("span_end") + gap).alias("span_end"),
+    )
+    unexplained = mark_logged(widened, incidents, "fault").filter(~F.col("is_logged"))
+    return unexplained.drop("span_start", "span_end", "is_logged")
+
+
 def incident_detection_recall(anomalies: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per incident type, the share of incidents with an alert inside, and how soon it came."""
-    incident = ["machine_id", "start_time", "duration_hours"]
-    segments = SpanSegments(to_spans(incidents.select(*incident).distinct()))
+    segments = SpanSegments(to_spans(incidents.select(*INTERVAL_KEY).distinct()))
     delay = in_seconds(F.min("first_alert") - F.col("start_time")) / 60
     delays = (
         segments.within_spans(segments.totals(anomalies, first_alert=F.min(TIME)))
-        .groupBy(*incident)
+        .groupBy(*INTERVAL_KEY)
         .agg(delay.alias("delay"))
     )
     return (
-        incidents.join(delays, incident, "left")
+        incidents.join(delays, list(INTERVAL_KEY), "left")
         .groupBy(F.col("type").alias("incident_type"))
         .agg(
             F.count("*").alias("incident_count"),
@@ -153,3 +201,7 @@ def alert_threshold_sweep(
             F.count_if("is_covered").alias("alerts_in_incident"),
         )
     )
+
+
+def _period(name: str, start: Column, end: Column) -> Column:
+    return F.struct(F.lit(name).alias("period"), start.alias("span_start"), end.alias("span_end"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import HOUR, date_of, floor_time, in_hours, minutes, slot_of
+from sensorloom.functions.clock import HOUR, date_of, floor_time, in_hours, minutes
 from sensorloom.functions.columns import has_status
 from sensorloom.functions.numeric import floor_at_zero, percentage
 from sensorloom.operators.anomalies import label_alerts
@@ -15,7 +15,7 @@ from sensorloom.operators.conform import (
     in_calibration_period,
 )
 from sensorloom.operators.histories import TIME, split_instants
-from sensorloom.operators.intervals import merge_spans
+from sensorloom.operators.intervals import merge_spans, slot_spans
 from sensorloom.operators.lookups import with_error_description
 from sensorloom.operators.staging import on_timeline, with_values
 
@@ -98,17 +98,8 @@ def _previous_held(history: WindowSpec) -> Column:
 
 def alert_episodes(anomalies: DataFrame, max_gap_minutes: int = 10) -> DataFrame:
     """Fold each machine's alerts into episodes, so that one long fault raises one alert."""
-    # Alerts in one clock slot as long as the gap share an episode, so slots are merged, not alerts.
-    slots = (
-        on_timeline(anomalies)
-        .groupBy("machine_id", slot_of(TIME, max_gap_minutes).alias("slot"), "error_code")
-        .agg(
-            F.min(TIME).alias("span_start"),
-            F.max(TIME).alias("span_end"),
-            F.count("*").alias("alerts"),
-            F.max("anomaly_severity").alias("severity"),
-        )
-    )
+    totals = {"alerts": F.count("*"), "severity": F.max("anomaly_severity")}
+    slots = slot_spans(anomalies, ["error_code"], max_gap_minutes, **totals)
     episodes = merge_spans(
         slots,
         ["machine_id"],

@@ -33,7 +33,7 @@ def stuck_sensor_runs(stg: DataFrame, min_instants: int = 10) -> DataFrame:
 
 
 def interpolate_glitches(stg: DataFrame, max_span_minutes: int = 30) -> DataFrame:
-    """Estimate each lost temperature on the line between the nearest good ones, if they are close."""
+    """Estimate each lost temperature from its two good neighbours, if they are close."""
     instants = split_instants(stg, lookback=0, temperature_c=F.col("temperature_c"))
     before, after = F.col("before"), F.col("after")
     span = after["time"] - before["time"]

@@ -12,8 +12,7 @@ from sensorloom.operators.graphs import connected_components
 from sensorloom.operators.health import classify_health
 from sensorloom.operators.histories import TIME, split_histories
 from sensorloom.operators.hourly import machine_hours
-from sensorloom.operators.intervals import merge_intervals
-from sensorloom.operators.joins import with_greatest_before
+from sensorloom.operators.intervals import mark_logged, slot_spans
 from sensorloom.operators.runs import find_runs
 from sensorloom.operators.staging import on_timeline, with_values
 from sensorloom.sources.scratch import checkpoint
@@ -60,15 +59,15 @@ def _runs_of(stg: DataFrame, values: list[str], max_gap: Column | None = None) -
 def connectivity_gaps(stg: DataFrame, incidents: DataFrame, gap_minutes: int = 15) -> DataFrame:
     """Silences longer than `gap_minutes`, and whether a logged outage overlaps each."""
     gaps = _slots_after_silence(stg, gap_minutes).select(
+        "machine_id", F.col("heard").alias("span_start"), F.col("span_start").alias("span_end")
+    )
+    return mark_logged(gaps, incidents, OUTAGE).select(
         "machine_id",
-        F.col("heard_before").alias("gap_start"),
-        F.col("first").alias("gap_end"),
-        in_seconds(F.col("first") - F.col("heard_before")).alias("gap_seconds"),
+        F.col("span_start").alias("gap_start"),
+        F.col("span_end").alias("gap_end"),
+        in_seconds(F.col("span_end") - F.col("span_start")).alias("gap_seconds"),
+        "is_logged",
     )
-    outages = merge_intervals(incidents, OUTAGE)
-    matched = with_greatest_before(gaps, "gap_end", outages, "span_start", until=F.col("span_end"))
-    is_logged = F.coalesce(F.col("until") > F.col("gap_start"), F.lit(False))
-    return matched.select(*gaps.columns, is_logged.alias("is_logged"))
 
 
 def shared_outage_groups(
@@ -81,7 +80,7 @@ def shared_outage_groups(
     comebacks = checkpoint(
         _slots_after_silence(stg, gap_minutes, "site")
         .filter(F.col("site").isNotNull())
-        .select("machine_id", "site", slot_of("first", together_minutes).alias("slot"))
+        .select("machine_id", "site", slot_of("span_start", together_minutes).alias("slot"))
     )
     # Linking each machine to one leader connects the same groups as linking every pair would.
     leaders = comebacks.groupBy("site", "slot").agg(F.min("machine_id").alias("leader"))
@@ -92,25 +91,15 @@ def shared_outage_groups(
 
 
 def _slots_after_silence(stg: DataFrame, gap_minutes: int, *keys: str) -> DataFrame:
-    """The `first` readings after more than `gap_minutes` of silence, with `heard_before`.
-
-    No such silence fits inside a clock slot of that length, so each slot is reduced to its first
-    and last time, per `keys`, before anything is sorted.
-    """
-    slots = (
-        on_timeline(stg)
-        .groupBy("machine_id", slot_of(TIME, gap_minutes).alias("slot"), *keys)
-        .agg(F.min(TIME).alias("first"), F.max(TIME).alias("last"))
-    )
-    in_order = Window.partitionBy("machine_id").orderBy("slot")
-    heard = slots.withColumns(
+    """The slot spans that end a silence of more than `gap_minutes`, which began at `heard`."""
+    in_order, start = Window.partitionBy("machine_id").orderBy("slot"), F.col("span_start")
+    slots = slot_spans(stg, keys, gap_minutes).withColumns(
         {
-            "heard_before": F.max("last").over(in_order.rangeBetween(Window.unboundedPreceding, -1)),
-            "opens_slot": F.col("first") == F.min("first").over(in_order.rangeBetween(0, 0)),
+            "heard": F.max("span_end").over(in_order.rangeBetween(Window.unboundedPreceding, -1)),
+            "opens_slot": start == F.min(start).over(in_order.rangeBetween(0, 0)),
         }
     )
-    silence = F.col("first") - F.col("heard_before")
-    return heard.filter(F.col("opens_slot") & (silence > minutes(gap_minutes)))
+    return slots.filter(F.col("opens_slot") & (start - F.col("heard") > minutes(gap_minutes)))
 
 
 def hourly_coverage_grid(stg: DataFrame) -> DataFrame:

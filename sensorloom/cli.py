@@ -192,8 +192,9 @@ def _parser() -> ArgumentParser:
     add("check", _check, "warehouse")
     filters = ("machine", "site", "temp-line", "vibration-line")
     add("panel", _panel, "warehouse", *filters, "output").add_argument("name", choices=PANELS)
-    query = add("query", _query, "data-dir", "output")
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="%(choices)s")
+    add("query", _query, "data-dir", "output").add_argument(
+        "name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s"
+    )
     add("publish", _publish, "data-dir", "target", "mirror")
     add("register", _register, "landing", "warehouse")
     merge = add("merge", _merge, "data-dir", "target", "through")

@@ -28,3 +28,12 @@ def ascending(columns: Iterable[ColumnOrName]) -> list[Column]:
 def has_status(status: str) -> Column:
     """Whether a reading has exactly this status; false when it has none."""
     return F.col("status").eqNullSafe(status)
+
+
+def once(costly: Column) -> Column:
+    """A column for `withColumn` that is computed once per row.
+
+    Catalyst copies an ordinary expression into every later filter that mentions it, but never
+    looks inside a generator.
+    """
+    return F.explode(F.array(costly))

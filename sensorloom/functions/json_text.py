@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from sensorloom.functions.columns import once
+
 # Turns off the extensions to JSON that Spark accepts by default.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -38,15 +40,11 @@ def with_document(
     is_list = isinstance(shape, ArrayType)
     record = shape.elementType if is_list else shape
     field = record.names[0] if isinstance(record, StructType) else "seal"
-    seal_json = f'[{{"{field}":"%s"}}]' if is_list else f'{{"{field}":"%s"}}'
-
+    opening, closing = (f'[{{"{field}":"', '"}]') if is_list else (f'{{"{field}":"', '"}')
     seal = F.xxhash64(text).cast("string")
-    before, after = seal_json.split("%s")
-    sealed = F.concat(F.lit("["), text, F.lit(f",{before}"), seal, F.lit(f"{after}]"))
-    items, second = F.col(name), F.get(name, 1)
-    found = (F.get(second, 0) if is_list else second)[field].cast("string")
-    return (
-        # A generator keeps Catalyst from copying the parse into every filter that follows.
-        df.withColumn(name, F.explode(F.array(F.from_json(sealed, ArrayType(shape), STRICT_JSON))))
-        .withColumn(name, F.when((F.size(items) == 2) & (found == seal), F.get(items, 0)))
-    )
+    sealed = F.concat(F.lit("["), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
+
+    second = F.get(name, 1)
+    is_whole = (F.get(second, 0) if is_list else second)[field].cast("string") == seal
+    items = df.withColumn(name, once(F.from_json(sealed, ArrayType(shape), STRICT_JSON)))
+    return items.withColumn(name, F.when(is_whole, F.get(name, 0)))

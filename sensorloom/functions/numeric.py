@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,20 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_column(part) * 100.0, whole)
 
 
+def totals_for_means(values: Mapping[str, Column]) -> dict[str, Column]:
+    """Aggregates `<name>_sum` and `<name>_count` for each value. Unlike means, these add up."""
+    totals = {}
+    for name, value in values.items():
+        totals |= {f"{name}_sum": F.sum(value.cast("double")), f"{name}_count": F.count(value)}
+    return totals
+
+
+def mean_from_totals(name: str, where: Column | bool = True) -> Column:
+    """An aggregate over rows of `totals_for_means`: the mean of all the values behind them."""
+    total, count = (F.when(F.lit(where), F.col(f"{name}_{part}")) for part in ("sum", "count"))
+    return F.try_divide(F.sum(total), F.sum(count))
+
+
 def floor_at_zero(value: ColumnOrName) -> Column:
     """0 in place of a negative value. Unlike `greatest`, this leaves a null null."""
     value = as_column(value)

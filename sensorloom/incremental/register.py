@@ -30,11 +30,15 @@ def merge_register(register: DataFrame, changes: DataFrame) -> DataFrame:
     """
     records = with_values(register.unionByName(changes, allowMissingColumns=True), "machine_id")
     is_change = F.col("element_no").isNotNull()
-    change = F.when(F.bool_and(is_change), "inserted").when(F.bool_or(is_change), "updated")
+    change = (
+        F.when(F.bool_and(is_change), "inserted")
+        .when(F.bool_or(is_change), "updated")
+        .otherwise("kept")
+    )
     winner = F.col("winner")
     return (
         records.groupBy("machine_id")
-        .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"), change.otherwise("kept").alias("change"))
+        .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"), change.alias("change"))
         .select(
             "machine_id",
             "winner.site",

@@ -92,7 +92,7 @@ class BatchLog:
 
 @dataclass(frozen=True)
 class Revision:
-    """New `rows` for a table. In a dated table they replace their own dates and those in `dates`."""
+    """New `rows` for a table. In a dated one they replace their own dates and those in `dates`."""
 
     rows: DataFrame
     dates: Dates = ()

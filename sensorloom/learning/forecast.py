@@ -62,9 +62,11 @@ def fit_daily_cycles(hours: DataFrame) -> DataFrame:
 
     def weight(wave: str, other: str) -> Column:
         determinant = dot(wave, wave) * dot(other, other) - dot(wave, other) ** 2
-        return (dot(wave, "y") * dot(other, other) - dot(other, "y") * dot(wave, other)) / determinant
+        numerator = dot(wave, "y") * dot(other, other) - dot(other, "y") * dot(wave, other)
+        return numerator / determinant
 
-    return steps.groupBy("site").agg(weight("s", "c").alias("sine"), weight("c", "s").alias("cosine"))
+    sine, cosine = weight("s", "c"), weight("c", "s")
+    return steps.groupBy("site").agg(sine.alias("sine"), cosine.alias("cosine"))
 
 
 def forecast_temperature(hours: DataFrame, cycles: DataFrame, horizon_hours: int = 6) -> DataFrame:
@@ -84,7 +86,7 @@ def forecast_temperature(hours: DataFrame, cycles: DataFrame, horizon_hours: int
 def backtest_temperature_forecast(
     stg: DataFrame, horizon_hours: int = 6, holdout_hours: int = 24
 ) -> DataFrame:
-    """Fit on all but the last `holdout_hours`, and set those hours' forecasts beside the outcome."""
+    """Fit on all but the last `holdout_hours`, and set their forecasts beside the outcomes."""
     hours = checkpoint(temperature_hours(stg))
     is_held_out = F.col("hour") >= holdout_start(hours, holdout_hours)
     cycles = fit_daily_cycles(hours.filter(~is_held_out))

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import HOUR, hours, minutes, slot_of
 from sensorloom.functions.columns import has_status, named
+from sensorloom.functions.numeric import mean_from_totals, totals_for_means
 from sensorloom.learning.features import log_scale, with_vector
-from sensorloom.operators.intervals import SpanSegments, to_spans
+from sensorloom.operators.intervals import INTERVAL_KEY, SpanSegments, to_spans
 from sensorloom.sources.scratch import checkpoint
 
-_INCIDENT = ["machine_id", "start_time", "duration_hours"]
-
 # A reading that misses two loads was held up, as it is behind a broken link.
 _DELAYED_MINUTES = 30
 
@@ -34,31 +33,24 @@ def _signals() -> dict[str, Column]:
 
 
 def with_incident_features(incidents: DataFrame, stg: DataFrame) -> DataFrame:
-    """Add `features`: how the readings during each incident differ from the machine's usual ones."""
+    """Add `features`: how the readings in each incident differ from the machine's usual ones."""
     signals = _signals()
-    segments = SpanSegments(to_spans(incidents.select(*_INCIDENT).distinct()))
-    totals = checkpoint(
-        segments.totals(
-            stg,
-            heard=F.count("*"),
-            **{f"{name}_sum": F.sum(signal) for name, signal in signals.items()},
-            **{f"{name}_count": F.count(signal) for name, signal in signals.items()},
-        )
-    )
-    means = {name: F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")) for name in signals}
+    segments = SpanSegments(to_spans(incidents.select(*INTERVAL_KEY).distinct()))
+    totals = checkpoint(segments.totals(stg, heard=F.count("*"), **totals_for_means(signals)))
+    means = {name: mean_from_totals(name) for name in signals}
     hours_heard = F.count_distinct(slot_of("segment_start", HOUR))
     usual = totals.groupBy("machine_id").agg(
         F.struct(*named(means), (F.sum("heard") / hours_heard).alias("rate")).alias("usual")
     )
     during = (
         segments.within_spans(totals)
-        .groupBy(*_INCIDENT)
+        .groupBy(*INTERVAL_KEY)
         .agg(*named(means), (F.sum("heard") / F.col("duration_hours")).alias("rate"))
     )
     contrasts = {name: F.col(name) - F.col("usual")[name] for name in signals}
     contrasts["rate"] = F.col("rate") / F.col("usual.rate")
-    observed = during.join(usual, "machine_id").select(*_INCIDENT, *named(contrasts))
-    described = incidents.join(observed, _INCIDENT, "left")
+    observed = during.join(usual, "machine_id").select(*INTERVAL_KEY, *named(contrasts))
+    described = incidents.join(observed, list(INTERVAL_KEY), "left")
     return with_vector(described, ["duration_hours", *contrasts]).select(
         *incidents.columns, "features"
     )
@@ -84,12 +76,9 @@ def backtest_incident_types(
     stg: DataFrame, incidents: DataFrame, holdout_hours: int = 24
 ) -> DataFrame:
     """Predict the incidents of the log's last `holdout_hours` from all earlier ones."""
-    described = checkpoint(
-        with_incident_features(incidents.select("incident_id", "type", *_INCIDENT), stg).withColumn(
-            "is_held_out",
-            F.col("start_time") >= incidents.agg(F.max("start_time") - hours(holdout_hours)).scalar(),
-        )
-    )
+    cutoff = incidents.agg(F.max("start_time") - hours(holdout_hours)).scalar()
+    entries = with_incident_features(incidents.select("incident_id", "type", *INTERVAL_KEY), stg)
+    described = checkpoint(entries.withColumn("is_held_out", F.col("start_time") >= cutoff))
     held_out = F.col("is_held_out")
     return predict_incident_types(described.filter(~held_out), described.filter(held_out)).select(
         "incident_id", F.col("type").alias("actual_type"), "predicted_type"

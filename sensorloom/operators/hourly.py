@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import HOUR, slot_of, slot_start
 from sensorloom.functions.columns import ascending, has_status, named
-from sensorloom.functions.numeric import percentage
+from sensorloom.functions.numeric import percentage, totals_for_means
 from sensorloom.operators.lookups import with_machine_info
 from sensorloom.operators.staging import on_timeline
 
@@ -45,8 +45,7 @@ TOTALS_SCHEMA = ", ".join(
 
 def _additive_totals() -> dict[str, Column]:
     return {
-        **{f"{name}_sum": F.sum(F.col(col).cast("double")) for name, col in _MEASURES.items()},
-        **{f"{name}_count": F.count(col) for name, col in _MEASURES.items()},
+        **totals_for_means({name: F.col(column) for name, column in _MEASURES.items()}),
         "running_count": F.count_if(has_status("running")),
         "error_count": F.count_if(has_status("error")),
         "reading_count": F.count("*"),

@@ -1,7 +1,7 @@
 """Matching readings with stretches of time on their machine.
 
 An *interval* is a row of the incident log: `machine_id`, `type`, `start_time`, `duration_hours`.
-A *span* has an inclusive `span_start` and an exclusive `span_end`.
+A *span* runs from `span_start` to `span_end`; it covers readings at its start but not at its end.
 
 Range joins here also match on a time bin. A reading is compared only with the spans near it, and
 a busy machine's readings spread over as many join keys as it has bins.
@@ -19,9 +19,12 @@ from sensorloom.config import OUTAGE
 from sensorloom.functions.clock import HOUR, hours, in_hours, slot_of, slot_start
 from sensorloom.functions.columns import named
 from sensorloom.operators.histories import TIME
-from sensorloom.operators.joins import broadcast_if_small
+from sensorloom.operators.joins import broadcast_if_small, with_greatest_before
 from sensorloom.operators.staging import on_timeline
 
+# Log entries that agree on these cover the same readings.
+INTERVAL_KEY = ("machine_id", "start_time", "duration_hours")
+
 # Bins last an hour, or longer if that would copy the average span more often than this.
 _BINS_PER_SPAN = 8
 
@@ -39,6 +42,19 @@ def to_spans(intervals: DataFrame, *kinds: str) -> DataFrame:
     return lasting.withColumns({"span_start": start, "span_end": start + length})
 
 
+def slot_spans(
+    readings: DataFrame, keys: Sequence[str], slot_minutes: int, **aggregates: Column
+) -> DataFrame:
+    """Reduce timed readings to the span from first to last per machine, `keys` and clock `slot`.
+
+    No pause longer than a slot fits inside one. Such pauses, and the sessions between them, can
+    therefore be found from these rows, whose number is bounded by the calendar.
+    """
+    slot = slot_of(TIME, slot_minutes).alias("slot")
+    extent = {"span_start": F.min(TIME), "span_end": F.max(TIME)}
+    return on_timeline(readings).groupBy("machine_id", *keys, slot).agg(*named(extent | aggregates))
+
+
 def merge_spans(
     spans: DataFrame, keys: Sequence[str], max_gap: Column | None = None, **aggregates: Column
 ) -> DataFrame:
@@ -74,6 +90,14 @@ def merge_intervals(intervals: DataFrame, *kinds: str) -> DataFrame:
     return merge_spans(hourly, ["machine_id"], incident_count=F.sum("incidents"))
 
 
+def mark_logged(spans: DataFrame, intervals: DataFrame, *kinds: str) -> DataFrame:
+    """Add `is_logged`: whether an interval of `kinds` on the same machine overlaps the span."""
+    logged = merge_intervals(intervals, *kinds)
+    matched = with_greatest_before(spans, "span_end", logged, "span_start", until=F.col("span_end"))
+    overlaps = F.coalesce(F.col("until") > F.col("span_start"), F.lit(False))
+    return matched.select(*spans.columns, overlaps.alias("is_logged"))
+
+
 def tag_intervals(readings: DataFrame, intervals: DataFrame) -> DataFrame:
     """Pair each reading with the `incident_id` and `incident_type` of every interval over it.
 

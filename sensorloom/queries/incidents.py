@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorloom.analysis import incidents
 from sensorloom.operators import intervals
 from sensorloom.plans.models import Models
-from sensorloom.queries.models import ANOMALIES_SQL, STG_TELEMETRY_SQL
+from sensorloom.queries.models import ANOMALIES_SQL, STG_TELEMETRY_SQL, TIMED_READINGS_SQL
 from sensorloom.queries.steps import ROLLING_BASELINE_SQL, rolling_baseline
 from sensorloom.sources.tables import read_table
 
@@ -30,7 +30,8 @@ FROM ({STG_TELEMETRY_SQL}) LEFT JOIN ({INCIDENT_SPANS_SQL}) ON {_COVERS_SQL}
 def tag_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with every incident that was active on its machine at that time."""
     readings, log = _readings_and_log(spark, data_dir)
-    return intervals.tag_intervals(readings.select("machine_id", "reading_timestamp", "status"), log)
+    statuses = readings.select("machine_id", "reading_timestamp", "status")
+    return intervals.tag_intervals(statuses, log)
 
 
 _IN_OUTAGE_SQL = f"""
@@ -98,6 +99,53 @@ def fault_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.fault_precursors(*_readings_and_log(spark, data_dir))
 
 
+MAINTENANCE_EFFECT_SQL = f"""
+SELECT incident_id, affected AS machine_id, start_time,
+       date_diff('hour', start_time, end_time) AS duration_hours,
+       avg(vibration_mm_s) FILTER (earlier AND status = 'running') AS vibration_before,
+       avg(vibration_mm_s) FILTER (later AND status = 'running') AS vibration_after,
+       avg(temperature_c) FILTER (earlier AND status = 'running') AS temp_before,
+       avg(temperature_c) FILTER (later AND status = 'running') AS temp_after,
+       avg(if(status = 'error', 100, 0)) FILTER (earlier) AS error_pct_before,
+       avg(if(status = 'error', 100, 0)) FILTER (later) AS error_pct_after
+FROM (SELECT *, reading_timestamp < start_time AS earlier, reading_timestamp >= end_time AS later
+      FROM ({INCIDENT_SPANS_SQL} WHERE type = 'maintenance') LEFT JOIN ({STG_TELEMETRY_SQL})
+          ON affected = machine_id AND start_time < end_time
+          AND reading_timestamp >= start_time - INTERVAL 6 HOUR
+          AND reading_timestamp < end_time + INTERVAL 6 HOUR)
+GROUP BY incident_id, affected, start_time, end_time
+"""
+
+
+def maintenance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's vibration, temperature and errors before and after each maintenance."""
+    return incidents.maintenance_effect(*_readings_and_log(spark, data_dir))
+
+
+UNLOGGED_FAULTS_SQL = f"""
+WITH errors AS (
+    SELECT *, reading_timestamp - lag(reading_timestamp) OVER in_order AS pause
+    FROM ({TIMED_READINGS_SQL}) WHERE status = 'error'
+    WINDOW in_order AS (PARTITION BY machine_id ORDER BY reading_timestamp)),
+sessions AS (
+    SELECT machine_id, min(reading_timestamp) AS first_error, max(reading_timestamp) AS last_error,
+           count(*) AS error_readings
+    FROM (SELECT *, count(*) FILTER (pause > INTERVAL 10 MINUTE)
+                    OVER (PARTITION BY machine_id ORDER BY reading_timestamp) AS session_no
+          FROM errors)
+    GROUP BY machine_id, session_no)
+SELECT * FROM sessions
+WHERE NOT EXISTS (FROM ({INCIDENT_SPANS_SQL} WHERE type = 'fault' AND duration_hours > 0)
+                  WHERE affected = machine_id AND start_time < last_error + INTERVAL 10 MINUTE
+                  AND end_time > first_error - INTERVAL 10 MINUTE)
+"""
+
+
+def unlogged_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions of error readings that the crews never logged."""
+    return incidents.unlogged_faults(*_readings_and_log(spark, data_dir))
+
+
 DETECTION_RECALL_SQL = f"""
 SELECT incident_type, count(*) AS incident_count, count(delay) AS detected_count,
        count(delay) / count(*) AS recall, avg(delay) AS mean_delay_minutes

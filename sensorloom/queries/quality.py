@@ -8,7 +8,12 @@ from sensorloom.analysis import audits
 from sensorloom.config import READING_STATUSES
 from sensorloom.operators import health, quality
 from sensorloom.plans.models import Models
-from sensorloom.queries.models import EQUIPMENT_HEALTH_SQL, READINGS_BY_HOUR_SQL, STG_TELEMETRY_SQL
+from sensorloom.queries.models import (
+    EQUIPMENT_HEALTH_SQL,
+    READINGS_BY_HOUR_SQL,
+    STG_TELEMETRY_SQL,
+    TIMED_READINGS_SQL,
+)
 from sensorloom.sources.scratch import checkpoint
 
 NULL_KEYS_SQL = f"""
@@ -98,6 +103,31 @@ def lookup_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lookup_mismatch_audit(inputs.stg_telemetry, *lookups)
 
 
+REGISTER_FINDINGS_SQL = f"""
+WITH reported AS (
+    SELECT machine_id, site AS reported_site, model AS reported_model,
+           reading_timestamp AS last_seen
+    FROM ({TIMED_READINGS_SQL})
+    WHERE site IS NOT NULL AND model IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY last_seen DESC, site, model) = 1),
+listed AS (
+    SELECT DISTINCT machine_id, site, model, count(*) OVER (PARTITION BY machine_id) AS listings
+    FROM raw_machines WHERE machine_id IS NOT NULL)
+SELECT *, CASE WHEN last_seen IS NULL THEN 'never_reported'
+               WHEN model IS DISTINCT FROM reported_model THEN 'other_model'
+               WHEN site IS DISTINCT FROM reported_site THEN 'other_site'
+               WHEN listings > 1 THEN 'listed_twice' END AS finding
+FROM listed LEFT JOIN reported USING (machine_id)
+WHERE finding IS NOT NULL
+"""
+
+
+def register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register's listings that are outdated, repeated or for machines that never reported."""
+    inputs = Models(spark, data_dir)
+    return audits.register_audit(inputs.stg_telemetry, inputs.stg_machines)
+
+
 LATE_ARRIVALS_SQL = f"""
 SELECT site, count(*) AS reading_count, count(*) FILTER (delay > 900) AS over_15_min,
        count(*) FILTER (delay > 7200) AS over_2_hours,

@@ -11,7 +11,7 @@ from sensorloom.functions.columns import has_status
 from sensorloom.incremental.tables import BATCH, BatchLog, MergedTable, Revision
 from sensorloom.operators import anomalies
 from sensorloom.operators.histories import TIME, split_histories
-from sensorloom.operators.intervals import merge_spans
+from sensorloom.operators.intervals import merge_spans, slot_spans
 from sensorloom.operators.lookups import with_error_description
 from sensorloom.operators.ranking import first_of_each
 from sensorloom.operators.staging import on_timeline, stg_telemetry
@@ -102,24 +102,16 @@ class FaultSessions(MergedTable):
         return errors.select("machine_id", "error_code", TIME, "vibration_mm_s")
 
     def revise(self, batch: DataFrame, batch_id: str) -> Revision:
-        key, gap = ["machine_id", "error_code"], minutes(self.max_gap_minutes)
-        # Readings in one clock slot as long as the gap always share a session.
-        arrived = checkpoint(
-            batch.groupBy(*key, slot_of(TIME, self.max_gap_minutes).alias("slot"))
-            .agg(
-                F.min(TIME).alias("span_start"),
-                F.max(TIME).alias("span_end"),
-                F.count("*").alias("reading_count"),
-                F.max("vibration_mm_s").alias("max_vibration"),
-            )
-            .drop("slot")
-        )
+        gap = minutes(self.max_gap_minutes)
+        totals = {"reading_count": F.count("*"), "max_vibration": F.max("vibration_mm_s")}
+        slots = slot_spans(batch, ["error_code"], self.max_gap_minutes, **totals)
+        arrived = checkpoint(slots.drop("slot"))
         since = arrived.agg(date_of(F.min("span_start") - gap)).first()[0]
         every_date = stored_dates(self.spark, self.folder("rows"))
         dates = [day for day in every_date if since and day >= since]
         sessions = merge_spans(
             arrived.unionByName(self.stored(dates).drop(READING_DATE)),
-            key,
+            ["machine_id", "error_code"],
             gap,
             reading_count=F.sum("reading_count"),
             max_vibration=F.max("max_vibration"),

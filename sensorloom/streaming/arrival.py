@@ -43,7 +43,8 @@ def read_arrivals(spark: SparkSession, root: str) -> Load:
 
 def watch_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Stream the readings that `ingest_on_arrival` commits, to feed the live tables from."""
-    return split_outcomes(spark.readStream.schema(_STORED).parquet(files.join(root, "rows"))).accepted
+    committed = spark.readStream.schema(_STORED).parquet(files.join(root, "rows"))
+    return split_outcomes(committed).accepted
 
 
 def daily_arrivals(accepted: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ class SilentMachines(MergedTable):
     """The machines more than `silent_after_minutes` behind the fleet's newest reading.
 
     Every machine is judged again after each batch, so one falls silent without being mentioned and
-    is cleared when it reports. The wall clock plays no part, which makes a replay give the same list.
+    is cleared when it reports. The wall clock plays no part, so a replay gives the same list.
     """
 
     schema = "machine_id string, last_seen timestamp_ntz, last_site string, silent_minutes double"

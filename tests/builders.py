@@ -89,6 +89,7 @@ def awkward_readings(seed: int = 7) -> list[dict]:
     """Three days of readings with one dominant machine, ties, copies, gaps, nulls and lateness."""
     rng = random.Random(seed)
     pauses = [0, 0.25, 0.5, 0.5, 0.5, 1, 2, 5, 10, 10.001, 15, 15.001, 30, 30.001]
+    optional = [name for name in schemas.READING.names if name != "machine_id"]
     rows = []
     for machine, count in [("rig", 520), (None, 130), ("m1", 150), ("M1", 40), ("é", 9), ("", 1)]:
         clock, state = at(hours=rng.choice([0, 22])), {}
@@ -109,7 +110,7 @@ def awkward_readings(seed: int = 7) -> list[dict]:
             }
             row = reading(clock, machine, **(measures | state))
             if rng.random() < 0.12:
-                row[rng.choice([name for name in schemas.READING.names if name != "machine_id"])] = None
+                row[rng.choice(optional)] = None
             if rng.random() < 0.08:
                 row["_ingested_at"] += timedelta(hours=rng.choice([1, 2, 30, 50]))
             rows += [row] * rng.choice([1] * 14 + [2])

@@ -46,7 +46,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
-    """Sort by the exact columns first, and by doubles only coarsely, so that noise cannot reorder."""
+    """Sort by the exact columns, then coarsely by the doubles, so that noise cannot reorder."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
     coarse = [

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from sensorloom.incremental import tables
 from sensorloom.incremental.alerts import AlertFeed

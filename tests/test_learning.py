@@ -71,8 +71,8 @@ def with_future_changed(rows, since):
 def test_active_machines_are_counted_once_per_period(spark):
     rows = [reading(at(hours=h), f"m{n}") for h in (0, 1, 24) for n in range(h * 50, h * 50 + 6000)]
     rows += [reading(at(hours=48), "", status="error"), reading(None), reading(at(days=9), None)]
-    estimates = sketches.approx_active_machines(sketches.hourly_machine_sketches(staged(spark, rows)))
-    assert values(estimates) == [
+    hourly = sketches.hourly_machine_sketches(staged(spark, rows))
+    assert values(sketches.approx_active_machines(hourly)) == [
         (grain, start, pytest.approx(active, rel=0.05), erring)
         for grain, start, active, erring in [
             ("all", None, 7201, 1),
@@ -89,7 +89,8 @@ def test_percentiles_are_within_a_thousandth_of_their_rank(spark):
     count = 30_000
     ranks = random.Random(4).sample(range(1, count + 1), count)
     rows = [reading(model=None, temperature_c=float(rank), vibration_mm_s=None) for rank in ranks]
-    found = sketches.approx_sensor_percentiles(staged(spark, [*rows, reading(temperature_c=-9999.0)]))
+    rows.append(reading(temperature_c=-9999.0))
+    found = sketches.approx_sensor_percentiles(staged(spark, rows))
     tails = [pytest.approx(q * count, abs=0.001 * count) for q in (0.5, 0.95, 0.99)]
     assert values(found) == [
         ("Unit-X1", "power_draw_kw", 1, 10, 10, 10),
@@ -162,7 +163,7 @@ def test_the_drift_score_starts_again_after_an_alarm(spark):
 
 
 def test_a_model_whose_throughput_never_varies_gets_a_flat_line(spark):
-    rows = [reading(machine="a", power_draw_kw=8.0), *[reading(machine="b", power_draw_kw=11.0)] * 2]
+    rows = [reading(machine=m, power_draw_kw=kw) for m, kw in zip("abb", (8.0, 11.0, 11.0))]
     fit = power_model_fit(staged(spark, [*rows, reading(machine=None, power_draw_kw=99.0)]))
     assert values(fit.drop("model")) == [("a", 10, 0, 1, -2), ("b", 10, 0, 2, 1)]
 

@@ -90,7 +90,7 @@ def test_derived_machines_get_dates_by_model(spark):
         (None, date(2025, 1, 20)),
     ]
     flat = RegisterDefaults(installed_by_model=(), installed_otherwise=date(2020, 2, 2))
-    assert set(values(conform.derive_machines(readings, flat), "install_date")) == {date(2020, 2, 2)}
+    assert values(conform.derive_machines(readings, flat), "install_date") == [date(2020, 2, 2)] * 3
 
 
 def test_checks_return_their_violations(spark):

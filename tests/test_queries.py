@@ -49,6 +49,8 @@ SPECIFIED = {
     incidents.outage_counts: incidents.OUTAGE_COUNTS_SQL,
     incidents.incident_downtime: incidents.INCIDENT_DOWNTIME_SQL,
     incidents.fault_precursors: incidents.FAULT_PRECURSORS_SQL,
+    incidents.maintenance_effect: incidents.MAINTENANCE_EFFECT_SQL,
+    incidents.unlogged_faults: incidents.UNLOGGED_FAULTS_SQL,
     incidents.incident_detection_recall: incidents.DETECTION_RECALL_SQL,
     incidents.alert_threshold_sweep: incidents.THRESHOLD_SWEEP_SQL,
     learning.clipped_baselines: learning.CLIPPED_BASELINES_SQL,
@@ -68,6 +70,7 @@ SPECIFIED = {
     quality.check_unique: quality.REPEATED_MACHINES_SQL,
     quality.check_accepted_values: quality.STRAY_STATUSES_SQL,
     quality.lookup_mismatch_audit: quality.LOOKUP_MISMATCHES_SQL,
+    quality.register_audit: quality.REGISTER_FINDINGS_SQL,
     quality.late_arrival_report: quality.LATE_ARRIVALS_SQL,
     reliability.fault_reliability: reliability.FAULT_RELIABILITY_SQL,
     reliability.energy_per_sample: reliability.ENERGY_PER_SAMPLE_SQL,
@@ -154,8 +157,11 @@ SENSITIVE_TO_EDGES = [
     incidents.fault_precursors,
     incidents.incident_detection_recall,
     incidents.incident_downtime,
+    incidents.maintenance_effect,
     incidents.outage_counts,
     incidents.tag_intervals,
+    incidents.unlogged_faults,
+    quality.register_audit,
     reliability.alert_episodes,
     timelines.connectivity_gaps,
     timelines.hourly_coverage_grid,

@@ -36,7 +36,9 @@ LINES_BY_REASON = {
         '"text"',
         '{"machine_id": "m1"} trailing',
         '{"machine_id": "m1"}{"machine_id": "m2"}',
-        '{"machine_id": "m1"},{"timestamp": "1"}]',
+        '{"machine_id": "m1"},{"seal": ""}]',
+        '{"machine_id": "m1"},{"machine_id": "m2"}',
+        '{"machine_id": "bad \\q escape"}',
         "{'machine_id': 'm1'}",
         '{"temperature_c": NaN}',
         '{"machine_id": "m1",}',
@@ -47,7 +49,9 @@ LINES_BY_REASON = {
         '{"throughput_samples_hr": 37.0}',
         '{"throughput_samples_hr": 99999999999999999999}',
         '{"machine_id": 7}',
-        '{"site": {"name": "North"}}',
+        '{"site": {"name": "North", "name": "South"}}',
+        '{"temperature_c": "NaN"}',
+        '{"temperature_c": ""}',
         '{"timestamp": "soon", "status": ["idle"]}',
     ],
     "bad_timestamp": [
@@ -121,6 +125,17 @@ def test_each_landed_line_is_accepted_skipped_or_quarantined_with_its_reason(spa
     ]
 
 
+def test_landed_text_and_numbers_survive_exactly(spark):
+    texts = [*TRICKY_TEXT, "'", "ends in \\", '\\"', '": "', "x" * 200_000 + '"\\' * 50_000]
+    rows = [reading(site=text, temperature_c=0.1 * n + 1e-13) for n, text in enumerate(texts)]
+    bodies = [json.dumps(row, default=str) for row in rows]
+    bodies += [json.dumps(row, default=str, ensure_ascii=False) for row in rows]
+    lines = table(spark, "reading_lines", [{"body": body} for body in bodies])
+    accepted = landed_lines.split_outcomes(landed_lines.classify_lines(lines)).accepted
+    columns = schemas.READING_COLUMNS
+    assert values(accepted, *columns) == values(staged(spark, rows * 2), *columns)
+
+
 def test_field_drift_counts_top_level_fields_of_whole_objects(spark):
     bodies = [
         '{"site": null, "a.b": {"site": 1}, "n": 1}',
@@ -164,7 +179,7 @@ def test_a_register_file_loads_whole_or_not_at_all(spark, tmp_path):
 
 
 def test_the_latest_register_change_replaces_the_whole_record(spark, tmp_path):
-    listed = [listing("a"), listing("b", maintained=None), listing("b", "2020-01-01"), listing(None)]
+    listed = [listing("a"), listing("b", maintained=None), listing("b", "2020-01-01"), {}]
     landed = register_files(
         spark,
         ("z-early", at(0), '[{"machine_id": "a", "site": "stale"}]'),

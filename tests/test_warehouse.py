@@ -1,4 +1,4 @@
-"""From source files to marts, checks and dashboard panels, through the jobs and the command line."""
+"""From source files to marts, checks and panels, through the jobs and the command line."""
 
 from __future__ import annotations
 
@@ -48,7 +48,8 @@ def write_source_root(root: Path, readings, readings_file="readings.ndjson") ->
 def warehouse(spark, tmp_path_factory):
     root = write_source_root(tmp_path_factory.mktemp("root"), FLEET)
     folder = str(tmp_path_factory.mktemp("warehouse"))
-    assert main(["refresh", "--root", UNREACHABLE, "--root", root, "--warehouse", folder], spark) == 0
+    command = ["refresh", "--root", UNREACHABLE, "--root", root, "--warehouse", folder]
+    assert main(command, spark) == 0
     return folder
 
 
