@@ -8,11 +8,22 @@ from pyspark.sql import DataFrame
 
 from sensorloom.functions.clock import date_of
 from sensorloom.incremental.tables import BatchTable
+from sensorloom.sources.scratch import spool
+
+LOAD_DATE = "load_date"
+
+# Spark cannot skip Parquet row groups by a `timestamp_ntz`, so picking out a day scans the whole
+# table. With more days than this to apply, it is cheaper to lay them out by date once.
+_DAYS_WORTH_LAYING_OUT = 7
 
 
 def apply_load_date(table: BatchTable, raw: DataFrame, day: date) -> bool:
-    """Apply the readings loaded on one UTC date, unless they already were."""
-    return table.apply(table.prepare(raw.filter(date_of("_ingested_at") == day)), day)
+    """Apply the readings loaded on one UTC date, unless they already were.
+
+    If `raw` is partitioned by a `load_date` column, only that day's folder is read.
+    """
+    dated = _with_load_date(raw)
+    return table.apply(table.prepare(dated.filter(dated[LOAD_DATE] == day)), day)
 
 
 def catch_up(table: BatchTable, raw: DataFrame, through: date | None = None) -> list[date]:
@@ -21,6 +32,15 @@ def catch_up(table: BatchTable, raw: DataFrame, through: date | None = None) ->
     A date is applied only once, so while loads are still arriving, name the last complete date as
     `through`.
     """
-    loaded = sorted(row[0] for row in raw.select(date_of("_ingested_at")).distinct().collect())
-    due = [day for day in loaded if through is None or day <= through]
-    return [day for day in due if apply_load_date(table, raw, day)]
+    dated = _with_load_date(raw)
+    loaded = sorted(row[0] for row in dated.select(LOAD_DATE).distinct().collect())
+    due = [day for day in loaded if day <= (through or date.max) and not table.has_applied(day)]
+    if len(due) > _DAYS_WORTH_LAYING_OUT and LOAD_DATE not in raw.columns:
+        dated = spool(dated.filter(dated[LOAD_DATE].isin(due)), LOAD_DATE)
+    for day in due:
+        apply_load_date(table, dated, day)
+    return due
+
+
+def _with_load_date(raw: DataFrame) -> DataFrame:
+    return raw if LOAD_DATE in raw.columns else raw.withColumn(LOAD_DATE, date_of("_ingested_at"))

@@ -36,7 +36,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spool(df: DataFrame) -> DataFrame:
+def spool(df: DataFrame, *partition_by: str) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table.
 
     Later reads can skip columns, and are planned from its true size instead of an estimate, which
@@ -44,5 +44,5 @@ def spool(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = files.join(scratch_folder(spark, "spool"), "rows")
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

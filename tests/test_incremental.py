@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorloom.incremental import tables
 from sensorloom.incremental.alerts import AlertFeed
@@ -38,6 +39,24 @@ def test_the_merged_rollup_equals_a_full_rebuild(spark, tmp_path):
     assert_same_rows(rollup.read().drop("last_batch"), int_hourly_metrics(staged(spark, rows)))
 
 
+def test_a_long_backfill_reads_each_day_from_its_own_folder(spark, tmp_path):
+    class FolderLog(tables.BatchTable):
+        folders = []
+
+        def read(self):
+            return self.folders
+
+        def _take(self, batch, batch_id):
+            [file] = batch.select(F.input_file_name()).collect()
+            self.folders.append(file[0].split("/")[-2])
+
+    raw = table(spark, "raw_telemetry", [reading(at(days=day)) for day in range(9)])
+    log = FolderLog(spark, str(tmp_path))
+    days = catch_up(log, raw)
+    assert days == [at(days=day).date() for day in range(9)]
+    assert log.read() == [f"load_date={day}" for day in days]
+
+
 def test_a_batch_rewrites_only_the_dates_it_touches(spark, tmp_path):
     rollup = HourlyRollup(spark, str(tmp_path))
     rollup.apply(staged(spark, [reading(at(days=day)) for day in range(3)]), 1)
