@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.config import OUTAGE, HealthThresholds
 from sensorloom.functions.clock import HOUR, in_seconds, minutes, slot_of, slot_start
+from sensorloom.functions.columns import named
 from sensorloom.functions.numeric import percentage
 from sensorloom.operators.graphs import connected_components
 from sensorloom.operators.health import classify_health
@@ -58,9 +59,7 @@ def _runs_of(stg: DataFrame, values: list[str], max_gap: Column | None = None) -
 
 def connectivity_gaps(stg: DataFrame, incidents: DataFrame, gap_minutes: int = 15) -> DataFrame:
     """Silences longer than `gap_minutes`, and whether a logged outage overlaps each."""
-    gaps = _slots_after_silence(stg, gap_minutes).select(
-        "machine_id", F.col("heard").alias("span_start"), F.col("span_start").alias("span_end")
-    )
+    gaps = _silences(slot_spans(stg, [], gap_minutes), gap_minutes)
     return mark_logged(gaps, incidents, OUTAGE).select(
         "machine_id",
         F.col("span_start").alias("gap_start"),
@@ -77,8 +76,13 @@ def shared_outage_groups(
 
     Links chain across sites and days. Machines that are linked to no other are left out.
     """
+    by_site = checkpoint(slot_spans(stg, ["site"], gap_minutes))
+    slots = by_site.groupBy("machine_id", "slot").agg(
+        F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end")
+    )
+    ends = _silences(slots, gap_minutes).select("machine_id", F.col("span_end").alias("span_start"))
     comebacks = checkpoint(
-        _slots_after_silence(stg, gap_minutes, "site")
+        by_site.join(ends, ends.columns, "left_semi")
         .filter(F.col("site").isNotNull())
         .select("machine_id", "site", slot_of("span_start", together_minutes).alias("slot"))
     )
@@ -90,16 +94,11 @@ def shared_outage_groups(
     return members.join(sizes, "group_id").select("machine_id", "group_id", "group_size")
 
 
-def _slots_after_silence(stg: DataFrame, gap_minutes: int, *keys: str) -> DataFrame:
-    """The slot spans that end a silence of more than `gap_minutes`, which began at `heard`."""
-    in_order, start = Window.partitionBy("machine_id").orderBy("slot"), F.col("span_start")
-    slots = slot_spans(stg, keys, gap_minutes).withColumns(
-        {
-            "heard": F.max("span_end").over(in_order.rangeBetween(Window.unboundedPreceding, -1)),
-            "opens_slot": start == F.min(start).over(in_order.rangeBetween(0, 0)),
-        }
-    )
-    return slots.filter(F.col("opens_slot") & (start - F.col("heard") > minutes(gap_minutes)))
+def _silences(slots: DataFrame, gap_minutes: int) -> DataFrame:
+    """The spans of more than `gap_minutes` between a machine's slot spans."""
+    heard = F.lag("span_end").over(Window.partitionBy("machine_id").orderBy("slot"))
+    pauses = slots.select("machine_id", *named({"span_start": heard, "span_end": "span_start"}))
+    return pauses.filter(F.col("span_end") - F.col("span_start") > minutes(gap_minutes))
 
 
 def hourly_coverage_grid(stg: DataFrame) -> DataFrame:

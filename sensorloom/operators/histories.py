@@ -7,8 +7,8 @@ a fixed number of rows gives exactly what it would over the whole history.
 
 Finding a row's place in its history takes one of two routes:
 
-* Busy machines' rows are counted per minute, and the running totals are broadcast. The readings
-  are still shuffled only once.
+* Busy machines' rows are counted per minute (per hour or day, for very long histories), and the
+  running totals are broadcast. The readings are still shuffled only once.
 * If those totals are too large to broadcast, or one minute alone is too much for a task (a stuck
   clock, a flood of copies), the busy machines' rows are numbered by a range sort instead.
 """
@@ -21,8 +21,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import MINUTE, slot_of
-from sensorloom.functions.columns import ascending
+from sensorloom.functions.clock import DAY, HOUR, MINUTE, slot_of
+from sensorloom.functions.columns import ascending, named
 from sensorloom.operators.joins import fits_broadcast, join_null_safe
 from sensorloom.operators.ranking import number_rows
 from sensorloom.operators.staging import on_timeline
@@ -113,7 +113,7 @@ def _split(
     if None in busy:
         is_busy |= F.col("machine_id").isNull()
 
-    placed = _place_by_minute(rows, is_busy, order, limit)
+    placed = _place_by_slot(rows, is_busy, order, limit)
     if placed is None:
         busy_rows = before_numbering(rows.filter(is_busy))
         placed = (
@@ -163,23 +163,34 @@ def _take_census(rows: DataFrame, measured: Iterable[str]) -> tuple[list[str | N
     return [row.machine_id for row in machines if row.size > limit], limit, fleet.peak
 
 
-def _place_by_minute(
+def _place_by_slot(
     rows: DataFrame, is_busy: Column, order: Sequence[str], limit: int
 ) -> DataFrame | None:
-    """Give busy machines' rows the count of rows `_before` their minute and `_through` its end.
+    """Give busy machines' rows the count of rows `_before` their clock slot and `_through` its end.
 
-    Returns None if the counts cannot be broadcast or a single minute is over the limit.
+    Slots are the shortest whose counts can be broadcast. Returns None if there are none such, or
+    if one slot alone is over the limit.
     """
-    minute = [*order[: order.index(TIME)], "_minute"]
-    rows = rows.withColumn("_minute", slot_of(TIME, MINUTE))
-    through = F.sum("count").over(Window.partitionBy("machine_id").orderBy(*ascending(minute)))
-    places = checkpoint(
+    leading = order[: order.index(TIME)]
+    key = ["machine_id", *leading, "_slot"]
+    through = F.sum("count").over(Window.partitionBy(key[0]).orderBy(*ascending(key[1:])))
+    minutes = checkpoint(
         rows.filter(is_busy)
-        .groupBy("machine_id", *minute)
+        .withColumn("_slot", slot_of(TIME, MINUTE))
+        .groupBy(*key)
         .count()
-        .withColumns({"_before": through - F.col("count"), "_through": through})
+        .select(*key, (through - F.col("count")).alias("_before"), through.alias("_through"))
     )
-    if not places.agg(fits_broadcast(places) & (F.max("count") <= limit)).first()[0]:
-        return None
-    places = F.broadcast(places.drop("count"))
-    return join_null_safe(rows, places, ["machine_id", *minute], "left").drop("_minute")
+    for length in (MINUTE, HOUR, DAY):
+        places = minutes
+        if length != MINUTE:
+            slots = minutes.withColumn("_slot", F.floor(F.col("_slot") / length)).groupBy(*key)
+            places = slots.agg(*named({"_before": F.min("_before"), "_through": F.max("_through")}))
+        fullest = F.max(F.col("_through") - F.col("_before"))
+        fits, is_crowded = places.agg(fits_broadcast(places), fullest > limit).first()
+        if is_crowded:
+            break
+        if fits:
+            slotted = rows.withColumn("_slot", slot_of(TIME, length))
+            return join_null_safe(slotted, F.broadcast(places), key, "left").drop("_slot")
+    return None

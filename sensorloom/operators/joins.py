@@ -13,7 +13,7 @@ from sensorloom.sources.scratch import checkpoint
 
 # Session setting: the most bytes of rows that an operator may broadcast.
 MAX_BROADCAST_BYTES = "spark.sensorloom.maxBroadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def fits_broadcast(df: DataFrame) -> Column:

@@ -7,7 +7,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -17,11 +16,13 @@ from pyspark.sql import functions as F
 from sensorloom.config import AnomalyRules, HealthThresholds
 from sensorloom.operators import anomalies, health, hourly, staging
 from sensorloom.session import in_parallel
+from sensorloom.sources import files
 from sensorloom.sources.scratch import checkpoint
-from sensorloom.sources.tables import materialize, read_table
+from sensorloom.sources.tables import materialize, read_table, replace_table, table_path
 
 VIEWS = ("stg_telemetry", "stg_machines", "int_hourly_metrics", "int_anomaly_detection")
 MARTS = ("mart_anomaly_events", "mart_hourly_dashboard", "mart_equipment_health")
+_INPUTS = ("raw_telemetry", "raw_machines", "raw_error_codes")
 
 
 @dataclass
@@ -80,22 +81,23 @@ class Models:
 
 
 def store_mart(mart: DataFrame, name: str, warehouse: str) -> DataFrame:
-    """Replace a stored mart. Files are sorted by machine, so a filter on it skips row groups."""
-    return materialize(mart.sortWithinPartitions("machine_id"), name, "table", warehouse)
-
-
-def store_marts(models: Models, names: Sequence[str], warehouse: str) -> dict[str, DataFrame]:
-    """Replace several stored marts side by side."""
-    marts = {name: getattr(models, name) for name in names}
-    return in_parallel(lambda name: store_mart(marts[name], name, warehouse), marts)
+    """Replace a mart's files in a warehouse, leaving the catalog alone, and return its rows."""
+    return replace_table(_clustered(mart), table_path(warehouse, name))
 
 
 def build_models(models: Models, warehouse: str) -> dict[str, DataFrame]:
     """Publish the four views and rebuild the three marts; return all seven as read by name."""
+    for name in _INPUTS:
+        # A failed load leaves an empty folder, which would read as no rows and empty the marts.
+        if not files.has_data(models.spark, table_path(models.data_dir, name)):
+            raise FileNotFoundError(f"{name} is not loaded in {models.data_dir}")
+
     # Each of these starts with a pass over the readings, and neither depends on the other.
     in_parallel(lambda name: getattr(models, name), ["int_anomaly_detection", "shared_rollup"])
     views = {name: materialize(getattr(models, name), name, "view") for name in VIEWS}
-    return views | store_marts(models, MARTS, warehouse)
+    marts = {name: _clustered(getattr(models, name)) for name in MARTS}
+    tables = in_parallel(lambda name: materialize(marts[name], name, "table", warehouse), marts)
+    return views | tables
 
 
 def model_inventory(spark: SparkSession) -> DataFrame:
@@ -112,3 +114,8 @@ def model_inventory(spark: SparkSession) -> DataFrame:
         for name in (*VIEWS, *MARTS)
     )
     return reduce(DataFrame.unionByName, rows)
+
+
+def _clustered(mart: DataFrame) -> DataFrame:
+    """Sort each file by machine, so that a filter on machines skips row groups. No shuffle."""
+    return mart.sortWithinPartitions("machine_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.operators import dashboard, health, selections
-from sensorloom.plans.models import Models, store_marts
+from sensorloom.plans.models import Models, store_mart
 from sensorloom.queries.models import (
     ANOMALIES_SQL,
     ANOMALY_EVENTS_SQL,
@@ -13,6 +13,7 @@ from sensorloom.queries.models import (
     HOURLY_DASHBOARD_SQL,
     HOURLY_METRICS_SQL,
 )
+from sensorloom.session import in_parallel
 from sensorloom.sources.scratch import checkpoint, scratch_folder
 
 FILTER_OPTIONS_SQL = f"""
@@ -99,10 +100,14 @@ FROM choices JOIN ({HOURLY_DASHBOARD_SQL}) ON {_IS_CHOSEN_SQL}
 
 
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the two hourly marts, and serve each saved filter's series from them."""
-    inputs = Models(spark, data_dir)
-    names = ["mart_hourly_dashboard", "mart_equipment_health"]
-    hourly, graded = store_marts(inputs, names, scratch_folder(spark, "warehouse")).values()
+    """Store the hourly and health marts, and serve each saved filter's series from them."""
+    inputs, warehouse = Models(spark, data_dir), scratch_folder(spark, "warehouse")
+    marts = {
+        "mart_hourly_dashboard": inputs.mart_hourly_dashboard,
+        "mart_equipment_health": inputs.mart_equipment_health,
+    }
+    stored = in_parallel(lambda name: store_mart(marts[name], name, warehouse), marts)
+    hourly, graded = stored.values()
     return selections.trends_by_selection(hourly, graded, inputs.raw("fleet_selections"))
 
 

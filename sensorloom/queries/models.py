@@ -188,7 +188,11 @@ MODEL_INVENTORY_SQL = " UNION ALL ".join(
 
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all seven models by name, and list what the catalog then holds."""
+    """Publish all seven models by name, and list what the catalog then holds.
+
+    This points the current database's mart names at scratch storage. For marts that last, use the
+    `build` command.
+    """
     models.build_models(Models(spark, data_dir), _warehouse(spark))
     return models.model_inventory(spark)
 

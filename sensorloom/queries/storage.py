@@ -11,7 +11,7 @@ from sensorloom.incremental.batches import catch_up
 from sensorloom.incremental.readings import CorrectedReadings
 from sensorloom.incremental.register import upsert_register
 from sensorloom.plans.ingest import load_report
-from sensorloom.plans.models import Models, store_marts
+from sensorloom.plans.models import Models, store_mart
 from sensorloom.queries.models import STG_TELEMETRY_SQL
 from sensorloom.session import in_parallel
 from sensorloom.sources import dated, json_files, landed_lines, tables
@@ -66,7 +66,7 @@ def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hourly mart, and read its files as another application would."""
     name, warehouse = "mart_hourly_dashboard", scratch_folder(spark, "warehouse")
-    store_marts(Models(spark, data_dir), [name], warehouse)
+    store_mart(Models(spark, data_dir).mart_hourly_dashboard, name, warehouse)
     return tables.read_mart(spark, name, warehouse)
 
 

@@ -61,8 +61,10 @@ def materialize(
     elif kind == "table":
         writer = df.write.format("parquet").mode("overwrite")
         if warehouse:
-            files.require_replaceable(spark, table_path(warehouse, name))
-            writer = writer.option("path", table_path(warehouse, name))
+            # The catalog would resolve a relative path against its own folder.
+            path = files.qualify(spark, table_path(warehouse, name))
+            files.require_replaceable(spark, path)
+            writer = writer.option("path", path)
         writer.saveAsTable(name)
         # A view of the same name would hide the table.
         spark.catalog.dropTempView(name)

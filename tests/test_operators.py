@@ -15,6 +15,7 @@ from sensorloom.operators import conform, intervals, quality
 from sensorloom.operators.anomalies import rolling_baseline
 from sensorloom.operators.graphs import connected_components
 from sensorloom.operators.histories import CHUNK, MAX_MACHINE_ROWS, TIME, split_histories
+from sensorloom.operators.joins import MAX_BROADCAST_BYTES
 from sensorloom.operators.ranking import number_rows, with_group_median
 from tests.builders import at, incident, reading, staged, table, values
 from tests.compare import assert_same_rows
@@ -146,6 +147,18 @@ def test_a_flood_is_split_into_small_chunks_without_changing_any_baseline(spark,
     assert_same_rows(rolling_baseline(readings), whole)
 
 
+def test_a_long_history_is_placed_by_the_hour_and_still_shuffled_once(spark, configure, capsys):
+    readings = staged(spark, [reading(at(n), temperature_c=float(n % 37)) for n in range(2000)])
+    whole = rolling_baseline(readings).toArrow()
+
+    configure(MAX_MACHINE_ROWS, 400)
+    configure(MAX_BROADCAST_BYTES, 5000)
+    split = rolling_baseline(readings)
+    split.explain()
+    assert "_serial" not in capsys.readouterr().out
+    assert_same_rows(split, whole)
+
+
 def test_row_numbers_run_on_across_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(900).selectExpr("nullif(least(id % 9, 2), 1) AS key", "id * 7 % 5 AS value")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -233,7 +234,8 @@ def test_a_load_is_stamped_in_utc(spark):
 
 def test_a_table_takes_the_place_of_a_view_of_the_same_name(spark, tmp_path):
     tables.materialize(spark.range(1), "numbers", "view")
-    assert tables.materialize(spark.range(3), "numbers", "table", str(tmp_path)).count() == 3
+    relative = os.path.relpath(tmp_path)
+    assert tables.materialize(spark.range(3), "numbers", "table", relative).count() == 3
     assert tables.read_mart(spark, "numbers", str(tmp_path)).count() == 3
 
 

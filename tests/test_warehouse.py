@@ -96,6 +96,8 @@ def test_a_malformed_record_stops_the_refresh_before_any_mart(spark, tmp_path):
     root = write_source_root(tmp_path / "root", [reading(temperature_c="warm")])
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         refresh(spark, [root], str(tmp_path / "warehouse"))
+    with pytest.raises(FileNotFoundError, match="raw_telemetry is not loaded"):
+        main(["build", "--warehouse", str(tmp_path / "warehouse")], spark)
     assert not list((tmp_path / "warehouse").glob("mart_*"))
 
 
