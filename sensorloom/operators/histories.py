@@ -32,7 +32,7 @@ from sensorloom.sources.scratch import checkpoint
 # Session setting: the most rows of one machine that a task may sort. Unset, it is half the mean
 # size of a shuffle partition, but never so low that splitting costs more than it saves.
 MAX_MACHINE_ROWS = "spark.sensorloom.maxMachineRows"
-_WORTH_SPLITTING = 50_000
+_WORTH_SPLITTING = 250_000
 
 # Chunks are a fraction of that limit, so that hashing them to tasks evens out.
 _CHUNKS_PER_TASK = 4

@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 # Data files, partition folders, and the markers and leftovers of Spark's commit protocol.
-_SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
+_SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*}"
 
 
 def join(root: str, *parts: str) -> str:

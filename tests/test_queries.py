@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from sensorloom.cli import ready_made_queries
@@ -186,6 +189,11 @@ def test_every_job_is_specified_or_known_to_be_open_ended():
     assert set(ready_made_queries().values()) == set(SPECIFIED) | OPEN_ENDED
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == set(ready_made_queries())
+
+
 @pytest.mark.parametrize("query", SPECIFIED, ids=name_of)
 def test_on_a_small_fleet(spark, query):
     assert_as_specified(spark, query, data_folder("sf0.001"))
