@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import HOUR, hours, in_seconds, minutes, slot_of
-from sensorloom.operators.histories import TIME
 from sensorloom.operators.hourly import PLACEMENT
 from sensorloom.operators.ranking import first_of_each
 from sensorloom.operators.staging import on_timeline, with_values
+from sensorloom.schemas import TIME
 
 
 def lookup_mismatch_audit(

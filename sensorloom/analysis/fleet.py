@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from sensorloom.functions.clock import QUARTER_HOUR, date_of, floor_time
 from sensorloom.functions.columns import has_status
 from sensorloom.functions.numeric import percentage
-from sensorloom.operators.histories import TIME
 from sensorloom.operators.lookups import with_site_attribute
 from sensorloom.operators.staging import with_values
+from sensorloom.schemas import TIME
 
 # Since this year every time zone has changed its date on a UTC quarter-hour.
 _ZONES_ALIGNED_SINCE = "TIMESTAMP_NTZ '2012-01-01'"

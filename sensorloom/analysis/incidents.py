@@ -12,7 +12,6 @@ from sensorloom.functions.clock import hours, in_hours, in_seconds, minutes
 from sensorloom.functions.columns import has_status, named
 from sensorloom.functions.numeric import mean_from_totals, totals_for_means
 from sensorloom.operators.anomalies import temperature_jumped, vibration_jumped
-from sensorloom.operators.histories import TIME
 from sensorloom.operators.intervals import (
     INTERVAL_KEY,
     SpanSegments,
@@ -24,6 +23,7 @@ from sensorloom.operators.intervals import (
     to_spans,
 )
 from sensorloom.operators.joins import with_greatest_before
+from sensorloom.schemas import TIME
 from sensorloom.sources.scratch import checkpoint
 
 

@@ -14,10 +14,11 @@ from sensorloom.operators.conform import (
     CALIBRATION_MINUTES,
     in_calibration_period,
 )
-from sensorloom.operators.histories import TIME, split_instants
+from sensorloom.operators.histories import split_instants
 from sensorloom.operators.intervals import merge_spans, slot_spans
 from sensorloom.operators.lookups import with_error_description
 from sensorloom.operators.staging import on_timeline, with_values
+from sensorloom.schemas import TIME
 
 # How long a reading is taken to describe its machine when no other follows it.
 MAX_HOLD_MINUTES = 15

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from sensorloom.functions.clock import hours, in_seconds, minutes
 from sensorloom.functions.columns import has_status
 from sensorloom.functions.numeric import exceeds
-from sensorloom.operators.histories import TIME, split_instants
+from sensorloom.operators.histories import split_instants
 from sensorloom.operators.hourly import hourly_temperatures
 from sensorloom.operators.ranking import with_group_median
 from sensorloom.operators.runs import find_runs, nearest_known
 from sensorloom.operators.staging import with_values
+from sensorloom.schemas import TIME
 from sensorloom.sources.scratch import checkpoint
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.

@@ -11,11 +11,12 @@ from sensorloom.functions.columns import named
 from sensorloom.functions.numeric import percentage
 from sensorloom.operators.graphs import connected_components
 from sensorloom.operators.health import classify_health
-from sensorloom.operators.histories import TIME, split_histories
+from sensorloom.operators.histories import split_histories
 from sensorloom.operators.hourly import machine_hours
 from sensorloom.operators.intervals import mark_logged, slot_spans
 from sensorloom.operators.runs import find_runs
 from sensorloom.operators.staging import on_timeline, with_values
+from sensorloom.schemas import TIME
 from sensorloom.sources.scratch import checkpoint
 
 _COVERAGE_SLOT = 5

@@ -10,8 +10,9 @@ from sensorloom.config import AnomalyRules
 from sensorloom.functions.columns import has_status
 from sensorloom.functions.numeric import exceeds
 from sensorloom.functions.windows import moving_mean
-from sensorloom.operators.histories import CHUNK, TIME, Histories, split_histories
+from sensorloom.operators.histories import CHUNK, Histories, split_histories
 from sensorloom.operators.lookups import with_error_description
+from sensorloom.schemas import TIME
 
 FLAGS = ("is_temp_anomaly", "is_vibration_anomaly", "is_error_state")
 

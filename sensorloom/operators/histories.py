@@ -26,6 +26,7 @@ from sensorloom.functions.columns import ascending, named
 from sensorloom.operators.joins import fits_broadcast, join_null_safe
 from sensorloom.operators.ranking import number_rows
 from sensorloom.operators.staging import on_timeline
+from sensorloom.schemas import TIME
 from sensorloom.session import shuffle_tasks
 from sensorloom.sources.scratch import checkpoint
 
@@ -37,7 +38,6 @@ _WORTH_SPLITTING = 250_000
 # Chunks are a fraction of that limit, so that hashing them to tasks evens out.
 _CHUNKS_PER_TASK = 4
 
-TIME = "reading_timestamp"
 CHUNK = "_chunk"
 _BORROWED = "_borrowed"
 
@@ -135,7 +135,7 @@ def _split(
         .withColumn(_BORROWED, F.col(CHUNK) != home)
         .drop("_before", "_through")
     )
-    # A chunk's last minute and its first borrowed one can each overshoot by up to the limit.
+    # A chunk's last slot and its first borrowed one can each overshoot by up to the limit.
     max_rows = chunk_rows + lookback + 2 * limit
     return Histories(chunked, order, is_split=True, max_rows=max_rows, peak=peak)
 

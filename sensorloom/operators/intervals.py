@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from sensorloom.config import OUTAGE
 from sensorloom.functions.clock import HOUR, hours, in_hours, slot_of, slot_start
 from sensorloom.functions.columns import named
-from sensorloom.operators.histories import TIME
 from sensorloom.operators.joins import broadcast_if_small, with_greatest_before
 from sensorloom.operators.staging import on_timeline
+from sensorloom.schemas import TIME
 
 # Log entries that agree on these cover the same readings.
 INTERVAL_KEY = ("machine_id", "start_time", "duration_hours")

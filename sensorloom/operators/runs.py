@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorloom.operators.histories import CHUNK, TIME, Histories
+from sensorloom.operators.histories import CHUNK, Histories
+from sensorloom.schemas import TIME
 from sensorloom.sources.scratch import checkpoint
 
 _CHUNK_KEY = ["machine_id", CHUNK]

@@ -13,7 +13,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-_TEXT, _REAL, _WHOLE, _TIME = StringType(), DoubleType(), LongType(), TimestampNTZType()
+_TEXT, _REAL, _WHOLE, _CLOCK = StringType(), DoubleType(), LongType(), TimestampNTZType()
 
 
 def _record(**fields: DataType) -> StructType:
@@ -22,7 +22,7 @@ def _record(**fields: DataType) -> StructType:
 
 def stamped(schema: StructType) -> StructType:
     """The schema of a source once it is loaded: its fields, then the time of the load."""
-    return StructType([*schema.fields, StructField("_ingested_at", _TIME)])
+    return StructType([*schema.fields, StructField("_ingested_at", _CLOCK)])
 
 
 READING = _record(
@@ -59,13 +59,13 @@ TABLES = {
         incident_id=_WHOLE,
         machine_id=_TEXT,
         type=_TEXT,
-        start_time=_TIME,
+        start_time=_CLOCK,
         duration_hours=_WHOLE,
         error_code=_TEXT,
         note=_TEXT,
     ),
-    "reading_lines": _record(file_name=_TEXT, line_no=_WHOLE, landed_at=_TIME, body=_TEXT),
-    "register_files": _record(file_name=_TEXT, landed_at=_TIME, body=_TEXT),
+    "reading_lines": _record(file_name=_TEXT, line_no=_WHOLE, landed_at=_CLOCK, body=_TEXT),
+    "register_files": _record(file_name=_TEXT, landed_at=_CLOCK, body=_TEXT),
     "fleet_selections": _record(
         selection_id=_WHOLE, machines=ArrayType(_TEXT), sites=ArrayType(_TEXT)
     ),
@@ -88,3 +88,6 @@ _STAGED_TYPES = {
 STAGED = ", ".join(f"{name} {kind}" for name, kind in _STAGED_TYPES.items())
 STAGED_COLUMNS = tuple(_STAGED_TYPES)
 READING_COLUMNS = STAGED_COLUMNS[:-1]
+
+# When a staged reading was taken.
+TIME = "reading_timestamp"

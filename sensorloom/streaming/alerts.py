@@ -10,11 +10,12 @@ from sensorloom.functions.clock import MINUTE, date_of, minutes, slot_of, slot_s
 from sensorloom.functions.columns import has_status
 from sensorloom.incremental.tables import BATCH, BatchLog, MergedTable, Revision
 from sensorloom.operators import anomalies
-from sensorloom.operators.histories import TIME, split_histories
+from sensorloom.operators.histories import split_histories
 from sensorloom.operators.intervals import merge_spans, slot_spans
 from sensorloom.operators.lookups import with_error_description
 from sensorloom.operators.ranking import first_of_each
 from sensorloom.operators.staging import on_timeline, stg_telemetry
+from sensorloom.schemas import TIME
 from sensorloom.sources.dated import READING_DATE, dates_in, stored_dates, with_reading_date
 from sensorloom.sources.scratch import checkpoint
 

@@ -10,8 +10,8 @@ from sensorloom.functions.clock import QUARTER_HOUR, date_of, hours, slot_of, sl
 from sensorloom.functions.columns import has_status
 from sensorloom.incremental.hourly import HourlyRollup
 from sensorloom.incremental.tables import BatchLog, MergedTable, Revision
-from sensorloom.operators.histories import TIME
 from sensorloom.operators.staging import stg_telemetry, with_values
+from sensorloom.schemas import TIME
 from sensorloom.sources.dated import READING_DATE, dates_in, with_reading_date
 from sensorloom.sources.scratch import checkpoint
 

@@ -9,7 +9,6 @@ from sensorloom.config import HealthThresholds
 from sensorloom.functions.clock import in_seconds, minutes
 from sensorloom.incremental.tables import MergedTable, Revision
 from sensorloom.operators.health import CURRENT_COLUMNS, classify_health, current_metrics
-from sensorloom.operators.histories import TIME
 from sensorloom.operators.hourly import (
     TOTALS_SCHEMA,
     combine_totals,
@@ -18,6 +17,7 @@ from sensorloom.operators.hourly import (
 )
 from sensorloom.operators.ranking import first_of_each
 from sensorloom.operators.staging import on_timeline, stg_telemetry
+from sensorloom.schemas import TIME
 from sensorloom.sources.scratch import checkpoint
 
 _MACHINE_HOUR = ("machine_id", "hour_timestamp")

@@ -14,9 +14,10 @@ from sensorloom.config import OUTAGE, RegisterDefaults
 from sensorloom.operators import conform, intervals, quality
 from sensorloom.operators.anomalies import rolling_baseline
 from sensorloom.operators.graphs import connected_components
-from sensorloom.operators.histories import CHUNK, MAX_MACHINE_ROWS, TIME, split_histories
+from sensorloom.operators.histories import CHUNK, MAX_MACHINE_ROWS, split_histories
 from sensorloom.operators.joins import MAX_BROADCAST_BYTES
 from sensorloom.operators.ranking import number_rows, with_group_median
+from sensorloom.schemas import TIME
 from tests.builders import at, incident, reading, staged, table, values
 from tests.compare import assert_same_rows
 
