@@ -43,9 +43,14 @@ def in_hours(interval: ColumnOrName) -> Column:
     return in_seconds(interval) / 3600
 
 
+def second_of(time: ColumnOrName) -> Column:
+    """The number of the whole second that holds `time`."""
+    return (as_column(time) - _origin()).cast("long")
+
+
 def slot_of(time: ColumnOrName, length: int) -> Column:
     """The number of the slot of `length` minutes that holds `time`."""
-    return F.call_function("div", (as_column(time) - _origin()).cast("long"), F.lit(length * 60))
+    return F.call_function("div", second_of(time), F.lit(length * 60))
 
 
 def slot_start(slot: ColumnOrName, length: int) -> Column:

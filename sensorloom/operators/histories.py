@@ -7,23 +7,25 @@ a fixed number of rows gives exactly what it would over the whole history.
 
 Finding a row's place in its history takes one of two routes:
 
-* Busy machines' rows are counted per minute (per hour or day, for very long histories), and the
-  running totals are broadcast. The readings are still shuffled only once.
-* If those totals are too large to broadcast, or one minute alone is too much for a task (a stuck
-  clock, a flood of copies), the busy machines' rows are numbered by a range sort instead.
+* Busy machines' rows are counted per clock slot, and the running totals are broadcast. The readings
+  are still shuffled only once. Slots last a minute, or down to a second for a very fast sender, or
+  longer for a very long history.
+* If the totals are too large to broadcast, or one slot alone is too much for a task (a stuck clock,
+  a flood of copies), the busy machines' rows are numbered by a range sort instead.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import DAY, HOUR, MINUTE, slot_of
-from sensorloom.functions.columns import ascending, named
-from sensorloom.operators.joins import fits_broadcast, join_null_safe
+from sensorloom.functions.clock import second_of
+from sensorloom.functions.columns import ascending
+from sensorloom.operators.joins import broadcast_budget, join_null_safe, total_bytes
 from sensorloom.operators.ranking import number_rows
 from sensorloom.operators.staging import on_timeline
 from sensorloom.schemas import TIME
@@ -35,8 +37,10 @@ from sensorloom.sources.scratch import checkpoint
 MAX_MACHINE_ROWS = "spark.sensorloom.maxMachineRows"
 _WORTH_SPLITTING = 250_000
 
-# Chunks are a fraction of that limit, so that hashing them to tasks evens out.
-_CHUNKS_PER_TASK = 4
+# Chunks are a fraction of that limit, so that hashing them to tasks evens out. A chunk borrows
+# whole slots, so slots should be smaller again.
+_CHUNKS_PER_TASK = 8
+_SLOTS_PER_TASK = 32
 
 CHUNK = "_chunk"
 _BORROWED = "_borrowed"
@@ -78,7 +82,7 @@ def split_histories(
 
     `order` must hold `reading_timestamp`. The `peak` is taken over the `measured` columns.
 
-    This call already scans a few columns of `rows`, twice if a machine is busy, so `rows` should
+    This call already scans a few columns of `rows`, again if a machine is busy, so `rows` should
     be stored or cheap to recompute.
     """
     return _split(rows, order, lookback, measured, lambda busy_rows: busy_rows)
@@ -163,34 +167,49 @@ def _take_census(rows: DataFrame, measured: Iterable[str]) -> tuple[list[str | N
     return [row.machine_id for row in machines if row.size > limit], limit, fleet.peak
 
 
+@dataclass(frozen=True)
+class _SlotCounts:
+    """Per busy machine and slot, the count of its rows `_before` the slot and `_through` it."""
+
+    seconds: int
+    places: DataFrame
+    size: int
+    typical: float
+    fullest: int
+
+
 def _place_by_slot(
     rows: DataFrame, is_busy: Column, order: Sequence[str], limit: int
 ) -> DataFrame | None:
-    """Give busy machines' rows the count of rows `_before` their clock slot and `_through` its end.
+    """Give busy machines' rows the `_before` and `_through` of their clock slot.
 
-    Slots are the shortest whose counts can be broadcast. Returns None if there are none such, or
-    if one slot alone is over the limit.
+    Returns None if the counts cannot be broadcast, or one slot alone is over the limit.
     """
-    leading = order[: order.index(TIME)]
-    key = ["machine_id", *leading, "_slot"]
-    through = F.sum("count").over(Window.partitionBy(key[0]).orderBy(*ascending(key[1:])))
-    minutes = checkpoint(
-        rows.filter(is_busy)
-        .withColumn("_slot", slot_of(TIME, MINUTE))
-        .groupBy(*key)
-        .count()
-        .select(*key, (through - F.col("count")).alias("_before"), through.alias("_through"))
-    )
-    for length in (MINUTE, HOUR, DAY):
-        places = minutes
-        if length != MINUTE:
-            slots = minutes.withColumn("_slot", F.floor(F.col("_slot") / length)).groupBy(*key)
-            places = slots.agg(*named({"_before": F.min("_before"), "_through": F.max("_through")}))
-        fullest = F.max(F.col("_through") - F.col("_before"))
-        fits, is_crowded = places.agg(fits_broadcast(places), fullest > limit).first()
-        if is_crowded:
-            break
-        if fits:
-            slotted = rows.withColumn("_slot", slot_of(TIME, length))
-            return join_null_safe(slotted, F.broadcast(places), key, "left").drop("_slot")
-    return None
+    key = ["machine_id", *order[: order.index(TIME)], "_slot"]
+    budget = broadcast_budget(rows.sparkSession)
+    counts = _count_slots(rows.filter(is_busy), key, seconds=60)
+
+    # The shortest slots whose counts should fill no more than half the budget.
+    affordable = math.ceil(2 * counts.seconds * counts.size / max(budget, 1))
+    too_coarse = counts.fullest > limit or counts.typical * _SLOTS_PER_TASK > limit
+    if counts.size > budget or (too_coarse and affordable < counts.seconds):
+        counts = _count_slots(rows.filter(is_busy), key, affordable)
+
+    if counts.size > budget or counts.fullest > limit:
+        return None
+    slotted = _with_slot(rows, counts.seconds)
+    return join_null_safe(slotted, F.broadcast(counts.places), key, "left").drop("_slot")
+
+
+def _count_slots(rows: DataFrame, key: Sequence[str], seconds: int) -> _SlotCounts:
+    count = F.col("count")
+    through = F.sum(count).over(Window.partitionBy(key[0]).orderBy(*ascending(key[1:])))
+    slots = _with_slot(rows, seconds).groupBy(*key).count()
+    counted = checkpoint(slots.withColumns({"_before": through - count, "_through": through}))
+    places = counted.drop("count")
+    figures = counted.agg(total_bytes(places), F.avg(count), F.max(count)).first()
+    return _SlotCounts(seconds, places, *figures)
+
+
+def _with_slot(rows: DataFrame, seconds: int) -> DataFrame:
+    return rows.withColumn("_slot", F.floor(second_of(TIME) / seconds))

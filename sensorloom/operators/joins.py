@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -16,14 +16,23 @@ MAX_BROADCAST_BYTES = "spark.sensorloom.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame) -> Column:
-    """An aggregate over `df`, whose columns must be flat: whether it is small enough to ship."""
-    limit = int(df.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes of rows that may be broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def total_bytes(df: DataFrame) -> Column:
+    """An aggregate over `df`, whose columns must be flat: the size of its rows in memory."""
     row_bytes = F.lit(8 * (len(df.columns) + 1))
     for field in df.schema:
         if isinstance(field.dataType, StringType):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= limit
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+def fits_broadcast(df: DataFrame) -> Column:
+    """An aggregate over `df`: whether it is small enough to broadcast."""
+    return total_bytes(df) <= broadcast_budget(df.sparkSession)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from sensorloom.config import AnomalyRules, HealthThresholds
 from sensorloom.operators import anomalies, health
 from sensorloom.operators.hourly import int_hourly_metrics, mart_hourly_dashboard
 from sensorloom.operators.staging import stg_machines
-from tests.builders import at, listing, reading, staged, table, values
+from tests.builders import at, awkward_readings, listing, reading, staged, table, values
+from tests.compare import assert_same_rows
 
 MEASURES = ("temperature_c", "vibration_mm_s", "power_draw_kw", "throughput_samples_hr", "status")
 
@@ -136,6 +137,14 @@ def test_anomaly_rules_can_be_changed(spark):
     assert values(found, "temperature_c") == [50, 53]
 
 
+def test_neither_row_order_nor_partitioning_changes_a_model(spark):
+    rows = awkward_readings()
+    one, other = staged(spark, rows).coalesce(1), staged(spark, rows[::-1]).repartition(7)
+    for model in (int_hourly_metrics, anomalies.int_anomaly_detection):
+        assert_same_rows(model(one), model(other))
+    assert sum(values(int_hourly_metrics(other), "reading_count")) == len(rows)
+
+
 def test_alert_levels(spark):
     labelled = anomalies.label_alerts(spark.range(4).toDF("anomaly_severity"))
     assert [level for _, level in values(labelled)] == ["info", "warning", "critical", "critical"]

@@ -8,6 +8,7 @@ from datetime import date
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sensorloom.config import OUTAGE, RegisterDefaults
@@ -148,8 +149,12 @@ def test_a_flood_is_split_into_small_chunks_without_changing_any_baseline(spark,
     assert_same_rows(rolling_baseline(readings), whole)
 
 
-def test_a_long_history_is_placed_by_the_hour_and_still_shuffled_once(spark, configure, capsys):
-    readings = staged(spark, [reading(at(n), temperature_c=float(n % 37)) for n in range(2000)])
+@pytest.mark.parametrize("per_minute", [1, 1000], ids=["long_history", "burst"])
+def test_slots_adapt_to_a_history_so_that_it_needs_no_range_sort(
+    spark, configure, capsys, per_minute
+):
+    rows = [reading(at(n / per_minute), temperature_c=float(n % 37)) for n in range(2000)]
+    readings = staged(spark, rows)
     whole = rolling_baseline(readings).toArrow()
 
     configure(MAX_MACHINE_ROWS, 400)
@@ -160,6 +165,20 @@ def test_a_long_history_is_placed_by_the_hour_and_still_shuffled_once(spark, con
     assert_same_rows(split, whole)
 
 
+def test_readings_that_change_under_a_plan_fail_it_rather_than_mislead(spark, configure, tmp_path):
+    def store(first):
+        rows = staged(spark, [reading(at(first + n)) for n in range(200)])
+        rows.write.parquet(str(tmp_path), mode="append")
+
+    configure(MAX_MACHINE_ROWS, 100)
+    store(0)
+    rolling_baseline(spark.read.parquet(str(tmp_path))).createOrReplaceTempView("baselines")
+    store(200)
+    spark.catalog.refreshTable("baselines")
+    with pytest.raises(PySparkException, match="changed after they were counted"):
+        spark.table("baselines").collect()
+
+
 def test_row_numbers_run_on_across_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(900).selectExpr("nullif(least(id % 9, 2), 1) AS key", "id * 7 % 5 AS value")

@@ -200,7 +200,7 @@ def test_on_a_small_fleet(spark, query):
 
 
 @pytest.mark.parametrize("query", ORDERED_BY_MACHINE, ids=name_of)
-@pytest.mark.parametrize("broadcast_bytes", [1_000_000, 0], ids=["by_minute", "by_range_sort"])
+@pytest.mark.parametrize("broadcast_bytes", [1_000_000, 0], ids=["by_slot", "by_range_sort"])
 def test_with_histories_cut_into_tiny_chunks(
     spark, configure, awkward_folder, query, broadcast_bytes
 ):

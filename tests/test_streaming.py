@@ -78,6 +78,21 @@ def test_a_month_old_reading_still_corrects_its_hour(spark, deliver, root):
     assert values(hours, "hour_timestamp", "avg_temp_c") == [(at(0), 60), (at(days=29), 50)]
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, tmp_path, root):
+    landing, live = tmp_path / "landing", LiveHourlyMetrics(spark, root)
+    landing.mkdir()
+    query = follow(watch_readings(spark, str(landing)), live, every="100 milliseconds")
+    try:
+        for rows, counts in [([reading(None)], []), ([reading()], [1]), ([reading()], [2])]:
+            table(spark, "raw_telemetry", rows).write.parquet(str(landing), mode="append")
+            # The first wait can end on a listing that began before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert values(live.read(), "reading_count") == counts
+    finally:
+        query.stop()
+
+
 def test_baselines_carry_over_in_order_of_arrival(spark, deliver, root, codes):
     live = LiveAlerts(spark, root, codes, AnomalyRules(preceding=2))
     deliver(live, [reading(at(n), temperature_c=t) for n, t in enumerate([500.0, 50.0, 50.0])])

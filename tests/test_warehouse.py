@@ -17,7 +17,8 @@ from sensorloom.plans.panels import PANELS, View
 from sensorloom.plans.publish import publish_sources
 from sensorloom.plans.refresh import refresh
 from sensorloom.sources.roots import read_with_fallback
-from tests.builders import at, incident, listing, reading, table, values
+from sensorloom.sources.tables import table_path
+from tests.builders import at, incident, listing, reading, table, values, write_data_folder
 
 # A made-up address on an object store for which no connector is installed.
 UNREACHABLE = "s3a://example-bucket/telemetry"
@@ -165,3 +166,29 @@ def test_panels_and_jobs_run_from_the_command_line(spark, warehouse, tmp_path, c
     output = str(tmp_path / "pareto")
     main(["query", "error_code_pareto", "--data-dir", warehouse, "--output", output], spark)
     assert values(spark.read.parquet(output), "error_description") == ["Jam", None]
+
+
+def test_a_published_root_can_be_loaded_built_and_checked_step_by_step(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path / "data", raw_telemetry=FLEET)
+    root, target = str(tmp_path / "root"), str(tmp_path / "warehouse")
+    commands = [
+        ["publish", "--data-dir", data_dir, "--target", root],
+        ["ingest", "--root", root, "--warehouse", target],
+        ["build", "--warehouse", target],
+        ["check", "--warehouse", target],
+    ]
+    assert [main(command, spark) for command in commands] == [0] * 4
+    assert View(spark, target).events.count() == 80
+
+
+def test_merges_run_from_the_command_line(spark, warehouse, tmp_path, capsys):
+    target = str(tmp_path / "rollup")
+    for expected in (1, 0):
+        options = ["--data-dir", warehouse, "--target", target, "--through", "9999-12-31"]
+        main(["merge", "hourly", *options], spark)
+        assert capsys.readouterr().out.count("Applied") == expected
+
+    (tmp_path / "changes.json").write_text(json.dumps([listing("new")]))
+    main(["register", "--landing", str(tmp_path / "changes.json"), "--warehouse", warehouse], spark)
+    register = spark.read.parquet(table_path(warehouse, "machine_register"))
+    assert values(register, "machine_id", "change") == [("new", "inserted"), ("steady", "kept")]
