@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.clock import hours, in_hours, in_seconds, minutes
+from sensorloom.functions.clock import HOUR, hours, in_hours, in_seconds, minutes, slot_of
 from sensorloom.functions.columns import has_status, named
 from sensorloom.functions.numeric import mean_from_totals, totals_for_means
 from sensorloom.operators.anomalies import temperature_jumped, vibration_jumped
@@ -68,20 +68,32 @@ def fault_precursors(stg: DataFrame, incidents: DataFrame) -> DataFrame:
         segments.within_spans(totals)
         .groupBy(*onset)
         .agg(
+            F.max(F.when(in_last_hour, F.col("latest"))).alias("recent"),
             F.sum(F.when(in_last_hour, F.col("warnings"))).alias("warnings"),
             mean_from_totals("vibration", in_last_hour).alias("vibration_last_hour"),
             mean_from_totals("vibration", ~in_last_hour).alias("vibration_earlier"),
         )
     )
-    last = with_greatest_before(onsets, "start_time", totals, "segment_start", last=F.col("latest"))
+
+    # After a silent last hour, the latest reading is the latest one before the fault's clock hour.
+    fault_hour, segment_hour = slot_of(start, HOUR), slot_of("segment_start", HOUR).alias("hour")
+    older = with_greatest_before(
+        faults.select("machine_id", fault_hour.alias("hour")).distinct(),
+        "hour",
+        totals.groupBy("machine_id", segment_hour).agg(F.max("latest").alias("latest")),
+        "hour",
+        older=F.col("latest"),
+    )
+    last = F.coalesce("recent", "older")
     return (
-        faults.join(last, onset, "left")
+        faults.withColumn("hour", fault_hour)
+        .join(older, ["machine_id", "hour"], "left")
         .join(run_up, onset, "left")
         .select(
             "incident_id",
             "machine_id",
-            F.col("last")[TIME].alias("last_reading_time"),
-            F.col("last.vibration_mm_s").alias("last_vibration"),
+            last[TIME].alias("last_reading_time"),
+            last["vibration_mm_s"].alias("last_vibration"),
             F.coalesce("warnings", F.lit(0)).alias("warnings_last_hour"),
             "vibration_last_hour",
             "vibration_earlier",

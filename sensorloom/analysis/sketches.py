@@ -64,8 +64,10 @@ def approx_sensor_percentiles(stg: DataFrame) -> DataFrame:
         for sensor in _SENSORS
     ]
     # One task merges a sketch from every scan task, so their number must not grow with the data.
+    spark = stg.sparkSession
+    scan_tasks = max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
     return (
-        stg.coalesce(shuffle_tasks(stg.sparkSession))
+        stg.coalesce(scan_tasks)
         .groupBy("model")
         .agg(F.array(*summaries).alias("summaries"))
         .select("model", F.inline("summaries"))

@@ -25,6 +25,7 @@ from sensorloom.plans.publish import publish_sources
 from sensorloom.plans.refresh import check_warehouse, refresh
 from sensorloom.session import build_session
 from sensorloom.sources.register_files import read_register_files
+from sensorloom.sources.scratch import checkpoint
 from sensorloom.sources.tables import load_counts, read_table, replace_table, sample_record
 from sensorloom.streaming.alerts import FaultSessions, LiveAlerts, WarningEscalations
 from sensorloom.streaming.arrival import ingest_on_arrival, watch_arrivals
@@ -135,7 +136,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if args.name != "alerts":
         table = LIVE_TABLES[args.name](spark, args.target)
     elif args.data_dir:
-        table = LiveAlerts(spark, args.target, read_table(spark, args.data_dir, "raw_error_codes"))
+        # A copy, because a refresh may replace the stored codes while the stream runs.
+        codes = checkpoint(read_table(spark, args.data_dir, "raw_error_codes"))
+        table = LiveAlerts(spark, args.target, codes)
     else:
         raise SystemExit("Alerts need --data-dir, for the descriptions of their error codes")
     if args.arrivals:

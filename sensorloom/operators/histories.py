@@ -159,6 +159,7 @@ def _take_census(rows: DataFrame, measured: Iterable[str]) -> tuple[list[str | N
     largest = sizes.filter((sizes["all"] == 1) | (sizes["size"] > least)).orderBy(
         F.desc("all"), F.desc("size")
     )
+    # The fleet's total comes first, and fewer than `shares` machines can exceed one share of it.
     found = largest.collect() if configured else largest.take(1 + shares)
     if not found:
         return [], least, 0.0

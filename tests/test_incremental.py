@@ -24,6 +24,11 @@ def stop(*_):
     raise Stopped
 
 
+def stop_with_the_old_rows_gone(rows, target, *_):
+    rows.limit(0).write.parquet(target, mode="overwrite", partitionBy="reading_date")
+    raise Stopped
+
+
 def assert_feed_is_current(feed, rows):
     rebuilt = int_anomaly_detection(staged(feed.spark, rows))
     assert_same_rows(feed.read(), rebuilt.select(feed.read().columns))
@@ -67,12 +72,17 @@ def test_a_batch_rewrites_only_the_dates_it_touches(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"),
-    [(tables.files, "touch"), (tables, "replace_partitions"), (HourlyRollup, "_record")],
-    ids=["while_staging", "before_publishing", "before_recording"],
+    ("owner", "step", "failure"),
+    [
+        (tables.files, "touch", stop),
+        (tables, "replace_partitions", stop),
+        (tables, "replace_partitions", stop_with_the_old_rows_gone),
+        (HourlyRollup, "_record", stop),
+    ],
+    ids=["while_staging", "before_publishing", "while_publishing", "before_recording"],
 )
 def test_a_stopped_batch_counts_once_even_if_another_overtakes_it(
-    spark, tmp_path, monkeypatch, owner, step
+    spark, tmp_path, monkeypatch, owner, step, failure
 ):
     def submit(number):
         batch = staged(spark, [reading()] * 10**number)
@@ -80,7 +90,7 @@ def test_a_stopped_batch_counts_once_even_if_another_overtakes_it(
 
     submit(0)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(owner, step, stop)
+        patch.setattr(owner, step, failure)
         submit(1)
     submit(2)
     submit(1)
