@@ -26,11 +26,8 @@ def clipped_baselines(
     with more than `max_levels_per_task` gets a distributed aggregation per pass instead.
     """
     usable = with_values(stg, "machine_id", "temperature_c")
-    levels = checkpoint(
-        usable.groupBy("machine_id", F.col("temperature_c").alias("level")).agg(
-            F.count("*").alias("weight")
-        )
-    )
+    by_level = usable.groupBy("machine_id", F.col("temperature_c").alias("level"))
+    levels = spool(by_level.agg(F.count("*").alias("weight")))
     sizes = levels.groupBy("machine_id").count()
     wide = checkpoint(sizes.filter(F.col("count") > max_levels_per_task).select("machine_id"))
     if wide.isEmpty():
