@@ -1,6 +1,6 @@
 """Fleet-wide summaries by place.
 
-Readings are counted per machine before they meet the site list, so a large site is no hot key.
+Readings are counted per machine before they meet the site list, so only those counts are joined.
 """
 
 from __future__ import annotations

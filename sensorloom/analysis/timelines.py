@@ -14,6 +14,7 @@ from sensorloom.operators.health import classify_health
 from sensorloom.operators.histories import split_histories
 from sensorloom.operators.hourly import machine_hours
 from sensorloom.operators.intervals import mark_logged, slot_spans
+from sensorloom.operators.joins import join_summary
 from sensorloom.operators.runs import find_runs
 from sensorloom.operators.staging import on_timeline, with_values
 from sensorloom.schemas import TIME
@@ -89,10 +90,10 @@ def shared_outage_groups(
     )
     # Linking each machine to one leader connects the same groups as linking every pair would.
     leaders = comebacks.groupBy("site", "slot").agg(F.min("machine_id").alias("leader"))
-    links = comebacks.join(leaders, ["site", "slot"]).select("machine_id", "leader")
+    links = join_summary(comebacks, leaders, ["site", "slot"]).select("machine_id", "leader")
     members = connected_components(links).toDF("machine_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select("machine_id", "group_id", "group_size")
+    return join_summary(members, sizes, ["group_id"]).select("machine_id", "group_id", "group_size")
 
 
 def _silences(slots: DataFrame, gap_minutes: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.numeric import TOLERANCE, exceeds
+from sensorloom.operators.joins import broadcast_if_small
 from sensorloom.operators.staging import with_values
 from sensorloom.sources.scratch import checkpoint, spool
 
@@ -32,6 +33,7 @@ def clipped_baselines(
     wide = checkpoint(sizes.filter(F.col("count") > max_levels_per_task).select("machine_id"))
     if wide.isEmpty():
         return _clip_per_task(levels, sigmas, max_passes)
+    wide = broadcast_if_small(wide)
     few, many = (levels.join(wide, "machine_id", how) for how in ("left_anti", "left_semi"))
     return _clip_per_task(few, sigmas, max_passes).unionByName(
         _clip_distributed(spool(many), sigmas, max_passes)
@@ -71,10 +73,11 @@ def _clip_distributed(levels: DataFrame, sigmas: float, max_passes: int) -> Data
         return F.sum(value * weight) / F.sum(weight)
 
     def fit(bounds: DataFrame) -> DataFrame:
-        kept = levels.join(bounds, "machine_id").filter(level.between(bounds.low, bounds.high))
+        bounded = levels.join(broadcast_if_small(bounds), "machine_id")
+        kept = bounded.filter(level.between(F.col("low"), F.col("high")))
         means = kept.groupBy("machine_id").agg(weighted_mean(level).alias("baseline_temp_c"))
         return spool(
-            kept.join(means, "machine_id")
+            kept.join(broadcast_if_small(means), "machine_id")
             .groupBy("machine_id", "total", "rounds", "baseline_temp_c")
             .agg(
                 F.sqrt(weighted_mean((level - mean) ** 2)).alias("stddev_temp_c"),

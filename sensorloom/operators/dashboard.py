@@ -15,6 +15,7 @@ from sensorloom.config import HEALTH_GRADES
 from sensorloom.functions.columns import ascending, named
 from sensorloom.functions.numeric import exceeds
 from sensorloom.operators.hourly import HOUR_KEY
+from sensorloom.operators.joins import join_summary
 from sensorloom.operators.ranking import first_of_each
 
 Choice = Sequence[str] | None
@@ -155,7 +156,7 @@ def normalized_metrics(hourly: DataFrame, machine_id: str | None = None) -> Data
         least, greatest = F.col(f"least_{mean}"), F.col(f"greatest_{mean}")
         return (F.col(mean) - least) / (greatest - least + _RANGE_PADDING)
 
-    return rows.join(ranges, "machine_id").select(
+    return join_summary(rows, ranges, ["machine_id"]).select(
         *HOUR_KEY, *[scaled(mean).alias(name) for name, mean in _NORMALIZED.items()]
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.operators.joins import join_summary
 from sensorloom.sources.scratch import spool
 
 
@@ -37,7 +38,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "other")
-    return edges.join(onward, "other", "left").select(
+    return join_summary(edges, onward, ["other"], "left").select(
         "node", F.coalesce("least", "other").alias("other")
     )
 
@@ -45,7 +46,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    attached = edges.join(_least_neighbours(edges), "node")
+    attached = join_summary(edges, _least_neighbours(edges), ["node"])
     return attached.select(moved.alias("node"), F.col("least").alias("other")).distinct()
 
 

@@ -1,4 +1,4 @@
-"""Join helpers: measured broadcasts, null-safe keys and as-of lookups."""
+"""Join helpers: measured broadcasts, hot keys, null-safe keys and as-of lookups."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sensorloom.functions.columns import ColumnOrName, as_column
+from sensorloom.session import shuffle_tasks
 from sensorloom.sources.scratch import checkpoint
 
 # Session setting: the most bytes of rows that an operator may broadcast.
@@ -45,6 +46,17 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.agg(fits_broadcast(stored)).first()[0] else stored
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate over `keys`, in such a way that a hot key can still be split.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
+    aggregate is already partitioned by its keys and would get none, so `coalesce` hides that.
+    """
+    return rows.join(summary.coalesce(shuffle_tasks(rows.sparkSession)), list(keys), how)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The keys come from `left`."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.operators.joins import join_summary
 from sensorloom.operators.staging import REGISTER_DATES
 
 
@@ -28,4 +29,5 @@ def with_error_description(df: DataFrame, codes: DataFrame) -> DataFrame:
 
 def with_site_attribute(df: DataFrame, sites: DataFrame, attribute: str) -> DataFrame:
     """Add the site's `country` or `timezone`; the least one, where a site is listed twice."""
-    return df.join(sites.groupBy("site").agg(F.min(attribute).alias(attribute)), "site", "left")
+    least = sites.groupBy("site").agg(F.min(attribute).alias(attribute))
+    return join_summary(df, least, ["site"], "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import ascending
-from sensorloom.operators.joins import broadcast_if_small, join_null_safe
+from sensorloom.operators.joins import broadcast_if_small, join_null_safe, join_summary
 from sensorloom.sources.scratch import checkpoint
 
 # The sketch that brackets a median is off by at most 1 / accuracy of the ranks.
@@ -65,8 +65,7 @@ def with_group_median(df: DataFrame, key: str, value: str, name: str) -> DataFra
     )
     clamped = F.least(F.greatest(value, F.col("_bracket")[0]), F.col("_bracket")[1])
     medians = (
-        df.filter(F.col(value).isNotNull())
-        .join(brackets, key)
+        join_summary(df.filter(F.col(value).isNotNull()), brackets, [key])
         .groupBy(key)
         .agg(F.median(clamped).alias(name))
     )
