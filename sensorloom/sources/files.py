@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -70,6 +72,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a folder with a new name below `parent` that goes away when the block ends."""
+    path = make_temporary_folder(spark, parent, label)
+    try:
+        yield path
+    finally:
+        system, location = _resolve(spark, path)
+        system.delete(location, True)
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Fail unless `path` is unused or holds nothing but the output of an earlier Spark write.
 

@@ -3,12 +3,25 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorloom.session import temporary_settings
 from sensorloom.sources import files
 
+Spool = Callable[..., DataFrame]
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_WHILE_SPOOLING = {
+    # Nothing reads the shuffles behind a written table again, so they need not wait for the GC.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python steps need a multiple of their batch in memory, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +55,19 @@ def spool(df: DataFrame, *partition_by: str) -> DataFrame:
     Later reads can skip columns, and are planned from its true size instead of an estimate, which
     matters in loops, where estimates compound.
     """
+    return _write_below(scratch_folder(df.sparkSession, "spool"), df, *partition_by)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Spool]:
+    """A `spool` for the steps of one job, whose tables are deleted when the block ends."""
+    with files.temporary_folder(spark, shared_folder(spark), "work") as folder:
+        yield partial(_write_below, folder)
+
+
+def _write_below(folder: str, df: DataFrame, *partition_by: str) -> DataFrame:
     spark = df.sparkSession
-    path = files.join(scratch_folder(spark, "spool"), "rows")
-    df.write.partitionBy(*partition_by).parquet(path)
+    path = files.join(folder, uuid4().hex)
+    with temporary_settings(spark, _WHILE_SPOOLING):
+        df.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
