@@ -15,6 +15,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def literal_name(name: str) -> Column:
+    """The column with exactly this name, even one with dots or backticks in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     """Each column under the name it is keyed by, ready for `select` or `agg`."""
     return [as_column(column).alias(name) for name, column in columns.items()]

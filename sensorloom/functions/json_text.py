@@ -4,47 +4,56 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from sensorloom.functions.columns import once
 
 # Turns off the extensions to JSON that Spark accepts by default.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# JSON types by the Spark type that a variant reports. Every other Spark type is a number.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "OBJECT": "object",
-    "ARRAY": "array",
-}
-
-
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, object or array."""
-    names = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(value.isNotNull(), F.coalesce(names[spark_type], F.lit("number")))
+_SEAL = "_seal"
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# JSON types by a value's first character, once strings are marked with `s`. The rest are numbers.
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
 def with_document(
-    df: DataFrame, text: str, shape: StructType | MapType | ArrayType, name: str
+    df: DataFrame, text: str, shape: StructType | MapType | ArrayType, name: str, **options: str
 ) -> DataFrame:
     """Add `text` parsed as one object, or one array of objects; null unless it is exactly that.
 
     On its own, `from_json` ignores whatever follows the first value, and takes an object where an
     array is wanted. So the text is parsed as the first of two list items. The second holds the
-    text's own hash, and is found in its place only if the text was one whole value.
+    text's own hash, and is found in its place only if the text was one whole value. A struct gets
+    an extra field for that, so select its fields by name.
     """
     is_list = isinstance(shape, ArrayType)
     record = shape.elementType if is_list else shape
-    field = record.names[0] if isinstance(record, StructType) else "seal"
-    opening, closing = (f'[{{"{field}":"', '"}]') if is_list else (f'{{"{field}":"', '"}')
+    if isinstance(record, StructType):
+        record = StructType([*record, StructField(_SEAL, StringType())])
+    opening, closing = (f'[{{"{_SEAL}":"', '"}]') if is_list else (f'{{"{_SEAL}":"', '"}')
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
+    parsed = F.from_json(sealed, ArrayType(ArrayType(record) if is_list else record), STRICT_JSON | options)
 
     second = F.get(name, 1)
-    is_whole = (F.get(second, 0) if is_list else second)[field].cast("string") == seal
-    items = df.withColumn(name, once(F.from_json(sealed, ArrayType(shape), STRICT_JSON)))
-    return items.withColumn(name, F.when(is_whole, F.get(name, 0)))
+    is_whole = (F.get(second, 0) if is_list else second)[_SEAL] == seal
+    return df.withColumn(name, once(parsed)).withColumn(name, F.when(is_whole, F.get(name, 0)))
+
+
+def with_members(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the top-level members of the one object in `text`, or null if it is anything else.
+
+    A member is a struct of `field_name`, `json_type` and `value`, which is a string's decoded text
+    or any other value's JSON. Both read alike, so types come from a copy whose strings are marked.
+    """
+    shape = MapType(StringType(), StringType())
+    marked = F.from_json(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), shape, STRICT_JSON)
+    types = F.create_map(*[F.lit(part) for pair in _JSON_TYPES.items() for part in pair])
+
+    def describe(member: Column, twin: Column) -> Column:
+        kind = F.when(twin.isNull(), "null").otherwise(F.nvl(types[twin.substr(1, 1)], F.lit("number")))
+        return F.struct(member.key.alias("field_name"), kind.alias("json_type"), member.value.alias("value"))
+
+    members = F.zip_with(F.map_entries(name), F.map_values(marked), describe)
+    return with_document(df, text, shape, name).withColumn(name, once(members))

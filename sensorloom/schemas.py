@@ -42,6 +42,15 @@ MACHINE = _record(
 )
 ERROR_CODE = _record(code=_TEXT, description=_TEXT)
 SITE = _record(site=_TEXT, country=_TEXT, timezone=_TEXT)
+INCIDENT = _record(
+    incident_id=_WHOLE,
+    machine_id=_TEXT,
+    type=_TEXT,
+    start_time=_CLOCK,
+    duration_hours=_WHOLE,
+    error_code=_TEXT,
+    note=_TEXT,
+)
 
 # The four inputs of a refresh, by the name of the raw table that each is loaded into.
 SOURCES = {
@@ -55,15 +64,9 @@ SOURCES = {
 TABLES = {
     **SOURCES,
     "raw_telemetry": stamped(READING),
-    "raw_incidents": _record(
-        incident_id=_WHOLE,
-        machine_id=_TEXT,
-        type=_TEXT,
-        start_time=_CLOCK,
-        duration_hours=_WHOLE,
-        error_code=_TEXT,
-        note=_TEXT,
-    ),
+    "raw_incidents": INCIDENT,
+    "archive_telemetry": stamped(READING),
+    "archive_incidents": INCIDENT,
     "reading_lines": _record(file_name=_TEXT, line_no=_WHOLE, landed_at=_CLOCK, body=_TEXT),
     "register_files": _record(file_name=_TEXT, landed_at=_CLOCK, body=_TEXT),
     "fleet_selections": _record(
@@ -91,3 +94,4 @@ READING_COLUMNS = STAGED_COLUMNS[:-1]
 
 # When a staged reading was taken.
 TIME = "reading_timestamp"
+READING_DATE = "reading_date"

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 # Data files, partition folders, and the markers and leftovers of Spark's commit protocol.
 _SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*}"
+_DATA = "[!._]*"
 
 
 def join(root: str, *parts: str) -> str:
@@ -38,6 +40,22 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location, matcher)]
 
 
+def find_empty(spark: SparkSession, path: str) -> list[str]:
+    """The names of the data files at or in `path` that have no bytes. Spark's scans skip those."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return []
+    entries = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(_DATA))
+    return [entry.getPath().getName() for entry in entries if not entry.getLen() and entry.isFile()]
+
+
+def find_below(spark: SparkSession, folder: str, *patterns: str) -> list[tuple[str, ...]]:
+    """The paths below `folder` that match a glob pattern at each level, as their names by level."""
+    system, location = _resolve(spark, join(folder, *patterns))
+    paths = (entry.getPath().toString() for entry in system.globStatus(location) or [])
+    return [tuple(path.split("/")[-len(patterns) :]) for path in paths]
+
+
 def count(spark: SparkSession, path: str, pattern: str = "*") -> int:
     """How many names in a folder match a glob pattern. A plain file counts as its own content."""
     system, location = _resolve(spark, path)
@@ -48,7 +66,7 @@ def count(spark: SparkSession, path: str, pattern: str = "*") -> int:
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a file, or a folder with anything in it that Spark would read."""
-    return count(spark, path, "[!._]*") > 0
+    return count(spark, path, _DATA) > 0
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -57,6 +75,42 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def read_state(spark: SparkSession, path: str) -> dict | None:
+    """What `write_state` stored; None if it never did, or was stopped halfway."""
+    try:
+        return json.loads(read_text(spark, path)) if exists(spark, path) else None
+    except json.JSONDecodeError:
+        return None
+
+
+def write_state(spark: SparkSession, path: str, state: dict) -> None:
+    """Store a few values as a JSON file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(json.dumps(state).encode())
+
+
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written, in milliseconds since 1970; None if there is no such file."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
+
+
+def commit_parts(spark: SparkSession, staged: str, table: str) -> None:
+    """Add staged data files to a table. Each is in just one of the two, so this can be repeated."""
+    for name in find(spark, staged, "part-*"):
+        system, source = _resolve(spark, join(staged, name))
+        if not system.rename(source, _resolve(spark, join(table, name))[1]):
+            raise OSError(f"Could not add {name} to {table}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it is there already."""
     system, location = _resolve(spark, path)

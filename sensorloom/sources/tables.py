@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom import schemas
+from sensorloom.functions.columns import literal_name
 from sensorloom.sources import files
 
 
@@ -32,18 +33,18 @@ def stamp_ingestion(df: DataFrame, at: datetime | None = None) -> DataFrame:
     return df.withColumn("_ingested_at", F.lit(at.isoformat()).cast("timestamp_ntz"))
 
 
-def replace_table(df: DataFrame, target: str, *partition_by: str) -> DataFrame:
+def replace_table(df: DataFrame, target: str, *partition_by: str, **options: str) -> DataFrame:
     """Store `df` at `target` in place of any earlier version, and return the stored rows."""
     spark = df.sparkSession
     files.require_replaceable(spark, target)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
     writer.partitionBy(*partition_by).parquet(target)
     return spark.read.schema(df.schema).parquet(target)
 
 
-def replace_partitions(df: DataFrame, target: str, *partition_by: str) -> None:
+def replace_partitions(df: DataFrame, target: str, *partition_by: str, **options: str) -> None:
     """Replace just those partition folders of `target` that `df` has rows for."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = df.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options)
     writer.partitionBy(*partition_by).parquet(target)
 
 
@@ -75,7 +76,10 @@ def materialize(
 
 def read_mart(spark: SparkSession, name: str, warehouse: str | None = None) -> DataFrame:
     """Scan a stored mart, from the files of `warehouse` or else through the catalog."""
-    return spark.read.parquet(table_path(warehouse, name)) if warehouse else spark.table(name)
+    if not warehouse:
+        return spark.table(name)
+    # A mart that is updated in place has a folder per date, which is not one of its columns.
+    return spark.read.parquet(table_path(warehouse, name)).drop(schemas.READING_DATE)
 
 
 def load_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,7 +97,7 @@ def sample_record(df: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(number).alias("column_no"),
-            df[name].cast("string").alias("value_text"),
+            literal_name(name).cast("string").alias("value_text"),
         )
         for number, name in enumerate(df.columns, start=1)
     ]

@@ -10,6 +10,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from sensorloom import schemas
 from sensorloom.incremental.register import upsert_register
@@ -18,7 +19,7 @@ from sensorloom.sources.register_files import load_register_files, read_register
 from tests.builders import at, listing, reading, staged, table, values
 from tests.compare import assert_same_rows
 
-TRICKY_TEXT = ["", " padded ", 'a "quote" \\ and\na break\r', "Søndre \u2028 🙂", "null", None]
+TRICKY_TEXT = ["", " padded ", 'a "quote" \\ and\na break\r', "Søndre \u2028 🙂", "null", '{"[": 1}', None]
 
 LINES_BY_REASON = {
     None: [
@@ -37,7 +38,7 @@ LINES_BY_REASON = {
         '"text"',
         '{"machine_id": "m1"} trailing',
         '{"machine_id": "m1"}{"machine_id": "m2"}',
-        '{"machine_id": "m1"},{"seal": ""}]',
+        '{"machine_id": "m1"},{"_seal": ""}]',
         '{"machine_id": "m1"},{"machine_id": "m2"}',
         '{"machine_id": "bad \\q escape"}',
         "{'machine_id': 'm1'}",
@@ -96,7 +97,7 @@ def test_exported_times_are_iso_text_and_a_schema_can_be_inferred(spark, tmp_pat
 @pytest.mark.parametrize("line", ['{"machine_id": "cut', '{"temperature_c": "warm"}'])
 def test_the_strict_reader_fails_on_a_malformed_line(spark, tmp_path, line):
     (tmp_path / "readings.ndjson").write_text(f"{{}}\n{line}\n")
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+    with pytest.raises((Py4JJavaError, PySparkException), match="MALFORMED_RECORD"):
         json_files.read_ndjson(spark, str(tmp_path), schemas.READING).collect()
 
 
@@ -143,18 +144,29 @@ def test_field_drift_counts_top_level_fields_of_whole_objects(spark):
         '{"n": 1.5, "Site": [], "ok": true}',
         '{"n": 1, "n": 2}',
         '{"n": "cut"',
+        '{"machine_id": "{\\"a\\": 1}", "extra": {"k": 1, "k": 2}}',
     ]
     rows = [{"file_name": "f", "line_no": 1, "landed_at": at(0), "body": body} for body in bodies]
     drift = landed_lines.json_field_drift(table(spark, "reading_lines", rows))
     assert values(drift, "field_name", "json_type", "line_count", "is_declared") == [
         ("Site", "array", 1, False),
         ("a.b", "object", 1, False),
+        ("extra", "object", 1, False),
+        ("machine_id", "string", 1, True),
         ("n", "number", 3, False),
         ("ok", "boolean", 1, False),
         ("site", "null", 1, True),
     ]
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    for name in ("a", "b"):
+        (tmp_path / name).write_text("".join(f"{name}{n}\n" for n in range(1, 201)))
+    lines = values(landed_lines.read_numbered_lines(spark, str(tmp_path)))
+    assert lines == [(name, n, f"{name}{n}") for name in ("a", "b") for n in range(1, 201)]
+
+
 def test_a_register_file_loads_whole_or_not_at_all(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
