@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from sensorloom.functions.clock import HOUR, hours, in_seconds, minutes, slot_of
 from sensorloom.operators.hourly import PLACEMENT
 from sensorloom.operators.ranking import first_of_each
-from sensorloom.operators.staging import on_timeline, with_values
+from sensorloom.operators.staging import with_values
 from sensorloom.schemas import TIME
 
 
@@ -45,21 +46,28 @@ def lookup_mismatch_audit(
 def register_audit(stg: DataFrame, machines: DataFrame) -> DataFrame:
     """The register's listings that need a look, each with its `finding`.
 
-    That is the first that applies of `never_reported`, `other_model` and `other_site`, judged by
-    the machine's latest reading that names both, or else `listed_twice`.
+    That is the first that applies of `never_reported` (it sent no reading of any kind),
+    `other_model` and `other_site` (by its latest timed reading that names both) and `listed_twice`.
     """
-    placements = with_values(on_timeline(stg), "site", "model").groupBy(*PLACEMENT).agg(
-        F.max(TIME).alias("last_seen")
+    placement = ("site", "model", "last_seen")
+    is_placed = reduce(and_, map(F.isnotnull, placement))
+    placements = (
+        with_values(stg, "machine_id")
+        .groupBy(*PLACEMENT)
+        .agg(F.max(TIME).alias("last_seen"))
+        .select("machine_id", *[F.when(is_placed, F.col(name)).alias(name) for name in placement])
+        .withColumn("has_reported", F.lit(True))
     )
     latest_first = Window.partitionBy("machine_id").orderBy(F.desc("last_seen"), "site", "model")
     reported = first_of_each(placements, latest_first).withColumnsRenamed(
         {"site": "reported_site", "model": "reported_model"}
     )
     listed = with_values(machines, "machine_id").select(*PLACEMENT)
+    was_placed = F.col("last_seen").isNotNull()
     finding = (
-        F.when(F.col("last_seen").isNull(), "never_reported")
-        .when(~F.col("model").eqNullSafe(F.col("reported_model")), "other_model")
-        .when(~F.col("site").eqNullSafe(F.col("reported_site")), "other_site")
+        F.when(F.col("has_reported").isNull(), "never_reported")
+        .when(was_placed & ~F.col("model").eqNullSafe(F.col("reported_model")), "other_model")
+        .when(was_placed & ~F.col("site").eqNullSafe(F.col("reported_site")), "other_site")
         .when(F.col("listings") > 1, "listed_twice")
     )
     return (
@@ -68,6 +76,7 @@ def register_audit(stg: DataFrame, machines: DataFrame) -> DataFrame:
         .join(reported, "machine_id", "left")
         .withColumn("finding", finding)
         .filter(F.col("finding").isNotNull())
+        .drop("has_reported")
     )
 
 

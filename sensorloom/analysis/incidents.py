@@ -15,6 +15,7 @@ from sensorloom.operators.anomalies import temperature_jumped, vibration_jumped
 from sensorloom.operators.intervals import (
     INTERVAL_KEY,
     SpanSegments,
+    covered_until,
     mark_covered,
     mark_logged,
     merge_intervals,
@@ -31,7 +32,7 @@ def incident_downtime(
     incidents: DataFrame, kinds: Sequence[str] = ("fault", "maintenance")
 ) -> DataFrame:
     """Merge each machine's overlapping or touching incidents, so that no hour counts twice."""
-    return merge_intervals(incidents, *kinds).select(
+    return merge_intervals(incidents, *kinds, exact=True).select(
         "machine_id",
         F.col("span_start").alias("down_start"),
         F.col("span_end").alias("down_end"),
@@ -54,10 +55,9 @@ def fault_precursors(stg: DataFrame, incidents: DataFrame) -> DataFrame:
         _period("last_hour", start - hours(1), start),
         _period("earlier", start - hours(12), start - hours(6)),
     )
-    segments = SpanSegments(onsets.select(*onset, F.inline(periods)))
+    segments = SpanSegments(onsets.select(*onset, F.inline(periods)), stg)
     totals = checkpoint(
         segments.totals(
-            stg,
             latest=F.max(F.struct(TIME, "vibration_mm_s")),
             warnings=F.count_if(has_status("warning")),
             **totals_for_means({"vibration": F.col("vibration_mm_s")}),
@@ -65,7 +65,7 @@ def fault_precursors(stg: DataFrame, incidents: DataFrame) -> DataFrame:
     )
     in_last_hour = F.col("period") == "last_hour"
     run_up = (
-        segments.within_spans(totals)
+        segments.within_spans(totals, latest=F.max)
         .groupBy(*onset)
         .agg(
             F.max(F.when(in_last_hour, F.col("latest"))).alias("recent"),
@@ -105,13 +105,13 @@ def maintenance_effect(stg: DataFrame, incidents: DataFrame, window_hours: int =
     """Whether each logged maintenance helped.
 
     Compares the `window_hours` before its start with those after its end: the mean vibration and
-    temperature while running, and the share of readings in error.
+    temperature while running, and the share of readings in error. A visit may take no time at all.
     """
     visits = incidents.filter(F.col("type") == "maintenance")
-    start, end, window = F.col("span_start"), F.col("span_end"), hours(window_hours)
+    start, end, window = F.col("start_time"), covered_until(), hours(window_hours)
     periods = F.array(_period("before", start - window, start), _period("after", end, end + window))
-    spans = to_spans(visits.select(*INTERVAL_KEY).distinct())
-    segments = SpanSegments(spans.select(*INTERVAL_KEY, F.inline(periods)))
+    timed = visits.filter(F.col("duration_hours") >= 0).select(*INTERVAL_KEY).distinct()
+    segments = SpanSegments(timed.select(*INTERVAL_KEY, F.inline(periods)), stg)
     signals = {
         "vibration": F.when(has_status("running"), F.col("vibration_mm_s")),
         "temp": F.when(has_status("running"), F.col("temperature_c")),
@@ -123,7 +123,7 @@ def maintenance_effect(stg: DataFrame, incidents: DataFrame, window_hours: int =
         for period in ("before", "after")
     }
     compared = (
-        segments.within_spans(segments.totals(stg, **totals_for_means(signals)))
+        segments.within_spans(segments.totals(**totals_for_means(signals)))
         .groupBy(*INTERVAL_KEY)
         .agg(*named(means))
     )
@@ -136,6 +136,7 @@ def unlogged_faults(stg: DataFrame, incidents: DataFrame, max_gap_minutes: int =
     """The sessions of error readings that no fault in the log overlaps, for the crews to write up.
 
     Log times are rough, so a fault logged within `max_gap_minutes` of a session also explains it.
+    One that is logged as lasting no time counts as an instant.
     """
     gap = minutes(max_gap_minutes)
     slots = slot_spans(stg.filter(has_status("error")), [], max_gap_minutes, errors=F.count("*"))
@@ -148,16 +149,21 @@ def unlogged_faults(stg: DataFrame, incidents: DataFrame, max_gap_minutes: int =
         (F.col("span_start") - gap).alias("span_start"),
         (F.col("span_end") + gap).alias("span_end"),
     )
-    unexplained = mark_logged(widened, incidents, "fault").filter(~F.col("is_logged"))
+    instants = incidents.filter((F.col("type") == "fault") & (F.col("duration_hours") == 0))
+    logged = merge_intervals(incidents, "fault").unionByName(
+        slot_spans(instants.withColumnRenamed("start_time", TIME), [], max_gap_minutes),
+        allowMissingColumns=True,
+    )
+    unexplained = mark_logged(widened, logged).filter(~F.col("is_logged"))
     return unexplained.drop("span_start", "span_end", "is_logged")
 
 
 def incident_detection_recall(anomalies: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per incident type, the share of incidents with an alert inside, and how soon it came."""
-    segments = SpanSegments(to_spans(incidents.select(*INTERVAL_KEY).distinct()))
+    segments = SpanSegments(to_spans(incidents.select(*INTERVAL_KEY).distinct()), anomalies)
     delay = in_seconds(F.min("first_alert") - F.col("start_time")) / 60
     delays = (
-        segments.within_spans(segments.totals(anomalies, first_alert=F.min(TIME)))
+        segments.within_spans(segments.totals(first_alert=F.min(TIME)), first_alert=F.min)
         .groupBy(*INTERVAL_KEY)
         .agg(delay.alias("delay"))
     )

@@ -13,15 +13,18 @@ from sensorloom.operators.graphs import connected_components
 from sensorloom.operators.health import classify_health
 from sensorloom.operators.histories import split_histories
 from sensorloom.operators.hourly import machine_hours
-from sensorloom.operators.intervals import mark_logged, slot_spans
+from sensorloom.operators.intervals import mark_logged, merge_intervals, slot_spans
 from sensorloom.operators.joins import join_summary
 from sensorloom.operators.runs import find_runs
 from sensorloom.operators.staging import on_timeline, with_values
 from sensorloom.schemas import TIME
+from sensorloom.session import shuffle_tasks
 from sensorloom.sources.scratch import checkpoint
 
 _COVERAGE_SLOT = 5
 _SLOTS_PER_HOUR = HOUR // _COVERAGE_SLOT
+# A gap is filled in blocks, so that one of many years spreads over all tasks.
+_HOURS_PER_BLOCK = 2048
 
 
 def machine_placement_history(stg: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def _runs_of(stg: DataFrame, values: list[str], max_gap: Column | None = None) -
 def connectivity_gaps(stg: DataFrame, incidents: DataFrame, gap_minutes: int = 15) -> DataFrame:
     """Silences longer than `gap_minutes`, and whether a logged outage overlaps each."""
     gaps = _silences(slot_spans(stg, [], gap_minutes), gap_minutes)
-    return mark_logged(gaps, incidents, OUTAGE).select(
+    return mark_logged(gaps, merge_intervals(incidents, OUTAGE)).select(
         "machine_id",
         F.col("span_start").alias("gap_start"),
         F.col("span_end").alias("gap_end"),
@@ -113,6 +116,7 @@ def hourly_coverage_grid(stg: DataFrame) -> DataFrame:
     slots_heard = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), slot)))
     in_order = Window.partitionBy("machine_id").orderBy("hour")
     hour = F.col("hour")
+    block_end = F.least(F.col("block") + (_HOURS_PER_BLOCK - 1), "silent_through")
     grid = (
         machine_hours(stg, slots_heard=slots_heard)
         .withColumn("hour", slot_of("hour_timestamp", HOUR))
@@ -122,7 +126,9 @@ def hourly_coverage_grid(stg: DataFrame) -> DataFrame:
                 "silent_through": F.coalesce(F.lead(hour).over(in_order) - 1, hour),
             }
         )
-        .withColumn("grid_hour", F.explode(F.sequence(hour, "silent_through")))
+        .withColumn("block", F.explode(F.sequence(hour, "silent_through", F.lit(_HOURS_PER_BLOCK))))
+        .repartition(shuffle_tasks(stg.sparkSession), "machine_id", "block")
+        .withColumn("grid_hour", F.explode(F.sequence("block", block_end)))
     )
     has_readings = F.col("grid_hour") == hour
     coverage = percentage("slots_heard", F.lit(_SLOTS_PER_HOUR))

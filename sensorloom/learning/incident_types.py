@@ -35,8 +35,8 @@ def _signals() -> dict[str, Column]:
 def with_incident_features(incidents: DataFrame, stg: DataFrame) -> DataFrame:
     """Add `features`: how the readings in each incident differ from the machine's usual ones."""
     signals = _signals()
-    segments = SpanSegments(to_spans(incidents.select(*INTERVAL_KEY).distinct()))
-    totals = checkpoint(segments.totals(stg, heard=F.count("*"), **totals_for_means(signals)))
+    segments = SpanSegments(to_spans(incidents.select(*INTERVAL_KEY).distinct()), stg)
+    totals = checkpoint(segments.totals(heard=F.count("*"), **totals_for_means(signals)))
     means = {name: mean_from_totals(name) for name in signals}
     hours_heard = F.count_distinct(slot_of("segment_start", HOUR))
     usual = totals.groupBy("machine_id").agg(

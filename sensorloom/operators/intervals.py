@@ -3,43 +3,51 @@
 An *interval* is a row of the incident log: `machine_id`, `type`, `start_time`, `duration_hours`.
 A *span* runs from `span_start` to `span_end`; it covers readings at its start but not at its end.
 
-Range joins here also match on a time bin. A reading is compared only with the spans near it, and
-a busy machine's readings spread over as many join keys as it has bins.
+Range joins here also match on the clock hour, their *bin*. A reading is compared only with the spans
+in its own hour, and a busy machine's readings spread over as many join keys as it has hours.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorloom.config import OUTAGE
-from sensorloom.functions.clock import HOUR, hours, in_hours, slot_of, slot_start
+from sensorloom.functions.clock import HOUR, hours, slot_of, slot_start
 from sensorloom.functions.columns import named
 from sensorloom.operators.joins import broadcast_if_small, with_greatest_before
 from sensorloom.operators.staging import on_timeline
 from sensorloom.schemas import TIME
+from sensorloom.sources.scratch import checkpoint
 
 # Log entries that agree on these cover the same readings.
 INTERVAL_KEY = ("machine_id", "start_time", "duration_hours")
 
-# Bins last an hour, or longer if that would copy the average span more often than this.
-_BINS_PER_SPAN = 8
+# A longer span is entered only in those hours in which its machine reported.
+_SHORT_SPAN_HOURS = 7 * 24
 
 # Ten thousand years: outlasts every reading, yet does not overflow when added to a time.
 _FOREVER_HOURS = 10_000 * 366 * 24
 
 
-def to_spans(intervals: DataFrame, *kinds: str) -> DataFrame:
-    """Add `span_start` and `span_end` to the intervals that last; only of `kinds`, if given."""
+def covered_until() -> Column:
+    """An interval's end for comparison with readings. It may be cut where no reading can tell."""
+    return F.col("start_time") + hours(F.least("duration_hours", F.lit(_FOREVER_HOURS)))
+
+
+def to_spans(intervals: DataFrame, *kinds: str, exact: bool = False) -> DataFrame:
+    """Add `span_start` and `span_end` to the intervals that last; only of `kinds`, if given.
+
+    An end that is to be reported has to be `exact`, and fails the job if no time can hold it.
+    """
     lasting = intervals.filter(F.col("duration_hours") > 0)
     if kinds:
         lasting = lasting.filter(F.col("type").isin(*kinds))
-    length = hours(F.least("duration_hours", F.lit(_FOREVER_HOURS)))
     start = F.col("start_time")
-    return lasting.withColumns({"span_start": start, "span_end": start + length})
+    end = start + hours(F.col("duration_hours")) if exact else covered_until()
+    return lasting.withColumns({"span_start": start, "span_end": end})
 
 
 def slot_spans(
@@ -75,11 +83,11 @@ def merge_spans(
     )
 
 
-def merge_intervals(intervals: DataFrame, *kinds: str) -> DataFrame:
+def merge_intervals(intervals: DataFrame, *kinds: str, exact: bool = False) -> DataFrame:
     """Each machine's intervals of `kinds` as disjoint spans, with their `incident_count`."""
     # Intervals last at least an hour, so all that start in the same clock hour overlap.
     hourly = (
-        to_spans(intervals, *kinds)
+        to_spans(intervals, *kinds, exact=exact)
         .groupBy("machine_id", slot_of("span_start", HOUR).alias("hour"))
         .agg(
             F.min("span_start").alias("span_start"),
@@ -90,9 +98,8 @@ def merge_intervals(intervals: DataFrame, *kinds: str) -> DataFrame:
     return merge_spans(hourly, ["machine_id"], incident_count=F.sum("incidents"))
 
 
-def mark_logged(spans: DataFrame, intervals: DataFrame, *kinds: str) -> DataFrame:
-    """Add `is_logged`: whether an interval of `kinds` on the same machine overlaps the span."""
-    logged = merge_intervals(intervals, *kinds)
+def mark_logged(spans: DataFrame, logged: DataFrame) -> DataFrame:
+    """Add `is_logged`: whether one of the `logged` spans on the same machine overlaps the span."""
     matched = with_greatest_before(spans, "span_end", logged, "span_start", until=F.col("span_end"))
     overlaps = F.coalesce(F.col("until") > F.col("span_start"), F.lit(False))
     return matched.select(*spans.columns, overlaps.alias("is_logged"))
@@ -106,15 +113,13 @@ def tag_intervals(readings: DataFrame, intervals: DataFrame) -> DataFrame:
     spans = to_spans(intervals).withColumnRenamed("type", "incident_type")
     tags = ["incident_id", "incident_type"]
     spans = spans.select("machine_id", "span_start", "span_end", *tags)
-    width = _bin_minutes(spans)
-    return _join_binned(readings, _binned(spans, width), width).select(*readings.columns, *tags)
+    return _join_binned(readings, bin_spans(spans, readings)).select(*readings.columns, *tags)
 
 
 def mark_covered(readings: DataFrame, intervals: DataFrame, *kinds: str) -> DataFrame:
     """Add `is_covered`: whether any interval of `kinds` covers the reading. No row is repeated."""
-    width = _bin_minutes(to_spans(intervals, *kinds))
-    disjoint = merge_intervals(intervals, *kinds).drop("incident_count")
-    return _join_binned(readings, _binned(disjoint, width), width).select(
+    disjoint = checkpoint(merge_intervals(intervals, *kinds).drop("incident_count"))
+    return _join_binned(readings, bin_spans(disjoint, readings)).select(
         *readings.columns, F.col("span_start").isNotNull().alias("is_covered")
     )
 
@@ -138,60 +143,87 @@ def outage_counts(readings: DataFrame, intervals: DataFrame) -> DataFrame:
     )
 
 
+def bin_spans(spans: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each span once per hour, `_bin`, in which it may cover one of the `readings`.
+
+    Only long spans make this scan the readings. An entry that was never closed then costs as many
+    rows as its machine has hours with readings, and no other span is affected.
+    """
+    first, last = slot_of("span_start", HOUR), slot_of("span_end", HOUR)
+    short = spans.filter(last - first <= _SHORT_SPAN_HOURS)
+    long = spans.filter(last - first > _SHORT_SPAN_HOURS)
+    binned = short.withColumn("_bin", F.explode(F.sequence(first, last)))
+    if long.isEmpty():
+        return binned
+    heard = on_timeline(readings).select("machine_id", slot_of(TIME, HOUR).alias("_bin")).distinct()
+    reached = long.join(heard, "machine_id").filter(F.col("_bin").between(first, last))
+    return binned.unionByName(checkpoint(reached))
+
+
 class SpanSegments:
-    """Aggregates readings over spans that may overlap heavily, without pairing them up.
+    """Aggregates readings over spans of an hour or more that may overlap heavily, in linear time.
 
-    Each machine's timeline is cut into *segments* at every span edge and bin edge. A reading lies
-    in exactly one segment and a span is a whole number of segments, so readings are totalled once
-    and the spans are assembled from those totals.
+    Each machine's timeline is cut into *segments* at every span edge and full hour, and readings
+    are totalled once, by segment. Running totals within each hour then give its *pieces*: all from
+    an edge on, and all before an edge. A span takes exactly one piece from each of its hours.
     """
 
-    def __init__(self, spans: DataFrame):
-        self._width = _bin_minutes(spans)
-        self._binned = _binned(spans, self._width)
+    def __init__(self, spans: DataFrame, readings: DataFrame):
+        self._readings = on_timeline(readings)
+        self._binned = bin_spans(spans, readings)
 
-    def totals(self, readings: DataFrame, **aggregates: Column) -> DataFrame:
+    def totals(self, **aggregates: Column) -> DataFrame:
         """Aggregate all timed readings per `machine_id` and `segment_start`."""
-        placed = _join_binned(on_timeline(readings), self._segments(), self._width)
-        start = F.coalesce("span_start", slot_start("_bin", self._width))
+        start = F.coalesce("span_start", slot_start("_bin", HOUR))
         return (
-            placed.groupBy("machine_id", "_bin", "span_start")
+            _join_binned(self._readings, self._segments())
+            .groupBy("machine_id", "_bin", "span_start")
             .agg(*named(aggregates))
             .select("machine_id", start.alias("segment_start"), *aggregates)
         )
 
-    def within_spans(self, totals: DataFrame) -> DataFrame:
-        """Pair each span with the totals of the segments inside it."""
-        start = F.col("segment_start")
-        return (
-            totals.withColumn("_bin", slot_of(start, self._width))
-            .join(self._binned, ["machine_id", "_bin"])
-            .filter((start >= F.col("span_start")) & (start < F.col("span_end")))
-            .drop("_bin")
+    def within_spans(self, totals: DataFrame, **merged_by: Callable[[str], Column]) -> DataFrame:
+        """Each span with the totals of its pieces. They are summed, unless `merged_by` otherwise."""
+        key, edge = ["machine_id", "_bin", "segment_start"], F.col("segment_start")
+        is_last = F.col("_bin") == slot_of("span_end", HOUR)
+        opening = F.greatest("span_start", slot_start("_bin", HOUR))
+        cut = F.when(is_last, F.col("span_end")).otherwise(opening)
+        wanted = self._binned.withColumn("segment_start", cut)
+
+        names = [name for name in totals.columns if name not in key]
+        merged = {name: merged_by.get(name, F.sum)(name) for name in names}
+        in_hour = Window.partitionBy("machine_id", "_bin")
+        frames = {
+            "_before": in_hour.orderBy(edge).rowsBetween(Window.unboundedPreceding, -1),
+            "_onward": in_hour.orderBy(edge.desc()).rowsBetween(Window.unboundedPreceding, 0),
+        }
+        running = {
+            side: F.struct(*[total.over(frame).alias(name) for name, total in merged.items()])
+            for side, frame in frames.items()
+        }
+        pieces = (
+            totals.withColumn("_bin", slot_of(edge, HOUR))
+            .unionByName(wanted.select(key), allowMissingColumns=True)
+            .groupBy(key)
+            .agg(*named(merged))
+            .select(*key, *named(running))
         )
+        piece = F.when(is_last, F.col("_before")).otherwise(F.col("_onward"))
+        spans = self._binned.drop("_bin").columns
+        return wanted.join(pieces, key).select(*spans, *[piece[name].alias(name) for name in names])
 
     def _segments(self) -> DataFrame:
-        """The segments that begin at a span edge; all others begin with their bin."""
+        """The segments that begin at a span edge; all others begin with their hour."""
         edge = F.explode(F.array("span_start", "span_end")).alias("span_start")
         edges = self._binned.select("machine_id", edge).distinct()
         in_bin = Window.partitionBy("machine_id", "_bin").orderBy("span_start")
-        bin_end = slot_start(F.col("_bin") + 1, self._width)
-        return edges.withColumn("_bin", slot_of("span_start", self._width)).withColumn(
+        bin_end = slot_start(F.col("_bin") + 1, HOUR)
+        return edges.withColumn("_bin", slot_of("span_start", HOUR)).withColumn(
             "span_end", F.coalesce(F.lead("span_start").over(in_bin), bin_end)
         )
 
 
-def _bin_minutes(spans: DataFrame) -> int:
-    mean_hours = spans.agg(F.avg(in_hours(F.col("span_end") - F.col("span_start")))).first()[0]
-    return HOUR * max(1, math.ceil((mean_hours or 0) / _BINS_PER_SPAN))
-
-
-def _binned(spans: DataFrame, width: int) -> DataFrame:
-    bins = F.sequence(slot_of("span_start", width), slot_of("span_end", width))
-    return spans.withColumn("_bin", F.explode(bins))
-
-
-def _join_binned(readings: DataFrame, binned: DataFrame, width: int) -> DataFrame:
+def _join_binned(readings: DataFrame, binned: DataFrame) -> DataFrame:
     """Left-join readings to the binned spans that cover them."""
     spans = binned.withColumnsRenamed({"machine_id": "_span_machine", "_bin": "_span_bin"})
     covers = [
@@ -201,7 +233,7 @@ def _join_binned(readings: DataFrame, binned: DataFrame, width: int) -> DataFram
         F.col(TIME) < F.col("span_end"),
     ]
     return (
-        readings.withColumn("_bin", slot_of(TIME, width))
+        readings.withColumn("_bin", slot_of(TIME, HOUR))
         .join(broadcast_if_small(spans), covers, "left")
         .drop("_span_machine", "_span_bin")
     )

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom.analysis import incidents
+from sensorloom.analysis import incidents, survival
 from sensorloom.operators import intervals
+from sensorloom.operators.staging import stg_telemetry
 from sensorloom.plans.models import Models
 from sensorloom.queries.models import ANOMALIES_SQL, STG_TELEMETRY_SQL, TIMED_READINGS_SQL
 from sensorloom.queries.steps import ROLLING_BASELINE_SQL, rolling_baseline
@@ -79,6 +80,38 @@ def incident_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.incident_downtime(read_table(spark, data_dir, "raw_incidents"))
 
 
+SURVIVAL_CURVES_SQL = f"""
+WITH machines AS (
+    SELECT machine_id, max(reading_timestamp) AS last_seen,
+           first(model ORDER BY reading_timestamp DESC, model DESC) FILTER (model IS NOT NULL) AS model
+    FROM ({TIMED_READINGS_SQL.replace("raw_telemetry", "archive_telemetry")})
+    GROUP BY machine_id),
+periods AS (
+    SELECT *, lead(down_start) OVER (PARTITION BY machine_id ORDER BY down_start) AS next_start
+    FROM ({INCIDENT_DOWNTIME_SQL.replace("raw_incidents", "archive_incidents")})),
+runs AS (
+    SELECT model, ceil(epoch(coalesce(next_start, last_seen) - down_end) / 86400)::BIGINT AS run_days,
+           EXISTS (FROM archive_incidents WHERE machine_id = periods.machine_id AND type = 'fault'
+                   AND duration_hours > 0 AND start_time = next_start) AS failed
+    FROM periods JOIN machines USING (machine_id)),
+lengths AS (
+    SELECT model, run_days,
+           (sum(count(*)) OVER (PARTITION BY model ORDER BY run_days DESC))::BIGINT AS at_risk,
+           count(*) FILTER (failed) AS failures, count(*) FILTER (NOT failed) AS censored
+    FROM runs WHERE model IS NOT NULL AND run_days > 0
+    GROUP BY model, run_days)
+SELECT *, product(1 - failures / at_risk) OVER (PARTITION BY model ORDER BY run_days) AS survival
+FROM lengths
+"""
+
+
+def fault_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's chance of running so many days without a fault, from the archive."""
+    readings = stg_telemetry(read_table(spark, data_dir, "archive_telemetry"))
+    log = read_table(spark, data_dir, "archive_incidents")
+    return survival.survival_curves(survival.service_runs(readings, log))
+
+
 FAULT_PRECURSORS_SQL = f"""
 SELECT incident_id, affected AS machine_id, max(reading_timestamp) AS last_reading_time,
        first(vibration_mm_s ORDER BY reading_timestamp DESC, vibration_mm_s DESC NULLS LAST)
@@ -110,7 +143,7 @@ SELECT incident_id, affected AS machine_id, start_time,
        avg(if(status = 'error', 100, 0)) FILTER (later) AS error_pct_after
 FROM (SELECT *, reading_timestamp < start_time AS earlier, reading_timestamp >= end_time AS later
       FROM ({INCIDENT_SPANS_SQL} WHERE type = 'maintenance') LEFT JOIN ({STG_TELEMETRY_SQL})
-          ON affected = machine_id AND start_time < end_time
+          ON affected = machine_id AND start_time <= end_time
           AND reading_timestamp >= start_time - INTERVAL 6 HOUR
           AND reading_timestamp < end_time + INTERVAL 6 HOUR)
 GROUP BY incident_id, affected, start_time, end_time
@@ -135,7 +168,7 @@ sessions AS (
           FROM errors)
     GROUP BY machine_id, session_no)
 SELECT * FROM sessions
-WHERE NOT EXISTS (FROM ({INCIDENT_SPANS_SQL} WHERE type = 'fault' AND duration_hours > 0)
+WHERE NOT EXISTS (FROM ({INCIDENT_SPANS_SQL} WHERE type = 'fault' AND duration_hours >= 0)
                   WHERE affected = machine_id AND start_time < last_error + INTERVAL 10 MINUTE
                   AND end_time > first_error - INTERVAL 10 MINUTE)
 """

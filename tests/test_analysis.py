@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from sensorloom.analysis import audits, fleet, incidents, reliability, sensors, timelines
+from sensorloom.analysis import audits, fleet, incidents, reliability, sensors, survival, timelines
 from sensorloom.config import OUTAGE
-from tests.builders import at, incident, reading, staged, table, values
+from sensorloom.operators.staging import stg_machines
+from tests.builders import at, incident, listing, reading, staged, table, values
 
 
 def test_a_gap_is_logged_only_if_an_outage_reaches_into_it(spark):
@@ -112,3 +114,58 @@ def test_lateness_is_strict_and_an_hour_reopens_once(spark):
     assert values(audits.late_arrival_report(staged(spark, rows))) == [
         ("North", 6, 4, 3, 1, 1441 * 60, 1)
     ]
+
+
+def test_downtime_is_exact_however_long_or_else_fails(spark):
+    def downtime(hours):
+        log = table(spark, "raw_incidents", [incident(1, at(0), hours, "fault")])
+        return values(incidents.incident_downtime(log), "down_hours")
+
+    assert downtime(100_000_000) == [100_000_000]
+    with pytest.raises(Exception, match="(?i)overflow"):
+        downtime(10**15)
+
+
+def test_a_visit_that_took_no_time_still_has_a_before_and_an_after(spark):
+    readings = staged(spark, [reading(at(29), vibration_mm_s=4.0), reading(at(30), vibration_mm_s=2.0)])
+    log = table(spark, "raw_incidents", [incident(1, at(30), 0, "maintenance")])
+    assert values(incidents.maintenance_effect(readings, log)) == [(1, "m1", at(30), 0, 4, 2, 50, 50, 0, 0)]
+
+
+def test_a_fault_logged_as_an_instant_explains_the_errors_around_it(spark):
+    readings = staged(spark, [reading(at(minute), status="error") for minute in (0, 5, 30, 58)])
+    log = table(spark, "raw_incidents", [incident(1, at(3), 0, "fault"), incident(2, at(49), 0, "fault")])
+    assert values(incidents.unlogged_faults(readings, log)) == [("m1", at(30), at(30), 1)]
+
+
+def test_any_reading_shows_that_a_machine_has_reported(spark):
+    rows = [reading(machine="no model", model=None), reading(None, "no time"), reading(machine="moved")]
+    rows.append(reading(at(5), "moved", site=None))
+    listed = [listing(name, model="Unit-X1") for name in ("no model", "no time", "no time", "moved", "spare")]
+    found = audits.register_audit(staged(spark, rows), stg_machines(table(spark, "raw_machines", listed)))
+    assert values(found, "machine_id", "finding", "last_seen") == [
+        ("moved", "other_site", at(0)),
+        ("no time", "listed_twice", None),
+        ("spare", "never_reported", None),
+    ]
+
+
+def test_a_gap_of_years_is_filled_by_several_tasks(spark):
+    grid = timelines.hourly_coverage_grid(staged(spark, [reading(at(0)), reading(at(days=3650))]))
+    by_task = values(grid.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(by_task) == grid.distinct().count() == 3650 * 24 + 1
+    assert max(by_task) < sum(by_task) / 2
+
+
+def test_survival_counts_faults_and_censors_services_and_open_runs(spark):
+    entries = [(0, "maintenance"), (25, "fault"), (25, "maintenance"), (51, "maintenance"), (51.5, "fault")]
+    log = [incident(n, at(hours=hour), 1, kind) for n, (hour, kind) in enumerate([*entries, (100, "fault")])]
+    log.append(incident(9, at(0), 1, "fault", "no model"))
+    rows = [reading(at(0), model="old"), reading(at(1)), reading(at(days=9), model=None)]
+    rows.append(reading(at(days=9), "no model", model=None))
+    runs = survival.service_runs(staged(spark, rows), table(spark, "raw_incidents", log))
+    assert values(survival.survival_curves(runs)) == [
+        ("Unit-X1", 1, 4, 1, 0, 0.75),
+        ("Unit-X1", 2, 3, 1, 1, pytest.approx(0.5)),
+        ("Unit-X1", 5, 1, 0, 1, pytest.approx(0.5)),
+    ]

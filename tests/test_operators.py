@@ -212,3 +212,22 @@ def test_components_follow_long_shuffled_chains_hubs_and_cycles(spark):
     found = connected_components(frame).groupBy("component").agg(F.collect_list("node"))
     expected = {min(group): sorted(group) for group in (chain, star, ring)}
     assert {label: sorted(members) for label, members in found.collect()} == expected
+
+
+def test_an_open_ended_entry_leaves_the_other_bins_hourly(spark):
+    readings = staged(spark, [reading(at(30, hours=hour)) for hour in (-1, 0, 1, 2, 9000)])
+    rows = [incident(1, at(10), 1, "fault"), incident(2, at(60), 10**18, "fault")]
+    entries = table(spark, "raw_incidents", rows)
+    bins = intervals.bin_spans(intervals.to_spans(entries), readings)
+    assert values(bins, "incident_id") == [1, 1, 2, 2, 2]
+    tagged = values(intervals.tag_intervals(readings, entries), TIME, "incident_id")
+    assert [number for _, number in tagged] == [None, 1, 2, 2, 2]
+
+
+def test_a_span_takes_one_piece_per_hour_however_many_others_overlap_it(spark):
+    readings = staged(spark, [reading(at(minute / 4)) for minute in range(800)])
+    entries = table(spark, "raw_incidents", [incident(n, at(n / 2), 1 + n % 2, "fault") for n in range(120)])
+    segments = intervals.SpanSegments(intervals.to_spans(entries), readings)
+    pieces = segments.within_spans(segments.totals(n=F.count("*"), first=F.min(TIME)), first=F.min)
+    spans = pieces.groupBy("incident_id").agg(F.count("*").alias("pieces"), F.sum("n"), F.min("first"))
+    assert values(spans) == [(n, 2 + n % 2, 240 * (1 + n % 2), at(n / 2)) for n in range(120)]
