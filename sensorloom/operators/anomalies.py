@@ -37,14 +37,16 @@ def moving_means(histories: Histories, preceding: int) -> dict[str, Column]:
     }
 
 
-def rolling_baseline(df: DataFrame, preceding: int = AnomalyRules.preceding) -> DataFrame:
+def rolling_baseline(
+    df: DataFrame, preceding: int = AnomalyRules.preceding, census: DataFrame | None = None
+) -> DataFrame:
     """Add each machine's moving mean temperature and vibration, in time order.
 
     The frame counts rows, not minutes, so it reaches across outages, and a spike raises its own
     baseline. Readings at the same time are ordered by their other staged columns.
     """
     ties = [c for c in schemas.STAGED_COLUMNS if c in df.columns and c not in ("machine_id", TIME)]
-    histories = split_histories(df, [TIME, *ties], lookback=preceding, measured=BASELINES)
+    histories = split_histories(df, [TIME, *ties], preceding, BASELINES, census)
     return histories.with_columns(**moving_means(histories, preceding)).drop(CHUNK)
 
 
@@ -93,12 +95,15 @@ def label_alerts(df: DataFrame, severity: str = "anomaly_severity") -> DataFrame
     return df.withColumn("alert_level", level)
 
 
-def int_anomaly_detection(stg: DataFrame, rules: AnomalyRules = AnomalyRules()) -> DataFrame:
+def int_anomaly_detection(
+    stg: DataFrame, rules: AnomalyRules = AnomalyRules(), census: DataFrame | None = None
+) -> DataFrame:
     """The readings that raise any flag, with their baselines.
 
-    A glitched temperature hides the whole reading from detection, even one in error.
+    A glitched temperature hides the whole reading from detection, even one in error. A `census`
+    of the other readings, as `split_histories` takes it, saves a scan.
     """
-    return score_severity(raise_flags(rolling_baseline(drop_glitches(stg), rules.preceding), rules))
+    return score_severity(raise_flags(rolling_baseline(drop_glitches(stg), rules.preceding, census), rules))
 
 
 def mart_anomaly_events(anomalies: DataFrame, codes: DataFrame) -> DataFrame:

@@ -75,17 +75,31 @@ class Histories:
         return rows.filter(~F.col(_BORROWED)).drop(_BORROWED) if self.is_split else rows
 
 
+def take_census(rows: DataFrame, measured: Iterable[str] = ()) -> DataFrame:
+    """Each machine's number of rows, `size`, and its `peak` over the `measured` columns."""
+    return rows.groupBy("machine_id").agg(F.count("*").alias("size"), peak_of(measured).alias("peak"))
+
+
+def peak_of(measured: Iterable[str]) -> Column:
+    """An aggregate: how far from 0 the furthest value of these columns is."""
+    return F.array_max(F.array(F.lit(0.0), *[F.max(F.abs(name)) for name in measured]))
+
+
 def split_histories(
-    rows: DataFrame, order: Sequence[str], lookback: int, measured: Iterable[str] = ()
+    rows: DataFrame,
+    order: Sequence[str],
+    lookback: int,
+    measured: Iterable[str] = (),
+    census: DataFrame | None = None,
 ) -> Histories:
     """Chunk each machine's rows, sorted by `order`, for windows that reach `lookback` rows back.
 
     `order` must hold `reading_timestamp`. The `peak` is taken over the `measured` columns.
 
-    This call already scans a few columns of `rows`, again if a machine is busy, so `rows` should
-    be stored or cheap to recompute.
+    Without a `census`, this call scans a few columns of `rows` to take one. It also does so if a
+    machine is busy, so `rows` should be stored or cheap to recompute.
     """
-    return _split(rows, order, lookback, measured, lambda busy_rows: busy_rows)
+    return _split(rows, order, lookback, census or take_census(rows, measured), lambda busy: busy)
 
 
 def split_instants(readings: DataFrame, lookback: int, **values: Column) -> Histories:
@@ -96,7 +110,7 @@ def split_instants(readings: DataFrame, lookback: int, **values: Column) -> Hist
         keys = [name for name in df.columns if name not in values]
         return df.groupBy(*keys).agg(*[F.max(name).alias(name) for name in values])
 
-    histories = _split(rows, [TIME], lookback, (), to_instants)
+    histories = _split(rows, [TIME], lookback, take_census(rows), to_instants)
     # Few readings share an instant, so one shuffle serves both the grouping and the window.
     return replace(histories, rows=to_instants(histories.rows.repartition(*histories.chunk_key)))
 
@@ -105,18 +119,13 @@ def _split(
     rows: DataFrame,
     order: Sequence[str],
     lookback: int,
-    measured: Iterable[str],
+    census: DataFrame,
     before_numbering: Callable[[DataFrame], DataFrame],
 ) -> Histories:
-    busy, limit, peak = _take_census(rows, measured)
-    if not busy:
+    is_busy, limit, peak = _find_busy(census)
+    if is_busy is None:
         return Histories(rows, order, is_split=False, max_rows=limit, peak=peak)
 
-    named_ids = [machine for machine in busy if machine is not None]
-    is_busy = F.col("machine_id").isNotNull() & F.col("machine_id").isin(named_ids)
-    if None in busy:
-        is_busy |= F.col("machine_id").isNull()
-
     placed = _place_by_slot(rows, is_busy, order, limit)
     if placed is None:
         busy_rows = before_numbering(rows.filter(is_busy))
@@ -144,28 +153,31 @@ def _split(
     return Histories(chunked, order, is_split=True, max_rows=max_rows, peak=peak)
 
 
-def _take_census(rows: DataFrame, measured: Iterable[str]) -> tuple[list[str | None], int, float]:
-    """The machines over the row limit (at most `total / limit`), that limit, and the peak."""
-    spark = rows.sparkSession
-    peak = F.array_max(F.array(F.lit(0.0), *[F.max(F.abs(name)) for name in measured]))
-    sizes = (
-        rows.groupBy("machine_id")
-        .agg(F.count("*").alias("size"), peak.alias("peak"))
-        .rollup("machine_id")
-        .agg(F.sum("size").alias("size"), F.max("peak").alias("peak"), F.grouping_id().alias("all"))
+def _find_busy(census: DataFrame) -> tuple[Column | None, int, float]:
+    """A test for the machines to split (None if there are none), the row limit, and the peak.
+
+    Fewer than `shares` machines can exceed one share of all rows. A configured limit may be lower;
+    if more than that many machines exceed it, every machine is split and none needs naming.
+    """
+    spark = census.sparkSession
+    sizes = census.rollup("machine_id").agg(
+        F.sum("size").alias("size"), F.max("peak").alias("peak"), F.grouping_id().alias("all")
     )
     configured = int(spark.conf.get(MAX_MACHINE_ROWS, "0"))
     least, shares = configured or _WORTH_SPLITTING, 2 * shuffle_tasks(spark)
-    largest = sizes.filter((sizes["all"] == 1) | (sizes["size"] > least)).orderBy(
-        F.desc("all"), F.desc("size")
-    )
-    # The fleet's total comes first, and fewer than `shares` machines can exceed one share of it.
-    found = largest.collect() if configured else largest.take(1 + shares)
+    largest = sizes.filter((sizes["all"] == 1) | (sizes["size"] > least))
+    found = largest.orderBy(F.desc("all"), F.desc("size")).take(1 + shares)
     if not found:
-        return [], least, 0.0
+        return None, least, 0.0
     fleet, *machines = found
     limit = configured or max(least, fleet.size // shares)
-    return [row.machine_id for row in machines if row.size > limit], limit, fleet.peak
+    busy = [row.machine_id for row in machines if row.size > limit]
+    if not busy:
+        return None, limit, fleet.peak
+    machine = F.col("machine_id")
+    is_named = machine.isin([name for name in busy if name is not None])
+    is_busy = is_named | machine.isNull() if None in busy else is_named & machine.isNotNull()
+    return is_busy if len(busy) < shares else F.lit(True), limit, fleet.peak
 
 
 @dataclass(frozen=True)

@@ -52,6 +52,11 @@ def _additive_totals() -> dict[str, Column]:
     }
 
 
+def reading_totals() -> dict[str, Column]:
+    """The aggregates that reduce any group of readings to its totals."""
+    return _additive_totals() | {name: pick(col) for name, (pick, col) in _EXTREMES.items()}
+
+
 def by_hour(readings: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Aggregate readings per `keys` and UTC `hour_timestamp`. Nulls form groups of their own."""
     grouped = readings.groupBy(*keys, slot_of("reading_timestamp", HOUR).alias("hour_timestamp"))
@@ -64,8 +69,7 @@ def hourly_totals(
     readings: DataFrame, keys: Sequence[str] = PLACEMENT, **extra: Column
 ) -> DataFrame:
     """Mergeable totals per `keys` and hour, with any `extra` aggregates."""
-    extremes = {name: pick(col) for name, (pick, col) in _EXTREMES.items()}
-    return by_hour(readings, keys, **_additive_totals(), **extremes, **extra)
+    return by_hour(readings, keys, **reading_totals(), **extra)
 
 
 def combine_totals(totals: DataFrame, keys: Sequence[str], **extra: Column) -> DataFrame:
@@ -97,9 +101,9 @@ def metrics_from_totals() -> dict[str, Column]:
     }
 
 
-def int_hourly_metrics(stg: DataFrame) -> DataFrame:
+def int_hourly_metrics(stg: DataFrame, **extra: Column) -> DataFrame:
     """Sensor statistics and status counts per machine, site, model and hour, in one shuffle."""
-    return hourly_totals(stg).select(*HOUR_KEY, *named(metrics_from_totals()))
+    return hourly_totals(stg, **extra).select(*HOUR_KEY, *named(metrics_from_totals()), *extra)
 
 
 def hourly_sensor_stats(stg: DataFrame) -> DataFrame:

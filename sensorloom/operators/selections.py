@@ -54,7 +54,9 @@ def cards_by_selection(health: DataFrame, selections: DataFrame) -> DataFrame:
 
 def trends_by_selection(hourly: DataFrame, health: DataFrame, selections: DataFrame) -> DataFrame:
     """The hourly series that each filter shows, in hour order."""
-    series = filter_by_selection(hourly.select(*TREND_COLUMNS), health, selections)
+    place = list(_FILTERS.values())
+    shown = filter_by_selection(hourly.select(place).distinct(), health, selections)
+    series = hourly.join(shown, place).select("selection_id", *TREND_COLUMNS)
     return series.orderBy(*ascending(["selection_id", "hour_timestamp", "machine_id"]))
 
 

@@ -7,7 +7,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,17 @@ from pyspark.sql import functions as F
 
 from sensorloom.config import AnomalyRules, HealthThresholds
 from sensorloom.operators import anomalies, health, hourly, staging
+from sensorloom.operators.histories import peak_of
 from sensorloom.session import in_parallel
 from sensorloom.sources import files
 from sensorloom.sources.scratch import checkpoint
-from sensorloom.sources.tables import materialize, read_table, replace_table, table_path
+from sensorloom.sources.tables import materialize, read_mart, read_table, replace_table, table_path
 
 VIEWS = ("stg_telemetry", "stg_machines", "int_hourly_metrics", "int_anomaly_detection")
 MARTS = ("mart_anomaly_events", "mart_hourly_dashboard", "mart_equipment_health")
+MODELS = (*VIEWS, *MARTS)
 _INPUTS = ("raw_telemetry", "raw_machines", "raw_error_codes")
+_TIME_COLUMNS = ("reading_timestamp", "hour_timestamp", "last_reading_time")
 
 
 @dataclass
@@ -33,6 +37,7 @@ class Models:
     data_dir: str
     rules: AnomalyRules = AnomalyRules()
     thresholds: HealthThresholds = HealthThresholds()
+    _census: DataFrame | None = field(default=None, init=False, repr=False)
 
     def raw(self, name: str) -> DataFrame:
         """An input table."""
@@ -55,13 +60,16 @@ class Models:
 
     @cached_property
     def int_anomaly_detection(self) -> DataFrame:
-        """Flagged readings with their baselines."""
-        return anomalies.int_anomaly_detection(self.stg_telemetry, self.rules)
+        """Flagged readings with their baselines. After `shared_rollup`, this takes one scan less."""
+        return anomalies.int_anomaly_detection(self.stg_telemetry, self.rules, self._census)
 
     @cached_property
     def shared_rollup(self) -> DataFrame:
         """The hourly rollup computed once, for the marts that read it several times."""
-        return checkpoint(self.int_hourly_metrics)
+        rollup = checkpoint(hourly.int_hourly_metrics(self.stg_telemetry, peak=peak_of(anomalies.BASELINES)))
+        usable = F.col("reading_count") - F.col("sensor_glitch_count")
+        self._census = rollup.select("machine_id", usable.alias("size"), "peak")
+        return rollup.drop("peak")
 
     @cached_property
     def mart_anomaly_events(self) -> DataFrame:
@@ -87,19 +95,56 @@ def store_mart(mart: DataFrame, name: str, warehouse: str) -> DataFrame:
 
 def build_models(models: Models, warehouse: str) -> dict[str, DataFrame]:
     """Publish the four views and rebuild the three marts; return all seven as read by name."""
-    for name in _INPUTS:
-        # A failed load leaves an empty folder, which would read as no rows and empty the marts.
-        if not files.has_data(models.spark, table_path(models.data_dir, name)):
-            raise FileNotFoundError(f"{name} is not loaded in {models.data_dir}")
-
-    # Each of these starts with a pass over the readings, and neither depends on the other.
-    in_parallel(lambda name: getattr(models, name), ["int_anomaly_detection", "shared_rollup"])
+    _require_tables(models.spark, models.data_dir, _INPUTS)
+    from_rollup = ("mart_hourly_dashboard", "mart_equipment_health")
+    marts = {name: _clustered(getattr(models, name)) for name in (*from_rollup, "mart_anomaly_events")}
     views = {name: materialize(getattr(models, name), name, "view") for name in VIEWS}
-    marts = {name: _clustered(getattr(models, name)) for name in MARTS}
-    tables = in_parallel(lambda name: materialize(marts[name], name, "table", warehouse), marts)
+    tables = in_parallel(lambda name: materialize(marts[name], name, "table", warehouse), MARTS)
     return views | tables
 
 
+def stored_models(
+    spark: SparkSession, warehouse: str, names: Iterable[str] = MODELS, rules: AnomalyRules = AnomalyRules()
+) -> dict[str, DataFrame]:
+    """A built warehouse's models: views over its raw tables as they are now, and marts as built."""
+    names = list(names)
+    if unknown := set(names).difference(MODELS):
+        raise ValueError(f"No such models: {sorted(unknown)}")
+    _require_tables(spark, warehouse, [*_INPUTS, *(name for name in names if name in MARTS)])
+    models = Models(spark, warehouse, rules)
+    return {
+        name: read_mart(spark, name, warehouse) if name in MARTS else getattr(models, name) for name in names
+    }
+
+
+def open_warehouse(
+    spark: SparkSession, warehouse: str, rules: AnomalyRules = AnomalyRules()
+) -> dict[str, DataFrame]:
+    """Make all seven models of a built warehouse readable by name in this session, in SQL too.
+
+    Nothing is written. The names read the files that are there now; open again after a change.
+    """
+    models = stored_models(spark, warehouse, rules=rules)
+    return {name: materialize(model, name, "view") for name, model in models.items()}
+
+
+def model_profile(spark: SparkSession) -> DataFrame:
+    """Read each model by name: how the warehouse keeps it, its rows, its nulls and its latest time."""
+
+    def profile(name: str) -> DataFrame:
+        model = spark.table(name)
+        times = [model[column] for column in _TIME_COLUMNS if column in model.columns]
+        return model.agg(
+            F.lit(name).alias("model_name"),
+            F.lit("table" if name in MARTS else "view").alias("materialized"),
+            F.count("*").alias("row_count"),
+            sum(F.count_if(model[column].isNull()) for column in model.columns).alias("null_cells"),
+            F.max(F.coalesce(*times, F.lit(None).cast("timestamp_ntz"))).alias("latest_time"),
+        )
+
+    return reduce(DataFrame.unionByName, map(profile, MODELS))
+
+
 def model_inventory(spark: SparkSession) -> DataFrame:
     """Look each published model up by name: how it is kept, and its rows and machines."""
     rows = (
@@ -111,11 +156,18 @@ def model_inventory(spark: SparkSession) -> DataFrame:
             F.count("*").alias("row_count"),
             F.count_distinct("machine_id").alias("machine_count"),
         )
-        for name in (*VIEWS, *MARTS)
+        for name in MODELS
     )
     return reduce(DataFrame.unionByName, rows)
 
 
+def _require_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """A failed write leaves an empty folder, which would otherwise read as a table without rows."""
+    for name in names:
+        if not files.has_data(spark, table_path(folder, name)):
+            raise FileNotFoundError(f"{name} is not loaded in {folder}")
+
+
 def _clustered(mart: DataFrame) -> DataFrame:
     """Sort each file by machine, so that a filter on machines skips row groups. No shuffle."""
     return mart.sortWithinPartitions("machine_id")

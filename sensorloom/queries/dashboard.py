@@ -61,8 +61,9 @@ SELECT * FROM grades JOIN alerts USING (selection_id)
 def fleet_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machines by grade, and anomaly events, for each saved filter."""
     inputs = Models(spark, data_dir)
+    cards = _cards(inputs, inputs.shared_rollup)
     return selections.overview_by_selection(
-        _cards(inputs), inputs.int_anomaly_detection, inputs.raw("fleet_selections")
+        cards, inputs.int_anomaly_detection, inputs.raw("fleet_selections")
     )
 
 
@@ -76,7 +77,8 @@ FROM choices JOIN health ON {_IS_CHOSEN_SQL}
 def status_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grade and current figures of every machine that each saved filter selects."""
     inputs = Models(spark, data_dir)
-    return selections.cards_by_selection(_cards(inputs), inputs.raw("fleet_selections"))
+    cards = _cards(inputs, inputs.int_hourly_metrics)
+    return selections.cards_by_selection(cards, inputs.raw("fleet_selections"))
 
 
 FILTERED_FLEET_SQL = f"""
@@ -200,7 +202,7 @@ def normalized_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.normalized_metrics(Models(spark, data_dir).int_hourly_metrics)
 
 
-def _cards(inputs: Models) -> DataFrame:
+def _cards(inputs: Models, rollup: DataFrame) -> DataFrame:
     """Just the health columns on a status card, which need no trailing summary."""
-    graded = health.mart_equipment_health(inputs.int_hourly_metrics, inputs.stg_machines)
+    graded = health.mart_equipment_health(rollup, inputs.stg_machines)
     return checkpoint(dashboard.status_cards(graded))

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.analysis import audits
-from sensorloom.config import READING_STATUSES
+from sensorloom.config import HEALTH_GRADES, READING_STATUSES
 from sensorloom.operators import health, quality
 from sensorloom.plans.models import Models
 from sensorloom.queries.models import (
+    ANOMALY_EVENTS_SQL,
     EQUIPMENT_HEALTH_SQL,
     READINGS_BY_HOUR_SQL,
+    STG_MACHINES_SQL,
     STG_TELEMETRY_SQL,
     TIMED_READINGS_SQL,
 )
 from sensorloom.sources.scratch import checkpoint
+from sensorloom.sources.suites import read_suite
+
+STRICT_SUITE = Path(__file__).resolve().with_name("strict_suite.yml")
 
 NULL_KEYS_SQL = f"""
 SELECT 'machine_id' AS failed_column, * FROM ({STG_TELEMETRY_SQL}) WHERE machine_id IS NULL
@@ -103,6 +110,49 @@ def lookup_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lookup_mismatch_audit(inputs.stg_telemetry, *lookups)
 
 
+STRICT_SUITE_OUTCOMES_SQL = f"""
+WITH readings AS ({STG_TELEMETRY_SQL}), machines AS ({STG_MACHINES_SQL}),
+alerts AS ({ANOMALY_EVENTS_SQL}), grades AS ({EQUIPMENT_HEALTH_SQL}),
+nulls AS (
+    UNPIVOT (
+        SELECT 'stg_telemetry' AS model_name, count(*) - count(COLUMNS('^(machine_id|reading_timestamp)$'))
+        FROM readings
+        UNION ALL BY NAME SELECT 'stg_machines' AS model_name, count(*) - count(COLUMNS(*)) FROM machines
+        UNION ALL BY NAME
+        SELECT 'mart_anomaly_events' AS model_name, count(*) - count(COLUMNS(*)) FROM alerts
+        UNION ALL BY NAME
+        SELECT 'mart_equipment_health' AS model_name, count(*) - count(machine_id) AS machine_id FROM grades)
+    ON COLUMNS(* EXCLUDE (model_name)) INTO NAME column_name VALUE n),
+tallies (model_name, column_name, test_name, n, fails) AS (
+    SELECT 'stg_telemetry', 'status', 'accepted_values', count(*), status NOT IN {READING_STATUSES}
+    FROM readings GROUP BY ROLLUP (status)
+    UNION ALL SELECT 'stg_machines', 'machine_id', 'unique', count(*), machine_id IS NOT NULL AND count(*) > 1
+    FROM machines GROUP BY ROLLUP (machine_id)
+    UNION ALL SELECT 'mart_anomaly_events', 'alert_level', 'accepted_values', count(*),
+                     alert_level NOT IN ('warning', 'critical')
+    FROM alerts GROUP BY ROLLUP (alert_level)
+    UNION ALL SELECT 'mart_equipment_health', 'machine_id', 'unique', count(*),
+                     machine_id IS NOT NULL AND count(*) > 1
+    FROM grades GROUP BY ROLLUP (machine_id)
+    UNION ALL SELECT 'mart_equipment_health', 'health_status', 'accepted_values', count(*),
+                     health_status NOT IN {HEALTH_GRADES}
+    FROM grades GROUP BY ROLLUP (health_status))
+SELECT model_name, column_name, 'not_null' AS test_name, n AS failures, n AS failing_rows, n = 0 AS passed
+FROM nulls
+UNION ALL
+SELECT model_name, column_name, test_name, count(*) FILTER (fails), sum(if(fails, n, 0))::BIGINT,
+       count(*) FILTER (fails) = 0
+FROM tallies GROUP BY ALL
+"""
+
+
+def run_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the checks that `strict_suite.yml` declares, with each one's failures and failing rows."""
+    suite, inputs = read_suite(spark, STRICT_SUITE.as_uri()), Models(spark, data_dir)
+    relations = {name: getattr(inputs, name) for name in sorted({c.table for c in suite}, reverse=True)}
+    return quality.run_checks(relations, suite).drop("check_name")
+
+
 REGISTER_FINDINGS_SQL = f"""
 WITH reported AS (
     SELECT machine_id, site AS reported_site, model AS reported_model,
@@ -113,9 +163,10 @@ WITH reported AS (
 listed AS (
     SELECT DISTINCT machine_id, site, model, count(*) OVER (PARTITION BY machine_id) AS listings
     FROM raw_machines WHERE machine_id IS NOT NULL)
-SELECT *, CASE WHEN last_seen IS NULL THEN 'never_reported'
-               WHEN model IS DISTINCT FROM reported_model THEN 'other_model'
-               WHEN site IS DISTINCT FROM reported_site THEN 'other_site'
+SELECT *, CASE WHEN NOT EXISTS (FROM raw_telemetry WHERE machine_id = listed.machine_id)
+               THEN 'never_reported'
+               WHEN last_seen IS NOT NULL AND model IS DISTINCT FROM reported_model THEN 'other_model'
+               WHEN last_seen IS NOT NULL AND site IS DISTINCT FROM reported_site THEN 'other_site'
                WHEN listings > 1 THEN 'listed_twice' END AS finding
 FROM listed LEFT JOIN reported USING (machine_id)
 WHERE finding IS NOT NULL

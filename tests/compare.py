@@ -16,6 +16,8 @@ from sensorloom import schemas
 
 def data_folder(name: str) -> str:
     """One of the data sets below TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

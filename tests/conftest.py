@@ -14,6 +14,14 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(
+            f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
+            for event in ("ExecutionStart", "AdaptiveExecutionUpdate", "AdaptiveSQLMetricUpdates")
+        ),
     }
     session = build_session("sensorloom-tests", local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
