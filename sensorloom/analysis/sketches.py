@@ -9,13 +9,13 @@ from sensorloom.functions.clock import DAY, floor_time
 from sensorloom.functions.columns import has_status
 from sensorloom.operators.hourly import by_hour
 from sensorloom.operators.staging import on_timeline, with_values
-from sensorloom.session import shuffle_tasks
 
 # 2^14 HyperLogLog buckets: a standard error of 0.8% from at most 8 KB.
 _HLL_BITS = 14
 
-# Percentiles are off by at most 1 / accuracy of the ranks.
-_PERCENTILE_ACCURACY = 2_000
+# A quantile sketch of this size is off by under 0.02% of the ranks, 99 times in 100.
+_KLL_SIZE = 16_384
+_MERGE_BRANCHES = 512
 _PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 _SENSORS = ("temperature_c", "vibration_mm_s", "power_draw_kw")
 
@@ -54,26 +54,23 @@ def approx_active_machines(sketches: DataFrame) -> DataFrame:
 
 
 def approx_sensor_percentiles(stg: DataFrame) -> DataFrame:
-    """Each model's median and tail values of temperature, vibration and power."""
-    summaries = [
-        F.struct(
-            F.lit(sensor).alias("measure"),
-            F.count(sensor).alias("value_count"),
-            F.percentile_approx(sensor, [*_PERCENTILES.values()], _PERCENTILE_ACCURACY).alias("at"),
-        )
-        for sensor in _SENSORS
-    ]
-    # One task merges a sketch from every scan task, so their number must not grow with the data.
-    spark = stg.sparkSession
-    scan_tasks = max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    """Each model's median and tail values of temperature, vibration and power.
+
+    The scan tasks' sketches are merged in two levels, so that no task has to take them all.
+    """
+    sketch = F.col("sketch")
+    at = {name: F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for name, q in _PERCENTILES.items()}
     return (
-        stg.coalesce(scan_tasks)
-        .groupBy("model")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select("model", F.inline("summaries"))
+        stg.withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("model", "branch")
+        .agg(*[F.kll_sketch_agg_double(sensor, _KLL_SIZE).alias(sensor) for sensor in _SENSORS])
+        .unpivot("model", list(_SENSORS), "measure", "sketch")
+        .groupBy("model", "measure")
+        .agg(F.kll_merge_agg_double(sketch, _KLL_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double(sketch))
         .filter(F.col("value_count") > 0)
-        .withColumns({name: F.col("at")[index] for index, name in enumerate(_PERCENTILES)})
-        .drop("at")
+        .withColumns(at)
+        .drop("sketch")
     )
 
 

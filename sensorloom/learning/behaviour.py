@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from itertools import combinations_with_replacement
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ _SINGULAR_BELOW = 1e-12
 
 _MODE_MEASURES = ("avg_temp_c", "avg_vibration", "avg_power_kw", "avg_throughput")
 _MODE_SEEDS = (1, 2, 3, 4, 5)
+_MODE_ITERATIONS = 200
+# How far, in standard deviations, a centre may lie from the mean of its points.
+_MODE_SLACK = 0.05
 
 
 def power_model_fit(stg: DataFrame) -> DataFrame:
@@ -124,10 +129,17 @@ def operating_modes(stg: DataFrame, modes: int = 5) -> DataFrame:
 
 
 def _learn_centres(vectors: DataFrame, count: int) -> list[list[float]]:
-    """K-means centres, started afresh in the rare case that one ends up without points."""
+    """K-means centres that have settled and are all in use, unless there are too few points for that.
+
+    A run that misses this is started afresh, and if every run does, the job fails.
+    """
     for seed in _MODE_SEEDS:
-        model = KMeans(k=count, seed=seed, initSteps=seed + 1, maxIter=200, tol=0.01).fit(vectors)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == count or model.summary.trainingCost <= TOLERANCE:
-            break
-    return [centre.tolist() for centre in model.clusterCenters()]
+        learner = KMeans(k=count, seed=seed, initSteps=seed + 1, maxIter=_MODE_ITERATIONS * seed)
+        model = learner.setTol(0.01 / seed).fit(vectors)
+        centres = model.clusterCenters()
+        clusters = model.transform(vectors).groupBy("prediction")
+        means = clusters.agg(Summarizer.mean(F.col("features"))).collect()
+        has_settled = all(math.dist(centres[mode], mean) <= _MODE_SLACK for mode, mean in means)
+        if has_settled and (len(means) == count or vectors.distinct().count() == len(means)):
+            return [centre.tolist() for centre in centres]
+    raise RuntimeError(f"No clustering into {count} operating modes settled")

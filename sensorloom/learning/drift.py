@@ -16,6 +16,9 @@ from sensorloom.functions.numeric import TOLERANCE, exceeds
 from sensorloom.operators.hourly import by_hour, hourly_temperatures
 from sensorloom.operators.staging import on_timeline, with_values
 
+_ALARM = "struct<hour_timestamp: timestamp_ntz, avg_vibration: double, score: double>"
+_CUSUM = f"struct<score: double, alarms: array<{_ALARM}>>"
+
 
 def vibration_drift_cusum(stg: DataFrame, allowance: float = 1.1, limit: float = 0.5) -> DataFrame:
     """Alarm when vibration above `allowance` times the machine's median adds up past `limit`.
@@ -30,23 +33,16 @@ def vibration_drift_cusum(stg: DataFrame, allowance: float = 1.1, limit: float =
         .filter(F.col("baseline_vibration") > 0)
     )
 
-    @F.pandas_udf("array<double>")
-    def scores(means: pd.Series, baselines: pd.Series) -> pd.Series:
-        def accumulate(hourly: np.ndarray, baseline: float) -> list[float]:
-            result, score = [], 0.0
-            for ratio in (hourly / baseline).tolist():
-                carried = 0.0 if score - limit > TOLERANCE else score
-                score = max(0.0, carried + ratio - allowance)
-                result.append(score)
-            return result
-
-        return pd.Series(map(accumulate, means, baselines))
+    def advance(state: Column, point: Column) -> Column:
+        ratio = point.avg_vibration / F.col("baseline_vibration")
+        score = F.greatest(state.score + ratio - allowance, F.lit(0.0))
+        alarmed = F.struct(F.lit(0.0), F.array_append(state.alarms, point.withField("score", score)))
+        quiet = F.struct(score, state.alarms)
+        return F.when(exceeds(score, limit), alarmed.cast(_CUSUM)).otherwise(quiet.cast(_CUSUM))
 
-    scored = series.withColumn("score", scores("points.avg_vibration", "baseline_vibration"))
-    return (
-        scored.select("machine_id", "baseline_vibration", F.inline(F.arrays_zip("points", "score")))
-        .filter(exceeds(F.col("score"), limit))
-        .select("machine_id", "points.*", "baseline_vibration", "score")
+    final = F.aggregate("points", F.struct(F.lit(0.0), F.array()).cast(_CUSUM), advance)
+    return series.select("machine_id", "baseline_vibration", F.inline(final.alarms)).select(
+        "machine_id", "hour_timestamp", "avg_vibration", "baseline_vibration", "score"
     )
 
 

@@ -9,16 +9,18 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sensorloom.analysis import sketches
-from sensorloom.learning import useful_life
+from sensorloom.learning import behaviour, useful_life
 from sensorloom.learning.baselines import clipped_baselines
 from sensorloom.learning.behaviour import multivariate_outliers, operating_modes, power_model_fit
 from sensorloom.learning.drift import temperature_change_points, vibration_drift_cusum
 from sensorloom.learning.fault_risk import backtest_fault_risk
 from sensorloom.learning.forecast import backtest_temperature_forecast
-from sensorloom.learning.incident_types import backtest_incident_types
+from sensorloom.learning.incident_types import backtest_incident_types, with_incident_features
 from sensorloom.operators.staging import stg_machines
+from sensorloom.plans.models import Models
 from sensorloom.queries import learning
 from sensorloom.sources.scratch import checkpoint
 from tests.builders import at, incident, listing, reading, staged, table, values
@@ -305,3 +307,38 @@ def test_held_out_accuracy_on_a_realistic_fleet(spark):
     temperatures = frame(learning.temperature_forecast(spark, data_dir))
     errors = temperatures[["forecast_temp_c", "current_temp_c"]].sub(temperatures.actual_temp_c, 0)
     assert errors.forecast_temp_c.abs().mean() <= 0.6 * errors.current_temp_c.abs().mean()
+
+
+def test_operating_modes_of_a_realistic_fleet_are_tight_and_all_used(spark):
+    modes = frame(learning.operating_modes(spark, data_folder("sf0.01")))
+    assert set(modes.mode_no) == set(range(5))
+    assert modes.distance_sq.mean() <= 2
+
+
+def test_a_clustering_that_has_not_settled_is_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(behaviour, "_MODE_ITERATIONS", 0)
+    monkeypatch.setattr(behaviour, "_MODE_SEEDS", (1, 2))
+    with pytest.raises(RuntimeError, match="settled"):
+        learning.operating_modes(spark, data_folder("sf0.001"))
+
+
+def test_remaining_life_beats_a_constant_on_unseen_machines_of_a_realistic_fleet(spark):
+    fleet = Models(spark, data_folder("sf0.01"))
+    log = fleet.raw("raw_incidents")
+    cases = checkpoint(useful_life.survival_cases(fleet.stg_telemetry, fleet.stg_machines, log))
+    unseen = F.crc32("machine_id") % 3 == 0
+    scored = frame(useful_life.estimate_life(cases.filter(~unseen), cases.filter(unseen & ~cases.has_error)))
+    known = scored[scored.was_stopped | (scored.hours_survived > 2)]
+    # A constant estimate scores one half.
+    assert area_under_roc(known.hours_survived <= 2, -known.hours_left) > 0.6
+
+
+def test_another_machines_long_incident_changes_no_feature(spark):
+    readings = staged(spark, [reading(at(7 * n), temperature_c=float(n % 9)) for n in range(200)])
+    own = [incident(n, at(100 * n), 1 + n % 3, "fault") for n in range(10)]
+
+    def features(log):
+        described = with_incident_features(table(spark, "raw_incidents", log), readings)
+        return [vector.toArray() for _, vector in values(described, "incident_id", "features")][: len(own)]
+
+    np.testing.assert_allclose(features([*own, incident(99, at(0), 8760, "fault", "other")]), features(own))
