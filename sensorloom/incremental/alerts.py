@@ -2,29 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom import schemas
 from sensorloom.config import AnomalyRules
-from sensorloom.incremental.footprint import MACHINE_HOUR, with_hour
-from sensorloom.incremental.tables import BATCH, BatchLog, Dates, MergedTable, Revision
-from sensorloom.operators.anomalies import drop_glitches, int_anomaly_detection
-from sensorloom.operators.joins import fits_broadcast, join_null_safe
-from sensorloom.session import in_parallel
-from sensorloom.sources.dated import READING_DATE, dates_in, with_reading_date
-from sensorloom.sources.scratch import checkpoint
-
-_KEY = ("machine_id", "period")
+from sensorloom.incremental.history import ReadingHistory
+from sensorloom.incremental.tables import MergedTable, Revision
+from sensorloom.schemas import READING_DATE
 
 
 class AlertFeed(MergedTable):
-    """Adds, changes and withdraws alerts by detecting again in just the hours a batch affects.
-
-    Beside the readings it keeps their count per machine and hour. That small index tells how far
-    a new reading's influence reaches, and how much earlier history the baselines there need,
-    across gaps of any length and without a scan of the readings.
-    """
+    """Adds, changes and withdraws alerts by detecting again in just the hours a batch affects."""
 
     schema = (
         "machine_id string, reading_timestamp timestamp_ntz, temperature_c double, "
@@ -34,63 +21,17 @@ class AlertFeed(MergedTable):
 
     def __init__(self, spark: SparkSession, root: str, rules: AnomalyRules = AnomalyRules()):
         super().__init__(spark, root)
-        self.rules = rules
-        self.readings = BatchLog(spark, self.folder("readings"), schemas.STAGED)
-        self._index = BatchLog(spark, self.folder("index"), "machine_id string, hour long, n long")
+        self._history = ReadingHistory(spark, root, rules)
+        self.readings = self._history.readings
 
     def revise(self, batch: DataFrame, batch_id: str) -> Revision:
-        dated = with_reading_date(batch)
-        hours = with_hour(drop_glitches(dated)).groupBy(*MACHINE_HOUR, READING_DATE)
-        additions = {self.readings: dated, self._index: hours.agg(F.count("*").alias("n"))}
-        in_parallel(lambda log: log.append(additions[log], batch_id), additions)
-
-        index = self._index.read().withColumn("is_touched", F.col(BATCH) == batch_id)
-        period = _period(dates_in(index.filter("is_touched")))
-        needed = checkpoint(self._periods_needed(index.withColumn("period", period)))
-        day = F.struct(READING_DATE)
-        needed_days, stale_days, are_few = needed.agg(
-            F.collect_set(day), F.collect_set(F.when(needed.is_stale, day)), fits_broadcast(needed)
-        ).first()
-
-        def match(rows: DataFrame, periods: DataFrame, how: str) -> DataFrame:
-            periods = periods.drop(READING_DATE)
-            keyed = with_hour(rows).withColumn("period", period)
-            return join_null_safe(keyed, F.broadcast(periods) if are_few else periods, _KEY, how)
-
-        context = match(self.readings.read([row[0] for row in needed_days]), needed, "inner")
-        detected = int_anomaly_detection(context, self.rules).filter("is_stale")
-        stale_dates = [row[0] for row in stale_days]
-        old = self.stored(stale_dates)
-        kept = match(old, needed.filter("is_stale"), "left_anti")
-        return Revision(kept.select(old.columns).union(detected.select(old.columns)), stale_dates)
+        reach, detected = self._history.append(batch, batch_id)
+        kept = reach.outside(self.stored(reach.dates))
+        return Revision(kept.union(detected.select(kept.columns)), reach.dates)
 
     def read(self) -> DataFrame:
         """One row per flagged reading among all received so far."""
         return self.stored().drop(READING_DATE)
 
-    def _periods_needed(self, index: DataFrame) -> DataFrame:
-        """Each machine's periods whose alerts may have changed (`is_stale`), or that feed those."""
-        periods = index.groupBy(*_KEY, READING_DATE).agg(
-            F.sum("n").alias("n"), F.bool_or("is_touched").alias("is_touched")
-        )
-        forward = Window.partitionBy("machine_id").orderBy(F.asc_nulls_last("period"))
-        backward = Window.partitionBy("machine_id").orderBy(F.desc_nulls_first("period"))
-        reach, through = self.rules.preceding, F.col("through")
-        before = through - F.col("n")
-        touched_through = F.max(F.when(F.col("is_touched"), through)).over(forward)
-        next_stale = F.min(F.when(F.col("is_stale"), before)).over(backward)
-        return (
-            periods.withColumn("through", F.sum("n").over(forward))
-            .withColumn("is_stale", F.coalesce(before < touched_through + reach, F.lit(False)))
-            .withColumn("is_needed", through > next_stale - reach)
-            .filter("is_needed")
-            .select(*_KEY, READING_DATE, "is_stale")
-        )
-
-
-def _period(touched: Dates) -> Column:
-    """The unit of recomputation: an hour on and beside the touched dates, elsewhere a whole day."""
-    hour, day = F.col("hour"), F.col(READING_DATE)
-    dates = [date for date in touched if date is not None]
-    is_near = day.isin(dates) | F.date_add(day, 1).isin(dates) | F.date_sub(day, 1).isin(dates)
-    return F.when(is_near, hour).otherwise(hour - hour % 24)
+    def compact(self) -> None:
+        self._history.compact(self)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.clock import date_of
 from sensorloom.functions.columns import named
-from sensorloom.incremental.tables import MergedTable, Revision
+from sensorloom.incremental.tables import DeltaTable
 from sensorloom.operators.hourly import (
     HOUR_KEY,
     TOTALS_SCHEMA,
@@ -15,11 +15,10 @@ from sensorloom.operators.hourly import (
     hourly_totals,
     metrics_from_totals,
 )
-from sensorloom.sources.dated import READING_DATE, dates_in
-from sensorloom.sources.scratch import checkpoint
+from sensorloom.schemas import READING_DATE
 
 
-class HourlyRollup(MergedTable):
+class HourlyRollup(DeltaTable):
     """Stores sums and counts, so that a late reading updates its hour exactly, however old."""
 
     schema = (
@@ -27,12 +26,12 @@ class HourlyRollup(MergedTable):
         f"{TOTALS_SCHEMA}, last_batch date"
     )
 
-    def revise(self, batch: DataFrame, batch_id: str) -> Revision:
+    def delta(self, batch: DataFrame, batch_id: str) -> DataFrame:
         totals = hourly_totals(batch, last_batch=date_of(F.max("_ingested_at")))
-        arrived = checkpoint(totals.withColumn(READING_DATE, date_of("hour_timestamp")))
-        both = arrived.unionByName(self.stored(dates_in(arrived)))
-        keys = [*HOUR_KEY, READING_DATE]
-        return Revision(combine_totals(both, keys, last_batch=F.max("last_batch")))
+        return totals.withColumn(READING_DATE, date_of("hour_timestamp"))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return combine_totals(rows, [*HOUR_KEY, READING_DATE], last_batch=F.max("last_batch"))
 
     def read(self) -> DataFrame:
         """The hourly metrics, with `last_batch`, the latest load date that touched each row."""

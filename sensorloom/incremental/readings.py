@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorloom import schemas
 from sensorloom.functions.columns import ascending
-from sensorloom.incremental.footprint import Footprint
-from sensorloom.incremental.tables import BatchLog, MergedTable, Revision
+from sensorloom.incremental.tables import BatchLog, DeltaTable
 from sensorloom.operators.ranking import first_of_each
 from sensorloom.operators.staging import on_timeline
 from sensorloom.sources.dated import READING_DATE, with_reading_date
@@ -16,7 +15,7 @@ from sensorloom.sources.dated import READING_DATE, with_reading_date
 _KEY = ("machine_id", "reading_timestamp")
 
 
-class CorrectedReadings(MergedTable):
+class CorrectedReadings(DeltaTable):
     """The latest load of each reading wins whole, so the order of batches does not matter.
 
     Readings without a machine or time go to `quarantine`.
@@ -28,18 +27,16 @@ class CorrectedReadings(MergedTable):
         super().__init__(spark, root)
         self.quarantine = BatchLog(spark, self.folder("quarantine"), schemas.STAGED)
 
-    def revise(self, batch: DataFrame, batch_id: str) -> Revision:
+    def delta(self, batch: DataFrame, batch_id: str) -> DataFrame:
         dated = with_reading_date(batch)
         lacks_key = F.col("machine_id").isNull() | F.col("reading_timestamp").isNull()
         self.quarantine.append(dated.filter(lacks_key), batch_id)
+        return self.combine(on_timeline(dated))
 
-        keyed = on_timeline(dated)
-        footprint = Footprint(keyed)
-        contested, untouched = footprint.split(self.stored(footprint.dates))
+    def combine(self, rows: DataFrame) -> DataFrame:
         values = [name for name in schemas.READING_COLUMNS if name not in _KEY]
         best_first = Window.partitionBy(*_KEY).orderBy(F.desc("_ingested_at"), *ascending(values))
-        winners = first_of_each(keyed.unionByName(contested), best_first)
-        return Revision(winners.unionByName(untouched))
+        return first_of_each(rows, best_first)
 
     def read(self) -> DataFrame:
         """The winning version of every reading."""

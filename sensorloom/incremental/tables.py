@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar
@@ -16,14 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.operators.staging import stg_telemetry
+from sensorloom.schemas import READING_DATE
 from sensorloom.sources import files
-from sensorloom.sources.dated import READING_DATE, folder_of, read_dates, stored_dates
+from sensorloom.sources.dated import date_in_name, folder_of, is_on, read_dates, read_folders
 from sensorloom.sources.tables import replace_partitions, replace_table
 
 Dates = Collection[date | None]
+# The rows that one batch brought for one reading date.
+Segment = tuple[date | None, str]
 
 BATCH = "batch"
-_STAGED_MARKER = ".batch="
+# Stands for many batches at once. No real batch can have this id.
+COMPACTED = "-compacted"
 
 
 class BatchTable(ABC):
@@ -61,6 +66,9 @@ class BatchTable(ABC):
     def read(self) -> DataFrame:
         """The stored result."""
 
+    def compact(self) -> None:
+        """Fold together what batches have appended, to keep reading fast. No result changes."""
+
     @abstractmethod
     def _take(self, batch: DataFrame, batch_id: str) -> None:
         """Store a batch, in a way that is safe to repeat after a stop."""
@@ -80,70 +88,191 @@ class BatchLog:
     path: str
     schema: str
 
+    write_options: ClassVar[dict[str, str]] = {}
+
     def append(self, rows: DataFrame, batch_id: str) -> None:
         """Add rows that have the log's columns and a `reading_date`."""
-        replace_partitions(rows.withColumn(BATCH, F.lit(batch_id)), self.path, READING_DATE, BATCH)
+        laid_out = self._lay_out(rows.withColumn(BATCH, F.lit(batch_id)))
+        replace_partitions(laid_out, self.path, READING_DATE, BATCH, **self.write_options)
+
+    def restart(self, rows: DataFrame) -> None:
+        """Replace the whole log with `rows`."""
+        laid_out = self._lay_out(rows.withColumn(BATCH, F.lit(COMPACTED)))
+        replace_table(laid_out, self.path, READING_DATE, BATCH, **self.write_options)
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The rows of some or all dates, with their `reading_date` and `batch`."""
-        schema = f"{self.schema}, {READING_DATE} date, {BATCH} string"
-        return read_dates(self.spark, self.path, schema, dates)
+        return read_dates(self.spark, self.path, self._stored_schema, dates)
+
+    def segments(self, holding: str | None = None) -> list[Segment]:
+        """The stored segments; only those `holding` a file of that name, if one is given."""
+        levels = [f"{READING_DATE}=*", f"{BATCH}=*", *filter(None, [holding])]
+        found = files.find_below(self.spark, self.path, *levels)
+        return [(date_in_name(day), batch.partition("=")[2]) for day, batch, *_ in found]
+
+    def folder(self, segment: Segment) -> str:
+        """Where a segment is kept."""
+        return files.join(folder_of(self.path, segment[0]), f"{BATCH}={segment[1]}")
+
+    def read_segments(self, segments: Iterable[Segment]) -> DataFrame:
+        """The rows of just these segments."""
+        return read_folders(self.spark, self.path, self._stored_schema, [*map(self.folder, segments)])
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame], is_applied: Callable[[str], bool]) -> None:
+        """Replace each date's segments with one of their combined rows.
+
+        That is staged first, so that `finish_compaction` can complete it after a stop. A date that
+        holds part of a stopped batch waits until the batch has been applied.
+        """
+        self.finish_compaction()
+        for day, batches in batches_by_date(self.segments()).items():
+            if len(batches) > 1 and all(batch == COMPACTED or is_applied(batch) for batch in batches):
+                replace_table(combine(self.read([day]).drop(BATCH)).drop(READING_DATE), self._staged)
+                files.write_state(self.spark, self._compaction, {"folder": folder_of("", day)})
+                self.finish_compaction()
+
+    def finish_compaction(self) -> None:
+        """Put a staged date in its place, if there is one."""
+        if pending := files.read_state(self.spark, self._compaction):
+            rows = self.spark.read.schema(self.schema).parquet(self._staged)
+            replace_table(rows.withColumn(BATCH, F.lit(COMPACTED)), self.path + pending["folder"], BATCH)
+            files.write_state(self.spark, self._compaction, {})
+
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {READING_DATE} date, {BATCH} string"
+
+    @property
+    def _staged(self) -> str:
+        return f"{self.path}-staged"
+
+    @property
+    def _compaction(self) -> str:
+        return f"{self.path}-compaction.json"
+
+
+def batches_by_date(segments: Iterable[Segment]) -> dict[date | None, list[str]]:
+    """The batches that have a segment on each date."""
+    batches = defaultdict(list)
+    for day, batch in segments:
+        batches[day].append(batch)
+    return batches
+
+
+class DeltaTable(BatchTable):
+    """A table whose batches are written once, as deltas, and merged when it is read.
+
+    Applying a batch reads nothing that is stored, however late its readings are. `compact` folds
+    each date's deltas into one, after which that date is read without a shuffle.
+    """
+
+    schema: ClassVar[str]
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._deltas = BatchLog(spark, self.folder("rows"), self.schema)
+
+    @abstractmethod
+    def delta(self, batch: DataFrame, batch_id: str) -> DataFrame:
+        """What the table would hold, with `reading_date`, if this were its only batch."""
+
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Merge the rows of several deltas. The order of the batches must not matter."""
+
+    def stored(self) -> DataFrame:
+        """The merged rows."""
+        batches = batches_by_date(self._deltas.segments())
+        single = {day for day in batches if len(batches[day]) == 1}
+        settled, layered = (self._deltas.read(days).drop(BATCH) for days in (single, batches.keys() - single))
+        return settled.unionByName(self.combine(layered))
+
+    def compact(self) -> None:
+        self._deltas.compact(self.combine, self.has_applied)
+
+    def _take(self, batch: DataFrame, batch_id: str) -> None:
+        self._deltas.append(self.delta(batch, batch_id), batch_id)
+
+    def _recover(self) -> None:
+        self._deltas.finish_compaction()
 
 
 @dataclass(frozen=True)
 class Revision:
-    """New `rows` for a table. In a dated one they replace their own dates and those in `dates`."""
+    """New `rows` that replace the listed `dates` of a dated table, or the whole of another."""
 
     rows: DataFrame
-    dates: Dates = ()
+    dates: Dates = (None,)
 
 
 class MergedTable(BatchTable):
-    """A table in which a batch revises stored rows, and only the dates it touches are rewritten.
+    """A table in which a batch revises stored rows, and the dates it touches are written once anew.
 
-    A revision is written to a staging folder before it replaces anything. A run that stops while
-    staging has changed nothing; one that stops later is finished from the staged copy, so no batch
-    is ever merged twice.
+    Each date has two slots. A revision goes into the spare ones, and takes effect all at once when
+    a small manifest names them as current. A run that stops before that has changed nothing.
     """
 
     schema: ClassVar[str]
 
-    # A table with a few rows per machine is not split by date; it is rewritten whole.
+    # A table with a row per machine is not split by date.
     is_dated: ClassVar[bool] = True
 
     @abstractmethod
     def revise(self, batch: DataFrame, batch_id: str) -> Revision:
         """Work out, from the batch and `stored`, what the table should now hold."""
 
+    def dates(self) -> list[date | None]:
+        """The dates that have rows."""
+        return list(self._manifest()[2])
+
     def stored(self, dates: Dates | None = None) -> DataFrame:
         """The stored rows of some or all dates."""
-        return self._scan("rows", dates)
+        *_, slots = self._manifest()
+        folders = [self._slot(day, slots[day]) for day in slots if dates is None or day in dates]
+        schema = f"{self.schema}, {READING_DATE} date, slot int"
+        rows = read_folders(self.spark, self.folder("rows"), schema, folders).drop("slot")
+        return rows if self.is_dated else rows.drop(READING_DATE)
 
     def _take(self, batch: DataFrame, batch_id: str) -> None:
-        revision, staged = self.revise(batch, batch_id), self.folder("staged")
-        replace_table(revision.rows, staged, *([READING_DATE] if self.is_dated else []))
-        for day in revision.dates:
-            files.make_folder(self.spark, folder_of(staged, day))
-        files.touch(self.spark, files.join(staged, _STAGED_MARKER + batch_id))
-        self._publish()
+        revision, (version, _, slots) = self.revise(batch, batch_id), self._manifest()
+        spare = {day: int(slots.get(day) == 0) for day in revision.dates}
 
-    def _recover(self) -> None:
-        for marker in files.find(self.spark, self.folder("staged"), _STAGED_MARKER + "*"):
-            batch_id = marker.removeprefix(_STAGED_MARKER)
-            if not self.has_applied(batch_id):
-                self._publish()
-                self._record(batch_id)
-
-    def _publish(self) -> None:
-        staged, target, rows = self.folder("staged"), self.folder("rows"), self._scan("staged")
+        def spare_files() -> dict[date | None, set[str]]:
+            return {day: set(files.find(self.spark, self._slot(day, spare[day]), "part-*")) for day in spare}
+
+        rows = revision.rows
         if not self.is_dated:
-            replace_table(rows, target)
-            return
-        replace_partitions(rows, target, READING_DATE)
-        for day in set(stored_dates(self.spark, staged)) & set(stored_dates(self.spark, target)):
-            if not files.has_data(self.spark, folder_of(staged, day)):
-                replace_table(rows.drop(READING_DATE).limit(0), folder_of(target, day))
-
-    def _scan(self, name: str, dates: Dates | None = None) -> DataFrame:
-        schema = f"{self.schema}, {READING_DATE} date" if self.is_dated else self.schema
-        return read_dates(self.spark, self.folder(name), schema, dates)
+            rows = rows.withColumn(READING_DATE, F.lit(None).cast("date"))
+        slot = F.when(is_on(spare), is_on([day for day in spare if spare[day]]).cast("int"))
+        slot = slot.otherwise(F.raise_error("A revision has rows outside its dates"))
+        before = spare_files()
+        replace_partitions(rows.withColumn("slot", slot), self.folder("rows"), READING_DATE, "slot")
+
+        current = {day: slots[day] for day in slots if day not in spare}
+        current |= {day: spare[day] for day, names in spare_files().items() if names - before[day]}
+        listed = [(day and day.isoformat(), number) for day, number in current.items()]
+        manifest = {"version": version + 1, "batch": batch_id, "slots": listed}
+        files.write_state(self.spark, self._manifest_file(version + 1), manifest)
+
+    def _recover(self) -> None:
+        _, batch_id, _ = self._manifest()
+        if batch_id and not self.has_applied(batch_id):
+            self._record(batch_id)
+
+    def _manifest(self) -> tuple[int, str | None, dict[date | None, int]]:
+        """The latest version, the batch that made it, and each date's current slot."""
+        written = filter(None, (files.read_state(self.spark, self._manifest_file(n)) for n in (0, 1)))
+        if not (latest := max(written, key=lambda manifest: manifest["version"], default=None)):
+            return 0, None, {}
+        slots = {day and date.fromisoformat(day): number for day, number in latest["slots"]}
+        return latest["version"], latest["batch"], slots
+
+    def _manifest_file(self, version: int) -> str:
+        """Versions alternate between two files, so one that is half written spoils nothing."""
+        return self.folder(f"manifest-{version % 2}.json")
+
+    def _slot(self, day: date | None, number: int) -> str:
+        return files.join(folder_of(self.folder("rows"), day), f"slot={number}")

@@ -10,11 +10,13 @@ from sensorloom import schemas
 from sensorloom.incremental.batches import catch_up
 from sensorloom.incremental.readings import CorrectedReadings
 from sensorloom.incremental.register import upsert_register
-from sensorloom.plans.ingest import load_report
+from sensorloom.incremental.retention import ReadingStore
+from sensorloom.plans.ingest import ingest_lines, load_report
 from sensorloom.plans.models import Models, store_mart
 from sensorloom.queries.models import STG_TELEMETRY_SQL
 from sensorloom.session import in_parallel
 from sensorloom.sources import dated, json_files, landed_lines, tables
+from sensorloom.sources.extra_fields import extra_values
 from sensorloom.sources.register_files import load_register_files
 from sensorloom.sources.scratch import scratch_folder
 from sensorloom.sources.tables import read_table
@@ -150,6 +152,12 @@ def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_lines.json_field_drift(read_table(spark, data_dir, "reading_lines"))
 
 
+def ingest_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landed lines with a column for each undeclared field, and list those fields' values."""
+    lines = read_table(spark, data_dir, "reading_lines")
+    return extra_values(ingest_lines(lines, scratch_folder(spark, "warehouse")))
+
+
 REGISTER_RECORDS_SQL = """
 SELECT file_name, element_no::INT AS element_no, item ->> 'machine_id' AS machine_id,
        item ->> 'site' AS site, item ->> 'model' AS model,
@@ -228,3 +236,25 @@ def upsert_corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     table = CorrectedReadings(spark, scratch_folder(spark, "readings"))
     catch_up(table, read_table(spark, data_dir, "raw_telemetry"))
     return table.read()
+
+
+DAILY_HISTORY_SQL = f"""
+SELECT machine_id, reading_timestamp::DATE AS reading_date,
+       if(reading_date <= max(reading_date) OVER () - 30, 'summary', 'detail') AS tier,
+       count(*) AS reading_count, count(*) FILTER (status = 'error') AS error_count,
+       avg(temperature_c) AS avg_temp_c, max(temperature_c) AS max_temp_c,
+       avg(vibration_mm_s) AS avg_vibration, avg(power_draw_kw) AS avg_power_kw,
+       avg(throughput_samples_hr) AS avg_throughput
+FROM ({STG_TELEMETRY_SQL} UNION ALL {STG_TELEMETRY_SQL.replace("raw_telemetry", "archive_telemetry")})
+GROUP BY machine_id, reading_date
+"""
+
+
+def expire_old_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archive and then the current readings, expiring after each, and report all days."""
+    store = ReadingStore(spark, scratch_folder(spark, "store"))
+    for name in ("archive_telemetry", "raw_telemetry"):
+        store.apply(store.prepare(read_table(spark, data_dir, name)), name)
+        store.expire()
+    store.expire()
+    return store.daily_history()

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from sensorloom import schemas
 from sensorloom.functions.clock import date_of
+from sensorloom.schemas import READING_DATE
 from sensorloom.sources import files
 from sensorloom.sources.tables import replace_partitions, replace_table
 
-READING_DATE = "reading_date"
 DATED_READINGS = f"{schemas.STAGED}, {READING_DATE} date"
 
 # What Spark names the folder of a null partition value.
@@ -35,23 +35,39 @@ def folder_of(path: str, day: date | None) -> str:
     return files.join(path, f"{READING_DATE}={day or _NO_DATE}")
 
 
+def date_in_name(folder_name: str) -> date | None:
+    """The date that a folder is named after."""
+    value = folder_name.partition("=")[2]
+    return None if value == _NO_DATE else date.fromisoformat(value)
+
+
 def stored_dates(spark: SparkSession, path: str) -> list[date | None]:
     """The dates that the table at `path` has a folder for."""
-    values = [name.partition("=")[2] for name in files.find(spark, path, f"{READING_DATE}=*")]
-    return [None if value == _NO_DATE else date.fromisoformat(value) for value in values]
+    return [date_in_name(name) for name in files.find(spark, path, f"{READING_DATE}=*")]
+
+
+def is_on(dates: Collection[date | None]) -> Column:
+    """Whether `reading_date` is one of `dates`, which may include None."""
+    listed = F.col(READING_DATE).isin([day for day in dates if day])
+    return F.coalesce(F.when(F.col(READING_DATE).isNull(), None in dates), listed)
+
+
+def read_folders(spark: SparkSession, path: str, schema: str, folders: Collection[str]) -> DataFrame:
+    """Scan some partition folders of the table at `path`, without listing the rest."""
+    if not folders:
+        return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
 def read_dates(
     spark: SparkSession, path: str, schema: str, dates: Collection[date | None] | None = None
 ) -> DataFrame:
-    """Scan a table, or only some of its dates without listing the rest. No table is no rows."""
+    """Scan a table, or only some of its dates. No table is no rows."""
     if dates is None:
         folders = [path] if files.exists(spark, path) else []
     else:
         folders = [folder_of(path, day) for day in stored_dates(spark, path) if day in dates]
-    if not folders:
-        return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return read_folders(spark, path, schema, folders)
 
 
 def write_by_date(readings: DataFrame, path: str) -> DataFrame:
@@ -59,15 +75,20 @@ def write_by_date(readings: DataFrame, path: str) -> DataFrame:
     return replace_table(with_reading_date(readings), path, READING_DATE)
 
 
+def replace_dates(rows: DataFrame, path: str, dates: Collection[date | None]) -> None:
+    """Replace the folders of `dates` with `rows`, leaving all others untouched."""
+    spark, folders = rows.sparkSession, [folder_of(path, day) for day in dates]
+    old_files = {folder: set(files.find(spark, folder, "part-*")) for folder in folders}
+    replace_partitions(rows, path, READING_DATE)
+    for folder in folders:
+        # Spark leaves a folder as it is when there are no rows for it.
+        if old_files[folder].intersection(files.find(spark, folder, "part-*")):
+            replace_table(rows.drop(READING_DATE).limit(0), folder)
+
+
 def reload_date(readings: DataFrame, path: str, day: date | None) -> None:
     """Replace one date's folder with that date's `readings`, leaving all others untouched."""
-    spark, folder = readings.sparkSession, folder_of(path, day)
-    old_files = set(files.find(spark, folder, "part-*"))
-    rows = with_reading_date(readings).filter(F.col(READING_DATE).eqNullSafe(day))
-    replace_partitions(rows, path, READING_DATE)
-    # Spark leaves a folder as it is when there are no rows for it.
-    if old_files & set(files.find(spark, folder, "part-*")):
-        replace_table(readings.limit(0), folder)
+    replace_dates(with_reading_date(readings).filter(F.col(READING_DATE).eqNullSafe(day)), path, [day])
 
 
 def reading_extent() -> list[Column]:

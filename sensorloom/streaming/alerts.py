@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorloom.config import AnomalyRules
 from sensorloom.functions.clock import MINUTE, date_of, minutes, slot_of, slot_start
@@ -12,16 +13,18 @@ from sensorloom.incremental.tables import BATCH, BatchLog, MergedTable, Revision
 from sensorloom.operators import anomalies
 from sensorloom.operators.histories import split_histories
 from sensorloom.operators.intervals import merge_spans, slot_spans
+from sensorloom.operators.joins import broadcast_if_small
 from sensorloom.operators.lookups import with_error_description
 from sensorloom.operators.ranking import first_of_each
 from sensorloom.operators.staging import on_timeline, stg_telemetry
 from sensorloom.schemas import TIME
-from sensorloom.sources.dated import READING_DATE, dates_in, stored_dates, with_reading_date
+from sensorloom.sources.dated import READING_DATE, dates_in, with_reading_date
 from sensorloom.sources.scratch import checkpoint
 
-_MEASURED = (
+_ALERT = (
     "machine_id string, reading_timestamp timestamp_ntz, _ingested_at timestamp_ntz, "
-    "temperature_c double, vibration_mm_s double"
+    "temperature_c double, vibration_mm_s double, error_code string, error_description string, "
+    "anomaly_severity int, alert_level string"
 )
 _ARRIVAL_ORDER = ("_ingested_at", TIME, "temperature_c", "vibration_mm_s", "status", "error_code")
 
@@ -29,11 +32,11 @@ _ARRIVAL_ORDER = ("_ingested_at", TIME, "temperature_c", "vibration_mm_s", "stat
 class LiveAlerts(MergedTable):
     """Judges each reading against the last ones received from its machine, and never revises.
 
-    The stored rows are each machine's last readings, which seed the next batch's baselines. The
-    alerts are appended to a feed of their own.
+    The stored rows, one per machine, hold its last readings, which seed the next batch's baselines.
+    Machines that a batch lacks are passed on unopened. Alerts are appended to a feed of their own.
     """
 
-    schema = _MEASURED
+    schema = "machine_id string, recent array<struct<temperature_c: double, vibration_mm_s: double>>"
     is_dated = False
 
     def __init__(
@@ -42,22 +45,21 @@ class LiveAlerts(MergedTable):
         super().__init__(spark, root)
         self.codes = codes
         self.rules = rules
-        self._feed = BatchLog(
-            spark,
-            self.folder("feed"),
-            f"{_MEASURED}, error_code string, error_description string, "
-            "anomaly_severity int, alert_level string",
-        )
+        self._feed = BatchLog(spark, self.folder("feed"), _ALERT)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         usable = anomalies.drop_glitches(on_timeline(stg_telemetry(raw)))
         return usable.select("machine_id", *_ARRIVAL_ORDER)
 
     def revise(self, batch: DataFrame, batch_id: str) -> Revision:
-        stored, kept, order = self.stored(), self.rules.preceding, ["is_new", *_ARRIVAL_ORDER]
-        rows = batch.withColumn("is_new", F.lit(True)).unionByName(
-            stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True
+        stored, kept, order = self.stored(), self.rules.preceding, ["recalled_no", *_ARRIVAL_ORDER]
+        heard = broadcast_if_small(batch.select("machine_id").distinct())
+        recalled = stored.join(heard, "machine_id", "semi").select(
+            "machine_id", F.posexplode("recent").alias("recalled_no", "measures")
         )
+        rows = batch.unionByName(
+            recalled.select("machine_id", "recalled_no", "measures.*"), allowMissingColumns=True
+        ).withColumn("is_new", F.col("recalled_no").isNull())
         histories = split_histories(rows, order, lookback=kept, measured=anomalies.BASELINES)
         measured = histories.with_columns(
             **anomalies.moving_means(histories, kept),
@@ -68,14 +70,16 @@ class LiveAlerts(MergedTable):
         notable = checkpoint(scored.filter(alerts_now | F.col("ends_chunk")))
 
         described = with_error_description(notable.filter(alerts_now), self.codes)
-        alerts = anomalies.label_alerts(described).select(
-            *stored.columns, "error_code", "error_description", "anomaly_severity", "alert_level"
-        )
+        alerts = anomalies.label_alerts(described).select(StructType.fromDDL(_ALERT).names)
         self._feed.append(with_reading_date(alerts), batch_id)
 
         latest_first = Window.partitionBy("machine_id").orderBy(*map(F.desc_nulls_first, order))
         last = first_of_each(notable.filter("ends_chunk"), latest_first, kept)
-        return Revision(last.select(stored.columns))
+        aged = last.withColumn("age", F.row_number().over(latest_first))
+        entry = F.struct("age", F.struct(*anomalies.BASELINES).alias("measures"))
+        recent = F.sort_array(F.collect_list(entry), asc=False)["measures"].alias("recent")
+        unheard = stored.join(heard, "machine_id", "anti")
+        return Revision(aged.groupBy("machine_id").agg(recent).union(unheard))
 
     def read(self) -> DataFrame:
         """Every alert raised so far."""
@@ -107,9 +111,10 @@ class FaultSessions(MergedTable):
         totals = {"reading_count": F.count("*"), "max_vibration": F.max("vibration_mm_s")}
         slots = slot_spans(batch, ["error_code"], self.max_gap_minutes, **totals)
         arrived = checkpoint(slots.drop("slot"))
-        since = arrived.agg(date_of(F.min("span_start") - gap)).first()[0]
-        every_date = stored_dates(self.spark, self.folder("rows"))
-        dates = [day for day in every_date if since and day >= since]
+        since, dates = arrived.agg(
+            date_of(F.min("span_start") - gap), F.collect_set(date_of("span_end"))
+        ).first()
+        dates += [day for day in self.dates() if since and day >= since]
         sessions = merge_spans(
             arrived.unionByName(self.stored(dates).drop(READING_DATE)),
             ["machine_id", "error_code"],
@@ -159,14 +164,15 @@ class WarningEscalations(MergedTable):
             READING_DATE, F.explode(F.array_distinct(F.array(own_date, answers_from)))
         ).filter(F.col("has_error") | (F.col(READING_DATE) == own_date))
         arrived = checkpoint(_by_minute(dated))
-        merged = _by_minute(arrived.unionByName(self.stored(dates_in(arrived)).drop("next_error")))
+        dates = dates_in(arrived)
+        merged = _by_minute(arrived.unionByName(self.stored(dates).drop("next_error")))
         soon_after = (
             Window.partitionBy("machine_id", READING_DATE)
             .orderBy(minute)
             .rangeBetween(1, self.within_minutes)
         )
         next_error = F.min(F.when(F.col("has_error"), minute)).over(soon_after)
-        return Revision(merged.withColumn("next_error", next_error))
+        return Revision(merged.withColumn("next_error", next_error), dates)
 
     def read(self) -> DataFrame:
         """One row per warning minute that escalated, with the first error minute after it."""

@@ -9,11 +9,10 @@ from sensorloom import schemas
 from sensorloom.functions.clock import QUARTER_HOUR, date_of, hours, slot_of, slot_start
 from sensorloom.functions.columns import has_status
 from sensorloom.incremental.hourly import HourlyRollup
-from sensorloom.incremental.tables import BatchLog, MergedTable, Revision
+from sensorloom.incremental.tables import BatchLog, DeltaTable
 from sensorloom.operators.staging import stg_telemetry, with_values
 from sensorloom.schemas import TIME
-from sensorloom.sources.dated import READING_DATE, dates_in, with_reading_date
-from sensorloom.sources.scratch import checkpoint
+from sensorloom.sources.dated import READING_DATE, with_reading_date
 
 
 class LiveHourlyMetrics(HourlyRollup):
@@ -27,7 +26,7 @@ class LiveHourlyMetrics(HourlyRollup):
         return super().read().drop("last_batch")
 
 
-class SiteLoad(MergedTable):
+class SiteLoad(DeltaTable):
     """Each site's readings, errors and power over an hour that slides by the quarter.
 
     A reading loaded more than `max_lag_hours` after its time counts nowhere and goes to
@@ -48,7 +47,7 @@ class SiteLoad(MergedTable):
     def prepare(self, raw: DataFrame) -> DataFrame:
         return with_values(stg_telemetry(raw), TIME)
 
-    def revise(self, batch: DataFrame, batch_id: str) -> Revision:
+    def delta(self, batch: DataFrame, batch_id: str) -> DataFrame:
         is_too_late = F.col("_ingested_at") - F.col(TIME) > hours(self.max_lag_hours)
         self.too_late.append(with_reading_date(batch.filter(is_too_late)), batch_id)
 
@@ -65,19 +64,13 @@ class SiteLoad(MergedTable):
             )
         )
         window = F.window(slot_start("quarter", QUARTER_HOUR), "1 hour", "15 minutes")
-        arrived = checkpoint(
-            quarters.withColumn("window_start", window.start)
-            .withColumn(READING_DATE, date_of("window_start"))
-            .drop("quarter")
-        )
+        windows = quarters.withColumn("window_start", window.start)
+        return self.combine(windows.withColumn(READING_DATE, date_of("window_start")))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
         sums = ("reading_count", "error_count", "power_sum", "power_count")
-        return Revision(
-            arrived.unionByName(self.stored(dates_in(arrived)))
-            .groupBy("site", "window_start", READING_DATE)
-            .agg(
-                *[F.sum(name).alias(name) for name in sums],
-                F.max("max_power_kw").alias("max_power_kw"),
-            )
+        return rows.groupBy("site", "window_start", READING_DATE).agg(
+            *[F.sum(name).alias(name) for name in sums], F.max("max_power_kw").alias("max_power_kw")
         )
 
     def read(self) -> DataFrame:
