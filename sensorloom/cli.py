@@ -18,14 +18,18 @@ from sensorloom.incremental.batches import catch_up
 from sensorloom.incremental.hourly import HourlyRollup
 from sensorloom.incremental.readings import CorrectedReadings
 from sensorloom.incremental.register import upsert_register
+from sensorloom.incremental.retention import ReadingStore
+from sensorloom.operators.quality import DEFAULT_SUITE, Check
 from sensorloom.plans.ingest import ingest
-from sensorloom.plans.models import Models, build_models
+from sensorloom.plans.landed import apply_landed_files
+from sensorloom.plans.models import Models, build_models, open_warehouse
 from sensorloom.plans.panels import PANELS, View
 from sensorloom.plans.publish import publish_sources
-from sensorloom.plans.refresh import check_warehouse, refresh
+from sensorloom.plans.refresh import CheckRun, check_warehouse, refresh
 from sensorloom.session import build_session
 from sensorloom.sources.register_files import read_register_files
 from sensorloom.sources.scratch import checkpoint
+from sensorloom.sources.suites import read_suite
 from sensorloom.sources.tables import load_counts, read_table, replace_table, sample_record
 from sensorloom.streaming.alerts import FaultSessions, LiveAlerts, WarningEscalations
 from sensorloom.streaming.arrival import ingest_on_arrival, watch_arrivals
@@ -37,7 +41,18 @@ from sensorloom.streaming.status import LiveHealth, SilentMachines
 Query = Callable[[SparkSession, str], DataFrame]
 Command = Callable[[SparkSession, Namespace], int | None]
 
-MERGED_TABLES = {"hourly": HourlyRollup, "alerts": AlertFeed, "readings": CorrectedReadings}
+MERGED_TABLES = {
+    "hourly": HourlyRollup,
+    "alerts": AlertFeed,
+    "readings": CorrectedReadings,
+    "store": ReadingStore,
+}
+COMPACTED_TABLES = {
+    "hourly": HourlyRollup,
+    "alerts": AlertFeed,
+    "readings": CorrectedReadings,
+    "site-load": SiteLoad,
+}
 LIVE_TABLES = {
     "hourly": LiveHourlyMetrics,
     "alerts": LiveAlerts,
@@ -70,14 +85,14 @@ def ready_made_queries() -> dict[str, Query]:
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Load, build and check a warehouse."""
-    result = refresh(spark, args.root, args.warehouse)
+    result = refresh(spark, args.root, args.warehouse, suite=_suite(spark, args))
     _show(result.summary(), args)
     return 0 if result.succeeded else 1
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Replace the raw tables from the first complete source root."""
-    tables = ingest(spark, args.root, args.warehouse)
+    tables = ingest(spark, args.root, args.warehouse, args.keep_extra_fields)
     _show(load_counts(tables), args)
     _show(sample_record(tables["raw_telemetry"]), args)
 
@@ -89,9 +104,18 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Run the data checks on a built warehouse."""
-    checks = check_warehouse(spark, args.warehouse)
-    _show(checks.report, args)
-    return 1 if checks.failed else 0
+    return _report(check_warehouse(spark, args.warehouse, _suite(spark, args)), args)
+
+
+def _apply(spark: SparkSession, args: Namespace) -> int:
+    """Carry newly landed reading files through a built warehouse, and check it."""
+    return _report(apply_landed_files(spark, args.landing, args.warehouse), args)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Query a built warehouse's models by name."""
+    open_warehouse(spark, args.warehouse)
+    _deliver(spark.sql(args.statement), args)
 
 
 def _panel(spark: SparkSession, args: Namespace) -> None:
@@ -126,6 +150,17 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         print(f"Applied {day}")
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold together the batches of an incremental or live table."""
+    COMPACTED_TABLES[args.name](spark, args.target).compact()
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Summarise a store's old readings, and list the folders that it no longer needs."""
+    for folder in ReadingStore(spark, args.target).expire(args.keep_days):
+        print(folder)
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Load JSON-lines files as they land."""
     ingest_on_arrival(spark, args.landing, args.target, args.every).awaitTermination()
@@ -148,6 +183,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     follow(readings, table, args.every).awaitTermination()
 
 
+def _suite(spark: SparkSession, args: Namespace) -> Sequence[Check]:
+    return read_suite(spark, args.suite) if args.suite else DEFAULT_SUITE
+
+
+def _report(checks: CheckRun, args: Namespace) -> int:
+    _show(checks.report, args)
+    return 1 if checks.failed else 0
+
+
 def _show(df: DataFrame, args: Namespace) -> None:
     df.show(args.rows, truncate=False)
 
@@ -166,6 +210,9 @@ _OPTIONS = {
     "landing": dict(required=True, help="the folder in which files arrive"),
     "target": dict(required=True, help="the folder to write to"),
     "output": dict(help="store the whole result here as Parquet instead of printing it"),
+    "suite": dict(help="a YAML file of checks to run instead of the standard six"),
+    "keep-extra-fields": dict(action="store_true", help="store undeclared fields; quarantine bad lines"),
+    "keep-days": dict(type=int, default=30, help="how many dates stay in full detail"),
     "mirror": dict(action="append", default=[], help="a further root to copy to; may be repeated"),
     "every": dict(help="keep running at this interval, such as '15 minutes'"),
     "through": dict(type=date.fromisoformat, required=True, help="the last complete load date"),
@@ -189,10 +236,12 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
-    add("refresh", _refresh, "root", "warehouse")
-    add("ingest", _ingest, "root", "warehouse")
+    add("refresh", _refresh, "root", "warehouse", "suite")
+    add("ingest", _ingest, "root", "warehouse", "keep-extra-fields")
     add("build", _build, "warehouse")
-    add("check", _check, "warehouse")
+    add("check", _check, "warehouse", "suite")
+    add("apply", _apply, "landing", "warehouse")
+    add("sql", _sql, "warehouse", "output").add_argument("statement")
     filters = ("machine", "site", "temp-line", "vibration-line")
     add("panel", _panel, "warehouse", *filters, "output").add_argument("name", choices=PANELS)
     add("query", _query, "data-dir", "output").add_argument(
@@ -202,6 +251,8 @@ def _parser() -> ArgumentParser:
     add("register", _register, "landing", "warehouse")
     merge = add("merge", _merge, "data-dir", "target", "through")
     merge.add_argument("name", choices=MERGED_TABLES)
+    add("compact", _compact, "target").add_argument("name", choices=COMPACTED_TABLES)
+    add("expire", _expire, "target", "keep-days")
     add("watch", _watch, "landing", "target", "every")
 
     stream = add("stream", _stream, "target", "every")

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from sensorloom.cli import main
 from sensorloom.incremental import tables
 from sensorloom.incremental.alerts import AlertFeed
 from sensorloom.incremental.batches import catch_up
 from sensorloom.incremental.hourly import HourlyRollup
 from sensorloom.incremental.readings import CorrectedReadings
+from sensorloom.incremental.retention import ReadingStore
 from sensorloom.operators.anomalies import int_anomaly_detection
 from sensorloom.operators.hourly import int_hourly_metrics
+from sensorloom.sources.scratch import spool
+from sensorloom.streaming.alerts import LiveAlerts
+from sensorloom.streaming.resends import FirstCopies
+from sensorloom.streaming.status import LiveHealth
 from tests.builders import at, awkward_readings, reading, staged, table, values
 from tests.compare import assert_same_rows
+from tests.metering import rows_moved
 
 
 class Stopped(Exception):
@@ -24,8 +33,8 @@ def stop(*_):
     raise Stopped
 
 
-def stop_with_the_old_rows_gone(rows, target, *_):
-    rows.limit(0).write.parquet(target, mode="overwrite", partitionBy="reading_date")
+def stop_halfway_through_writing(spark, path, _):
+    tables.files.touch(spark, path)
     raise Stopped
 
 
@@ -62,31 +71,32 @@ def test_a_long_backfill_reads_each_day_from_its_own_folder(spark, tmp_path):
     assert log.read() == [f"load_date={day}" for day in days]
 
 
-def test_a_batch_rewrites_only_the_dates_it_touches(spark, tmp_path):
-    rollup = HourlyRollup(spark, str(tmp_path))
-    rollup.apply(staged(spark, [reading(at(days=day)) for day in range(3)]), 1)
+@pytest.mark.parametrize("kind", [HourlyRollup, AlertFeed])
+def test_a_batch_writes_only_to_the_dates_it_touches(spark, tmp_path, kind):
+    merged = kind(spark, str(tmp_path))
+    merged.apply(staged(spark, [reading(at(days=day), f"m{day}", status="error") for day in range(3)]), 1)
     before = set((tmp_path / "rows").rglob("part-*"))
-    rollup.apply(staged(spark, [reading(at(days=1))]), 2)
-    [replaced] = before - set((tmp_path / "rows").rglob("part-*"))
-    assert replaced.parent.name == "reading_date=2026-03-09"
+    merged.apply(staged(spark, [reading(at(days=1))]), 2)
+    changed = before ^ set((tmp_path / "rows").rglob("part-*"))
+    assert {file.parents[1].name for file in changed} == {"reading_date=2026-03-09"}
 
 
 @pytest.mark.parametrize(
-    ("owner", "step", "failure"),
+    ("kind", "owner", "step", "failure"),
     [
-        (tables.files, "touch", stop),
-        (tables, "replace_partitions", stop),
-        (tables, "replace_partitions", stop_with_the_old_rows_gone),
-        (HourlyRollup, "_record", stop),
+        (HourlyRollup, tables, "replace_partitions", stop),
+        (HourlyRollup, HourlyRollup, "_record", stop),
+        (LiveHealth, tables, "replace_partitions", stop),
+        (LiveHealth, tables.files, "write_state", stop),
+        (LiveHealth, tables.files, "write_state", stop_halfway_through_writing),
+        (LiveHealth, LiveHealth, "_record", stop),
     ],
-    ids=["while_staging", "before_publishing", "while_publishing", "before_recording"],
 )
 def test_a_stopped_batch_counts_once_even_if_another_overtakes_it(
-    spark, tmp_path, monkeypatch, owner, step, failure
+    spark, tmp_path, monkeypatch, kind, owner, step, failure
 ):
     def submit(number):
-        batch = staged(spark, [reading()] * 10**number)
-        HourlyRollup(spark, str(tmp_path)).apply(batch, number)
+        kind(spark, str(tmp_path)).apply(staged(spark, [reading()] * 10**number), number)
 
     submit(0)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -94,7 +104,82 @@ def test_a_stopped_batch_counts_once_even_if_another_overtakes_it(
         submit(1)
     submit(2)
     submit(1)
-    assert values(HourlyRollup(spark, str(tmp_path)).read(), "reading_count") == [111]
+    assert values(kind(spark, str(tmp_path)).stored(), "reading_count") == [111]
+
+
+def test_compaction_changes_no_result_even_if_it_stops_with_the_old_rows_gone(spark, tmp_path, monkeypatch):
+    rollup, replace_table = HourlyRollup(spark, str(tmp_path)), tables.replace_table
+    batch = staged(spark, [reading(), reading(None)])
+
+    def stop_while_publishing(rows, target, *partition_by):
+        replace_table(rows.limit(0) if partition_by else rows, target, *partition_by)
+        if partition_by:
+            raise Stopped
+
+    for number in range(2):
+        rollup.apply(batch, number)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(tables, "replace_table", stop_while_publishing)
+        rollup.compact()
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(HourlyRollup, "_record", stop)
+        rollup.apply(batch, 2)
+    rollup.compact()
+    assert rollup.apply(batch, 2) and not rollup.apply(batch, 1)
+    main(["compact", "hourly", "--target", str(tmp_path)], spark)
+    assert len(list(tmp_path.glob("rows/*/batch=*"))) == 2
+    assert values(rollup.read(), "reading_count") == [3, 3]
+
+
+def fleet_history(spark, minutes):
+    """A reading a minute from each of 50 machines, for so many `minutes` up to the start time."""
+    fields = {name: F.lit(value) for name, value in reading().items() if name != "_ingested_at"}
+    fields |= {
+        "machine_id": F.format_string("m%d", F.col("id") % 50),
+        "reading_timestamp": F.expr(f"TIMESTAMP_NTZ '{at(-1)}' - INTERVAL 1 MINUTE * (id div 50)"),
+        "_ingested_at": F.expr(f"TIMESTAMP_NTZ '{at(0)}'"),
+    }
+    return spark.range(50 * minutes).withColumns(fields).to(staged(spark, []).schema)
+
+
+@pytest.mark.parametrize(
+    ("kind", "most_read", "most_written"),
+    [
+        (CorrectedReadings, 2, 1),
+        (HourlyRollup, 1, 1),
+        (FirstCopies, 10, 1),
+        (LiveAlerts, 20, 1),
+        (AlertFeed, 60, 1.5),
+    ],
+)
+def test_a_small_load_costs_a_few_times_its_own_rows(spark, tmp_path, kind, most_read, most_written):
+    codes = [table(spark, "raw_error_codes", [])] if kind is LiveAlerts else []
+    stored = kind(spark, str(tmp_path / "table"), *codes)
+    stored.apply(stored.prepare(fleet_history(spark, minutes=3 * 24 * 60)), "history")
+
+    rows = [reading(at(minute), f"m{machine}") for minute in range(15) for machine in range(50)]
+    rows += [reading(at(0.5, days=-day, hours=5), f"m{day}", _ingested_at=at(15)) for day in (1, 2, 3)]
+    load = spool(staged(spark, rows))
+    moved = sum(rows_moved(spark, lambda: stored.apply(stored.prepare(load), "load")), Counter())
+    assert 0 < moved["read"] <= most_read * len(rows)
+    assert 0 < moved["written"] <= most_written * len(rows)
+
+
+def test_expiring_changes_only_the_tier_wherever_it_stops(spark, tmp_path, monkeypatch):
+    store = ReadingStore(spark, str(tmp_path))
+    store.apply(staged(spark, [reading(None), *(reading(at(days=day)) for day in (0, 1, 30))]), 1)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(tables.files, "touch", stop)
+        store.expire()
+    assert values(store.daily_history(), "tier", "reading_count") == [("detail", 1)] * 4
+    assert store.expire() == [f"{tmp_path}/readings/reading_date=2026-03-08/batch=1"]
+
+    store.apply(staged(spark, [reading(at(0), temperature_c=80.0, status="error")] * 2), "late")
+    assert store.expire() == store.expire()
+    assert values(store.read(), "reading_timestamp") == [at(days=1), at(days=30), None]
+    history = values(store.daily_history())
+    assert history[0] == ("m1", at(0).date(), "summary", 3, 2, 70, 80, 1, 10, 30)
+    assert [day[2:4] for day in history[1:]] == [("detail", 1)] * 3
 
 
 def test_a_batch_id_cannot_leave_the_tables_folder(spark, tmp_path):

@@ -24,7 +24,7 @@ from sensorloom.queries import (
     storage,
     timelines,
 )
-from tests.builders import awkward_tables, write_data_folder
+from tests.builders import at, awkward_tables, reading, values, write_data_folder
 from tests.compare import assert_same_rows, data_folder, run_sql
 
 SPECIFIED = {
@@ -51,6 +51,7 @@ SPECIFIED = {
     incidents.exclude_intervals: incidents.READINGS_OUTSIDE_OUTAGES_SQL,
     incidents.outage_counts: incidents.OUTAGE_COUNTS_SQL,
     incidents.incident_downtime: incidents.INCIDENT_DOWNTIME_SQL,
+    incidents.fault_survival_curves: incidents.SURVIVAL_CURVES_SQL,
     incidents.fault_precursors: incidents.FAULT_PRECURSORS_SQL,
     incidents.maintenance_effect: incidents.MAINTENANCE_EFFECT_SQL,
     incidents.unlogged_faults: incidents.UNLOGGED_FAULTS_SQL,
@@ -69,6 +70,7 @@ SPECIFIED = {
     models.mart_equipment_health: models.EQUIPMENT_HEALTH_SQL,
     models.build_models: models.MODEL_INVENTORY_SQL,
     quality.quality_report: quality.QUALITY_REPORT_SQL,
+    quality.run_check_suite: quality.STRICT_SUITE_OUTCOMES_SQL,
     quality.check_not_null: quality.NULL_KEYS_SQL,
     quality.check_unique: quality.REPEATED_MACHINES_SQL,
     quality.check_accepted_values: quality.STRAY_STATUSES_SQL,
@@ -114,6 +116,7 @@ SPECIFIED = {
     storage.partition_readings_by_date: storage.DATE_INVENTORY_SQL,
     storage.upsert_corrected_readings: storage.CORRECTED_READINGS_SQL,
     storage.upsert_machine_register: storage.MERGED_REGISTER_SQL,
+    storage.expire_old_readings: storage.DAILY_HISTORY_SQL,
     storage.stamp_ingestion: storage.LOAD_REPORT_SQL,
     storage.replace_table: models.STG_TELEMETRY_SQL,
     storage.materialize: models.HOURLY_METRICS_SQL,
@@ -137,6 +140,7 @@ OPEN_ENDED = {
     learning.remaining_useful_life,
     learning.temperature_change_points,
     learning.temperature_forecast,
+    storage.ingest_extra_fields,
     storage.sample_record,
 }
 
@@ -214,3 +218,24 @@ def test_on_awkward_rows_without_any_broadcast(spark, configure, awkward_folder,
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(MAX_BROADCAST_BYTES, 0)
     assert_as_specified(spark, query, awkward_folder)
+
+
+@pytest.mark.parametrize(
+    ("query", "order"),
+    [
+        (steps.order_by_machine_hour, ("machine_id", "hour_timestamp")),
+        (models.mart_hourly_dashboard, ("machine_id", "hour_timestamp")),
+        (dashboard.trend_series, ("selection_id", "hour_timestamp", "machine_id")),
+    ],
+)
+def test_rows_come_in_the_promised_order_with_nulls_last(spark, awkward_folder, query, order):
+    keys = [[(row[c] is None, row[c]) for c in order] for row in query(spark, awkward_folder).collect()]
+    assert any((True, None) in key for key in keys)
+    assert keys == sorted(keys)
+
+
+def test_an_hour_exactly_on_a_warning_line_is_no_breach(spark, tmp_path):
+    levels = [(80.0, 5.0), (80.01, 5.0), (80.0, 5.001)]
+    rows = [reading(at(hours=n), temperature_c=t, vibration_mm_s=v) for n, (t, v) in enumerate(levels)]
+    marked = dashboard.threshold_breaches(spark, write_data_folder(tmp_path, raw_telemetry=rows))
+    assert [row[-2:] for row in values(marked)] == [(False, False), (True, False), (False, True)]

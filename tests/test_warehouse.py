@@ -7,18 +7,24 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from sensorloom import schemas
 from sensorloom.cli import main
 from sensorloom.config import OUTAGE
 from sensorloom.operators import dashboard
+from sensorloom.plans import landed
 from sensorloom.plans.ingest import ingest, load_report
+from sensorloom.plans.models import MARTS, MODELS, Models, build_models, open_warehouse
 from sensorloom.plans.panels import PANELS, View
 from sensorloom.plans.publish import publish_sources
 from sensorloom.plans.refresh import refresh
+from sensorloom.queries import storage
+from sensorloom.sources.extra_fields import extra_values
 from sensorloom.sources.roots import read_with_fallback
-from sensorloom.sources.tables import table_path
-from tests.builders import at, incident, listing, reading, table, values, write_data_folder
+from sensorloom.sources.tables import read_mart, table_path
+from tests.builders import at, awkward_tables, incident, listing, reading, table, values, write_data_folder
+from tests.compare import assert_same_rows, data_folder, run_sql
 
 # A made-up address on an object store for which no connector is installed.
 UNREACHABLE = "s3a://example-bucket/telemetry"
@@ -95,7 +101,7 @@ def test_a_failed_check_fails_the_refresh_after_the_marts_are_written(spark, tmp
 
 def test_a_malformed_record_stops_the_refresh_before_any_mart(spark, tmp_path):
     root = write_source_root(tmp_path / "root", [reading(temperature_c="warm")])
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+    with pytest.raises(PySparkException, match="MALFORMED_RECORD"):
         refresh(spark, [root], str(tmp_path / "warehouse"))
     with pytest.raises(FileNotFoundError, match="raw_telemetry is not loaded"):
         main(["build", "--warehouse", str(tmp_path / "warehouse")], spark)
@@ -192,3 +198,149 @@ def test_merges_run_from_the_command_line(spark, warehouse, tmp_path, capsys):
     main(["register", "--landing", str(tmp_path / "changes.json"), "--warehouse", warehouse], spark)
     register = spark.read.parquet(table_path(warehouse, "machine_register"))
     assert values(register, "machine_id", "change") == [("new", "inserted"), ("steady", "kept")]
+
+
+# The broken files here are made up for the test.
+@pytest.mark.parametrize(
+    ("file", "text"),
+    [
+        ("readings.ndjson", '{"machine_id": "a"}{"machine_id": "b"}'),
+        ("readings.ndjson", '{"machine_id": "a"},{"machine_id": "b"}'),
+        ("readings.ndjson", '{"machine_id": "a"} junk'),
+        ("readings.ndjson", '[{"machine_id": "a"}, {"machine_id": "b"}]'),
+        ("readings.ndjson", "[]"),
+        ("readings.ndjson", "null"),
+        ("readings.ndjson", '{"machine_id": {"serial": 7}}'),
+        ("reference/machines.json", '[{"machine_id": "a"}]\n[{"machine_id": "b"}]'),
+        ("reference/machines.json", '{"machine_id": "a"}\n{"machine_id": "b"}'),
+        ("reference/machines.json", '{"machine_id": "a"}'),
+        ("reference/machines.json", '[{"machine_id": "a"}] junk'),
+        ("reference/machines.json", '[{"machine_id": ["a"]}]'),
+        ("reference/machines.json", "[null]"),
+        ("reference/machines.json", ""),
+    ],
+)
+def test_a_malformed_source_fails_the_load_and_leaves_the_last_one(spark, warehouse, tmp_path, file, text):
+    root = write_source_root(tmp_path, [reading()])
+    (tmp_path / file).write_text(text)
+    stored = set(Path(warehouse).glob("raw_*/*"))
+    with pytest.raises((Py4JJavaError, PySparkException, ValueError), match="MALFORMED_RECORD"):
+        ingest(spark, [root], warehouse)
+    assert set(Path(warehouse).glob("raw_*/*")) == stored
+    assert Models(spark, warehouse).stg_telemetry.count() == len(FLEET)
+
+
+def test_extra_fields_reach_the_raw_table_on_request(spark, tmp_path):
+    root, target = write_source_root(tmp_path / "root", []), str(tmp_path / "warehouse")
+    lines = [
+        '{"machine_id": "a", "n": "x", "n": 1, "N": 2, "Site": "s", "a.b": {"k": 1}, "mixed": 1.5}',
+        '{"machine_id": "cut short, for the test',
+        '{"machine_id": "b", "N": 1e2, "ok": true, "line_no": [1], "mixed": "t", "never": null}',
+        '{"timestamp": "2026-03-08T02:30:00.5Z"}',
+    ]
+    Path(root, "readings.ndjson").write_text("\n".join(lines))
+    main(["ingest", "--root", root, "--warehouse", target, "--keep-extra-fields"], spark)
+    raw = spark.read.parquet(table_path(target, "raw_telemetry"))
+    assert values(extra_values(raw).drop("file_name")) == [
+        (1, "a", "N", "double", 2, None, None),
+        (1, "a", "Site", "string", None, "s", None),
+        (1, "a", "a.b", "object", None, None, '{"k":1}'),
+        (1, "a", "mixed", "string", None, "1.5", None),
+        (1, "a", "n", "integer", 1, None, None),
+        (3, "b", "N", "double", 100, None, None),
+        (3, "b", "line_no", "array", None, None, "[1]"),
+        (3, "b", "mixed", "string", None, "t", None),
+        (3, "b", "ok", "boolean", None, "true", None),
+        (4, None, None, None, None, None, None),
+    ]
+    assert values(raw, "timestamp") == ["2026-03-08T02:30:00.5Z", None, None]
+    assert values(spark.read.parquet(table_path(target, "rejected_lines")), "body") == [lines[1]]
+    assert values(Models(spark, target).stg_telemetry, "site") == [None] * 3
+
+
+def test_every_extra_field_of_the_given_lines_is_stored(spark):
+    folder = data_folder("sf0.001")
+    accepted = f"FROM reading_lines ANTI JOIN ({storage.QUARANTINED_LINES_SQL}) USING (file_name, line_no)"
+    sent = {
+        (line["file_name"], line["line_no"], name): value
+        for line in run_sql(accepted, folder).to_pylist()
+        for name, value in json.loads(line["body"].strip() or "{}").items()
+        if name not in schemas.READING.names and value is not None
+    }
+    stored = storage.ingest_extra_fields(spark, folder).dropna(subset="field_name").collect()
+    assert len(stored) == len(sent) > 0
+    for row in stored:
+        value, text = sent[row.file_name, row.line_no, row.field_name], row.json_value or row.text_value
+        assert value in (row.number_value, text) or value == json.loads(text)
+
+
+def test_a_fresh_session_reads_all_seven_models_by_name(spark, warehouse, tmp_path):
+    fresh, stored = spark.newSession(), set(Path(warehouse).rglob("*"))
+    open_warehouse(fresh, warehouse)
+    counts = [fresh.sql(f"SELECT count(*) FROM {name}").first()[0] for name in MODELS]
+    assert counts == [83, 1, 7, 80, 80, 7, 3]
+    assert set(Path(warehouse).rglob("*")) == stored
+    with pytest.raises(FileNotFoundError, match="mart_anomaly_events"):
+        main(["sql", "--warehouse", write_data_folder(tmp_path), "SELECT 1"], fresh)
+
+
+@pytest.mark.parametrize(
+    ("model", "column", "test", "outcome"),
+    [
+        ("stg_machines", "machine_id", "unique, not_null", 0),
+        ("mart_anomaly_events", "site", "accepted_values: {values: [North]}", 1),
+        ("raw", "site", "unique", "No such models"),
+        ("stg_machines", "colour", "unique", "has no column"),
+        ("stg_machines", "site", "pretty", "Not a known test"),
+        ("stg_machines", "site", "]", "Not valid YAML"),
+    ],
+)
+def test_checks_can_be_declared_in_a_file(spark, warehouse, tmp_path, model, column, test, outcome):
+    suite = tmp_path / "suite.yml"
+    suite.write_text(f"models:\n- name: {model}\n  columns:\n  - name: {column}\n    tests: [{test}]")
+    command = ["check", "--warehouse", warehouse, "--suite", str(suite)]
+    if isinstance(outcome, str):
+        with pytest.raises(ValueError, match=outcome):
+            main(command, spark)
+    else:
+        assert main(command, spark) == outcome
+        report = spark.read.parquet(table_path(warehouse, "quality_report"))
+        assert set(values(report, "failures", "failing_rows")) == {(outcome, 40 * outcome)}
+
+
+def test_landed_files_bring_the_marts_to_what_a_rebuild_would_give(spark, tmp_path, monkeypatch):
+    tables, landing = awkward_tables(), tmp_path / "landing"
+    rows = sorted(tables["raw_telemetry"], key=lambda row: row["_ingested_at"])
+    target = write_data_folder(tmp_path / "data", **tables | {"raw_telemetry": rows[:500]})
+    for name in schemas.SOURCES:
+        Models(spark, target).raw(name).write.parquet(table_path(str(tmp_path), name))
+    target = str(tmp_path)
+    build_models(Models(spark, target), target)
+    landing.mkdir()
+
+    def land(first, last):
+        lines = [json.dumps(row, default=str) for row in rows[first:last]]
+        (landing / f"{first}-{last}.ndjson").write_text("\n".join([*lines, "a made-up broken line"]))
+        return main(["apply", "--landing", str(landing), "--warehouse", target], spark)
+
+    def assert_current(received):
+        rebuilt = Models(spark, target)
+        assert rebuilt.stg_telemetry.count() == received
+        for name in MARTS:
+            assert_same_rows(read_mart(spark, name, target), getattr(rebuilt, name))
+
+    assert land(500, 900) == 1
+    assert_current(900)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr(landed, "store_mart", None)
+        land(900, 1000)
+    land(1000, 1000)
+    assert_current(1000)
+
+    history = set(tmp_path.glob("landed/readings/*/*/part-*"))
+    land(1000, len(rows))
+    assert history < set(tmp_path.glob("landed/readings/*/*/part-*"))
+    landed.apply_landed_files(spark, str(landing), target)
+    assert_current(len(rows))
+    feed = landed.LandedFiles(spark, target)
+    assert feed.quarantined().count() == feed.read().select("file_name").distinct().count() == 4
