@@ -7,6 +7,8 @@ Long texts are handled whole, and no rows give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from sensorloom.llm.quality_rules import apply_quality_rules
 from sensorloom.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS, read_corpus_table
 from sensorloom.llm.secret_scan import SecretLedger, redact
 from sensorloom.llm.text import one_row_per_id
+from sensorloom.session import build_session
 from sensorloom.sources.scratch import scratch_folder, spool
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -112,3 +115,11 @@ def _join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return _join_verdicts(docs, rejected.select("doc_id"), "anti")
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data_dir).write.parquet(args.output)
