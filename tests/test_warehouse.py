@@ -342,5 +342,6 @@ def test_landed_files_bring_the_marts_to_what_a_rebuild_would_give(spark, tmp_pa
     assert history < set(tmp_path.glob("landed/readings/*/*/part-*"))
     landed.apply_landed_files(spark, str(landing), target)
     assert_current(len(rows))
+    assert spark.table("mart_hourly_dashboard").count() == View(spark, target).hourly.count()
     feed = landed.LandedFiles(spark, target)
     assert feed.quarantined().count() == feed.read().select("file_name").distinct().count() == 4
