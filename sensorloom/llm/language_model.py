@@ -31,6 +31,7 @@ from sensorloom.llm.parcels import (
     Parcel,
     as_columns,
     deliver,
+    deliver_together,
     on_topics,
     pack,
     scatter,
@@ -111,14 +112,9 @@ class PitmanYorModel:
         pairs = map_batches(texts, partial(_deal_pairs, grid, self.copies), PARCEL)
         requests = deliver(partial(_ask_for_tokens, grid), pairs)
         answers = deliver(partial(_describe_tokens, len(parents)), requests, self.shards)
-
-        def score_tile(key: tuple, dealt: pa.Table, known: pa.Table) -> pa.Table:
-            return _score_tile(franchise, parents, Inbox(key[0].as_py(), dealt, known))
-
         known = self._tile_copies().unionByName(answers)
-        sums = pairs.groupBy("place").cogroup(known.groupBy("place")).applyInArrow(score_tile, _SUMS)
-        totals = sums.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in sums.columns[1:]])
-        return spool(totals).withColumns(
+        sums = deliver_together(partial(_score_tile, franchise, parents), pairs, known)
+        return spool(sums.groupBy("place").applyInArrow(_total_by_document, _SUMS)).withColumns(
             {
                 "train_tokens": F.lit(franchise.n_tokens).cast("long"),
                 "perplexity": F.pow(10.0, -F.col("score") / F.col("n_tokens")),
@@ -257,8 +253,10 @@ def _describe_tokens(n_samples: int, inbox: Inbox) -> Iterator[Parcel]:
         yield pack(request.note, "answer", [asked, *look_up(tokens, asked, counts, *seatings)])
 
 
-def _score_tile(franchise: _Franchise, parents: Sequence[_Parent], inbox: Inbox) -> pa.Table:
-    """Each document's sums over those of its pairs that fall into one tile."""
+def _score_tile(franchise: _Franchise, parents: Sequence[_Parent], inbox: Inbox) -> Iterator[Parcel]:
+    """Send on each document's sums over those of its pairs that fall into one tile."""
+    if not inbox.parcels["pairs"]:
+        return
     discount, strength = franchise.discount, franchise.sampling.strength
     tokens, counts, *seatings = _sorted_by_first(inbox.columns("answer", 2 + 3 * len(parents)))
     base = np.log10((counts + 0.5) / (franchise.n_tokens + 0.5 * (franchise.n_types + 1)))
@@ -272,8 +270,7 @@ def _score_tile(franchise: _Franchise, parents: Sequence[_Parent], inbox: Inbox)
     index = pd.Index(tokens).get_indexer
     keys, seated = _seated_weights(index, len(tokens), discount, len(parents), inbox)
 
-    sums = [np.zeros((0, 4))]
-    owners = [np.zeros(0, np.int64)]
+    sums, owners = [], []
     for parcel in inbox.parcels["pairs"]:
         contexts, words, doc_ids = parcel.columns()
         rows, columns = index(contexts), index(words)
@@ -284,10 +281,18 @@ def _score_tile(franchise: _Franchise, parents: Sequence[_Parent], inbox: Inbox)
         terms = (None, counts[columns] > 0, base[columns], scores)
         sums.append(np.column_stack([np.bincount(members, term) for term in terms]))
         owners.append(distinct)
-    n_tokens, n_known, base_score, score = np.concatenate(sums).T
+    doc_ids = np.concatenate(owners)
+    places = (pd.util.hash_array(doc_ids) % franchise.grid.size).astype(np.int64)
+    yield from scatter(places, "sums", [doc_ids, *np.concatenate(sums).T])
+
+
+def _total_by_document(parcels: pa.Table) -> pa.Table:
+    doc_ids, *terms = Inbox(0, parcels).columns("sums", 5)
+    members, distinct = pd.factorize(doc_ids)
+    n_tokens, n_known, base_score, score = (np.bincount(members, term) for term in terms)
     return pa.table(
         {
-            "doc_id": np.concatenate(owners),
+            "doc_id": distinct,
             "n_tokens": n_tokens.astype(np.int64),
             "n_known": n_known.astype(np.int64),
             "base_score": base_score,

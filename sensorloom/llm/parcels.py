@@ -88,6 +88,17 @@ def deliver(step: Callable[[Inbox], Iterable[Parcel]], *parcels: DataFrame) -> D
     return reduce(DataFrame.unionByName, parcels).groupBy("place").applyInArrow(run, PARCEL)
 
 
+def deliver_together(
+    step: Callable[[Inbox], Iterable[Parcel]], first: DataFrame, second: DataFrame
+) -> DataFrame:
+    """Like `deliver`, but each input keeps its own shuffle, which another step may share."""
+
+    def run(key: tuple, ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        return pa.table(as_columns(step(Inbox(key[0].as_py(), ours, theirs))), _ARROW_PARCEL)
+
+    return first.groupBy("place").cogroup(second.groupBy("place")).applyInArrow(run, PARCEL)
+
+
 def on_topics(parcels: DataFrame, *topics: str) -> DataFrame:
     """The parcels on any of these topics."""
     return parcels.filter(F.col("topic").isin(*topics))
