@@ -14,7 +14,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +40,7 @@ from sensorloom.llm.parcels import (
 )
 from sensorloom.llm.seating import draw_appetite, draw_tables
 from sensorloom.llm.word_pairs import Grid, count_pairs, look_up, plan_grid
-from sensorloom.sources.scratch import spool
+from sensorloom.sources.scratch import Spool, spool, working_tables
 
 _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _MAX_SPLIT_TILES = 10_000
@@ -137,38 +138,46 @@ def fit_language_model(documents: DataFrame, sampling: Sampling = Sampling()) ->
     A null text is empty, and repeated rows count again. Without rows, all tokens are unknown.
     """
     grid = plan_grid(documents, sampling.max_common)
-    counted = spool(count_pairs(documents, grid), "topic")
-    lexicon = spool(deliver(_merge_margins, on_topics(counted, "margins")))
-    once, twice, n_tokens = total_notes(counted, "once", "twice", "load")
-    discount = sampling.discount or (once + 1) / (once + 2 * twice + 2)
-    franchise = _Franchise(sampling, grid, discount, n_tokens, *total_notes(lexicon, "lexicon"))
-
-    # The chain starts with one table per dish, which is interpolated Kneser-Ney.
-    at_shards = lexicon, on_topics(counted, "request")
-    parent, seated = _sweep_parent(franchise, 0, franchise.n_types, *at_shards)
-    parents, tiles, shards = [], [on_topics(counted, "once", "repeated")], [lexicon]
-    for sweep in range(1, sampling.burn_in + sampling.samples + 1):
-        at_tiles = on_topics(counted, "repeated"), on_topics(seated, "answer")
-        contexts = spool(deliver(partial(_seat_contexts, franchise, sweep, parent), *at_tiles), "topic")
-        opened = on_topics(contexts, "extra_tables")
-        parent, seated = _sweep_parent(franchise, sweep, parent.tables, *at_shards, opened)
-        if sweep > sampling.burn_in:
+    with working_tables(documents.sparkSession) as keep:
+        counted = keep(count_pairs(documents, grid), "topic")
+        lexicon = keep(deliver(_merge_margins, on_topics(counted, "margins")))
+        once, twice, n_tokens = total_notes(counted, "once", "twice", "load")
+        discount = sampling.discount or (once + 1) / (once + 2 * twice + 2)
+        franchise = _Franchise(sampling, grid, discount, n_tokens, *total_notes(lexicon, "lexicon"))
+
+        parents, tiles, shards = [], on_topics(counted, "once", "repeated"), lexicon
+        chain = _gibbs_chain(franchise, counted, lexicon, keep)
+        for parent, contexts, seated in islice(chain, sampling.burn_in, sampling.burn_in + sampling.samples):
             topic = F.lit(f"sample {len(parents)}")
-            tiles.append(on_topics(contexts, "seating").withColumn("topic", topic))
-            shards.append(on_topics(seated, "seating").withColumn("topic", topic))
+            tiles = tiles.unionByName(on_topics(contexts, "seating").withColumn("topic", topic))
+            shards = shards.unionByName(on_topics(seated, "seating").withColumn("topic", topic))
             parents.append(parent)
-    tiles, shards = (reduce(DataFrame.unionByName, parts) for parts in (tiles, shards))
-    return PitmanYorModel(franchise, parents, tiles, shards, _busy_tiles(counted, franchise))
+        copies = _busy_tiles(counted, franchise)
+        return PitmanYorModel(franchise, parents, spool(tiles), spool(shards), copies)
 
 
-def _sweep_parent(
-    franchise: _Franchise, sweep: int, tables: int, *parcels: DataFrame
-) -> tuple[_Parent, DataFrame]:
+def _gibbs_chain(
+    franchise: _Franchise, counted: DataFrame, lexicon: DataFrame, keep: Spool
+) -> Iterator[tuple[_Parent, DataFrame, DataFrame]]:
+    """After each sweep: the parent's totals, and the seatings of the contexts and of the parent.
+
+    The chain starts with one table per dish, which is interpolated Kneser-Ney.
+    """
     sampling = franchise.sampling
-    random = np.random.default_rng([sampling.seed, sweep])
-    appetite = draw_appetite(tables, sampling.parent_discount, sampling.parent_strength, random)
-    seated = spool(deliver(partial(_seat_parent, franchise, sweep, appetite), *parcels), "topic")
-    return _Parent(*total_notes(seated, "customers", "seating")), seated
+
+    def reseat_parent(sweep: int, tables: int, *changes: DataFrame) -> tuple[_Parent, DataFrame]:
+        random = np.random.default_rng([sampling.seed, sweep])
+        appetite = draw_appetite(tables, sampling.parent_discount, sampling.parent_strength, random)
+        step = partial(_seat_parent, franchise, sweep, appetite)
+        seated = keep(deliver(step, lexicon, on_topics(counted, "request"), *changes), "topic")
+        return _Parent(*total_notes(seated, "customers", "seating")), seated
+
+    parent, seated = reseat_parent(0, franchise.n_types)
+    for sweep in count(1):
+        step = partial(_seat_contexts, franchise, sweep, parent)
+        contexts = keep(deliver(step, on_topics(counted, "repeated"), on_topics(seated, "answer")), "topic")
+        parent, seated = reseat_parent(sweep, parent.tables, on_topics(contexts, "extra_tables"))
+        yield parent, contexts, seated
 
 
 def _busy_tiles(counted: DataFrame, franchise: _Franchise) -> dict[int, int]:
