@@ -110,10 +110,12 @@ class PitmanYorModel:
         """
         franchise, parents, grid = self.franchise, self.parents, self.franchise.grid
         texts = documents.select("doc_id", "text").dropna(subset="doc_id")
+        tasks = grid.size + sum(self.copies.values())
         pairs = map_batches(texts, partial(_deal_pairs, grid, self.copies), PARCEL)
+        pairs = pairs.repartitionById(tasks, "place")
         requests = deliver(partial(_ask_for_tokens, grid), pairs)
         answers = deliver(partial(_describe_tokens, len(parents)), requests, self.shards)
-        known = self._tile_copies().unionByName(answers)
+        known = self._tile_copies().unionByName(answers).repartitionById(tasks, "place")
         sums = deliver_together(partial(_score_tile, franchise, parents), pairs, known)
         return spool(sums.groupBy("place").applyInArrow(_total_by_document, _SUMS)).withColumns(
             {
@@ -124,7 +126,7 @@ class PitmanYorModel:
 
     def _tile_copies(self) -> DataFrame:
         """The tiles, with each busy one repeated at the further places that share its work."""
-        busy = F.from_json(F.lit(json.dumps(self.copies)), "map<string, long>")
+        busy = F.from_json(F.lit(json.dumps(self.copies)), "map<string, int>")
         tile, size = F.col("place"), self.franchise.grid.size
         copies = F.coalesce(F.try_element_at(busy, tile.cast("string")), F.lit(1))
         places = F.sequence(tile, tile + size * (copies - 1), F.lit(size))

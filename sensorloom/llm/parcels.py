@@ -18,10 +18,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PARCEL = "place long, note long, payload binary, topic string"
+PARCEL = "place int, note long, payload binary, topic string"
 
 _ARROW_PARCEL = pa.schema(
-    {"place": pa.int64(), "note": pa.int64(), "payload": pa.binary(), "topic": pa.string()}
+    {"place": pa.int32(), "note": pa.int64(), "payload": pa.binary(), "topic": pa.string()}
 )
 
 

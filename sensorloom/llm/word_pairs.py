@@ -101,7 +101,7 @@ def count_pairs(documents: DataFrame, grid: Grid) -> DataFrame:
     - `request`, at shards: the tokens of a tile's repeated pairs, with the tile as the note.
     """
     dealt = map_batches(documents.select("text"), partial(_deal_counts, grid), PARCEL)
-    return deliver(partial(_merge_counts, grid), dealt)
+    return deliver(partial(_merge_counts, grid), dealt.repartitionById(grid.size, "place"))
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
