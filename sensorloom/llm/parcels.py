@@ -79,11 +79,16 @@ def as_columns(parcels: Iterable[Parcel]) -> dict[str, list]:
     return {name: [getattr(parcel, name) for parcel in parcels] for name in Parcel._fields}
 
 
+def as_table(parcels: Iterable[Parcel]) -> pa.Table:
+    """Parcels as an Arrow table."""
+    return pa.table(as_columns(parcels), _ARROW_PARCEL)
+
+
 def deliver(step: Callable[[Inbox], Iterable[Parcel]], *parcels: DataFrame) -> DataFrame:
     """Group parcels by place, and return those that `step` sends on from each."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        return pa.table(as_columns(step(Inbox(key[0].as_py(), table))), _ARROW_PARCEL)
+        return as_table(step(Inbox(key[0].as_py(), table)))
 
     return reduce(DataFrame.unionByName, parcels).groupBy("place").applyInArrow(run, PARCEL)
 
@@ -94,7 +99,7 @@ def deliver_together(
     """Like `deliver`, but each input keeps its own shuffle, which another step may share."""
 
     def run(key: tuple, ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        return pa.table(as_columns(step(Inbox(key[0].as_py(), ours, theirs))), _ARROW_PARCEL)
+        return as_table(step(Inbox(key[0].as_py(), ours, theirs)))
 
     return first.groupBy("place").cogroup(second.groupBy("place")).applyInArrow(run, PARCEL)
 

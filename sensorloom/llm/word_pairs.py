@@ -8,6 +8,7 @@ There are as many shards as tiles, and their number grows with the corpus.
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.llm.batches import map_batches, split_words
-from sensorloom.llm.parcels import PARCEL, Inbox, Parcel, as_columns, deliver, pack, scatter
+from sensorloom.llm.parcels import PARCEL, Parcel, as_columns, as_table, pack, scatter
 from sensorloom.session import shuffle_tasks
 from sensorloom.sources.scratch import working_tables
 
@@ -101,7 +102,7 @@ def count_pairs(documents: DataFrame, grid: Grid) -> DataFrame:
     - `request`, at shards: the tokens of a tile's repeated pairs, with the tile as the note.
     """
     dealt = map_batches(documents.select("text"), partial(_deal_counts, grid), PARCEL)
-    return deliver(partial(_merge_counts, grid), dealt.repartitionById(grid.size, "place"))
+    return dealt.repartitionById(grid.size, "place").mapInArrow(partial(_merge_counts, grid), PARCEL)
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
@@ -117,20 +118,38 @@ def _deal_counts(grid: Grid, batch: pa.RecordBatch) -> dict:
     return as_columns(scatter(grid.tiles(contexts, words), "pairs", [contexts, words, counts]))
 
 
-def _merge_counts(grid: Grid, inbox: Inbox) -> Iterator[Parcel]:
-    contexts, words, counts = inbox.columns("pairs", 3)
+def _merge_counts(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up a tile's counts as they stream in, so that only its distinct pairs take up memory."""
+    parts, unmerged = defaultdict(list), Counter()
+    for batch in batches:
+        for parcel in (Parcel(**row) for row in batch.to_pylist()):
+            tile = parts[parcel.place]
+            tile.append(parcel.columns())
+            unmerged[parcel.place] += len(tile[-1][0])
+            if unmerged[parcel.place] > _TOKENS_PER_TILE + len(tile[0][0]):
+                tile[:], unmerged[parcel.place] = [_sum_by_pair(tile)], 0
+    for place, tile in parts.items():
+        yield from as_table(_describe_tile(grid, place, *_sum_by_pair(tile))).to_batches()
+
+
+def _sum_by_pair(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+    contexts, words, counts = map(np.concatenate, zip(*parts))
     order = np.lexsort((words, contexts))
     contexts, words = contexts[order], words[order]
     first = np.flatnonzero(np.append(True, (contexts[1:] != contexts[:-1]) | (words[1:] != words[:-1])))
-    contexts, words, counts = contexts[first], words[first], np.add.reduceat(counts[order], first)
+    return [contexts[first], words[first], np.add.reduceat(counts[order], first)]
+
 
+def _describe_tile(
+    grid: Grid, place: int, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray
+) -> Iterator[Parcel]:
     repeated = counts > 1
     for topic, rows in (("once", ~repeated), ("repeated", repeated)):
-        yield pack(inbox.place, topic, [contexts[rows], words[rows], counts[rows]], rows.sum())
-    yield pack(inbox.place, "twice", note=(counts == 2).sum())
-    yield pack(inbox.place, "load", note=counts.sum())
+        yield pack(place, topic, [contexts[rows], words[rows], counts[rows]], rows.sum())
+    yield pack(place, "twice", note=(counts == 2).sum())
+    yield pack(place, "load", note=counts.sum())
     asked = np.union1d(contexts[repeated], words[repeated])
-    yield from scatter(grid.shards(asked), "request", [asked], inbox.place)
+    yield from scatter(grid.shards(asked), "request", [asked], place)
 
     # Every token is the context of as many pairs as it is the word of.
     tokens, starts, followers = np.unique(contexts, return_index=True, return_counts=True)
