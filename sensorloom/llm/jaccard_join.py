@@ -26,13 +26,14 @@ _ENTRY_COST = 50
 
 
 class SizeClass(NamedTuple):
-    """Totals over the sets of about one size, up to `largest`."""
+    """What the sets of about one size, up to `largest`, would cost if light and if heavy."""
 
     largest: int
     shingles: int
-    subsets: float
-    prefix_shingles: int
-    list_lengths: float
+    light_entries: float
+    light_scans: float
+    heavy_entries: int
+    heavy_scans: float
 
 
 def similar_pairs(
@@ -90,14 +91,15 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity())
 def choose_boundary(classes: Iterable[SizeClass]) -> int:
     """The size up to which sets are light, chosen so that the estimated cost is least.
 
-    A light set costs an entry per subset. A heavy one costs an entry per prefix shingle, and a scan
-    of that shingle's list. Subsets never outnumber the light sets' shingles, so that the entries
-    stay linear in the input however long the lists are.
+    A light set makes an entry per subset and a heavy one per prefix shingle, and each entry scans
+    its list. Subsets never outnumber the light sets' shingles, so that the entries stay linear in
+    the input however long the lists are.
     """
     boundary, best, saving, room = 0, 0.0, 0.0, 0.0
     for sizes in sorted(classes):
-        saving += sizes.list_lengths - _ENTRY_COST * (sizes.subsets - sizes.prefix_shingles)
-        room += sizes.shingles - sizes.subsets
+        saving += sizes.heavy_scans - sizes.light_scans
+        saving += _ENTRY_COST * (sizes.heavy_entries - sizes.light_entries)
+        room += sizes.shingles - sizes.light_entries
         if saving > best and room >= 0:
             boundary, best = sizes.largest, saving
     return boundary
@@ -127,15 +129,20 @@ def _prefixes(sets: DataFrame, similarity: Similarity, keep: Spool) -> DataFrame
 
 
 def _size_classes(prefixes: DataFrame) -> list[SizeClass]:
-    """Four classes to each doubling of the size, so 128 at the very most."""
+    """Four classes to each doubling of the size, so 128 at the very most.
+
+    A subset's list is estimated as if its two shingles occurred independently.
+    """
     length = F.size("prefix")
-    scanned = F.aggregate("prefix.n_sets", F.lit(0.0), lambda total, n_sets: total + n_sets)
+    total = F.aggregate("prefix.n_sets", F.lit(0.0), lambda so_far, n_sets: so_far + n_sets)
+    squares = F.aggregate("prefix.n_sets", F.lit(0.0), lambda so_far, n_sets: so_far + n_sets**2)
     classes = prefixes.groupBy(F.floor(4 * F.log2("set.size"))).agg(
         F.max("set.size"),
         F.sum("set.size"),
         F.sum(length / 2 * (length - 1)),
+        F.sum(total**2 - squares) / 2 / max(prefixes.count(), 1),
         F.sum(length),
-        F.sum(scanned),
+        F.sum(total),
     )
     return [SizeClass(*row[1:]) for row in classes.collect()]
 
