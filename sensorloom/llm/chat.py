@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.functions.columns import named
 from sensorloom.llm.text import whole_text
-from sensorloom.operators.joins import join_null_safe
 
 REJECTED = "rejected"
 
@@ -119,13 +119,12 @@ CHATML = ChatTemplate(
 def format_segments(
     turns: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = 1024
 ) -> DataFrame:
-    """Check the order of turns (`conv_id`, `turn`, `role`, `text`) and write them as segments.
+    """Write turns (`conv_id`, `turn`, `role`, `text`) as segments, and run the state machine.
 
     Returns a row per conversation and range of `turns_per_part` turn numbers: `conv_id`, `part`,
-    `segments` of (`text`, `loss`), and for the whole conversation its `final_state`, whether its
-    order is `valid`, and whether it is `complete`, which means that it ends in an accepting state.
-    Invalid conversations are formatted too. Parts are formatted apart, and each is reduced to the
-    state it leads to from every state, so a long conversation spreads over tasks.
+    `segments` of (`text`, `loss`), and `exits`, the state that the part leads to from each state.
+    Parts need nothing from each other, so a long conversation spreads over tasks. Conversations in
+    a wrong order are formatted too; `order_verdicts` and `training_examples` tell which they are.
 
     Null texts and roles are empty, and no state allows an empty role. Null turn numbers come last,
     and ties go by role, then text. Repeated rows are repeated turns, and rows without a `conv_id`
@@ -142,28 +141,32 @@ def format_segments(
     ).groupBy("conv_id", "part")
 
     every_state = F.sequence(F.lit(0), F.lit(len(template.states) - 1))
-    exits = F.transform(every_state, lambda state: template.run(state, F.col("roles")))
-    last = F.aggregate(_in_order("part", "exits"), F.lit(0), lambda at, part: part["exits"][at])
-    verdicts = (
-        parts.agg(_in_order("turn", "role")["role"].alias("roles"))
-        .select("conv_id", "part", exits.alias("exits"))
-        .groupBy("conv_id")
-        .agg(F.lit(template.states)[last].alias("final_state"))
-        .withColumn("valid", F.col("final_state") != REJECTED)
-        .withColumn("complete", F.col("final_state").isin(*template.accepting))
+    ordered = F.col("turns")
+    return parts.agg(_in_order("turn", "role", "text").alias("turns")).select(
+        "conv_id",
+        "part",
+        F.flatten(F.transform(ordered, template.segments)).alias("segments"),
+        F.transform(every_state, lambda state: template.run(state, ordered["role"])).alias("exits"),
     )
-    segments = F.flatten(F.transform(_in_order("turn", "role", "text"), template.segments))
-    return join_null_safe(parts.agg(segments.alias("segments")), verdicts, ["conv_id"], "inner")
 
 
-def training_examples(parts: DataFrame) -> DataFrame:
-    """Put the parts from `format_segments` together, for conversations that each fit in a row.
+def order_verdicts(parts: DataFrame, template: ChatTemplate = CHATML, **gathered: Column) -> DataFrame:
+    """Chain the parts' exits into each conversation's `final_state`, with any `gathered` aggregates.
 
-    Returns `conv_id`, `final_state`, `valid`, `complete`, all `segments`, and their joined `text`.
+    Its order is `valid` unless it was rejected, and it is `complete` if it ends in an accepting state.
     """
-    whole = parts.groupBy("conv_id", "final_state", "valid", "complete").agg(
-        F.flatten(_in_order("part", "segments")["segments"]).alias("segments")
+    last = F.aggregate(_in_order("part", "exits"), F.lit(0), lambda at, part: part["exits"][at])
+    state = F.col("final_state")
+    return (
+        parts.groupBy("conv_id")
+        .agg(F.lit(template.states)[last].alias("final_state"), *named(gathered))
+        .withColumns({"valid": state != REJECTED, "complete": state.isin(*template.accepting)})
     )
+
+
+def training_examples(parts: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """`order_verdicts` with all `segments` and their joined `text`, for conversations that fit a row."""
+    whole = order_verdicts(parts, template, segments=F.flatten(_in_order("part", "segments")["segments"]))
     return whole.withColumn("text", F.concat_ws("", F.col("segments.text")))
 
 

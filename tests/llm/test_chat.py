@@ -17,7 +17,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 
 def examples(spark, rows, template=CHATML, **options):
-    whole = training_examples(format_segments(table(spark, rows, TURNS), template, **options))
+    whole = training_examples(format_segments(table(spark, rows, TURNS), template, **options), template)
     return by_id(whole.withColumn("turns", template.parse(F.col("text"))), "conv_id")
 
 
