@@ -30,6 +30,7 @@ def mix_sources(
     max_epochs: int = 2,
     seed: int = 0,
     bucket_bits: int = 12,
+    passed_on: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Decide how many times a mix takes each document.
 
@@ -40,7 +41,7 @@ def mix_sources(
     it is refined, so no documents are sorted. A source misses its target by at most half a
     document, and the mix for a smaller budget is part of that for a larger one.
 
-    Returns a row per input row and budget: `doc_id`, `source`, `budget`, `size` in words,
+    Returns a row per input row and budget: `passed_on`, `source`, `budget`, `size` in words,
     `source_size`, the source's `target`, and `copies`. Reruns agree, however rows are partitioned.
 
     Null and empty texts have size 0 and no copies; long texts are taken whole or not at all. Null
@@ -51,7 +52,7 @@ def mix_sources(
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     sized = spool(
         documents.select(
-            "doc_id",
+            *passed_on,
             "source",
             count_matches(whole_text(), WORD).alias("size"),
             F.shiftrightunsigned(draw, 64 - _HASH_BITS).alias("hash"),
@@ -62,7 +63,7 @@ def mix_sources(
     plan = spool(join_null_safe(targets, thresholds, ["source", "budget"], "left"))
     copies = F.col("epochs") + (F.col("hash") < F.col("threshold")).cast("long")
     return join_null_safe(sized, plan, ["source"], "inner").select(
-        "doc_id",
+        *passed_on,
         "source",
         "budget",
         "size",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,11 +42,14 @@ class QualityRules:
 
 
 def apply_quality_rules(
-    documents: DataFrame, rules: QualityRules = QualityRules(), host_column: str = "source"
+    documents: DataFrame,
+    rules: QualityRules = QualityRules(),
+    host_column: str = "source",
+    passed_on: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Judge each document by its own text, and by how the rest of its host fares.
 
-    `host_column` holds URLs or host names. Returns a row per input row: `doc_id`, `host`, the
+    `host_column` holds URLs or host names. Returns a row per input row: `passed_on`, `host`, the
     counts of `text_measures`, `failed_rules`, `host_failure_rate`, `host_rejected`, and `kept`,
     which is true if the document breaks no rule and its host is not rejected.
 
@@ -54,7 +58,7 @@ def apply_quality_rules(
     Other columns are ignored, whatever their names. No rows give no rows.
     """
     measured = documents.select(
-        "doc_id",
+        *passed_on,
         host_of(F.col(host_column)).alias("host"),
         F.inline(F.array(text_measures(whole_text()))),
     )
