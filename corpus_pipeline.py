@@ -32,7 +32,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and empty texts go. A row with any other null, and each repeated row, is judged by itself.
     """
-    return _without(docs, apply_quality_rules(_keyed(docs)).filter(~F.col("kept")))
+    return apply_quality_rules(docs, passed_on=COLUMNS).filter("kept").select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and empty texts stay. A row with any other null, and each repeated row, is judged by itself.
     """
     found = find_contamination(_keyed(docs), read_corpus_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.filter("contaminated"))
+    return _join_verdicts(docs, found.filter("contaminated").select("doc_id"), "anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,8 +76,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and empty texts go. Null is a source of its own, and repeated rows are taken together.
     """
-    mix = mix_sources(_keyed(docs), cycled_weights(docs, SOURCE_WEIGHTS), [MIX_BUDGET])
-    taken = _join_verdicts(docs, mix.filter(F.col("copies") > 0).select("doc_id", "copies"), "inner")
+    weights, others = cycled_weights(docs, SOURCE_WEIGHTS), [name for name in COLUMNS if name != "source"]
+    taken = mix_sources(docs, weights, [MIX_BUDGET], passed_on=others).filter(F.col("copies") > 0)
     return taken.select(*COLUMNS, F.explode(F.sequence(F.lit(1), "copies")).alias("epoch"))
 
 
@@ -100,11 +100,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _row_key() -> Column:
     """Tells rows apart even where `doc_id` is null or repeated. Equal keys get equal verdicts."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), "source")
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(_row_key().alias("doc_id"), "text", "source")
+    return docs.select(_row_key().alias("doc_id"), "text")
 
 
 def _join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
@@ -113,10 +113,6 @@ def _join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     return docs.select(*COLUMNS).join(stored, _row_key() == F.col("key"), how)
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return _join_verdicts(docs, rejected.select("doc_id"), "anti")
-
-
 if __name__ == "__main__":
     parser = ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
