@@ -1,8 +1,9 @@
 """Dashboard panels for every saved filter at once.
 
 A saved filter is a row of `selection_id`, `machines` and `sites`. A null list stands for every
-option that the dashboard offers, and an empty list for none. The lists are turned into rows and
-matched by equi-joins, so neither their length nor their number is limited.
+option that the dashboard offers, and an empty list for none. A filter finds its rows by an
+equi-join on its narrowest key: its machines, else its sites, else the fleet as a whole. So a null
+list is never spelt out, and neither the length nor the number of lists is limited.
 """
 
 from __future__ import annotations
@@ -13,78 +14,104 @@ from pyspark.sql import functions as F
 from sensorloom.functions.columns import ascending, named
 from sensorloom.operators.dashboard import CARD_COLUMNS, TREND_COLUMNS, grade_counts
 from sensorloom.operators.ranking import number_rows
-from sensorloom.sources.scratch import checkpoint
 
-# The column that each list of a saved filter applies to.
-_FILTERS = {"machines": "machine_id", "sites": "site"}
+_PLACE = ["machine_id", "site"]
+_KEY = ["key_kind", "key_value"]
 
 
 def numbered_options(health: DataFrame) -> DataFrame:
     """Every `filter_name` and `option_value` on offer, with its sorted place as `option_no`."""
-    return number_rows(_options(health), "filter_name", ["option_value"], "option_no")
+    offered = health.unpivot([], _PLACE, "filter_name", "option_value").dropna().distinct()
+    return number_rows(offered, "filter_name", ["option_value"], "option_no")
 
 
 def overview_by_selection(health: DataFrame, events: DataFrame, selections: DataFrame) -> DataFrame:
-    """Machine counts by grade and the event count per filter. Sites do not filter events."""
-    choices = _choices(selections, health)
-    grades = _selected(health, choices, "machine_id", "site")
-    event_counts = _selected(events.groupBy("machine_id").count(), choices, "machine_id")
+    """Machine counts by grade and the event count per filter. Sites do not filter events.
+
+    Counts are summed per key first, so a filter for the whole fleet meets a single row.
+    """
+    counts = grade_counts() | {"anomaly_events": F.sum("count")}
+    per_machine = _with_offer(events.groupBy("machine_id").count(), health, "machine_id")
+    event_keys = _keyed(per_machine.withColumns({"site": F.lit(None), "site_offered": F.lit(True)}))
+    totals = (
+        _keyed(_on_offer(health.select(*_PLACE, "health_status")))
+        .unionByName(event_keys, allowMissingColumns=True)
+        .groupBy(*_KEY, "site_to_test", "site_offered", F.col("count").isNotNull().alias("of_events"))
+        .agg(*named(counts))
+    )
+    asked = selections.withColumn("of_events", F.explode(F.lit([False, True])))
+    asked = asked.withColumn("sites", F.when(~F.col("of_events"), F.col("sites")))
     return (
-        selections.select("selection_id")
-        .unionByName(grades.select("selection_id", "health_status"), allowMissingColumns=True)
-        .unionByName(event_counts.select("selection_id", "count"), allowMissingColumns=True)
+        _matched(totals, asked, "of_events")
+        .unionByName(selections.select("selection_id"), allowMissingColumns=True)
         .groupBy("selection_id")
-        .agg(*named(grade_counts()), F.coalesce(F.sum("count"), F.lit(0)).alias("anomaly_events"))
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
     )
 
 
-def filter_by_selection(df: DataFrame, health: DataFrame, selections: DataFrame) -> DataFrame:
-    """Each row once for every filter that keeps its machine and site, led by `selection_id`.
-
-    The options come from the health mart, so the default hides history at vacated sites.
-    """
-    chosen = _selected(df, _choices(selections, health), "machine_id", "site")
-    return chosen.select("selection_id", *df.columns)
+def health_by_selection(health: DataFrame, selections: DataFrame) -> DataFrame:
+    """Each health row once for every filter that keeps its machine and site, led by `selection_id`."""
+    return _matched(_keyed(_on_offer(health)), selections).select("selection_id", *health.columns)
 
 
 def cards_by_selection(health: DataFrame, selections: DataFrame) -> DataFrame:
     """The status cards that each filter shows."""
-    return filter_by_selection(health.select(*CARD_COLUMNS), health, selections)
+    return health_by_selection(health.select(*CARD_COLUMNS), selections)
 
 
 def trends_by_selection(hourly: DataFrame, health: DataFrame, selections: DataFrame) -> DataFrame:
-    """The hourly series that each filter shows, in hour order."""
-    place = list(_FILTERS.values())
-    shown = filter_by_selection(hourly.select(place).distinct(), health, selections)
-    series = hourly.join(shown, place).select("selection_id", *TREND_COLUMNS)
-    return series.orderBy(*ascending(["selection_id", "hour_timestamp", "machine_id"]))
+    """The hourly series that each filter shows, in hour order.
 
-
-def _options(health: DataFrame) -> DataFrame:
-    offered = health.unpivot([], list(_FILTERS.values()), "filter_name", "option_value")
-    return offered.dropna().distinct()
+    The options come from the health mart, so the default hides history at vacated sites.
+    """
+    places = hourly.select(_PLACE).dropna().distinct()
+    for column in _PLACE:
+        places = _with_offer(places, health, column)
+    shown = _matched(_keyed(places), selections).select("selection_id", *_PLACE)
+    series = hourly.join(shown, _PLACE).select("selection_id", *TREND_COLUMNS)
+    return series.orderBy(*ascending(["selection_id", "hour_timestamp", "machine_id"]))
 
 
-def _choices(selections: DataFrame, health: DataFrame) -> DataFrame:
-    """One row per `selection_id`, `filter_name` and chosen `option_value`."""
-    lists = selections.withColumnsRenamed(_FILTERS).unpivot(
-        "selection_id", list(_FILTERS.values()), "filter_name", "entries"
-    )
-    columns = ["selection_id", "filter_name", "option_value"]
-    listed = lists.withColumn("option_value", F.explode(F.array_distinct("entries")))
-    defaulted = lists.filter(F.col("entries").isNull()).join(_options(health), "filter_name")
-    return checkpoint(listed.select(columns).unionByName(defaulted.select(columns)))
+def _on_offer(health: DataFrame) -> DataFrame:
+    """The health rows that a filter can keep. They are what the dashboard offers."""
+    return health.dropna(subset=_PLACE).withColumns({f"{name}_offered": F.lit(True) for name in _PLACE})
 
 
-def _selected(rows: DataFrame, choices: DataFrame, *filters: str) -> DataFrame:
-    """Each row once per `selection_id` that chooses its value in all of `filters`."""
+def _with_offer(rows: DataFrame, health: DataFrame, column: str) -> DataFrame:
+    """Add `<column>_offered`, which is true where the row's value is an option, and else null."""
+    options = health.select(column).distinct().withColumn(f"{column}_offered", F.lit(True))
+    return rows.join(options, column, "left")
 
-    def chosen(name: str) -> DataFrame:
-        of_filter = choices.filter(F.col("filter_name") == name)
-        return of_filter.select("selection_id", F.col("option_value").alias(name))
 
-    first, *others = filters
-    rows = rows.join(chosen(first), first)
-    for name in others:
-        rows = rows.join(chosen(name), ["selection_id", name], "left_semi")
-    return rows
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Each row under every key that finds it. A machine's key leaves a `site_to_test`."""
+    machine_offered = F.col("machine_id_offered")
+    keys = F.create_map(
+        *(F.lit("machine"), F.col("machine_id")),
+        *(F.lit("site"), F.when(machine_offered, F.col("site"))),
+        *(F.lit("fleet"), F.when(machine_offered & F.col("site_offered"), "")),
+    )
+    keyed = rows.select("*", F.explode(keys).alias(*_KEY)).dropna(subset="key_value")
+    return keyed.withColumn("site_to_test", F.when(F.col("key_kind") == "machine", F.col("site")))
+
+
+def _matched(keyed: DataFrame, selections: DataFrame, *also_on: str) -> DataFrame:
+    """Each keyed row with the `selection_id` of every filter that keeps it."""
+    machines, sites = F.col("machines"), F.col("sites")
+    kind = F.when(machines.isNotNull(), "machine").when(sites.isNotNull(), "site").otherwise("fleet")
+    wanted = selections.select(
+        "selection_id",
+        *also_on,
+        sites.isNull().alias("any_site"),
+        kind.alias("key_kind"),
+        F.explode(F.array_distinct(F.coalesce(machines, sites, F.lit([""])))).alias("key_value"),
+    )
+    listed = selections.select(
+        "selection_id", F.explode(F.array_distinct(sites)).alias("site_to_test"), F.lit(True).alias("listed")
+    )
+    site_chosen = F.when(F.col("any_site"), F.col("site_offered")).otherwise(F.col("listed"))
+    return (
+        keyed.join(wanted, [*_KEY, *also_on])
+        .join(listed, ["selection_id", "site_to_test"], "left")
+        .filter((F.col("key_kind") != "machine") | site_chosen)
+    )

@@ -61,7 +61,7 @@ SELECT * FROM grades JOIN alerts USING (selection_id)
 def fleet_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machines by grade, and anomaly events, for each saved filter."""
     inputs = Models(spark, data_dir)
-    cards = _cards(inputs, inputs.shared_rollup)
+    cards = checkpoint(_cards(inputs, inputs.shared_rollup))
     return selections.overview_by_selection(
         cards, inputs.int_anomaly_detection, inputs.raw("fleet_selections")
     )
@@ -90,8 +90,7 @@ SELECT selection_id, health.* FROM choices JOIN health ON {_IS_CHOSEN_SQL}
 def filter_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full health rows that each saved filter keeps."""
     inputs = Models(spark, data_dir)
-    graded = checkpoint(inputs.mart_equipment_health)
-    return selections.filter_by_selection(graded, graded, inputs.raw("fleet_selections"))
+    return selections.health_by_selection(inputs.mart_equipment_health, inputs.raw("fleet_selections"))
 
 
 TREND_SERIES_SQL = f"""
@@ -205,4 +204,4 @@ def normalized_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cards(inputs: Models, rollup: DataFrame) -> DataFrame:
     """Just the health columns on a status card, which need no trailing summary."""
     graded = health.mart_equipment_health(rollup, inputs.stg_machines)
-    return checkpoint(dashboard.status_cards(graded))
+    return dashboard.status_cards(graded)
