@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorloom.llm.passing import restored, set_aside
 from sensorloom.llm.text import WORD, count_matches, whole_text
 from sensorloom.operators.joins import join_null_safe
 from sensorloom.operators.ranking import number_rows
@@ -47,12 +48,15 @@ def mix_sources(
     Null and empty texts have size 0 and no copies; long texts are taken whole or not at all. Null
     is a source like any other, and one without a positive weight gets nothing. Repeated rows tie,
     and are taken or left together. A null `doc_id` is passed on. Other columns are ignored,
-    whatever their names. No rows give no rows.
+    whatever their names, and a result column replaces one of `passed_on` that has its name. No rows
+    give no rows.
     """
+    if bucket_bits < 1:
+        raise ValueError("bucket_bits must be at least 1")
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     sized = spool(
         documents.select(
-            *passed_on,
+            *set_aside(passed_on),
             "source",
             count_matches(whole_text(), WORD).alias("size"),
             F.shiftrightunsigned(draw, 64 - _HASH_BITS).alias("hash"),
@@ -62,8 +66,9 @@ def mix_sources(
     thresholds = _thresholds(sized.filter(F.col("size") > 0), targets, bucket_bits)
     plan = spool(join_null_safe(targets, thresholds, ["source", "budget"], "left"))
     copies = F.col("epochs") + (F.col("hash") < F.col("threshold")).cast("long")
-    return join_null_safe(sized, plan, ["source"], "inner").select(
-        *passed_on,
+    return restored(
+        join_null_safe(sized, plan, ["source"], "inner"),
+        passed_on,
         "source",
         "budget",
         "size",

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.llm.measures import text_measures
+from sensorloom.llm.passing import restored, set_aside
 from sensorloom.llm.shrinkage import prior_strength, shrunk_rate
 from sensorloom.llm.text import host_of, whole_text
 from sensorloom.sources.scratch import spool
@@ -55,10 +56,11 @@ def apply_quality_rules(
 
     A null text is empty, and so too short. Long texts are measured whole. A row without a host is
     judged alone and has a null rate. Repeated rows each count, and a null `doc_id` is passed on.
-    Other columns are ignored, whatever their names. No rows give no rows.
+    Other columns are ignored, whatever their names, and a result column replaces one of `passed_on`
+    that has its name. No rows give no rows.
     """
     measured = documents.select(
-        *passed_on,
+        *set_aside(passed_on),
         host_of(F.col(host_column)).alias("host"),
         F.inline(F.array(text_measures(whole_text()))),
     )
@@ -66,8 +68,10 @@ def apply_quality_rules(
     judged = spool(measured.withColumn("failed_rules", F.array_compact(F.array(*broken))))
     verdicts = spool(host_verdicts(judged, rules))
     rejected = F.coalesce("host_rejected", F.lit(False))
-    return judged.join(verdicts, "host", "left").select(
-        *judged.columns,
+    return restored(
+        judged.join(verdicts, "host", "left"),
+        passed_on,
+        *judged.columns[len(passed_on) :],
         "host_failure_rate",
         rejected.alias("host_rejected"),
         ((F.size("failed_rules") == 0) & ~rejected).alias("kept"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sensorloom.llm import queries
 from sensorloom.llm.mixing import cycled_weights, mix_sources
 from tests.compare import data_folder
-from tests.llm.corpora import by_id, documents, prose, words_of
+from tests.llm.corpora import CLASHING, by_id, documents, prose, words_of
 
 WEIGHTS = "source string, weight double"
 
@@ -76,3 +76,17 @@ def test_odd_rows(spark):
 
     nothing = documents(spark, [])
     assert mix_sources(nothing, cycled_weights(nothing, [1])).isEmpty()
+
+
+def test_columns_of_any_name_are_passed_on(spark):
+    docs = documents(spark, [(1, "x y z")])
+    mix = mix_sources(docs, spark.createDataFrame([("web", 1.0)], WEIGHTS), [2.0], passed_on=docs.columns)
+    (row,) = mix.collect()
+    assert len(set(mix.columns)) == len(mix.columns)
+    assert (row.text, row.source, row.size, row.target, row.copies) == ("x y z", "web", 3, 6, 2)
+    assert {name for name in CLASHING if row[name] != "extra"} == {"size", "target", "copies"}
+
+
+def test_buckets_that_could_never_be_refined_are_refused(spark):
+    with pytest.raises(ValueError, match="bucket_bits"):
+        mix_sources(documents(spark, []), spark.createDataFrame([], WEIGHTS), bucket_bits=0)
