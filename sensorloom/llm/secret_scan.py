@@ -9,11 +9,13 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorloom.llm.text import cut_spans, let, merge_spans, whole_text
+from sensorloom.llm.text import let, merge_spans, whole_text
 from sensorloom.operators.joins import join_summary
 from sensorloom.sources import files
 from sensorloom.sources.scratch import spool, working_tables
 
+# Redaction cuts a text into blocks of this many code points.
+_BLOCK = 256
 _FINDINGS = "array<struct<start: int, end: int, kind: string>>"
 _LEDGER = (
     "blob_id binary, rule_versions array<string>, "
@@ -148,10 +150,24 @@ class SecretLedger:
 
 def redact(text: Column, findings: Column, marker: str = "[REDACTED]") -> Column:
     """`text` with one `marker` for each stretch of findings; unchanged if they are null or none."""
-    cleaned = let(merge_spans(findings), lambda spans: cut_spans(F.split(text, ""), spans, marker))
+
+    def cut(blocks: Column, spans: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), spans["end"])
+        ends = F.concat(spans["start"], F.array(F.length(text)))
+        return F.concat_ws(marker, F.zip_with(starts, ends, lambda a, b: _stretch(blocks, a, b)))
+
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+    cleaned = let(in_blocks, lambda blocks: let(merge_spans(findings), lambda spans: cut(blocks, spans)))
     return F.when(F.size(findings) > 0, cleaned).otherwise(text)
 
 
+def _stretch(blocks: Column, start: Column, end: Column) -> Column:
+    """A text's code points from `start` to `end`. A plain substring would walk there from the top."""
+    first, past = F.floor(start / _BLOCK).cast("int"), F.ceil(end / _BLOCK).cast("int")
+    nearby = F.concat_ws("", F.slice(blocks, first + 1, past - first))
+    return F.substring(nearby, start % _BLOCK + 1, end - start)
+
+
 def _scan_blobs(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """Ledger rows for blobs with their `text` and the `rule_versions` to run."""
     by_rule = [

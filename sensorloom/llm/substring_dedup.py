@@ -88,7 +88,7 @@ def remove_repeats(documents: DataFrame, min_words: int = 13, anchor_words: int
     text, repeats = whole_text(), F.coalesce("repeats", F.array().cast(_SPANS))
     removed = F.aggregate(repeats, F.lit(0), lambda n, repeat: n + repeat["end"] - repeat["start"])
     spaced_words = F.regexp_extract_all(text, F.lit(f"{SPACE}*{WORD}{SPACE}*"), 0)
-    shortened = F.when(F.size(repeats) > 0, cut_spans(spaced_words, repeats, ""))
+    shortened = F.when(F.size(repeats) > 0, cut_spans(spaced_words, repeats))
     return texts.join(found, "doc_id", "left").select(
         "doc_id",
         count_matches(text, WORD).alias("n_words"),

@@ -62,14 +62,14 @@ def span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
-def cut_spans(pieces: Column, spans: Column, filler: str) -> Column:
-    """Join an array of strings, with `filler` in place of each merged span of its elements."""
+def cut_spans(pieces: Column, spans: Column) -> Column:
+    """Join an array of strings, leaving out the merged spans of its elements."""
 
     def cut(items: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), spans["end"])
         ends = F.concat(spans["start"], F.array(F.size(items)))
         kept = F.zip_with(starts, ends, lambda a, b: F.concat_ws("", F.slice(items, a + 1, b - a)))
-        return F.concat_ws(filler, kept)
+        return F.concat_ws("", kept)
 
     return let(pieces, cut)
 

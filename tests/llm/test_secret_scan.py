@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from dataclasses import replace
 
@@ -95,3 +96,21 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
     found = dict.fromkeys(found, []) | {("a", 2): ["word"], ("c", 2): ["access"]}
     assert scan(history, changed) == (3 * 2, found)
     assert scan([], DEFAULT_RULES) == (0, {})
+
+
+def test_redaction_of_any_spans_matches_marking_each_character(spark):
+    rng = random.Random(7)
+    rows = []
+    for length in (1, 255, 256, 257, 512, 3000, 400_000):
+        text = "".join(rng.choices("ab é\n\r\u2028\U0001f600", k=length))
+        scattered = [(at, at + rng.randint(1, 300)) for at in rng.choices(range(length), k=length // 400)]
+        on_edges = [(at, at + 256) for at in range(0, length, 512)]
+        for spans in (scattered, on_edges, [(0, length)], [(length - 1, length)]):
+            rows.append((len(rows), text, [(start, min(end, length)) for start, end in spans]))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, spans array<struct<start: int, end: int>>")
+    found = dict(texts.select("doc_id", redact(texts.text, texts.spans, "#")).collect())
+    for doc_id, text, spans in rows:
+        marked = list(text)
+        for start, end in spans:
+            marked[start:end] = "#" * (end - start)
+        assert found[doc_id] == re.sub("#+", "#", "".join(marked))
