@@ -21,7 +21,7 @@ from sensorloom.incremental.register import upsert_register
 from sensorloom.incremental.retention import ReadingStore
 from sensorloom.operators.quality import DEFAULT_SUITE, Check
 from sensorloom.plans.ingest import ingest
-from sensorloom.plans.landed import apply_landed_files
+from sensorloom.plans.landed import LandedFiles, apply_landed_files
 from sensorloom.plans.models import Models, build_models, open_warehouse
 from sensorloom.plans.panels import PANELS, View
 from sensorloom.plans.publish import publish_sources
@@ -52,6 +52,8 @@ COMPACTED_TABLES = {
     "alerts": AlertFeed,
     "readings": CorrectedReadings,
     "site-load": SiteLoad,
+    "first-copies": FirstCopies,
+    "landed": LandedFiles,
 }
 LIVE_TABLES = {
     "hourly": LiveHourlyMetrics,

@@ -102,7 +102,11 @@ class BatchLog:
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The rows of some or all dates, with their `reading_date` and `batch`."""
-        return read_dates(self.spark, self.path, self._stored_schema, dates)
+        rows = read_dates(self.spark, self.path, self._stored_schema, dates)
+        for day in self.staged_dates():
+            if dates is None or day in dates:
+                rows = rows.filter(~is_on([day])).unionByName(self._read_staged(day))
+        return rows
 
     def segments(self, holding: str | None = None) -> list[Segment]:
         """The stored segments; only those `holding` a file of that name, if one is given."""
@@ -121,8 +125,8 @@ class BatchLog:
     def compact(self, combine: Callable[[DataFrame], DataFrame], is_applied: Callable[[str], bool]) -> None:
         """Replace each date's segments with one of their combined rows.
 
-        That is staged first, so that `finish_compaction` can complete it after a stop. A date that
-        holds part of a stopped batch waits until the batch has been applied.
+        That is staged first, so after a stop it is read from there until `finish_compaction` puts it
+        in place. A date that holds part of a stopped batch waits until the batch has been applied.
         """
         self.finish_compaction()
         for day, batches in batches_by_date(self.segments()).items():
@@ -133,11 +137,20 @@ class BatchLog:
 
     def finish_compaction(self) -> None:
         """Put a staged date in its place, if there is one."""
-        if pending := files.read_state(self.spark, self._compaction):
-            rows = self.spark.read.schema(self.schema).parquet(self._staged)
-            replace_table(rows.withColumn(BATCH, F.lit(COMPACTED)), self.path + pending["folder"], BATCH)
+        for day in self.staged_dates():
+            rows = self._lay_out(self._read_staged(day)).drop(READING_DATE)
+            replace_table(rows, folder_of(self.path, day), BATCH, **self.write_options)
             files.write_state(self.spark, self._compaction, {})
 
+    def staged_dates(self) -> list[date | None]:
+        """The date that a compaction has staged but not yet put in place, if there is one."""
+        pending = files.read_state(self.spark, self._compaction)
+        return [date_in_name(pending["folder"])] if pending else []
+
+    def _read_staged(self, day: date | None) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(self._staged)
+        return rows.withColumns({READING_DATE: F.lit(day).cast("date"), BATCH: F.lit(COMPACTED)})
+
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -186,6 +199,7 @@ class DeltaTable(BatchTable):
     def stored(self) -> DataFrame:
         """The merged rows."""
         batches = batches_by_date(self._deltas.segments())
+        batches |= {day: [COMPACTED] for day in self._deltas.staged_dates()}
         single = {day for day in batches if len(batches[day]) == 1}
         settled, layered = (self._deltas.read(days).drop(BATCH) for days in (single, batches.keys() - single))
         return settled.unionByName(self.combine(layered))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from sensorloom.incremental.retention import ReadingStore
 from sensorloom.operators.anomalies import int_anomaly_detection
 from sensorloom.operators.hourly import int_hourly_metrics
 from sensorloom.sources.scratch import spool
+from sensorloom.sources.tables import replace_table
 from sensorloom.streaming.alerts import LiveAlerts
 from sensorloom.streaming.resends import FirstCopies
 from sensorloom.streaming.status import LiveHealth
@@ -38,6 +40,12 @@ def stop_halfway_through_writing(spark, path, _):
     raise Stopped
 
 
+def stop_while_publishing(rows, target, *partition_by, **options):
+    replace_table(rows.limit(0) if partition_by else rows, target, *partition_by, **options)
+    if partition_by:
+        raise Stopped
+
+
 def assert_feed_is_current(feed, rows):
     rebuilt = int_anomaly_detection(staged(feed.spark, rows))
     assert_same_rows(feed.read(), rebuilt.select(feed.read().columns))
@@ -108,19 +116,14 @@ def test_a_stopped_batch_counts_once_even_if_another_overtakes_it(
 
 
 def test_compaction_changes_no_result_even_if_it_stops_with_the_old_rows_gone(spark, tmp_path, monkeypatch):
-    rollup, replace_table = HourlyRollup(spark, str(tmp_path)), tables.replace_table
+    rollup = HourlyRollup(spark, str(tmp_path))
     batch = staged(spark, [reading(), reading(None)])
-
-    def stop_while_publishing(rows, target, *partition_by):
-        replace_table(rows.limit(0) if partition_by else rows, target, *partition_by)
-        if partition_by:
-            raise Stopped
-
     for number in range(2):
         rollup.apply(batch, number)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(tables, "replace_table", stop_while_publishing)
         rollup.compact()
+    assert values(rollup.read(), "reading_count") == [2, 2]
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(HourlyRollup, "_record", stop)
         rollup.apply(batch, 2)
@@ -131,6 +134,29 @@ def test_compaction_changes_no_result_even_if_it_stops_with_the_old_rows_gone(sp
     assert values(rollup.read(), "reading_count") == [3, 3]
 
 
+@pytest.mark.parametrize(("kind", "log"), [(FirstCopies, "rows"), (AlertFeed, "readings")])
+def test_compaction_keeps_readings_clustered_and_findable(spark, tmp_path, monkeypatch, kind, log):
+    stored = kind(spark, str(tmp_path))
+    rows = [reading(at(hours=n % 5), f"m{n % 7}", status="error") for n in range(35)]
+    late = [rows[0], reading(at(hours=2), "m1", temperature_c=150.0)]
+    for number in range(2):
+        stored.apply(staged(spark, rows[number::2]), number)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(tables, "replace_table", stop_while_publishing)
+        stored.compact()
+    assert stored.read().count() == len(rows)
+
+    stored.apply(staged(spark, late), 2)
+    stored.compact()
+    if kind is AlertFeed:
+        assert_feed_is_current(stored, rows + late)
+    else:
+        assert stored.read().count() == len(rows) + 1
+    [file] = tmp_path.glob(f"{log}/*/*/part-*")
+    cells = pq.ParquetFile(file).read()["cell"].to_pylist()
+    assert cells == sorted(cells) and len(set(cells)) == len(rows)
+
+
 def fleet_history(spark, minutes):
     """A reading a minute from each of 50 machines, for so many `minutes` up to the start time."""
     fields = {name: F.lit(value) for name, value in reading().items() if name != "_ingested_at"}

@@ -345,3 +345,8 @@ def test_landed_files_bring_the_marts_to_what_a_rebuild_would_give(spark, tmp_pa
     assert spark.table("mart_hourly_dashboard").count() == View(spark, target).hourly.count()
     feed = landed.LandedFiles(spark, target)
     assert feed.quarantined().count() == feed.read().select("file_name").distinct().count() == 4
+
+    main(["compact", "landed", "--target", target], spark)
+    assert {folder.name for folder in tmp_path.glob("landed/readings/*/batch=*")} == {"batch=-compacted"}
+    land(0, 50)
+    assert_current(len(rows) + 50)
