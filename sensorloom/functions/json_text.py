@@ -10,17 +10,17 @@ from sensorloom.functions.columns import once
 
 # Turns off the extensions to JSON that Spark accepts by default.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+FAIL_FAST = {**STRICT_JSON, "mode": "FAILFAST"}
 
 _SEAL = "_seal"
+_FLAT_OBJECT = r"\A\{[^\[{}]*+\}[ \t]*+\z"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 # JSON types by a value's first character, once strings are marked with `s`. The rest are numbers.
 _JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
-def with_document(
-    df: DataFrame, text: str, shape: StructType | MapType | ArrayType, name: str, **options: str
-) -> DataFrame:
-    """Add `text` parsed as one object, or one array of objects; null unless it is exactly that.
+def whole_document(text: str, shape: StructType | MapType | ArrayType, **options: str) -> Column:
+    """`text` parsed as one object, or one array of objects; null unless it is exactly that.
 
     On its own, `from_json` ignores whatever follows the first value, and takes an object where an
     array is wanted. So the text is parsed as the first of two list items. The second holds the
@@ -28,17 +28,35 @@ def with_document(
     an extra field for that, so select its fields by name.
     """
     is_list = isinstance(shape, ArrayType)
-    record = shape.elementType if is_list else shape
-    if isinstance(record, StructType):
-        record = StructType([*record, StructField(_SEAL, StringType())])
+    record = _sealable(shape.elementType if is_list else shape)
     opening, closing = (f'[{{"{_SEAL}":"', '"}]') if is_list else (f'{{"{_SEAL}":"', '"}')
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
     parsed = F.from_json(sealed, ArrayType(ArrayType(record) if is_list else record), STRICT_JSON | options)
 
-    second = F.get(name, 1)
-    is_whole = (F.get(second, 0) if is_list else second)[_SEAL] == seal
-    return df.withColumn(name, once(parsed)).withColumn(name, F.when(is_whole, F.get(name, 0)))
+    def first_if_whole(items: Column) -> Column:
+        second = F.get(items, 1)
+        return F.when((F.get(second, 0) if is_list else second)[_SEAL] == seal, F.get(items, 0))
+
+    return F.transform(F.array(parsed), first_if_whole)[0]
+
+
+def strict_object(text: str, schema: StructType, nesting_allowed: Column) -> Column:
+    """Like `whole_document`, but broken JSON fails the job, and flat objects cost much less.
+
+    An object whose only closing brace ends the text can have nothing behind it or nested in it, so
+    it is parsed as it stands. Any other text is null unless `nesting_allowed` holds for it.
+    """
+    flat = F.from_json(text, _sealable(schema), FAIL_FAST)
+    checked = F.when(nesting_allowed, whole_document(text, schema, **FAIL_FAST))
+    return F.when(F.col(text).rlike(_FLAT_OBJECT), flat).otherwise(checked)
+
+
+def with_document(
+    df: DataFrame, text: str, shape: StructType | MapType | ArrayType, name: str, **options: str
+) -> DataFrame:
+    """Add the `whole_document` in `text`, parsed once per row."""
+    return df.withColumn(name, once(whole_document(text, shape, **options)))
 
 
 def with_members(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -57,3 +75,9 @@ def with_members(df: DataFrame, text: str, name: str) -> DataFrame:
 
     members = F.zip_with(F.map_entries(name), F.map_values(marked), describe)
     return with_document(df, text, shape, name).withColumn(name, once(members))
+
+
+def _sealable(record: StructType | MapType) -> StructType | MapType:
+    if isinstance(record, StructType):
+        return StructType([*record, StructField(_SEAL, StringType())])
+    return record

@@ -269,3 +269,28 @@ def test_a_cluster_session_must_name_its_shared_folder():
     assert scratch.shared_folder(cluster({"spark.checkpoint.dir": "/shared"})) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster({}))
+
+
+def test_flat_and_nested_lines_are_read_alike(spark, tmp_path):
+    lines = {
+        '{"machine_id": "flat"}': "flat",
+        '{"machine_id": "padded"} \t': "padded",
+        ' {"machine_id": "indented"}': "indented",
+        '{"machine_id": "a}b"}': "a}b",
+        '{"machine_id": "[{c}]"}': "[{c}]",
+        '{"extra": {"k": [1]}, "machine_id": "nested"}': "nested",
+    }
+    (tmp_path / "readings.ndjson").write_text("\r\n".join(lines))
+    readings = json_files.read_ndjson(spark, str(tmp_path), schemas.READING)
+    assert readings.columns == schemas.READING.names
+    assert sorted(row.machine_id for row in readings.collect()) == sorted(lines.values())
+
+
+# These lines are broken on purpose, for the test.
+@pytest.mark.parametrize(
+    "line", ['{"site": "a}', '{"site": "a"}}', '{"site": "a"} "b": 1}', '{"site": "a",}', '{"site" "a"}']
+)
+def test_a_broken_line_between_braces_fails_the_scan(spark, tmp_path, line):
+    (tmp_path / "readings.ndjson").write_text(line)
+    with pytest.raises((Py4JJavaError, PySparkException), match="MALFORMED_RECORD"):
+        json_files.read_ndjson(spark, str(tmp_path), schemas.READING).select("machine_id").collect()
