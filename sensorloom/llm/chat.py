@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import named
 from sensorloom.llm.text import whole_text
+from sensorloom.operators.joins import join_null_safe
+from sensorloom.operators.ranking import number_rows
+from sensorloom.sources.scratch import spool
 
 REJECTED = "rejected"
 
@@ -121,10 +124,11 @@ def format_segments(
 ) -> DataFrame:
     """Write turns (`conv_id`, `turn`, `role`, `text`) as segments, and run the state machine.
 
-    Returns a row per conversation and range of `turns_per_part` turn numbers: `conv_id`, `part`,
-    `segments` of (`text`, `loss`), and `exits`, the state that the part leads to from each state.
-    Parts need nothing from each other, so a long conversation spreads over tasks. Conversations in
-    a wrong order are formatted too; `order_verdicts` and `training_examples` tell which they are.
+    Returns a row per conversation and run of at most `turns_per_part` turns: `conv_id`, `part`,
+    which sorts the runs, `segments` of (`text`, `loss`), and `exits`, the state that the part leads
+    to from each state. Parts need nothing from each other, so a long conversation spreads over
+    tasks, even if all its turns have one number or none. Conversations in a wrong order are
+    formatted too; `order_verdicts` and `training_examples` tell which they are.
 
     Null texts and roles are empty, and no state allows an empty role. Null turn numbers come last,
     and ties go by role, then text. Repeated rows are repeated turns, and rows without a `conv_id`
@@ -132,19 +136,20 @@ def format_segments(
     names. No rows give no rows.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    parts = turns.select(
+    rows = turns.select(
         "conv_id",
-        F.floor(number / turns_per_part).alias("part"),
+        F.floor(number / turns_per_part).alias("range"),
         number.alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         whole_text().alias("text"),
-    ).groupBy("conv_id", "part")
+    )
+    parts = _cut_ranges(rows, turns_per_part).groupBy("conv_id", "range", "piece")
 
     every_state = F.sequence(F.lit(0), F.lit(len(template.states) - 1))
     ordered = F.col("turns")
     return parts.agg(_in_order("turn", "role", "text").alias("turns")).select(
         "conv_id",
-        "part",
+        F.struct("range", "piece").alias("part"),
         F.flatten(F.transform(ordered, template.segments)).alias("segments"),
         F.transform(every_state, lambda state: template.run(state, ordered["role"])).alias("exits"),
     )
@@ -197,5 +202,21 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = CHATML) -> Data
     )
 
 
+def _cut_ranges(rows: DataFrame, limit: int) -> DataFrame:
+    """Give each turn a `piece` of its `range` of turn numbers, so that none has over `limit` turns.
+
+    Only repeated or missing numbers can overfill a range, and only such ranges are sorted here.
+    """
+    key = ["conv_id", "range"]
+    overfull = spool(rows.groupBy(key).count().filter(F.col("count") > limit).select(key))
+    uncut = rows.withColumn("piece", F.lit(0).cast("long"))
+    if overfull.isEmpty():
+        return uncut
+    crowded = join_null_safe(rows, overfull, key, "semi")
+    placed = number_rows(crowded, "conv_id", ["turn", "role", "text"], "place")
+    cut = placed.select(*rows.columns, F.floor((F.col("place") - 1) / limit).alias("piece"))
+    return join_null_safe(uncut, overfull, key, "anti").unionByName(cut)
+
+
 def _in_order(*columns: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*columns)))

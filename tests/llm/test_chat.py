@@ -71,6 +71,24 @@ def test_nulls_ties_and_repeated_rows(spark):
     assert examples(spark, []) == {}
 
 
+def test_turns_with_one_number_or_none_are_spread_over_small_parts(spark):
+    rng = random.Random(2)
+    rows = [
+        (conv_id, rng.choice([None, 0, 0, 19, 20, 21 + n]), rng.choice(["user", "assistant"]), f"t{n % 7}")
+        for conv_id in (1, None)
+        for n in range(400)
+    ]
+    rows += [(2, 0, "user", "Hi"), (2, 1, "assistant", "Calling."), (2, 3, "assistant", "Done.")]
+    rows += [(2, 2, "tool", "same")] * 100
+    parts = format_segments(table(spark, rows, TURNS), turns_per_part=20)
+    assert parts.agg(F.max(F.size("segments"))).first()[0] == 20 * 4
+    found = by_id(training_examples(parts).withColumn("turns", CHATML.parse(F.col("text"))), "conv_id")
+    ordered = sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, *row[2:]))
+    for conv_id in (1, 2, None):
+        assert found[conv_id].turns == [row[2:] for row in ordered if row[0] == conv_id]
+    assert found[2].complete
+
+
 @pytest.mark.parametrize("change", [{"turn_end": "<<"}, {"turn_end": "#"}, {"accepting": ("nowhere",)}])
 def test_an_unsound_template_is_refused(change):
     with pytest.raises(ValueError):
