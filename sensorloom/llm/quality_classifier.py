@@ -3,28 +3,40 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.functions.columns import literal_name, named
 from sensorloom.llm.measures import text_measures
 from sensorloom.llm.shrinkage import prior_strength, shrunk_rate
-from sensorloom.llm.text import count_matches, host_of, let, whole_text
+from sensorloom.llm.text import WORD, count_matches, host_of, let, one_row_per_id, whole_text
+from sensorloom.llm.wording import telling_words, wording_features
 from sensorloom.sources.scratch import spool
 
 _LEVELS = ("host", "path")
+_EVIDENCE = ("text_probability", "host_prior", "path_prior")
 _REGULARISATION = 1e-3
 _LEAST_RATE = 1e-6
 
 
+class _TextModel(NamedTuple):
+    """The log odds of a row's label being 1, and those of a labelled document sight unseen."""
+
+    log_odds: Column
+    unseen: float
+
+
 def classify_quality(
     documents: DataFrame,
     labels: DataFrame,
     host_column: str = "source",
     path_column: str = "lang",
     max_training_rows: int = 20_000,
+    flag_label: str | None = None,
 ) -> DataFrame:
     """Estimate the chance that each document is good, by hierarchical empirical Bayes.
 
@@ -38,31 +50,34 @@ def classify_quality(
     row per input row: `doc_id`, `host`, `path`, `text_probability`, `host_prior`, `path_prior`,
     `quality_probability` and `kept` (at least one half).
 
-    A text that is null or has no words has probability 0; long texts are measured whole. A null
+    A well-formed text can still be unwanted for what it says. `flag_label` names a further column of
+    `labels` that marks such texts with 1, such as `toxic`. It is learnt from their telling words, on
+    a sample of the same bound, and weighed by site in the same way. That adds `flag_probability` and
+    `flagged` (above one half), and leaves `kept` as it is. A word is learnt only from several
+    marked examples, so each language needs some dozens of them.
+
+    A text that is null or has no words has probabilities 0; long texts are measured whole. A null
     host or path leaves the rate of the level above. Repeated rows each count, and a null `doc_id`
     is scored but never learnt from. Null labels are skipped; without labels of both kinds, texts
     give no evidence. Other columns are ignored, whatever their names. No rows give no rows.
     """
     text = whole_text()
-    described = spool(
-        documents.select(
-            "doc_id",
-            host_of(F.col(host_column)).alias("host"),
-            _first_folder(F.col(path_column)).alias("path"),
-            let(text_measures(text), lambda counts: _features(text, counts)).alias("features"),
-        )
-    )
-    log_odds, labelled_log_odds = _fit(described, labels, max_training_rows)
-    scored = described.select(
-        "doc_id",
-        *_LEVELS,
-        _probability(log_odds).alias("text_probability"),
-        (log_odds - labelled_log_odds).alias("evidence"),
-    )
-    prior = F.least(F.greatest("path_prior", F.lit(_LEAST_RATE)), F.lit(1 - _LEAST_RATE))
-    posterior = _probability(F.col("evidence") + F.log(prior / (1 - prior)))
-    verdict = {"quality_probability": posterior, "kept": posterior >= 0.5}
-    return with_site_priors(scored).withColumns(verdict).drop("evidence")
+    features = {"shape": let(text_measures(text), lambda counts: _shape_features(text, counts))}
+    if flag_label:
+        marks = _known(labels, flag_label)
+        weights = telling_words(_labelled_texts(documents, marks, max_training_rows))
+        features["wording"] = F.when(text.rlike(WORD), wording_features(text, weights))
+    sites = {"host": host_of(F.col(host_column)), "path": _first_folder(F.col(path_column))}
+    rows = spool(documents.select("doc_id", *named(sites | features)))
+
+    verdicts = ["quality_probability", (F.col("quality_probability") >= 0.5).alias("kept")]
+    if flag_label:
+        flag_model = _fit(rows, "wording", marks, max_training_rows)
+        rows = spool(_with_posterior(rows, flag_model, "flag_probability").drop(*_EVIDENCE))
+        verdicts += ["flag_probability", (F.col("flag_probability") > 0.5).alias("flagged")]
+    model = _fit(rows, "shape", _known(labels, "quality"), max_training_rows)
+    judged = _with_posterior(rows, model, "quality_probability")
+    return judged.select("doc_id", *_LEVELS, *_EVIDENCE, *verdicts)
 
 
 def with_site_priors(scored: DataFrame) -> DataFrame:
@@ -90,13 +105,20 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
     return rows
 
 
+def _with_posterior(rows: DataFrame, model: _TextModel, name: str) -> DataFrame:
+    """Add a model's evidence, the site priors that follow from it, and their joint probability."""
+    placed = with_site_priors(rows.withColumn("text_probability", _probability(model.log_odds)))
+    prior = F.least(F.greatest("path_prior", F.lit(_LEAST_RATE)), F.lit(1 - _LEAST_RATE))
+    return placed.withColumn(name, _probability(model.log_odds - model.unseen + F.log(prior / (1 - prior))))
+
+
 def _first_folder(address: Column) -> Column:
     is_url = F.try_parse_url(address, F.lit("HOST")).isNotNull()
     folder = F.regexp_extract(F.try_parse_url(address, F.lit("PATH")), "^/([^/]*)/", 1)
     return F.when(is_url, folder).otherwise(address)
 
 
-def _features(text: Column, counts: Column) -> Column:
+def _shape_features(text: Column, counts: Column) -> Column:
     """An array of numbers that mean the same in any language; null for a text without words."""
     n_words, n_chars, n_lines = counts["n_words"], counts["word_chars"], counts["n_lines"]
     repeated = counts["n_repeat_words"] / n_words
@@ -116,25 +138,37 @@ def _features(text: Column, counts: Column) -> Column:
     return F.when(n_words > 0, features)
 
 
-def _fit(described: DataFrame, labels: DataFrame, max_rows: int) -> tuple[Column, float]:
-    """The log odds of `features` being good, and those of a labelled document sight unseen."""
-    known = labels.select("doc_id", F.col("quality").cast("double").alias("label"))
+def _known(labels: DataFrame, name: str) -> DataFrame:
+    """The distinct pairs of `doc_id` and `label` where the named column is 0 or 1."""
+    pairs = labels.select("doc_id", literal_name(name).cast("double").alias("label"))
+    return pairs.filter(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).distinct()
+
+
+def _labelled_texts(documents: DataFrame, known: DataFrame, max_rows: int) -> DataFrame:
+    """At most `max_rows` texts with their `label`. The ids are drawn first, so no text is sorted."""
+    present = known.join(documents.select("doc_id"), "doc_id", "semi")
+    drawn = spool(present.orderBy(F.xxhash64("doc_id"), "label").limit(max_rows))
+    return one_row_per_id(documents.join(drawn, "doc_id", "semi")).join(drawn, "doc_id")
+
+
+def _fit(rows: DataFrame, features: str, known: DataFrame, max_rows: int) -> _TextModel:
+    """A logistic regression of the `known` labels on an array column, which is null for no text."""
+    values = F.col(features)
     sample = spool(
-        described.dropna(subset="features")
-        .join(known.filter(F.col("label").isin(0, 1)).distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "label", "features")
+        rows.filter(values.isNotNull())
+        .join(known, "doc_id")
+        .orderBy(F.xxhash64("doc_id"), "label", values)
         .limit(max_rows)
-        .select("features", "label")
+        .select(values, "label")
     )
-    good, bad = sample.agg(*[F.count_if(F.col("label") == label) for label in (1, 0)]).first()
-    base = math.log((good + 1) / (bad + 1))
-    features = F.col("features")
-    if not (good and bad):
-        return F.when(features.isNotNull(), base), base
-    vectors = sample.withColumn("features", array_to_vector(features))
+    ones, zeros = sample.agg(*[F.count_if(F.col("label") == label) for label in (1, 0)]).first()
+    unseen = math.log((ones + 1) / (zeros + 1))
+    if not (ones and zeros):
+        return _TextModel(F.when(values.isNotNull(), unseen), unseen)
+    vectors = sample.withColumn("features", array_to_vector(values))
     model = LogisticRegression(regParam=_REGULARISATION, maxIter=50, tol=1e-5).fit(vectors)
-    terms = (features[i] * float(weight) for i, weight in enumerate(model.coefficients))
-    return sum(terms, F.lit(model.intercept)), base
+    terms = (values[i] * float(weight) for i, weight in enumerate(model.coefficients))
+    return _TextModel(sum(terms, F.lit(model.intercept)), unseen)
 
 
 def _probability(log_odds: Column) -> Column:

@@ -110,12 +110,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being good, learnt from the labels that are not held out.
+    """Each document's chances of being good and of being toxic, learnt from the labels that are not held out.
 
     A source stands for a host, and each language within it for a path.
     """
     labels = read_corpus_table(spark, data_dir, "labels").filter(~is_held_out())
-    scores = classify_quality(read_corpus_table(spark, data_dir), labels)
+    scores = classify_quality(read_corpus_table(spark, data_dir), labels, flag_label="toxic")
+    scores = scores.withColumnsRenamed({"flag_probability": "toxic_probability", "flagged": "toxic"})
     return scores.withColumn("held_out", is_held_out())
 
 

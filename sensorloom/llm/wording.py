@@ -1,0 +1,89 @@
+"""Learning which words give a kind of text away, such as the insults in a toxic one."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sensorloom.llm.text import let, whole_text
+from sensorloom.operators.ranking import first_of_each
+from sensorloom.sources.scratch import working_tables
+
+# The learnt words become part of a query plan, so their number and length are bounded.
+MAX_WORDS, MAX_WORD_LENGTH = 1000, 64
+
+_VOTES_PER_EXAMPLE = 3
+# A word that has nothing to do with the label passes for telling with at most this chance.
+_FALSE_ALARM_RATE = 1e-6
+
+
+def telling_words(examples: DataFrame) -> dict[str, float]:
+    """The words that mark those `examples` (`text`, `label`) whose label is 1, with their log odds.
+
+    A word must be too frequent among them for chance, by a likelihood-ratio test. Each example then
+    votes for its few strongest words, so a crowd of near copies cannot fill the list with its own
+    vocabulary. Equal examples count once, null texts have no words, and ties go by the word. Without
+    examples of both kinds no word is telling.
+    """
+    vocabulary = F.array_distinct(_terms(whole_text()))
+    with working_tables(examples.sparkSession) as keep:
+        worded = keep(examples.select("label", vocabulary.alias("words")).distinct())
+        marked, total = worded.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+        if marked in (0, total):
+            return {}
+        uses = worded.withColumn("example", F.xxhash64("words"))
+        uses = uses.select("example", "label", F.explode("words").alias("word"))
+        candidates = uses.filter(F.col("label") == 1).join(keep(_significant(uses, marked / total)), "word")
+        strongest_first = Window.partitionBy("example").orderBy(F.desc("strength"), "word")
+        votes = first_of_each(candidates, strongest_first, _VOTES_PER_EXAMPLE).groupBy("word", "log_odds")
+        chosen = votes.count().orderBy(F.desc("count"), "word").take(MAX_WORDS)
+    return {row.word: row.log_odds for row in chosen}
+
+
+def wording_features(text: Column, log_odds: Mapping[str, float]) -> Column:
+    """An array of how telling a text's words are: in sum, at most, and for the text's length.
+
+    The last matters because a long text holds such a word by accident more easily than a short one.
+    """
+    listed = F.lit(list(log_odds)).cast("array<string>")
+    weight_of = F.map_from_arrays(listed, F.lit(list(log_odds.values())).cast("array<double>"))
+
+    def summarise(weights: Column, n_terms: Column) -> Column:
+        total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+        greatest = F.coalesce(F.array_max(weights), F.lit(0.0))
+        return F.array(F.sqrt(total), greatest, F.sqrt(total / (n_terms + 1)))
+
+    def weigh(terms: Column) -> Column:
+        found = F.transform(F.array_intersect(terms, listed), lambda word: weight_of[word])
+        return let(found, lambda weights: summarise(weights, F.size(terms)))
+
+    return let(_terms(text), weigh)
+
+
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _significant(uses: DataFrame, share: float) -> DataFrame:
+    """The words whose examples are marked far more often than the `share` of all that are."""
+    hits, seen = F.col("hits"), F.col("seen")
+    misses = seen - hits
+
+    def surprise(count: Column, rate: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (seen * rate))).otherwise(0.0)
+
+    return (
+        uses.filter(F.length("word") <= MAX_WORD_LENGTH)
+        .groupBy("word")
+        .agg(F.count_if(F.col("label") == 1).alias("hits"), F.count("*").alias("seen"))
+        .filter(hits > seen * share)
+        .select(
+            "word",
+            (surprise(hits, share) + surprise(misses, 1 - share)).alias("strength"),
+            F.log((hits / share + 1) / (misses / (1 - share) + 1)).alias("log_odds"),
+        )
+        .filter(F.col("strength") >= -math.log(_FALSE_ALARM_RATE))
+    )
