@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.llm.decontamination import find_contamination
+from sensorloom.llm.filter_audit import audit_filters
 from sensorloom.llm.jaccard_join import similar_groups
 from sensorloom.llm.language_model import fit_language_model
 from sensorloom.llm.mixing import cycled_weights, mix_sources
+from sensorloom.llm.packing import pack_pieces
+from sensorloom.llm.pieces import cut_pieces
 from sensorloom.llm.quality_classifier import classify_quality
 from sensorloom.llm.quality_rules import apply_quality_rules
 from sensorloom.llm.secret_scan import GENERIC_RULES, SecretLedger
@@ -24,6 +27,7 @@ from sensorloom.sources.tables import table_path
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 VOCABULARY_FILE = "piece_bpe_32k.model"
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -31,6 +35,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def tokenizer_path(name: str) -> str:
+    """The file of that name in `$TOKENIZER_DIR`."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError(f"Pass a tokenizer's file, or set TOKENIZER_DIR to a folder that holds {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model of the four fifths that are not held out."""
     documents = read_corpus_table(spark, data_dir)
@@ -122,8 +133,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's length in word pieces, by default those of a file in `$TOKENIZER_DIR`."""
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return count_tokens(read_corpus_table(spark, data_dir), read_pieces(vocabulary))
+    pieces = read_pieces(vocabulary or tokenizer_path(VOCABULARY_FILE))
+    return count_tokens(read_corpus_table(spark, data_dir), pieces)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +148,48 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat_ws(",", F.col("leaks.item_id").cast("array<string>")).alias("leaked_items"),
         "n_tokens",
     )
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+judged AS MATERIALIZED (
+    SELECT doc_id, part,
+           concat(if(len(words) < 100, 'A', ''),
+                  if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM split),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x),
+steps AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order, step::INT AS step
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) AS numbers(step)
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5),
+applied AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, filter_order[:step - 1], '') <> failed AS gone
+    FROM judged LEFT JOIN labels USING (doc_id), steps)
+SELECT part, filter_order, step, count(*) FILTER (NOT fails AND NOT gone) AS kept,
+       count(*) FILTER (fails AND NOT gone) AS removed, count(*) FILTER (fails AND gone) AS redundant,
+       count(*) FILTER (failed = letter) AS unique_fails,
+       count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+       count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+       shapley / 120 AS shapley_value, letter AS filter_name
+FROM applied
+GROUP BY part, filter_order, step, letter
+"""
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language, what the five standard filters remove at each step of each of their orders."""
+    return audit_filters(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
+    pieces = cut_pieces(read_corpus_table(spark, data_dir), tokenizer or tokenizer_path(TOKENIZER_FILE))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
