@@ -2,9 +2,11 @@
 
 Every window of `min_words` words picks as its anchor the short run of words in it with the least
 hash (Schleimer et al., "Winnowing", 2003). Equal windows pick equal anchors, so no repeat is missed,
-and neighbouring windows mostly pick the same one, so there are few. A *seed* is one occurrence of an
-anchor together with its *context*, the words of the windows that picked it. Hashes only bring seeds
-together: every match is established on the words themselves.
+and neighbouring windows mostly pick the same one, so there are few. A *seed* pairs an occurrence of
+an anchor with its *leader*, an occurrence in the first document that has the anchor.
+
+Seeds travel as numbers. Those that lie equally far from one *block* of their leader's words form a
+*run*, whose words are cut out once, however many seeds it has, and laid beside that block.
 """
 
 from __future__ import annotations
@@ -14,12 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.batches import RunningHash, Words, lists_by_text, map_batches, split_words
+from sensorloom.functions.columns import once
+from sensorloom.llm.batches import RunningHash, lists_by_text, map_batches, split_words
 from sensorloom.llm.text import (
     SPACE,
     WORD,
@@ -30,37 +33,24 @@ from sensorloom.llm.text import (
     one_row_per_id,
     span,
     whole_text,
+    words,
 )
 from sensorloom.operators.joins import join_summary
 from sensorloom.sources.scratch import Spool, spool, working_tables
 
-_SEED = "anchor long, leads boolean, doc_id long, start int, offset int, context string"
+_LISTED = "n_words int, digest binary, anchors array<long>, positions array<int>"
 _SPANS = "array<struct<start: int, end: int>>"
-
-
-class _Anchors(NamedTuple):
-    """Each anchor's hash and position, and the bounds of its context, over a batch's words."""
-
-    hashes: np.ndarray
-    positions: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
+_BLOCK_WORDS = 64
 
 
 class _Winnowing(NamedTuple):
     min_words: int
     anchor_words: int
 
-    def anchors(self, words: Words) -> _Anchors:
-        windows = words.window_starts(self.min_words)
-        if not len(windows):
-            return _Anchors(windows, windows, windows, windows)
-        runs = RunningHash(words.fingerprints()[words.codes]).windows(self.anchor_words)
-        choices = sliding_window_view(runs, self.min_words - self.anchor_words + 1)
-        picks = windows + choices.argmin(axis=1)[windows]
-        first, last = np.diff(picks, prepend=-1) != 0, np.diff(picks, append=-1) != 0
-        hashes = runs[picks[first]].view(np.int64)
-        return _Anchors(hashes, picks[first], windows[first], windows[last] + self.min_words)
+    def around(self, first: Column, last: Column) -> list[Column]:
+        """The `start` and `end` of all windows that hold an anchor at one of these positions."""
+        start = F.greatest(first - (self.min_words - self.anchor_words), F.lit(0))
+        return [start.alias("start"), (last + self.min_words).alias("end")]
 
 
 def remove_repeats(documents: DataFrame, min_words: int = 13, anchor_words: int = 6) -> DataFrame:
@@ -77,13 +67,17 @@ def remove_repeats(documents: DataFrame, min_words: int = 13, anchor_words: int
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words")
-    texts = one_row_per_id(documents)
+    texts, winnowing = one_row_per_id(documents), _Winnowing(min_words, anchor_words)
     with working_tables(documents.sparkSession) as keep:
-        seeds = keep(_shared_seeds(texts, _Winnowing(min_words, anchor_words), keep))
-        extended = keep(_extend_against_leaders(seeds))
-        matches = _leader_matches(extended, min_words).union(_other_matches(extended, min_words))
-        maximal = merge_spans(F.collect_list("match")).alias("repeats")
-        found = spool(matches.groupBy("doc_id").agg(maximal))
+        listed = keep(map_batches(texts, partial(_list_anchors, winnowing), _LISTED, "doc_id"))
+        copies = spool(_whole_copies(listed.filter(F.col("n_words") >= min_words)))
+        runs = spool(_runs(_seeds(listed.join(copies, "doc_id", "anti"), keep), winnowing))
+
+    # All three joins below are in one plan, and read this one shuffle of the texts.
+    texts = texts.filter(F.col("doc_id").isNotNull()).repartition("doc_id")
+    extended = _extend(_cut_out(texts, runs), _cut_out(texts, _blocks(runs, winnowing)), min_words)
+    matches = _matches(extended, min_words).union(copies)
+    found = matches.groupBy("doc_id").agg(merge_spans(F.collect_list("match")).alias("repeats"))
 
     text, repeats = whole_text(), F.coalesce("repeats", F.array().cast(_SPANS))
     removed = F.aggregate(repeats, F.lit(0), lambda n, repeat: n + repeat["end"] - repeat["start"])
@@ -98,123 +92,124 @@ def remove_repeats(documents: DataFrame, min_words: int = 13, anchor_words: int
     )
 
 
-def _shared_seeds(texts: DataFrame, winnowing: _Winnowing, keep: Spool) -> DataFrame:
-    """The seeds of anchors that several documents have. The other anchors travel as hashes only."""
-    with working_tables(texts.sparkSession) as keep_briefly:
-        listed = map_batches(texts, partial(_list_anchors, winnowing), "anchors array<long>", "doc_id")
-        anchors = keep_briefly(listed).select(
-            "doc_id", F.explode(F.array_distinct("anchors")).alias("anchor")
-        )
-        shared = keep_briefly(
-            anchors.groupBy("anchor")
-            .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n_documents"))
-            .filter(F.col("n_documents") > 1)
-        )
-        by_document = anchors.join(shared, "anchor").groupBy("doc_id")
-        wanted = keep(by_document.agg(F.collect_list(F.struct("anchor", "first_doc")).alias("shared")))
-    return map_batches(texts.join(wanted, "doc_id"), partial(_cut_seeds, winnowing), _SEED)
-
-
 def _list_anchors(winnowing: _Winnowing, batch: pa.RecordBatch) -> dict:
-    words = split_words(batch["text"])
-    anchors = winnowing.anchors(words)
-    return {"anchors": lists_by_text(anchors.hashes, anchors.positions, words)}
-
-
-def _cut_seeds(winnowing: _Winnowing, batch: pa.RecordBatch) -> dict:
-    """The batch's seeds of shared anchors. An anchor's very first seed in the corpus `leads`."""
-    words, shared = split_words(batch["text"]), batch["shared"].flatten()
-    anchors = winnowing.anchors(words)
-    entries = pc.index_in(anchors.hashes, shared.field("anchor")).fill_null(-1).to_numpy()
-    hashes, positions, starts, ends = (column[entries >= 0] for column in anchors)
-    owners = words.bounds.searchsorted(positions, "right") - 1
-    doc_ids = batch["doc_id"].to_numpy()[owners]
-
-    at_home = np.flatnonzero(doc_ids == shared.field("first_doc").to_numpy()[entries[entries >= 0]])
-    leads = np.zeros(len(hashes), bool)
-    leads[at_home[np.unique(hashes[at_home], return_index=True)[1]]] = True
-
-    edges = np.append(0, np.cumsum(ends - starts))
-    members = np.arange(edges[-1]) + np.repeat(starts - edges[:-1], ends - starts)
-    contexts = pa.ListArray.from_arrays(edges, words.distinct.take(words.codes[members]))
+    """Each text's anchors with their positions, and a digest of all its words."""
+    split = split_words(batch["text"])
+    hashes, picks = split.fingerprints()[split.codes], split.window_starts(winnowing.min_words)
+    anchors = RunningHash(hashes).windows(winnowing.anchor_words)
+    if len(picks):
+        choices = sliding_window_view(anchors, winnowing.min_words - winnowing.anchor_words + 1)
+        picks = picks + choices.argmin(axis=1)[picks]
+        picks = picks[np.diff(picks, prepend=-1) != 0]
+    positions = (picks - split.bounds[split.owners[picks]]).astype(np.int32)
     return {
-        "anchor": hashes,
-        "leads": leads,
-        "doc_id": doc_ids,
-        "start": starts - words.bounds[owners],
-        "offset": positions - starts,
-        "context": pc.binary_join(contexts, " "),
+        "n_words": np.diff(split.bounds),
+        "digest": [xxhash.xxh3_128_digest(own) for own in np.split(hashes, split.bounds[1:-1])],
+        "anchors": lists_by_text(anchors[picks].view(np.int64), picks, split),
+        "positions": lists_by_text(positions, picks, split),
     }
 
 
-def _extend_against_leaders(seeds: DataFrame) -> DataFrame:
-    """Join each seed with its anchor's leader only, and extend the match to both sides.
+def _whole_copies(listed: DataFrame) -> DataFrame:
+    """A `match` over all of each document whose words are those of an earlier one. These need no seeds."""
+    firsts = listed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    repeated = join_summary(listed, firsts.filter(F.col("copies") > 1), ["digest"])
+    whole = span(F.lit(0), F.col("n_words")).alias("match")
+    return repeated.filter(F.col("doc_id") > F.col("first")).select("doc_id", whole)
 
-    The match covers the context's words from `low` to `high`. `context` stays, as an array, only
-    where the match leaves some of it unexplained.
-    """
-    leader = F.struct("doc_id", "offset", "context").alias("leader")
-    pairs = seeds.filter(~F.col("leads")).join(seeds.filter("leads").select("anchor", leader), "anchor")
-    offset, other_offset = F.col("offset"), F.col("leader.offset")
-
-    def extend(own: Column, other: Column) -> Column:
-        back = _agreement(_leftward(own, offset), _leftward(other, other_offset))
-        ahead = _agreement(_rightward(own, offset), _rightward(other, other_offset))
-        return _extension(offset - back, offset + ahead, own)
-
-    own, other = F.split("context", " "), F.split("leader.context", " ")
-    identical = (F.col("context") == F.col("leader.context")) & (offset == other_offset)
-    extension = F.when(identical, _extension(F.lit(0), F.size(own), F.lit(None))).otherwise(
-        let(own, lambda a: let(other, lambda b: extend(a, b)))
+
+def _seeds(listed: DataFrame, keep: Spool) -> DataFrame:
+    """Join each occurrence of an anchor that several documents have with its leader only."""
+    placed = F.inline(F.arrays_zip("anchors", "positions")).alias("anchor", "at")
+    anchors = listed.select("doc_id", placed)
+    leaders = anchors.groupBy("anchor").agg(
+        F.min("doc_id").alias("leader"),
+        F.min_by("at", "doc_id").alias("leader_at"),
+        F.max("doc_id").alias("last"),
     )
-    later = (F.col("doc_id") > F.col("leader.doc_id")).alias("later")
-    return pairs.select("doc_id", "start", later, F.inline(F.array(extension)))
+    shared = keep(leaders.filter(F.col("leader") < F.col("last")).drop("last"))
+    leads = (F.col("doc_id") == F.col("leader")) & (F.col("at") == F.col("leader_at"))
+    return anchors.join(shared, "anchor").filter(~leads)
 
 
-def _extension(low: Column, high: Column, context: Column) -> Column:
-    return F.struct(low.alias("low"), high.alias("high"), context.alias("context"))
+def _runs(seeds: DataFrame, winnowing: _Winnowing) -> DataFrame:
+    """The words, from `start` to `end`, around the seeds that lie `shift` words behind a block."""
+    block = F.floor(F.col("leader_at") / _BLOCK_WORDS).cast("int").alias("block")
+    shift = (F.col("at") - F.col("leader_at")).alias("shift")
+    return seeds.groupBy("doc_id", "leader", block, shift).agg(*winnowing.around(F.min("at"), F.max("at")))
 
 
-def _leftward(context: Column, offset: Column) -> Column:
-    return F.reverse(F.slice(context, 1, offset))
+def _blocks(runs: DataFrame, winnowing: _Winnowing) -> DataFrame:
+    """The words of each block that some run points at."""
+    first = F.col("block") * _BLOCK_WORDS
+    wanted = runs.select(F.col("leader").alias("doc_id"), "block").distinct()
+    return wanted.select("*", *winnowing.around(first, first + _BLOCK_WORDS - 1))
 
 
-def _rightward(context: Column, offset: Column) -> Column:
-    return F.slice(context, offset + 1, F.size(context))
+def _cut_out(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Give each stretch of a document its `passage`: its words, joined by spaces."""
+    described = F.struct(*stretches.drop("doc_id").columns)
+    wanted = stretches.groupBy("doc_id").agg(F.collect_list(described).alias("wanted"))
 
+    def with_passage(stretch: Column, own: Column) -> Column:
+        part = F.slice(own, stretch["start"] + 1, stretch["end"] - stretch["start"])
+        return stretch.withField("passage", F.concat_ws(" ", part)).dropFields("end")
 
-def _agreement(first: Column, second: Column) -> Column:
-    """The length of the common prefix of two arrays."""
-    agrees = F.array_append(F.zip_with(first, second, lambda a, b: a.eqNullSafe(b)), False)
-    return F.array_position(agrees, False).cast("int") - 1
+    cut = let(words(whole_text()), lambda own: F.transform("wanted", lambda one: with_passage(one, own)))
+    return texts.join(wanted, "doc_id").select("doc_id", F.inline(cut))
 
 
-def _leader_matches(extended: DataFrame, min_words: int) -> DataFrame:
-    start, low, high = F.col("start"), F.col("low"), F.col("high")
-    long_enough = extended.filter(F.col("later") & (high - low >= min_words))
-    return long_enough.select("doc_id", span(start + low, start + high).alias("match"))
+def _extend(runs: DataFrame, blocks: DataFrame, min_words: int) -> DataFrame:
+    """Extend each run's seeds both ways, up to the nearest words that differ from the leader's.
 
+    Adds the run's words as `own`, and as `agreed` those extensions within it that are long enough.
+    """
+    leaders = blocks.withColumnsRenamed({"doc_id": "leader", "start": "block_start", "passage": "led"})
+    offset = F.col("start") - F.col("shift") - F.col("block_start")
+
+    def differences(other: Column) -> Column:
+        differing = F.transform("own", lambda word, i: F.when(~word.eqNullSafe(F.get(other, i + offset)), i))
+        return F.array_compact(differing)
+
+    def between(breaks: Column) -> Column:
+        before, after = F.array_prepend(breaks, -1), F.array_append(breaks, F.size("own"))
+        return F.zip_with(before, after, lambda low, high: span(low + 1, high))
+
+    extensions = let(let(F.split("led", " "), differences), between)
+    return (
+        runs.join(leaders, ["leader", "block"])
+        .withColumn("own", once(F.split("passage", " ")))
+        .withColumn("agreed", once(F.filter(extensions, lambda one: one["end"] - one["start"] >= min_words)))
+    )
 
-def _other_matches(extended: DataFrame, min_words: int) -> DataFrame:
-    """Matches between seeds in the parts of their contexts that the leader does not have.
 
-    Instead of pairing such seeds, each is extended to `min_words` in every way that is left, and
+def _matches(extended: DataFrame, min_words: int) -> DataFrame:
+    """Each `match` of a run with its leader, or with another run where both differ from the leader.
+
+    Instead of pairing such runs, each is extended to `min_words` in every way that is left, and
     equal extensions meet in an aggregate. All occurrences of such an extension are here, since
-    none of them can have matched the leader.
+    none of them can have matched its anchor's leader.
     """
-    skip = F.col("skip")
-    extensions = (
-        extended.withColumn("skip", F.explode(F.sequence(F.lit(0), F.array_size("context") - min_words)))
-        .filter((skip < F.col("low")) | (skip + min_words > F.col("high")))
-        .select(
-            "doc_id",
-            (F.col("start") + skip).alias("start"),
-            F.concat_ws(" ", F.slice("context", skip + 1, min_words)).alias("words"),
-        )
+    start, agreed, skip = F.col("start"), F.col("agreed"), F.col("skip")
+    with_leader = F.transform(agreed, lambda one: span(start + one["start"], start + one["end"]))
+    led = extended.filter(F.col("doc_id") > F.col("leader")).select("doc_id", F.explode(with_leader))
+
+    def windows_between(end: Column, next_start: Column) -> Column:
+        first = end - min_words + 1
+        return F.when(first < next_start, F.sequence(first, next_start - 1)).otherwise(F.array())
+
+    ends = F.array_prepend(agreed["end"], min_words - 1)
+    starts = F.array_append(agreed["start"], F.size("own") - min_words + 1)
+    others = extended.withColumn("skip", F.explode(F.flatten(F.zip_with(ends, starts, windows_between))))
+    others = others.select(
+        "doc_id",
+        (start + skip).alias("start"),
+        F.unhex(F.md5(F.concat_ws(" ", F.slice("own", skip + 1, min_words)))).alias("digest"),
     )
-    firsts = extensions.groupBy("words").agg(F.min("doc_id").alias("first_doc"))
+    owners = others.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     return (
-        join_summary(extensions, firsts, ["words"])
-        .filter(F.col("doc_id") > F.col("first_doc"))
-        .select("doc_id", span(F.col("start"), F.col("start") + min_words).alias("match"))
+        join_summary(others, owners.filter(F.col("first") < F.col("last")), ["digest"])
+        .filter(F.col("doc_id") > F.col("first"))
+        .select("doc_id", span(start, start + min_words).alias("match"))
+        .union(led)
     )
