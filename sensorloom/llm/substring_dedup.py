@@ -21,8 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.columns import once
-from sensorloom.llm.batches import RunningHash, lists_by_text, map_batches, split_words
+from sensorloom.llm.batches import RunningHash, Words, lists_by_text, map_batches, split_words
 from sensorloom.llm.text import (
     SPACE,
     WORD,
@@ -39,6 +38,8 @@ from sensorloom.operators.joins import join_summary
 from sensorloom.sources.scratch import Spool, spool, working_tables
 
 _LISTED = "n_words int, digest binary, anchors array<long>, positions array<int>"
+_PLACES = ("doc_id", "leader", "start", "offset")
+_EXTENDED = "doc_id long, start int, end int, anchor long, hash long"
 _SPANS = "array<struct<start: int, end: int>>"
 _BLOCK_WORDS = 64
 
@@ -47,6 +48,13 @@ class _Winnowing(NamedTuple):
     min_words: int
     anchor_words: int
 
+    def picks(self, anchors: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Where the anchor of each window lies, given the hash of the short run at every position."""
+        if not len(windows):
+            return windows
+        choices = sliding_window_view(anchors, self.min_words - self.anchor_words + 1)
+        return windows + choices[windows].argmin(axis=1)
+
     def around(self, first: Column, last: Column) -> list[Column]:
         """The `start` and `end` of all windows that hold an anchor at one of these positions."""
         start = F.greatest(first - (self.min_words - self.anchor_words), F.lit(0))
@@ -75,8 +83,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 13, anchor_words: int
 
     # All three joins below are in one plan, and read this one shuffle of the texts.
     texts = texts.filter(F.col("doc_id").isNotNull()).repartition("doc_id")
-    extended = _extend(_cut_out(texts, runs), _cut_out(texts, _blocks(runs, winnowing)), min_words)
-    matches = _matches(extended, min_words).union(copies)
+    blocks = _cut_out(texts, _blocks(runs, winnowing))
+    matches = _matches(_cut_out(texts, runs), blocks, winnowing).union(copies)
     found = matches.groupBy("doc_id").agg(merge_spans(F.collect_list("match")).alias("repeats"))
 
     text, repeats = whole_text(), F.coalesce("repeats", F.array().cast(_SPANS))
@@ -95,12 +103,10 @@ def remove_repeats(documents: DataFrame, min_words: int = 13, anchor_words: int
 def _list_anchors(winnowing: _Winnowing, batch: pa.RecordBatch) -> dict:
     """Each text's anchors with their positions, and a digest of all its words."""
     split = split_words(batch["text"])
-    hashes, picks = split.fingerprints()[split.codes], split.window_starts(winnowing.min_words)
+    hashes = split.fingerprints()[split.codes]
     anchors = RunningHash(hashes).windows(winnowing.anchor_words)
-    if len(picks):
-        choices = sliding_window_view(anchors, winnowing.min_words - winnowing.anchor_words + 1)
-        picks = picks + choices.argmin(axis=1)[picks]
-        picks = picks[np.diff(picks, prepend=-1) != 0]
+    picks = winnowing.picks(anchors, split.window_starts(winnowing.min_words))
+    picks = picks[np.diff(picks, prepend=-1) != 0]
     positions = (picks - split.bounds[split.owners[picks]]).astype(np.int32)
     return {
         "n_words": np.diff(split.bounds),
@@ -159,57 +165,60 @@ def _cut_out(texts: DataFrame, stretches: DataFrame) -> DataFrame:
     return texts.join(wanted, "doc_id").select("doc_id", F.inline(cut))
 
 
-def _extend(runs: DataFrame, blocks: DataFrame, min_words: int) -> DataFrame:
+def _extend(winnowing: _Winnowing, batch: pa.RecordBatch) -> dict:
     """Extend each run's seeds both ways, up to the nearest words that differ from the leader's.
 
-    Adds the run's words as `own`, and as `agreed` those extensions within it that are long enough.
+    Returns the extensions that are long enough, from `start` to `end`. A window that holds a seed but
+    lies in no such extension is returned too, with its own `hash` and that of its `anchor`.
     """
-    leaders = blocks.withColumnsRenamed({"doc_id": "leader", "start": "block_start", "passage": "led"})
-    offset = F.col("start") - F.col("shift") - F.col("block_start")
-
-    def differences(other: Column) -> Column:
-        differing = F.transform("own", lambda word, i: F.when(~word.eqNullSafe(F.get(other, i + offset)), i))
-        return F.array_compact(differing)
-
-    def between(breaks: Column) -> Column:
-        before, after = F.array_prepend(breaks, -1), F.array_append(breaks, F.size("own"))
-        return F.zip_with(before, after, lambda low, high: span(low + 1, high))
-
-    extensions = let(let(F.split("led", " "), differences), between)
-    return (
-        runs.join(leaders, ["leader", "block"])
-        .withColumn("own", once(F.split("passage", " ")))
-        .withColumn("agreed", once(F.filter(extensions, lambda one: one["end"] - one["start"] >= min_words)))
-    )
+    width, n_runs = winnowing.min_words, len(batch)
+    doc_ids, leaders, starts, offsets = (batch[name].to_numpy() for name in _PLACES)
+    both = split_words(pa.concat_arrays([batch["passage"], batch["led"]]))
+    own = Words(both.distinct, both.codes[: both.bounds[n_runs]], both.bounds[: n_runs + 1])
+    runs = own.owners
+    places = np.arange(len(runs)) - own.bounds[runs]
+
+    block_start, block_end = both.bounds[n_runs + runs], both.bounds[n_runs + runs + 1]
+    opposite = block_start + places + offsets[runs]
+    differs = (opposite < block_start) | (opposite >= block_end)
+    differences = np.append(0, np.cumsum(differs | (own.codes != both.codes.take(opposite, mode="clip"))))
+    windows = own.window_starts(width)
+    agrees = differences[windows + width] == differences[windows]
+    matched = windows[agrees & (doc_ids > leaders)[runs[windows]]]
+    first = (np.diff(matched, prepend=-2) > 1) | (places[matched] == 0)
+    lows, highs = matched[first], matched[np.roll(first, -1)]
+
+    hashes = RunningHash(own.fingerprints()[own.codes])
+    anchors = hashes.windows(winnowing.anchor_words)
+    picks = winnowing.picks(anchors, windows[~agrees])
+    is_seed = differences[picks + winnowing.anchor_words] == differences[picks]
+    others, no_hashes = windows[~agrees][is_seed], pa.nulls(len(lows), pa.int64())
+    lows, highs = np.append(lows, others), np.append(highs, others)
+    return {
+        "doc_id": doc_ids[runs[lows]],
+        "start": starts[runs[lows]] + places[lows],
+        "end": starts[runs[lows]] + places[highs] + width,
+        "anchor": pa.concat_arrays([no_hashes, pa.array(anchors[picks[is_seed]].view(np.int64))]),
+        "hash": pa.concat_arrays([no_hashes, pa.array(hashes.windows(width)[others].view(np.int64))]),
+    }
 
 
-def _matches(extended: DataFrame, min_words: int) -> DataFrame:
+def _matches(runs: DataFrame, blocks: DataFrame, winnowing: _Winnowing) -> DataFrame:
     """Each `match` of a run with its leader, or with another run where both differ from the leader.
 
     Instead of pairing such runs, each is extended to `min_words` in every way that is left, and
     equal extensions meet in an aggregate. All occurrences of such an extension are here, since
     none of them can have matched its anchor's leader.
     """
-    start, agreed, skip = F.col("start"), F.col("agreed"), F.col("skip")
-    with_leader = F.transform(agreed, lambda one: span(start + one["start"], start + one["end"]))
-    led = extended.filter(F.col("doc_id") > F.col("leader")).select("doc_id", F.explode(with_leader))
-
-    def windows_between(end: Column, next_start: Column) -> Column:
-        first = end - min_words + 1
-        return F.when(first < next_start, F.sequence(first, next_start - 1)).otherwise(F.array())
-
-    ends = F.array_prepend(agreed["end"], min_words - 1)
-    starts = F.array_append(agreed["start"], F.size("own") - min_words + 1)
-    others = extended.withColumn("skip", F.explode(F.flatten(F.zip_with(ends, starts, windows_between))))
-    others = others.select(
-        "doc_id",
-        (start + skip).alias("start"),
-        F.unhex(F.md5(F.concat_ws(" ", F.slice("own", skip + 1, min_words)))).alias("digest"),
-    )
-    owners = others.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return (
-        join_summary(others, owners.filter(F.col("first") < F.col("last")), ["digest"])
-        .filter(F.col("doc_id") > F.col("first"))
-        .select("doc_id", span(start, start + min_words).alias("match"))
-        .union(led)
+    leaders = blocks.withColumnsRenamed({"doc_id": "leader", "start": "block_start", "passage": "led"})
+    offset = F.col("start") - F.col("shift") - F.col("block_start")
+    aligned = runs.join(leaders, ["leader", "block"]).withColumn("offset", offset)
+    extended = map_batches(aligned.select(*_PLACES, "passage", "led"), partial(_extend, winnowing), _EXTENDED)
+
+    others, key = extended.filter(F.col("hash").isNotNull()), ["anchor", "hash"]
+    owners = others.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    repeated = join_summary(others, owners.filter(F.col("first") < F.col("last")), key)
+    found = repeated.filter(F.col("doc_id") > F.col("first")).unionByName(
+        extended.filter(F.col("hash").isNull()), allowMissingColumns=True
     )
+    return found.select("doc_id", span(F.col("start"), F.col("end")).alias("match"))
