@@ -80,7 +80,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _place(items: DataFrame, capacity: int, evolution: Evolution, keep: Spool) -> DataFrame:
-    """The `sequence_id` and `offset` of each `row` with a `length`. A sequence is named by one of its rows."""
+    """The `sequence_id` and `offset` of each `row` with a `length`. One of its rows names a sequence."""
     n_shards = max(-(-items.count() // evolution.shard_pieces), 1)
     largest_first = F.sort_array(F.collect_list(F.struct("length", "row")), asc=False).alias("items")
     shards = keep(items.groupBy(F.pmod(F.xxhash64("row"), F.lit(n_shards)).alias("shard")).agg(largest_first))

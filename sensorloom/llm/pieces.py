@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -22,9 +21,10 @@ MAX_TOKENIZER_BYTES = 64 * 2**20
 
 _PIECE = "piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")
-# A task encodes this many bytes of text at a time, and remembers words and their ids up to this many.
-_STEP_BYTES, _MEMO_BYTES = 4 * 2**20, 96 * 2**20
-_MEMO_ENTRY_BYTES = 120
+# A worker encodes this many bytes of text at a time, and remembers words and their ids up to this many.
+_STEP_BYTES, _MEMO_BYTES = 4 * 2**20, 64 * 2**20
+_NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.large_binary()}).empty_table()
+_WORDS_PER_CALL, _SEPARATOR = 256, "\x01"
 # Texts on which a tokenizer shows whether white space, or its amount, leaves a trace in the ids.
 _PROBES = ("a b", " it's  A-1\t2\n", "x.\r\n\ny\x0bz\x0c!")
 
@@ -44,50 +44,69 @@ def cut_pieces(
         raise ValueError("A sequence must have room for a token")
     if Path(tokenizer_file).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{tokenizer_file} is too large to broadcast")
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    encoder = documents.sparkSession.sparkContext.broadcast(_Encoder(Path(tokenizer_file).read_text("utf-8")))
     schema = StructType([documents.schema["doc_id"], *StructType.fromDDL(_PIECE)])
-    return documents.select("doc_id", "text").mapInArrow(partial(_cut, definition, capacity, end_id), schema)
+    return documents.select("doc_id", "text").mapInArrow(partial(_cut, encoder, capacity, end_id), schema)
 
 
 class _Encoder:
-    """Encodes each distinct word once where the tokenizer drops white space, and else whole texts."""
+    """Encodes each distinct word once where the tokenizer drops white space, and else whole texts.
+
+    As the value of a broadcast, it keeps the words that it has seen from task to task.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
-        probes = [*_PROBES, *(token["content"] for token in json.loads(definition)["added_tokens"])]
-        self._goes_by_word = self._whole(probes) == [b"".join(self._whole(text.split())) for text in probes]
+        self._memo = _NO_WORDS
+        by_word = [sum(self._ids(text.split()), []) for text in _PROBES]
+        [self._separator] = self._ids([_SEPARATOR])
+        self._goes_by_word = self._ids(_PROBES) == by_word and len(self._separator) == 1
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids."""
         if not self._goes_by_word:
-            return self._whole(texts.fill_null("").to_pylist())
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+            return [np.array(*self._ids([text or ""]), _ID).tobytes() for text in texts.to_pylist()]
         words = split_words(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self._memo]
-        encoded = self._whole(new)
-        self._memo.update(zip(new, encoded))
-        self._memo_bytes += sum(map(len, new + encoded)) + _MEMO_ENTRY_BYTES * len(new)
-        by_word = pa.array(map(self._memo.get, distinct), pa.large_binary()).take(words.codes)
-        by_text = pa.LargeListArray.from_arrays(words.bounds, by_word)
+        by_text = pa.LargeListArray.from_arrays(words.bounds, self._look_up(words.distinct).take(words.codes))
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words."""
+        memo = self._memo if self._memo.nbytes < _MEMO_BYTES else _NO_WORDS
+        places = pc.index_in(memo["word"], words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        learnt = pa.table([words.take(new), self._spell(words.take(new))], schema=_NO_WORDS.schema)
+        self._memo = pa.concat_tables([memo, learnt])
+        ids = pa.concat_arrays(memo["ids"].filter(places.is_valid()).chunks + learnt["ids"].chunks)
+        return ids.take(np.append(known, new).argsort())
+
+    def _spell(self, words: pa.Array) -> pa.Array:
+        """Encode many words in one call, with a separator after each, unless one of them holds that too."""
+        [separator], listed, ids = self._separator, words.to_numpy(zero_copy_only=False).tolist(), []
+        for some in (listed[at : at + _WORDS_PER_CALL] for at in range(0, len(listed), _WORDS_PER_CALL)):
+            joined = np.array(*self._ids([f" {_SEPARATOR} ".join([*some, ""])]))
+            joined[joined == separator] = -1
+            is_clear = np.count_nonzero(joined < 0) == len(some)
+            ids += [joined] if is_clear else [[*own, -1] for own in self._ids(some)]
+        marked = np.concatenate([[-1], *ids])
+        offsets = (np.flatnonzero(marked < 0) - np.arange(len(listed) + 1)) * _ID.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(marked[marked >= 0].astype(_ID))]
+        return pa.Array.from_buffers(pa.large_binary(), len(listed), buffers)
+
+    def _ids(self, texts: Sequence[str]) -> list[list[int]]:
+        """One text to a call, or the library would start threads on cores that Spark has given to others."""
+        return [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
 
 
 def _cut(
-    definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end, width = _Encoder(definition.value), np.array(end_id, _ID).tobytes(), capacity * _ID.itemsize
+    end, width = np.array(end_id, _ID).tobytes(), capacity * _ID.itemsize
     for batch in (step for batch in batches for step in _in_steps(batch)):
-        encoded = [ids + end for ids in encoder.encode(batch["text"])]
+        encoded = [ids + end for ids in encoder.value.encode(batch["text"])]
         cuts = [(row, at) for row, ids in enumerate(encoded) for at in range(0, len(ids), width)]
         pieces, starts = [encoded[row][at : at + width] for row, at in cuts], np.array(cuts)[:, 1]
         yield pa.record_batch(

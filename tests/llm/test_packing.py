@@ -97,7 +97,7 @@ def test_the_remainders_of_many_shards_share_sequences(spark):
 def test_odd_documents_read_back_from_their_sequences(spark, name):
     rng = random.Random(4)
     texts = [*ODD_TEXTS, "a<|endoftext|> b 's ΟΔΟΣ e ́ İ", "a " * 63, "a " * 64, prose(rng, 20_000)]
-    texts += ["".join(rng.choices("aB's \n.1é́ \x85\x1c字", k=40)) for _ in range(100)]
+    texts += ["".join(rng.choices("aB's \n.1é́ \x85\x1c字", k=40)) for _ in range(100)] + ["a \x01 b\x01"]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
     packed = pack_pieces(cut_pieces(documents(spark, rows), queries.tokenizer_path(name), 64), 64)
     sequences = assemble_sequences(packed).collect()
