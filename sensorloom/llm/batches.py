@@ -16,6 +16,10 @@ from pyspark.sql.types import StructType
 # Any odd number with well mixed bits can be the base of a polynomial hash modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
+# In scripts without spaces: what is a token by itself (a character, or a leading vowel with its consonant),
+# and what ends one (a letter with vowel signs or tone marks).
+_UNSPACED = r"(?:[\p{Han}\p{Hiragana}\p{Katakana}]|[เ-ไເ-ໄ]\pL)\pM*"
+_MARKED = r"[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}][\pMะาำະາຳ]+"
 
 
 class Words(NamedTuple):
@@ -56,6 +60,21 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, np.delete(codes, empty), bounds - empty.searchsorted(bounds))
 
 
+def split_tokens(texts: pa.Array) -> Words:
+    """Split texts into lower-cased runs of letters and digits.
+
+    Chinese and Japanese are split into characters, and Thai, Lao, Khmer and Burmese roughly into
+    syllables. Each distinct word is normalised once, and its tokens are put in its place.
+    """
+    words = split_words(texts)
+    pattern = rf"({_UNSPACED})|({_MARKED})|[^\pL\pM\pN]+"
+    parts = split_words(pc.replace_substring_regex(pc.utf8_lower(words.distinct), pattern, r"\2 \1 "))
+    counts = np.diff(parts.bounds)[words.codes]
+    edges = np.append(0, np.cumsum(counts))
+    members = np.arange(edges[-1]) + np.repeat(parts.bounds[words.codes] - edges[:-1], counts)
+    return Words(parts.distinct, parts.codes[members], edges[words.bounds])
+
+
 class RunningHash:
     """Karp-Rabin hashes of a sequence's windows, of any width, from one running sum."""
 

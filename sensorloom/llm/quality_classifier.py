@@ -2,34 +2,20 @@
 
 from __future__ import annotations
 
-import math
-from typing import NamedTuple
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.columns import literal_name, named
-from sensorloom.llm.measures import text_measures
 from sensorloom.llm.shrinkage import prior_strength, shrunk_rate
-from sensorloom.llm.text import WORD, count_matches, host_of, let, one_row_per_id, whole_text
-from sensorloom.llm.wording import telling_words, wording_features
+from sensorloom.llm.text import host_of
+from sensorloom.llm.text_models import fit_flag_model, fit_quality_model, score_texts
 from sensorloom.sources.scratch import spool
 
 _LEVELS = ("host", "path")
 _EVIDENCE = ("text_probability", "host_prior", "path_prior")
-_REGULARISATION = 1e-3
 _LEAST_RATE = 1e-6
 
 
-class _TextModel(NamedTuple):
-    """The log odds of a row's label being 1, and those of a labelled document sight unseen."""
-
-    log_odds: Column
-    unseen: float
-
-
 def classify_quality(
     documents: DataFrame,
     labels: DataFrame,
@@ -40,43 +26,40 @@ def classify_quality(
 ) -> DataFrame:
     """Estimate the chance that each document is good, by hierarchical empirical Bayes.
 
-    A logistic regression on the text's shape is fitted to at most `max_training_rows` of `labels`
-    (`doc_id`, `quality` 0 or 1), drawn by hash. Its scores for all documents are summed by host,
-    and by path within the host. A host's rate is shrunk toward the corpus's and a path's toward its
-    host's, each by a fitted strength. The path's rate is then the prior for the document's own
-    evidence, which is left out of that rate so that it does not count twice.
+    The text's own evidence is a logistic regression on its shape, on the naive Bayes weights of its
+    hashed words, word pairs and character n-grams, and on how familiar the corpus finds those. It is
+    fitted to at most `max_training_rows` of `labels` (`doc_id`, `quality` 0 or 1), drawn by hash.
+
+    The scores of all documents are summed by host, and by path within the host. A host's rate is
+    shrunk toward the corpus's and a path's toward its host's, each by a fitted strength. The path's
+    rate is then the prior for the document's own evidence, which is left out of that rate so that it
+    does not count twice.
 
     Both site columns may name one column of URLs, whose path level is the first folder. Returns a
     row per input row: `doc_id`, `host`, `path`, `text_probability`, `host_prior`, `path_prior`,
     `quality_probability` and `kept` (at least one half).
 
     A well-formed text can still be unwanted for what it says. `flag_label` names a further column of
-    `labels` that marks such texts with 1, such as `toxic`. It is learnt from their telling words, on
-    a sample of the same bound, and weighed by site in the same way. That adds `flag_probability` and
-    `flagged` (above one half), and leaves `kept` as it is. A word is learnt only from several
-    marked examples, so each language needs some dozens of them.
+    `labels` that marks such texts with 1, such as `toxic`. It is learnt on a sample of the same
+    bound, and weighed by site in the same way. That adds `flag_probability` and `flagged` (above one
+    half), and leaves `kept` as it is. Each language needs some dozens of marked examples.
 
     A text that is null or has no words has probabilities 0; long texts are measured whole. A null
     host or path leaves the rate of the level above. Repeated rows each count, and a null `doc_id`
     is scored but never learnt from. Null labels are skipped; without labels of both kinds, texts
     give no evidence. Other columns are ignored, whatever their names. No rows give no rows.
     """
-    text = whole_text()
-    features = {"shape": let(text_measures(text), lambda counts: _shape_features(text, counts))}
+    models = {"quality": fit_quality_model(documents, _known(labels, "quality"), max_training_rows)}
     if flag_label:
-        marks = _known(labels, flag_label)
-        weights = telling_words(_labelled_texts(documents, marks, max_training_rows))
-        features["wording"] = F.when(text.rlike(WORD), wording_features(text, weights))
+        models["flag"] = fit_flag_model(documents, _known(labels, flag_label), max_training_rows)
     sites = {"host": host_of(F.col(host_column)), "path": _first_folder(F.col(path_column))}
-    rows = spool(documents.select("doc_id", *named(sites | features)))
+    rows = spool(score_texts(documents.select("doc_id", *named(sites), "text"), models))
 
     verdicts = ["quality_probability", (F.col("quality_probability") >= 0.5).alias("kept")]
     if flag_label:
-        flag_model = _fit(rows, "wording", marks, max_training_rows)
-        rows = spool(_with_posterior(rows, flag_model, "flag_probability").drop(*_EVIDENCE))
+        rows = spool(_with_posterior(rows, "flag", models["flag"].unseen).drop(*_EVIDENCE))
         verdicts += ["flag_probability", (F.col("flag_probability") > 0.5).alias("flagged")]
-    model = _fit(rows, "shape", _known(labels, "quality"), max_training_rows)
-    judged = _with_posterior(rows, model, "quality_probability")
+    judged = _with_posterior(rows, "quality", models["quality"].unseen)
     return judged.select("doc_id", *_LEVELS, *_EVIDENCE, *verdicts)
 
 
@@ -105,11 +88,12 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
     return rows
 
 
-def _with_posterior(rows: DataFrame, model: _TextModel, name: str) -> DataFrame:
+def _with_posterior(rows: DataFrame, name: str, unseen: float) -> DataFrame:
     """Add a model's evidence, the site priors that follow from it, and their joint probability."""
-    placed = with_site_priors(rows.withColumn("text_probability", _probability(model.log_odds)))
+    odds = F.col(name)
+    placed = with_site_priors(rows.withColumn("text_probability", _probability(odds)))
     prior = F.least(F.greatest("path_prior", F.lit(_LEAST_RATE)), F.lit(1 - _LEAST_RATE))
-    return placed.withColumn(name, _probability(model.log_odds - model.unseen + F.log(prior / (1 - prior))))
+    return placed.withColumn(f"{name}_probability", _probability(odds - unseen + F.log(prior / (1 - prior))))
 
 
 def _first_folder(address: Column) -> Column:
@@ -118,58 +102,11 @@ def _first_folder(address: Column) -> Column:
     return F.when(is_url, folder).otherwise(address)
 
 
-def _shape_features(text: Column, counts: Column) -> Column:
-    """An array of numbers that mean the same in any language; null for a text without words."""
-    n_words, n_chars, n_lines = counts["n_words"], counts["word_chars"], counts["n_lines"]
-    repeated = counts["n_repeat_words"] / n_words
-    features = F.array(
-        F.log(n_words),
-        F.log(n_chars / n_words),
-        F.log(n_words / n_lines),
-        repeated,
-        repeated**4,
-        counts["n_dup_lines"] / n_lines,
-        F.sqrt(counts["n_symbols"] / n_chars),
-        count_matches(text, r"\p{Lu}") / n_chars,
-        count_matches(text, r"\p{Nd}") / n_chars,
-        count_matches(text, "[!?]") / n_chars,
-        count_matches(text, "[.,]") / n_chars,
-    )
-    return F.when(n_words > 0, features)
-
-
 def _known(labels: DataFrame, name: str) -> DataFrame:
     """The distinct pairs of `doc_id` and `label` where the named column is 0 or 1."""
     pairs = labels.select("doc_id", literal_name(name).cast("double").alias("label"))
     return pairs.filter(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).distinct()
 
 
-def _labelled_texts(documents: DataFrame, known: DataFrame, max_rows: int) -> DataFrame:
-    """At most `max_rows` texts with their `label`. The ids are drawn first, so no text is sorted."""
-    present = known.join(documents.select("doc_id"), "doc_id", "semi")
-    drawn = spool(present.orderBy(F.xxhash64("doc_id"), "label").limit(max_rows))
-    return one_row_per_id(documents.join(drawn, "doc_id", "semi")).join(drawn, "doc_id")
-
-
-def _fit(rows: DataFrame, features: str, known: DataFrame, max_rows: int) -> _TextModel:
-    """A logistic regression of the `known` labels on an array column, which is null for no text."""
-    values = F.col(features)
-    sample = spool(
-        rows.filter(values.isNotNull())
-        .join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "label", values)
-        .limit(max_rows)
-        .select(values, "label")
-    )
-    ones, zeros = sample.agg(*[F.count_if(F.col("label") == label) for label in (1, 0)]).first()
-    unseen = math.log((ones + 1) / (zeros + 1))
-    if not (ones and zeros):
-        return _TextModel(F.when(values.isNotNull(), unseen), unseen)
-    vectors = sample.withColumn("features", array_to_vector(values))
-    model = LogisticRegression(regParam=_REGULARISATION, maxIter=50, tol=1e-5).fit(vectors)
-    terms = (values[i] * float(weight) for i, weight in enumerate(model.coefficients))
-    return _TextModel(sum(terms, F.lit(model.intercept)), unseen)
-
-
 def _probability(log_odds: Column) -> Column:
     return F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
