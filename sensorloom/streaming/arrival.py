@@ -11,7 +11,7 @@ from sensorloom.functions.clock import to_utc
 from sensorloom.sources import files
 from sensorloom.sources.dated import READING_DATE, read_dates, reading_extent, with_reading_date
 from sensorloom.sources.landed_lines import Load, classify_lines, split_outcomes, with_origin
-from sensorloom.streaming.runner import paced
+from sensorloom.streaming.runner import file_stream, paced
 
 _STORED = (
     f"file_name string, landed_at timestamp_ntz, body string, reason string, {schemas.STAGED}, "
@@ -26,7 +26,7 @@ def ingest_on_arrival(
 
     Accepted and quarantined lines go through one file sink, so they are committed together.
     """
-    lines = classify_lines(with_origin(spark.readStream.text(folder)))
+    lines = classify_lines(with_origin(file_stream(spark).text(folder)))
     stamped = with_reading_date(lines.withColumn("_ingested_at", to_utc(F.current_timestamp())))
     return (
         paced(stamped.writeStream, every)
@@ -43,7 +43,7 @@ def read_arrivals(spark: SparkSession, root: str) -> Load:
 
 def watch_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Stream the readings that `ingest_on_arrival` commits, to feed the live tables from."""
-    committed = spark.readStream.schema(_STORED).parquet(files.join(root, "rows"))
+    committed = file_stream(spark).schema(_STORED).parquet(files.join(root, "rows"))
     return split_outcomes(committed).accepted
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from sensorloom.cli import main
 from sensorloom.config import AnomalyRules
 from sensorloom.operators.histories import MAX_MACHINE_ROWS
 from sensorloom.streaming.alerts import FaultSessions, LiveAlerts, WarningEscalations
-from sensorloom.streaming.arrival import daily_arrivals, read_arrivals
+from sensorloom.streaming.arrival import daily_arrivals, ingest_on_arrival, read_arrivals, watch_arrivals
 from sensorloom.streaming.resends import FirstCopies
 from sensorloom.streaming.rollups import LiveHourlyMetrics, SiteLoad
 from sensorloom.streaming.runner import follow, watch_readings
@@ -71,6 +72,33 @@ def test_landed_lines_are_loaded_once_and_can_feed_a_live_table(spark, tmp_path,
     assert values(LiveHealth(spark, root).read(), "current_errors") == [2]
 
 
+def backdate(path):
+    month_ago = path.stat().st_mtime - 30 * 86400
+    os.utime(path, (month_ago, month_ago))
+
+
+def test_a_month_old_file_of_lines_is_loaded_after_a_restart(spark, tmp_path, root):
+    landing, arrivals, live = tmp_path / "landing", str(tmp_path / "arrivals"), LiveHourlyMetrics(spark, root)
+    landing.mkdir()
+    for machine in ("new", "backlog", None):
+        if machine:
+            (landing / machine).write_text(json.dumps(reading(machine=machine), default=str))
+        if machine == "backlog":
+            backdate(landing / machine)
+        ingest_on_arrival(spark, str(landing), arrivals).awaitTermination()
+        follow(watch_arrivals(spark, arrivals), live).awaitTermination()
+    assert values(live.read(), "machine_id", "reading_count") == [("backlog", 1), ("new", 1)]
+
+
+def test_a_month_old_parquet_file_is_streamed_after_a_restart(spark, deliver, tmp_path, root):
+    deliver(LiveHourlyMetrics(spark, root), [reading()])
+    table(spark, "raw_telemetry", [reading()] * 10).coalesce(1).write.parquet(str(tmp_path / "backlog"))
+    [backlog] = tmp_path.glob("backlog/part-*")
+    backdate(backlog.rename(tmp_path / "landing" / backlog.name))
+    assert values(deliver(LiveHourlyMetrics(spark, root), [reading()] * 100), "reading_count") == [111]
+    assert values(deliver(LiveHourlyMetrics(spark, root), []), "reading_count") == [111]
+
+
 def test_a_month_old_reading_still_corrects_its_hour(spark, deliver, root):
     live = LiveHourlyMetrics(spark, root)
     deliver(live, [reading(at(0)), reading(at(1)), reading(at(days=29)), reading(None)])
