@@ -8,6 +8,8 @@ from sensorloom.learning import baselines, behaviour, drift, useful_life
 from sensorloom.learning.fault_risk import backtest_fault_risk
 from sensorloom.learning.forecast import backtest_temperature_forecast
 from sensorloom.learning.incident_types import backtest_incident_types
+from sensorloom.learning.wear import backtest_remaining_life
+from sensorloom.operators.staging import stg_telemetry
 from sensorloom.plans.models import Models
 from sensorloom.queries.models import STG_TELEMETRY_SQL, TIMED_READINGS_SQL
 from sensorloom.sources import files
@@ -144,8 +146,27 @@ def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_temperature_forecast(Models(spark, data_dir).stg_telemetry)
 
 
+HOURS_TO_STOP_SQL = """
+WITH days AS (
+    SELECT DISTINCT machine_id, "timestamp"::TIMESTAMP::DATE + INTERVAL 1 DAY AS as_of
+    FROM archive_telemetry WHERE machine_id IS NOT NULL
+    QUALIFY as_of > max(as_of) OVER () - INTERVAL 60 DAYS)
+SELECT days.*, date_diff('microsecond', as_of, min(start_time)) / 3.6e9 AS actual_hours
+FROM days LEFT JOIN archive_incidents AS stops
+    ON stops.machine_id = days.machine_id AND start_time >= as_of AND type IN ('fault', 'maintenance')
+GROUP BY days.machine_id, as_of
+"""
+
+
 def remaining_useful_life(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many hours each machine is likely to run before its next fault or maintenance."""
+    """The hours to each machine's next fault or maintenance on the archive's last 60 days, and estimates."""
+    inputs = Models(spark, data_dir)
+    readings = stg_telemetry(inputs.raw("archive_telemetry"))
+    return backtest_remaining_life(readings, inputs.stg_machines, inputs.raw("archive_incidents"))
+
+
+def short_term_life(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours each machine is likely to run from its latest hour, judged by the last few days."""
     inputs = Models(spark, data_dir)
     return useful_life.remaining_useful_life(
         inputs.stg_telemetry, inputs.stg_machines, inputs.raw("raw_incidents")
