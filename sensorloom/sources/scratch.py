@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
@@ -22,6 +23,7 @@ _WHILE_SPOOLING = {
     # Python steps need a multiple of their batch in memory, outside the executor's heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
 }
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,8 +39,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), label)
+    """A new, empty folder on shared storage that lasts as long as the application or the `scratch_scope`."""
+    return files.make_temporary_folder(spark, _scope.get() or shared_folder(spark), label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, all that this thread spools within it, also inside other functions."""
+    with files.temporary_folder(spark, shared_folder(spark), "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
