@@ -16,7 +16,7 @@ from sensorloom.functions.columns import ColumnOrName, as_column
 # Slot lengths, in minutes.
 MINUTE, QUARTER_HOUR, HOUR, DAY = 1, 15, 60, 1440
 
-_ENDS_IN_OFFSET = r":\d\d(\.\d+)?[+-]\d\d(:?\d\d)?$"
+ENDS_IN_OFFSET = r":\d\d(\.\d+)?[+-]\d\d(:?\d\d)?$"
 
 
 def _origin() -> Column:
@@ -80,7 +80,7 @@ def try_parse_utc(text: ColumnOrName) -> Column:
     return (
         # Cutting off the Z spares a zone lookup, which is half the cost of the cast.
         F.when(text.endswith("Z"), F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
-        .when(text.rlike(_ENDS_IN_OFFSET), to_utc(text.try_cast("timestamp_ltz")))
+        .when(text.rlike(ENDS_IN_OFFSET), to_utc(text.try_cast("timestamp_ltz")))
         .otherwise(text.try_cast("timestamp_ntz"))
     )
 

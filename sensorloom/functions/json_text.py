@@ -14,9 +14,10 @@ FAIL_FAST = {**STRICT_JSON, "mode": "FAILFAST"}
 
 _SEAL = "_seal"
 _FLAT_OBJECT = r"\A\{[^\[{}]*+\}[ \t]*+\z"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-# JSON types by a value's first character, once strings are marked with `s`. The rest are numbers.
-_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
+_ANY_OBJECT = MapType(StringType(), StringType())
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+# JSON types by a value's first character, once strings are marked with `|`. The rest are numbers.
+_JSON_TYPES = {"|": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
 def whole_document(text: str, shape: StructType | MapType | ArrayType, **options: str) -> Column:
@@ -60,21 +61,44 @@ def with_document(
 
 
 def with_members(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the top-level members of the one object in `text`, or null if it is anything else.
+    """Add the `members_of` the one object in `text`, or null if it is anything else."""
+    members = F.when(F.col(name).isNotNull(), members_of(F.col(text)))
+    return with_document(df, text, _ANY_OBJECT, name).withColumn(name, once(members))
 
-    A member is a struct of `field_name`, `json_type` and `value`, which is a string's decoded text
-    or any other value's JSON. Both read alike, so types come from a copy whose strings are marked.
+
+def members_of(text: Column) -> Column:
+    """The top-level members of a well-formed object, as structs of `field_name`, `json_type` and `value`.
+
+    A value is a string's decoded text or any other value's JSON, in which numbers are just as sent.
+    """
+    return _unmarked(F.from_json(_marked(text), _ANY_OBJECT, STRICT_JSON))
+
+
+def members_by_element(text: Column) -> Column:
+    """The `members_of` each object in a well-formed array of objects."""
+    return F.transform(F.from_json(_marked(text), ArrayType(_ANY_OBJECT), STRICT_JSON), _unmarked)
+
+
+def _marked(text: Column) -> Column:
+    """JSON with `"|x"` for each string "x", and `"1.10|"` for each number 1.10.
+
+    The parser would otherwise round numbers, and give no sign of which values were strings.
     """
-    shape = MapType(StringType(), StringType())
-    marked = F.from_json(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), shape, STRICT_JSON)
+    return F.regexp_replace(text, rf'"({_IN_STRING})"|(-?\d[\d.eE+-]*+)', '"$2|$1"')
+
+
+def _unmarked(marked: Column) -> Column:
     types = F.create_map(*[F.lit(part) for pair in _JSON_TYPES.items() for part in pair])
 
-    def describe(member: Column, twin: Column) -> Column:
-        kind = F.when(twin.isNull(), "null").otherwise(F.nvl(types[twin.substr(1, 1)], F.lit("number")))
-        return F.struct(member.key.alias("field_name"), kind.alias("json_type"), member.value.alias("value"))
+    def describe(member: Column) -> Column:
+        value, lead = member.value, F.left(member.value, F.lit(1))
+        kind = F.when(value.isNull(), "null").otherwise(F.nvl(types[lead], F.lit("number")))
+        plain = F.regexp_replace(value, rf'(")\|({_IN_STRING}")|"([^"|]++)\|"|\|\z', "$1$2$3")
+        sent = F.when(lead == "|", F.substr(value, F.lit(2))).otherwise(plain)
+        name = F.substr(member.key, F.lit(2))
+        return F.struct(name.alias("field_name"), kind.alias("json_type"), sent.alias("value"))
 
-    members = F.zip_with(F.map_entries(name), F.map_values(marked), describe)
-    return with_document(df, text, shape, name).withColumn(name, once(members))
+    return F.transform(F.map_entries(marked), describe)
 
 
 def _sealable(record: StructType | MapType) -> StructType | MapType:

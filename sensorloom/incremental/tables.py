@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.operators.staging import stg_telemetry
-from sensorloom.schemas import READING_DATE
+from sensorloom.schemas import BATCH, READING_DATE
 from sensorloom.sources import files
 from sensorloom.sources.dated import date_in_name, folder_of, is_on, read_dates, read_folders
 from sensorloom.sources.tables import replace_partitions, replace_table
@@ -26,7 +26,6 @@ Dates = Collection[date | None]
 # The rows that one batch brought for one reading date.
 Segment = tuple[date | None, str]
 
-BATCH = "batch"
 # Stands for many batches at once. No real batch can have this id.
 COMPACTED = "-compacted"
 

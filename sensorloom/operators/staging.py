@@ -32,9 +32,9 @@ def parse_dates(df: DataFrame, cols: Iterable[str] = REGISTER_DATES) -> DataFram
     return df.withColumns({name: parse_date(name) for name in cols})
 
 
-def stg_telemetry(raw: DataFrame) -> DataFrame:
+def stg_telemetry(raw: DataFrame, *passed_on: str) -> DataFrame:
     """Typed readings with glitched temperatures as null. No row is dropped, not even a repeat."""
-    return null_sentinel(parse_reading_time(raw), "temperature_c").select(*schemas.STAGED_COLUMNS)
+    return null_sentinel(parse_reading_time(raw), "temperature_c").select(*schemas.STAGED_COLUMNS, *passed_on)
 
 
 def stg_machines(raw: DataFrame) -> DataFrame:

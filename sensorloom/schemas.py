@@ -95,3 +95,5 @@ READING_COLUMNS = STAGED_COLUMNS[:-1]
 # When a staged reading was taken.
 TIME = "reading_timestamp"
 READING_DATE = "reading_date"
+# The load that brought a row, in tables that keep a folder for each.
+BATCH = "batch"

@@ -69,13 +69,15 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.unset(key)
 
 
-def in_parallel(action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+def in_parallel(
+    action: Callable[[Item], Result], items: Iterable[Item], at_once: int | None = None
+) -> dict[Item, Result]:
     """Run independent Spark actions side by side, so that small ones use otherwise idle cores.
 
     Waits for all of them, then raises the first failure, if any.
     """
     items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(items), 1)) as pool:
         inherit = inheritable_thread_target(SparkSession.active())
         running = {item: pool.submit(inherit(action), item) for item in items}
     return {item: outcome.result() for item, outcome in running.items()}

@@ -9,8 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# Data files, partition folders, and the markers and leftovers of Spark's commit protocol.
-_SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*}"
+# Data files, partition folders, a stored schema, and the markers and leftovers of Spark's commit protocol.
+_SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_common_metadata,_temporary,__magic*,.*.crc,.spark-staging-*}"
 _DATA = "[!._]*"
 
 
@@ -75,11 +75,23 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _resolve(spark, path)
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(content)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
 
 
 def read_state(spark: SparkSession, path: str) -> dict | None:
@@ -92,9 +104,7 @@ def read_state(spark: SparkSession, path: str) -> dict | None:
 
 def write_state(spark: SparkSession, path: str, state: dict) -> None:
     """Store a few values as a JSON file."""
-    system, location = _resolve(spark, path)
-    with closing(system.create(location)) as stream:
-        stream.write(json.dumps(state).encode())
+    write_bytes(spark, path, json.dumps(state).encode())
 
 
 def modified_at(spark: SparkSession, path: str) -> int | None:
@@ -103,12 +113,18 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
 
 
-def commit_parts(spark: SparkSession, staged: str, table: str) -> None:
-    """Add staged data files to a table. Each is in just one of the two, so this can be repeated."""
-    for name in find(spark, staged, "part-*"):
-        system, source = _resolve(spark, join(staged, name))
-        if not system.rename(source, _resolve(spark, join(table, name))[1]):
-            raise OSError(f"Could not add {name} to {table}")
+def data_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each data file in a folder."""
+    system, location = _resolve(spark, folder)
+    entries = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(_DATA))
+    return [entry.getLen() for entry in entries]
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    system, source = _resolve(spark, path)
+    if exists(spark, target) or not system.rename(source, _resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {path} to {target}")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,40 +1,48 @@
-"""Data checks declared in a YAML file:
+"""Data checks and column descriptions declared in a YAML file:
 
     models:
       - name: stg_telemetry
         columns:
+          - name: temperature_c
+            description: Degrees Celsius
           - name: status
             tests:
               - not_null
               - accepted_values: {values: [running, idle]}
+
+A check that is dropped in silence reports bad data as good. So whatever is not understood is refused:
+unknown or repeated keys, and further documents. Values are taken as written, so `404` and `on` are text.
 """
 
 from __future__ import annotations
 
-import json
+from collections import Counter
+from collections.abc import Iterable
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from sensorloom.operators.quality import AcceptedValues, Check, NotNull, Unique
+from sensorloom.operators.quality import AcceptedValues, Check, NotNull, Suite, Unique
 from sensorloom.sources import files
 
+# Deeper than any suite. Only an alias inside its own anchor gets here.
+_MAX_DEPTH = 12
 
-def read_suite(spark: SparkSession, path: str) -> list[Check]:
-    """The checks that a suite file declares. Raises `ValueError` if it is not a sound suite."""
-    suite = _parse_yaml(spark, files.read_text(spark, path))
-    try:
-        checks = [
-            _check(model["name"], column["name"], test)
-            for model in suite["models"]
-            for column in model["columns"]
-            for test in column["tests"]
-        ]
-    except (KeyError, TypeError) as error:
-        raise ValueError(f"{path} must list named models, their named columns and tests") from error
-    if not checks or len({check.name for check in checks}) < len(checks):
-        raise ValueError(f"{path} must declare at least one check, and none twice")
-    return checks
+
+def read_suite(spark: SparkSession, path: str) -> Suite:
+    """What a suite file declares. Raises `ValueError` if it is not a sound suite."""
+    document = _mapping(_parse_yaml(spark, files.read_text(spark, path)), "The suite", "models", "version")
+    checks, listed = [], {}
+    for model, entry in _by_name(document.get("models"), "model", "description", "columns").items():
+        columns = _by_name(entry.get("columns"), f"column of {model}", "description", "tests")
+        listed[model] = {name: _text(column.get("description")) for name, column in columns.items()}
+        for name, column in columns.items():
+            checks += [_check(model, name, test) for test in _list(column.get("tests"))]
+    if not listed:
+        raise ValueError("The suite lists no model")
+    _require_distinct((check.name for check in checks), "check")
+    return Suite(checks, listed)
 
 
 def _check(model: str, column: str, test: object) -> Check:
@@ -43,15 +51,63 @@ def _check(model: str, column: str, test: object) -> Check:
             return NotNull(f"{model}.{column}.not_null", model, column)
         case "unique":
             return Unique(f"{model}.{column}.unique", model, column)
-        case {"accepted_values": {"values": list(values)}} if None not in values:
+        case {"accepted_values": {"values": list(values), **options}, **others} if not options | others:
+            if not all(isinstance(value, str) for value in values):
+                raise ValueError(f"The accepted values of {model}.{column} must be plain and not null")
             return AcceptedValues(f"{model}.{column}.accepted_values", model, column, values)
     raise ValueError(f"Not a known test of {model}.{column}: {test!r}")
 
 
+def _by_name(entries: object, what: str, *keys: str) -> dict[str, dict]:
+    found = [_mapping(entry, f"A {what}", "name", *keys) for entry in _list(entries)]
+    if not all(names := [_text(entry.get("name")) for entry in found]):
+        raise ValueError(f"A {what} has no name")
+    _require_distinct(names, what)
+    return dict(zip(names, found))
+
+
+def _mapping(value: object, what: str, *keys: str) -> dict:
+    if not isinstance(value, dict):
+        raise ValueError(f"{what} must be a mapping of {', '.join(keys)}")
+    if unknown := sorted(value.keys() - keys, key=str):
+        raise ValueError(f"{what} has unknown keys: {unknown}")
+    return value
+
+
+def _list(value: object) -> list:
+    if not isinstance(value, list | None):
+        raise ValueError(f"Expected a list, not {value!r}")
+    return value or []
+
+
+def _text(value: object) -> str | None:
+    if not isinstance(value, str | None):
+        raise ValueError(f"Expected text, not {value!r}")
+    return value
+
+
+def _require_distinct(names: Iterable[str | None], what: str) -> None:
+    if repeated := [name for name, count in Counter(names).items() if count > 1]:
+        raise ValueError(f"A {what} is given twice: {repeated}")
+
+
 def _parse_yaml(spark: SparkSession, text: str) -> object:
-    """Spark ships a YAML parser, which spares this package a dependency."""
+    """The one document in `text`. Spark ships a YAML parser, which spares this package a dependency."""
     try:
-        tree = spark._jvm.com.fasterxml.jackson.dataformat.yaml.YAMLMapper().readTree(text)
+        root = spark._jvm.org.yaml.snakeyaml.Yaml().compose(spark._jvm.java.io.StringReader(text))
     except Py4JJavaError as error:
         raise ValueError(f"Not valid YAML: {error.java_exception.getMessage()}") from None
-    return json.loads(tree.toString() or "null")
+    return None if root is None else _plain(root, 0)
+
+
+def _plain(node: JavaObject, depth: int) -> object:
+    if depth > _MAX_DEPTH:
+        raise ValueError("The suite is nested too deeply")
+    match node.getNodeId().toString():
+        case "scalar":
+            return None if node.getTag().getValue().endswith(":null") else node.getValue()
+        case "sequence":
+            return [_plain(item, depth + 1) for item in node.getValue()]
+    keys = [_text(_plain(pair.getKeyNode(), depth + 1)) for pair in node.getValue()]
+    _require_distinct(keys, "key")
+    return {key: _plain(pair.getValueNode(), depth + 1) for key, pair in zip(keys, node.getValue())}

@@ -17,7 +17,9 @@ from sensorloom.sources import files
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan `<data_dir>/<name>.parquet` with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    rows = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    # Readings that take landed files have a folder per date and batch, which are not among their columns.
+    return rows.drop(schemas.READING_DATE, schemas.BATCH)
 
 
 def table_path(folder: str, name: str) -> str:

@@ -332,14 +332,14 @@ def test_landed_files_bring_the_marts_to_what_a_rebuild_would_give(spark, tmp_pa
     assert land(500, 900) == 1
     assert_current(900)
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        patch.setattr(landed, "store_mart", None)
+        patch.setattr(landed, "replace_dates", None)
         land(900, 1000)
     land(1000, 1000)
     assert_current(1000)
 
-    history = set(tmp_path.glob("landed/readings/*/*/part-*"))
+    history = set(tmp_path.glob("raw_telemetry.parquet/*/*/part-*"))
     land(1000, len(rows))
-    assert history < set(tmp_path.glob("landed/readings/*/*/part-*"))
+    assert history < set(tmp_path.glob("raw_telemetry.parquet/*/*/part-*"))
     landed.apply_landed_files(spark, str(landing), target)
     assert_current(len(rows))
     assert spark.table("mart_hourly_dashboard").count() == View(spark, target).hourly.count()
@@ -347,6 +347,6 @@ def test_landed_files_bring_the_marts_to_what_a_rebuild_would_give(spark, tmp_pa
     assert feed.quarantined().count() == feed.read().select("file_name").distinct().count() == 4
 
     main(["compact", "landed", "--target", target], spark)
-    assert {folder.name for folder in tmp_path.glob("landed/readings/*/batch=*")} == {"batch=-compacted"}
+    assert {folder.name for folder in tmp_path.glob("raw_*.parquet/*/batch=*")} == {"batch=-compacted"}
     land(0, 50)
     assert_current(len(rows) + 50)
