@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.config import AnomalyRules, HealthThresholds
+from sensorloom.incremental.tables import BatchLog
 from sensorloom.operators import anomalies, health, hourly, staging
 from sensorloom.operators.histories import peak_of
+from sensorloom.plans.live_views import publish_live_views
 from sensorloom.session import in_parallel
 from sensorloom.sources import files
 from sensorloom.sources.scratch import checkpoint
@@ -94,13 +96,14 @@ def store_mart(mart: DataFrame, name: str, warehouse: str) -> DataFrame:
 
 
 def build_models(models: Models, warehouse: str) -> dict[str, DataFrame]:
-    """Publish the four views and rebuild the three marts; return all seven as read by name."""
+    """Publish the four views and rebuild the three marts; return all seven as they are now."""
     _require_tables(models.spark, models.data_dir, _INPUTS)
     from_rollup = ("mart_hourly_dashboard", "mart_equipment_health")
     marts = {name: _clustered(getattr(models, name)) for name in (*from_rollup, "mart_anomaly_events")}
-    views = {name: materialize(getattr(models, name), name, "view") for name in VIEWS}
-    tables = in_parallel(lambda name: materialize(marts[name], name, "table", warehouse), MARTS)
-    return views | tables
+    steps = {name: partial(materialize, marts[name], name, "table", warehouse) for name in MARTS}
+    steps["views"] = partial(publish_live_views, models.spark, models.data_dir, VIEWS, models.rules)
+    built = in_parallel(lambda step: steps[step](), steps)
+    return {name: built[name] if name in MARTS else getattr(models, name) for name in MODELS}
 
 
 def stored_models(
@@ -110,22 +113,21 @@ def stored_models(
     names = list(names)
     if unknown := set(names).difference(MODELS):
         raise ValueError(f"No such models: {sorted(unknown)}")
-    _require_tables(spark, warehouse, [*_INPUTS, *(name for name in names if name in MARTS)])
+    _require_tables(spark, warehouse, [*_INPUTS, *(name for name in MARTS if name in names)])
     models = Models(spark, warehouse, rules)
     return {
         name: read_mart(spark, name, warehouse) if name in MARTS else getattr(models, name) for name in names
     }
 
 
-def open_warehouse(
-    spark: SparkSession, warehouse: str, rules: AnomalyRules = AnomalyRules()
-) -> dict[str, DataFrame]:
+def open_warehouse(spark: SparkSession, warehouse: str, rules: AnomalyRules = AnomalyRules()) -> None:
     """Make all seven models of a built warehouse readable by name in this session, in SQL too.
 
-    Nothing is written. The names read the files that are there now; open again after a change.
+    Nothing is written. Each query by name sees all that any job has finished writing, so a session
+    opens a warehouse only once. A DataFrame that is kept from an earlier query does not follow.
     """
-    models = stored_models(spark, warehouse, rules=rules)
-    return {name: materialize(model, name, "view") for name, model in models.items()}
+    _require_tables(spark, warehouse, [*_INPUTS, *MARTS])
+    publish_live_views(spark, warehouse, MODELS, rules)
 
 
 def model_profile(spark: SparkSession) -> DataFrame:
@@ -166,6 +168,8 @@ def _require_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> N
     for name in names:
         if not files.has_data(spark, table_path(folder, name)):
             raise FileNotFoundError(f"{name} is not loaded in {folder}")
+        if BatchLog(spark, table_path(folder, name), "").staged_dates():
+            raise RuntimeError(f"The compaction of {name} in {folder} was stopped; run it again")
 
 
 def _clustered(mart: DataFrame) -> DataFrame:
