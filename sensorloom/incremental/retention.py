@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom import schemas
+from sensorloom.functions.clock import format_utc
 from sensorloom.functions.columns import named
+from sensorloom.incremental.compaction import TARGET_FILE_BYTES, Compactor
 from sensorloom.incremental.tables import BATCH, BatchLog, BatchTable, Segment
 from sensorloom.operators.hourly import TOTALS_SCHEMA, combine_totals, metrics_from_totals, reading_totals
+from sensorloom.operators.joins import join_null_safe
 from sensorloom.schemas import READING_DATE
 from sensorloom.sources import files
 from sensorloom.sources.dated import with_reading_date
@@ -37,16 +43,51 @@ class ReadingStore(BatchTable):
         super().__init__(spark, root)
         self._detail = BatchLog(spark, self.folder("readings"), schemas.STAGED)
         self._summary = BatchLog(spark, self.folder("summary"), f"machine_id string, {TOTALS_SCHEMA}")
+        self._compactor = Compactor(self._detail, self.folder("merges"))
+
+    def backfill(self, readings: DataFrame) -> None:
+        """Apply staged readings as one batch per UTC hour of `_ingested_at`, all in one job.
+
+        Hours that were applied before are skipped, so pass only hours whose loads are complete.
+        """
+        loads = with_reading_date(readings).withColumn(BATCH, F.left(format_utc("_ingested_at"), F.lit(13)))
+        due = [hour for (hour,) in loads.select(BATCH).distinct().collect() if not self.has_applied(hour)]
+        if None in due:
+            raise ValueError("Every reading needs the time of its load")
+        batches = loads.filter(F.col(BATCH).isin(due)).hint("rebalance", READING_DATE, BATCH)
+        replace_partitions(batches, self._detail.path, READING_DATE, BATCH)
+        for hour in due:
+            self._record(hour)
 
     def read(self) -> DataFrame:
         """The readings that have not expired."""
         return self._detail.read_segments(self._live()).drop(BATCH)
 
+    def file_sizes(self) -> dict[date | None, list[int]]:
+        """For each date, the bytes of the data files that `read` uses."""
+        sizes = defaultdict(list)
+        for (day, _), own in self._compactor.file_sizes(self._live()).items():
+            sizes[day] += own
+        return dict(sizes)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge small files into ones of about this size, leaving dates that are compact untouched."""
+        self._compactor.compact(self._live(), target_bytes)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of readings that have expired, or have been merged into others.
+
+        Nothing reads them any more. It is left to the caller, or the storage's own lifecycle rules, to
+        archive or erase them, in any order, once no query that began earlier is still running.
+        """
+        replaced = {(day, old) for day, merges in self._compactor.merges().items() for old in merges.replaced}
+        unused = replaced.union(self._summary.segments(_EXPIRED)).intersection(self._detail.segments())
+        return sorted(map(self._detail.folder, unused))
+
     def expire(self, keep_days: int = 30) -> list[str]:
         """Summarise all but the `keep_days` dates up to the latest one. Untimed readings stay.
 
-        Returns the folders of expired readings. Nothing reads them any more, and it is left to the
-        caller or the storage's own lifecycle rules to archive or erase them.
+        Returns the `unused_folders`, among which are now those of the expired readings.
         """
         if keep_days < 1:
             raise ValueError("At least one day has to be kept")
@@ -57,8 +98,7 @@ class ReadingStore(BatchTable):
             replace_partitions(totals, self._summary.path, READING_DATE, BATCH)
             for segment in due:
                 files.touch(self.spark, files.join(self._summary.folder(segment), _EXPIRED))
-        expired = set(self._detail.segments()).intersection(self._summary.segments(_EXPIRED))
-        return sorted(map(self._detail.folder, expired))
+        return self.unused_folders()
 
     def daily_history(self) -> DataFrame:
         """Each machine's figures for every date, with the `tier` that they come from."""
@@ -74,8 +114,31 @@ class ReadingStore(BatchTable):
 
     def _live(self) -> set[Segment]:
         stored = set(self._detail.segments()).difference(self._summary.segments(_EXPIRED))
-        applied = set(filter(self.has_applied, {batch for _, batch in stored}))
-        return {segment for segment in stored if segment[1] in applied}
+        merged = set()
+        for day, merges in self._compactor.merges().items():
+            stored.difference_update((day, batch) for batch in merges.replaced)
+            merged.update((day, batch) for batch in merges.made)
+        applied = set(filter(self.has_applied, {batch for _, batch in stored - merged}))
+        return {segment for segment in stored if segment[1] in applied or segment in merged}
+
+
+def compaction_report(store: ReadingStore, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact a store, and say for each date what it holds and how many files it had and has."""
+    before = store.file_sizes()
+    store.compact(target_bytes)
+    sizes = [(day, len(before[day]), len(own), sum(own)) for day, own in store.file_sizes().items()]
+    shape = f"{READING_DATE} date, files_before long, files_after long, bytes_after long"
+    machines = store.read().groupBy(READING_DATE, "machine_id", "_ingested_at").agg(
+        F.count("*").alias("rows"),
+        sum(F.count_if(F.col(name).isNull()) for name in schemas.STAGED_COLUMNS).alias("nulls"),
+    )
+    contents = machines.groupBy(READING_DATE).agg(
+        F.sum("rows").alias("reading_count"),
+        F.count_distinct("machine_id").alias("machine_count"),
+        F.count_distinct("_ingested_at").alias("load_count"),
+        F.sum("nulls").alias("null_cells"),
+    )
+    return join_null_safe(contents, store.spark.createDataFrame(sizes, shape), [READING_DATE], "inner")
 
 
 def _daily_totals(readings: DataFrame, *keys: str) -> DataFrame:

@@ -10,7 +10,7 @@ from sensorloom import schemas
 from sensorloom.incremental.batches import catch_up
 from sensorloom.incremental.readings import CorrectedReadings
 from sensorloom.incremental.register import upsert_register
-from sensorloom.incremental.retention import ReadingStore
+from sensorloom.incremental.retention import ReadingStore, compaction_report
 from sensorloom.plans.ingest import ingest_lines, load_report
 from sensorloom.plans.models import Models, store_mart
 from sensorloom.queries.models import STG_TELEMETRY_SQL
@@ -258,3 +258,24 @@ def expire_old_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         store.expire()
     store.expire()
     return store.daily_history()
+
+
+DATE_CONTENTS_SQL = f"""
+SELECT reading_timestamp::DATE AS reading_date, count(*) AS reading_count,
+       count(DISTINCT machine_id) AS machine_count, count(DISTINCT _ingested_at) AS load_count,
+       {" + ".join(f"count(*) - count({name})" for name in schemas.STAGED_COLUMNS)} AS null_cells
+FROM ({STG_TELEMETRY_SQL})
+GROUP BY ALL
+"""
+
+
+def compact_reading_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the readings as hourly loads leave them, merge their files, and report on each date.
+
+    `DATE_CONTENTS_SQL` states all but the figures on files. A second compaction finds nothing to do.
+    """
+    store = ReadingStore(spark, scratch_folder(spark, "store"))
+    store.backfill(Models(spark, data_dir).stg_telemetry)
+    report = compaction_report(store)
+    store.compact()
+    return report
