@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorloom import queries
 from sensorloom.incremental.alerts import AlertFeed
 from sensorloom.incremental.batches import catch_up
+from sensorloom.incremental.compaction import TARGET_FILE_BYTES
 from sensorloom.incremental.hourly import HourlyRollup
 from sensorloom.incremental.readings import CorrectedReadings
 from sensorloom.incremental.register import upsert_register
-from sensorloom.incremental.retention import ReadingStore
-from sensorloom.operators.quality import DEFAULT_SUITE, Check
-from sensorloom.plans.ingest import ingest
+from sensorloom.incremental.retention import ReadingStore, compaction_report
+from sensorloom.operators.quality import Suite
+from sensorloom.plans.catalogue import profile_warehouse
+from sensorloom.plans.ingest import ingest, stored_fields
 from sensorloom.plans.landed import LandedFiles, apply_landed_files
 from sensorloom.plans.models import Models, build_models, open_warehouse
 from sensorloom.plans.panels import PANELS, View
@@ -87,7 +89,8 @@ def ready_made_queries() -> dict[str, Query]:
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Load, build and check a warehouse."""
-    result = refresh(spark, args.root, args.warehouse, suite=_suite(spark, args))
+    suite = _suite(spark, args)
+    result = refresh(spark, args.root, args.warehouse, suite=suite, keep_extra_fields=args.keep_extra_fields)
     _show(result.summary(), args)
     return 0 if result.succeeded else 1
 
@@ -111,7 +114,18 @@ def _check(spark: SparkSession, args: Namespace) -> int:
 
 def _apply(spark: SparkSession, args: Namespace) -> int:
     """Carry newly landed reading files through a built warehouse, and check it."""
-    return _report(apply_landed_files(spark, args.landing, args.warehouse), args)
+    checks = apply_landed_files(spark, args.landing, args.warehouse, keep_extra_fields=args.keep_extra_fields)
+    return _report(checks, args)
+
+
+def _profile(spark: SparkSession, args: Namespace) -> None:
+    """List every column of a warehouse's models with its description, checks and values."""
+    _deliver(profile_warehouse(spark, args.warehouse, _suite(spark, args)), args)
+
+
+def _fields(spark: SparkSession, args: Namespace) -> None:
+    """List every field that a warehouse's raw tables hold, declared or not."""
+    _deliver(stored_fields(spark, args.warehouse), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -157,6 +171,17 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     COMPACTED_TABLES[args.name](spark, args.target).compact()
 
 
+def _compact_store(spark: SparkSession, args: Namespace) -> None:
+    """Merge a store's small files, and list the folders that it no longer needs."""
+    store = ReadingStore(spark, args.target)
+    if args.output:
+        _deliver(compaction_report(store, args.file_bytes), args)
+    else:
+        store.compact(args.file_bytes)
+    for folder in store.unused_folders():
+        print(folder)
+
+
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Summarise a store's old readings, and list the folders that it no longer needs."""
     for folder in ReadingStore(spark, args.target).expire(args.keep_days):
@@ -185,8 +210,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     follow(readings, table, args.every).awaitTermination()
 
 
-def _suite(spark: SparkSession, args: Namespace) -> Sequence[Check]:
-    return read_suite(spark, args.suite) if args.suite else DEFAULT_SUITE
+def _suite(spark: SparkSession, args: Namespace) -> Suite:
+    return read_suite(spark, args.suite) if args.suite else Suite()
 
 
 def _report(checks: CheckRun, args: Namespace) -> int:
@@ -212,9 +237,10 @@ _OPTIONS = {
     "landing": dict(required=True, help="the folder in which files arrive"),
     "target": dict(required=True, help="the folder to write to"),
     "output": dict(help="store the whole result here as Parquet instead of printing it"),
-    "suite": dict(help="a YAML file of checks to run instead of the standard six"),
+    "suite": dict(help="a YAML file of checks and descriptions, instead of the standard six checks"),
     "keep-extra-fields": dict(action="store_true", help="store undeclared fields; quarantine bad lines"),
     "keep-days": dict(type=int, default=30, help="how many dates stay in full detail"),
+    "file-bytes": dict(type=int, default=TARGET_FILE_BYTES, help="the size that files should have"),
     "mirror": dict(action="append", default=[], help="a further root to copy to; may be repeated"),
     "every": dict(help="keep running at this interval, such as '15 minutes'"),
     "through": dict(type=date.fromisoformat, required=True, help="the last complete load date"),
@@ -238,11 +264,13 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
-    add("refresh", _refresh, "root", "warehouse", "suite")
+    add("refresh", _refresh, "root", "warehouse", "suite", "keep-extra-fields")
     add("ingest", _ingest, "root", "warehouse", "keep-extra-fields")
     add("build", _build, "warehouse")
     add("check", _check, "warehouse", "suite")
-    add("apply", _apply, "landing", "warehouse")
+    add("apply", _apply, "landing", "warehouse", "keep-extra-fields")
+    add("profile", _profile, "warehouse", "suite", "output")
+    add("fields", _fields, "warehouse", "output")
     add("sql", _sql, "warehouse", "output").add_argument("statement")
     filters = ("machine", "site", "temp-line", "vibration-line")
     add("panel", _panel, "warehouse", *filters, "output").add_argument("name", choices=PANELS)
@@ -254,6 +282,7 @@ def _parser() -> ArgumentParser:
     merge = add("merge", _merge, "data-dir", "target", "through")
     merge.add_argument("name", choices=MERGED_TABLES)
     add("compact", _compact, "target").add_argument("name", choices=COMPACTED_TABLES)
+    add("compact-store", _compact_store, "target", "file-bytes", "output")
     add("expire", _expire, "target", "keep-days")
     add("watch", _watch, "landing", "target", "every")
 

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorloom.analysis import audits
 from sensorloom.config import HEALTH_GRADES, READING_STATUSES
 from sensorloom.operators import health, quality
-from sensorloom.plans.models import Models
+from sensorloom.plans.catalogue import profile_columns
+from sensorloom.plans.models import MODELS, Models
 from sensorloom.queries.models import (
+    ANOMALIES_SQL,
     ANOMALY_EVENTS_SQL,
     EQUIPMENT_HEALTH_SQL,
+    HOURLY_DASHBOARD_SQL,
+    HOURLY_METRICS_SQL,
     READINGS_BY_HOUR_SQL,
     STG_MACHINES_SQL,
     STG_TELEMETRY_SQL,
@@ -21,6 +25,7 @@ from sensorloom.queries.models import (
 from sensorloom.sources.scratch import checkpoint
 from sensorloom.sources.suites import read_suite
 
+STANDARD_SUITE = Path(__file__).resolve().with_name("standard_suite.yml")
 STRICT_SUITE = Path(__file__).resolve().with_name("strict_suite.yml")
 
 NULL_KEYS_SQL = f"""
@@ -149,8 +154,45 @@ FROM tallies GROUP BY ALL
 def run_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checks that `strict_suite.yml` declares, with each one's failures and failing rows."""
     suite, inputs = read_suite(spark, STRICT_SUITE.as_uri()), Models(spark, data_dir)
-    relations = {name: getattr(inputs, name) for name in sorted({c.table for c in suite}, reverse=True)}
-    return quality.run_checks(relations, suite).drop("check_name")
+    relations = {name: getattr(inputs, name) for name in reversed(MODELS) if name in suite.models}
+    return suite.run(relations).drop("check_name")
+
+
+_AS_NUMBER = "if(typeof(COLUMNS(*)) SIMILAR TO 'DOUBLE|.*INT.*', COLUMNS(*)::VARCHAR, NULL)::DOUBLE"
+_AS_TIME = "if(typeof(COLUMNS(*)) IN ('DATE', 'TIMESTAMP'), COLUMNS(*)::VARCHAR, NULL)::TIMESTAMP"
+
+COLUMN_PROFILES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS model_name, column_name, unnest(figures)
+    FROM (UNPIVOT (
+        SELECT {{'row_count': count(*), 'null_count': count(*) - count(COLUMNS(*)),
+                 'distinct_count': if(typeof(min(COLUMNS(*))) = 'DOUBLE', NULL, count(DISTINCT COLUMNS(*))),
+                 'min_number': min({_AS_NUMBER}), 'max_number': max({_AS_NUMBER}),
+                 'mean_number': avg({_AS_NUMBER}), 'min_time': min({_AS_TIME}), 'max_time': max({_AS_TIME})}}
+        FROM ({rows}))
+        ON COLUMNS(*) INTO NAME column_name VALUE figures)
+    """
+    for name, rows in {
+        "stg_telemetry": STG_TELEMETRY_SQL,
+        "stg_machines": STG_MACHINES_SQL,
+        "int_hourly_metrics": HOURLY_METRICS_SQL,
+        "int_anomaly_detection": ANOMALIES_SQL,
+        "mart_anomaly_events": ANOMALY_EVENTS_SQL,
+        "mart_hourly_dashboard": HOURLY_DASHBOARD_SQL,
+        "mart_equipment_health": EQUIPMENT_HEALTH_SQL,
+    }.items()
+)
+
+
+def profile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the seven models, with what `standard_suite.yml` says of it and what it holds.
+
+    `COLUMN_PROFILES_SQL` states the figures, with an exact count in place of the estimate.
+    """
+    inputs = Models(spark, data_dir)
+    models = {name: getattr(inputs, name) for name in reversed(MODELS)}
+    suite = read_suite(spark, STANDARD_SUITE.as_uri())
+    return profile_columns(models | {"int_hourly_metrics": inputs.shared_rollup}, suite)
 
 
 REGISTER_FINDINGS_SQL = f"""

@@ -138,8 +138,11 @@ OPEN_ENDED = {
     learning.incident_type_classifier,
     learning.operating_modes,
     learning.remaining_useful_life,
+    learning.short_term_life,
     learning.temperature_change_points,
     learning.temperature_forecast,
+    quality.profile_warehouse,
+    storage.compact_reading_store,
     storage.ingest_extra_fields,
     storage.sample_record,
 }
