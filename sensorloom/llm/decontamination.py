@@ -6,16 +6,16 @@ Matching" (1993).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.batches import RunningHash, Words, lists_by_text, map_batches, split_words
+from sensorloom.llm.batches import RunningHash, lists_by_text, map_batches, split_tokens
 from sensorloom.llm.text import covered_length, let
 from sensorloom.operators.joins import join_summary
 from sensorloom.sources.scratch import spool, working_tables
@@ -30,7 +30,7 @@ def find_contamination(
 ) -> DataFrame:
     """Find the `benchmark` items (`item_id`, `text`) that each document largely contains.
 
-    Tokens are lower-cased runs of letters and digits. Documents meet items on seeds, which are
+    Texts are compared by their `split_tokens`. Documents meet items on seeds, which are
     shared runs of `min_tile` tokens. A pair whose seeds could cover enough is tiled: the longest
     common run of unmarked tokens is marked, again and again, down to `min_tile`. The item has
     leaked if tiles cover at least `min_percent` of its tokens, in any order. No text is shuffled.
@@ -38,7 +38,10 @@ def find_contamination(
     Returns a row per input row: `doc_id`, `n_tokens`, `contaminated`, and `leaks`, an array of
     (`item_id`, `coverage`, `tiles`). A tile is (`item_start`, `start`, `length`) in tokens.
 
-    Null and empty texts are clean, and items shorter than `min_tile` match nothing. Long texts
+    An item shorter than `min_tile` is one seed and one tile. It has leaked wherever it stands whole,
+    so an item that is just an everyday phrase condemns every document that uses the phrase.
+
+    Null and empty texts are clean, and items without a letter or digit match nothing. Long texts
     are searched whole. Of equally long runs, the first in the item wins, then the first in the
     document. Repeated rows and null ids are passed on, on both sides. Other columns are ignored,
     whatever their names. No documents give no rows; without items all are clean.
@@ -54,9 +57,10 @@ def find_contamination(
         needed = F.ceil(F.size("item_tokens") * (F.lit(min_percent).cast("long")) / 100)
         items = keep(items.withColumns({"item": F.monotonically_increasing_id(), "needed": needed}))
         seed_filter = spark.sparkContext.broadcast(_seed_filter(items))
+        [widths] = items.agg(F.collect_set(F.least(F.size("item_tokens"), F.lit(min_tile)))).first()
         scanned = map_batches(
             documents.select("doc_id", "text"),
-            partial(_scan_documents, min_tile, seed_filter),
+            partial(_scan_documents, sorted({min_tile, *widths} - {0}), seed_filter),
             "n_tokens long, seeds array<long>, tokens array<long>, positions array<int>",
             "doc_id",
         )
@@ -130,24 +134,17 @@ def _free_windows(free: np.ndarray, positions: np.ndarray, length: int) -> np.nd
     return firsts[positions[lasts] - positions[firsts] == length - 1]
 
 
-def _split_tokens(texts: pa.Array) -> Words:
-    """Normalise each distinct word once, and put its tokens in its place."""
-    words = split_words(texts)
-    spaced = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+", " ")
-    parts = split_words(spaced)
-    counts = np.diff(parts.bounds)[words.codes]
-    edges = np.append(0, np.cumsum(counts))
-    members = np.arange(edges[-1]) + np.repeat(parts.bounds[words.codes] - edges[:-1], counts)
-    return Words(parts.distinct, parts.codes[members], edges[words.bounds])
-
-
 def _read_items(min_tile: int, batch: pa.RecordBatch) -> dict:
-    words = _split_tokens(batch["text"])
-    tokens, starts = words.fingerprints()[words.codes], words.window_starts(min_tile)
-    seeds = RunningHash(tokens).windows(min_tile)[starts]
+    words = split_tokens(batch["text"])
+    tokens, widths = words.fingerprints()[words.codes], np.minimum(np.diff(words.bounds), min_tile)
+    hashes, seeds, is_start = RunningHash(tokens), np.zeros_like(tokens), np.zeros(len(tokens), bool)
+    for width in np.unique(widths[widths > 0]).tolist():
+        starts = words.window_starts(width)
+        starts = starts[widths[words.owners[starts]] == width]
+        seeds[starts], is_start[starts] = hashes.windows(width)[starts], True
     return {
         "item_tokens": pa.ListArray.from_arrays(words.bounds, tokens.view(np.int64)),
-        "seeds": lists_by_text(seeds.view(np.int64), starts, words),
+        "seeds": lists_by_text(seeds[is_start].view(np.int64), np.flatnonzero(is_start), words),
     }
 
 
@@ -166,18 +163,25 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
     return slots.view(np.uint64)
 
 
-def _scan_documents(min_tile: int, seed_filter: Broadcast, batch: pa.RecordBatch) -> dict:
+def _scan_documents(widths: Sequence[int], seed_filter: Broadcast, batch: pa.RecordBatch) -> dict:
     """Each text's possible seeds, and the tokens in them: no other token can be part of a tile."""
-    words = _split_tokens(batch["text"])
-    tokens, starts = words.fingerprints()[words.codes], words.window_starts(min_tile)
-    seeds = RunningHash(tokens).windows(min_tile)[starts]
-    bits = seeds >> (64 - _FILTER_BITS)
-    passed = np.flatnonzero(seed_filter.value[bits >> 6] >> (bits & 63) & 1)
-    near = np.unique(starts[passed, None] + np.arange(min_tile))
+    words = split_tokens(batch["text"])
+    tokens = words.fingerprints()[words.codes]
+    hashes = RunningHash(tokens)
+
+    def possible_seeds(width: int) -> tuple[np.ndarray, ...]:
+        starts = words.window_starts(width)
+        seeds = hashes.windows(width)[starts]
+        bits = seeds >> (64 - _FILTER_BITS)
+        passed = np.flatnonzero(seed_filter.value[bits >> 6] >> (bits & 63) & 1)
+        return seeds[passed], starts[passed], (starts[passed, None] + np.arange(width)).ravel()
+
+    seeds, starts, near = map(np.concatenate, zip(*map(possible_seeds, widths)))
+    order, near = starts.argsort(kind="stable"), np.unique(near)
     text_starts = words.bounds[words.bounds.searchsorted(near, "right") - 1]
     return {
         "n_tokens": np.diff(words.bounds),
-        "seeds": lists_by_text(seeds[passed].view(np.int64), starts[passed], words),
+        "seeds": lists_by_text(seeds[order].view(np.int64), starts[order], words),
         "tokens": lists_by_text(tokens[near].view(np.int64), near, words),
         "positions": lists_by_text((near - text_starts).astype(np.int32), near, words),
     }
@@ -233,7 +237,7 @@ def _tile_pairs(min_tile: int, batch: pa.RecordBatch) -> dict:
             item.values.to_numpy().view(np.uint64),
             tokens.values.to_numpy().view(np.uint64),
             positions.values.to_numpy(),
-            min_tile,
+            min(min_tile, len(item)),
         )
         for item, tokens, positions in zip(batch["item_tokens"], batch["tokens"], batch["positions"])
     ]

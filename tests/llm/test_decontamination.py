@@ -48,12 +48,14 @@ def test_leaks_match_tiling_every_pair(spark):
     template = prose(rng, 7)
     items = [prose(rng, rng.randrange(3, 20), 3) for _ in range(12)]
     items += [f"{template} {prose(rng, n)}" for n in (2, 7, 8, 12, 30)]
+    items = ["w2", "w1 w1", "w0 w2 w1", *items]
     texts = [*ODD_TEXTS, template, *(prose(rng, rng.randrange(40), 3) for _ in range(40))]
     texts += [f"{' '.join(item.split()[-4:])} gap {template}" for item in items[-3:]]
     benchmark = table(spark, enumerate(items), ITEMS)
     found = by_id(find_contamination(documents(spark, enumerate(texts)), benchmark))
     for doc_id, text in enumerate(texts):
-        tilings = [(n, brute_force(tokens_of(item), tokens_of(text))) for n, item in enumerate(items)]
+        split = enumerate(map(tokens_of, items))
+        tilings = [(n, brute_force(item, tokens_of(text), min(len(item), 4))) for n, item in split]
         leaks = [(n, sum(t[2] for t in tiles) / len(tokens_of(items[n])), tiles) for n, tiles in tilings]
         assert found[doc_id].leaks == [leak for leak in leaks if leak[1] >= 0.5]
         assert found[doc_id].contaminated == bool(found[doc_id].leaks)
@@ -68,6 +70,16 @@ def test_a_reordered_and_restyled_item_is_caught_deep_in_a_long_text(spark):
     assert row.leaks == [(9, 1.0, [(0, 200_006, 6), (6, 200_013, 6), (12, 200_000, 6)])]
 
 
+def test_short_items_and_scripts_without_spaces_are_caught(spark):
+    items = ["Name three moons", "长江流经哪些省份？青海和四川。", "แม่น้ำสายใดยาวที่สุดในโลก"]
+    texts = ["Please name three moons.", "Name three planets and moons."]
+    texts += [items[1], "答案是青海和四川，题目问长江流经哪些省份呢", "黄河也流经青海，但不经过湖北省份。"]
+    texts += [f"คำถามคือ{items[2]}ครับ", "แม่ของฉันชอบน้ำที่เย็นสุดในตู้"]
+    benchmark = table(spark, enumerate(items), ITEMS)
+    found = by_id(find_contamination(documents(spark, enumerate(texts)), benchmark))
+    assert [[leak.item_id for leak in found[n].leaks] for n in range(7)] == [[0], [], [1], [1], [], [2], []]
+
+
 def test_just_the_given_documents_that_quote_an_item_are_flagged(spark):
     folder = data_folder("sf0.01")
     items, texts = (
@@ -83,6 +95,6 @@ def test_odd_rows_and_empty_tables(spark):
     docs = documents(spark, [(1, "a b c d"), (1, "a b c d"), (1, "clean"), (None, "a b c d"), (2, "x y z")])
     items = table(spark, [(None, "a b c d"), (None, "a b c d"), (3, None), (4, ""), (5, "x y z")], ITEMS)
     found = Counter((row.doc_id, len(row.leaks)) for row in find_contamination(docs, items).collect())
-    assert found == {(1, 2): 2, (1, 0): 1, (None, 2): 1, (2, 0): 1}
+    assert found == {(1, 2): 2, (1, 0): 1, (None, 2): 1, (2, 1): 1}
     assert [row.contaminated for row in find_contamination(docs, items.limit(0)).collect()] == [False] * 5
     assert find_contamination(documents(spark, []), items).isEmpty()
