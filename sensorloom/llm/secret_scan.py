@@ -58,7 +58,9 @@ GENERIC_RULES = (
 FORMAT_RULES = (
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]*PRIVATE KEY-----",
+        # The body may have headers, as an encrypted key's does, and be escaped or quoted line by line.
+        r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+        r"""(?:[\w+/=\s\\:,.()"']++|-(?!----))++-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----""",
     ),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     SecretRule("service_token", r"(?:gh[pousr]_|xox[abprs]-|sk_live_)[A-Za-z0-9-]{20,}"),

@@ -64,6 +64,11 @@ def test_known_formats_are_redacted_and_overlaps_get_one_marker(spark, tmp_path)
         "see postgres://me:made-up@db/x, http://host:80/a@b": "see postgres://me:#@db/x, http://host:80/a@b",
         f"ghp_{'T' * 36} eyJ{'T' * 9}.eyJ{'T' * 9}.{'T' * 9} end": "# # end",
         "-----BEGIN TEST PRIVATE KEY-----\nTEST\n-----END TEST PRIVATE KEY-----\n": "#\n",
+        r'{"key": "-----BEGIN PRIVATE KEY-----\nTE\/ST\n-----END PRIVATE KEY-----\n"}': r'{"key": "#\n"}',
+        "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n"
+        + "TEST-\n" * 20_000
+        + "-----END RSA PRIVATE KEY----- end": "# end",
+        "-----BEGIN PRIVATE KEY----- only": "-----BEGIN PRIVATE KEY----- only",
         "nothing here": "nothing here",
         None: None,
     }
