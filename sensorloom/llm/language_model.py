@@ -11,7 +11,6 @@ token is pruned, and a task only ever holds one tile or shard.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -30,6 +29,7 @@ from sensorloom.llm.parcels import (
     PARCEL,
     Inbox,
     Parcel,
+    Route,
     as_columns,
     deliver,
     deliver_together,
@@ -40,10 +40,10 @@ from sensorloom.llm.parcels import (
 )
 from sensorloom.llm.seating import draw_appetite, draw_tables
 from sensorloom.llm.word_pairs import Grid, count_pairs, look_up, plan_grid
+from sensorloom.llm.workload import Workload, plan_workload
 from sensorloom.sources.scratch import Spool, spool, working_tables
 
 _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-_MAX_SPLIT_TILES = 10_000
 
 
 @dataclass(frozen=True)
@@ -95,14 +95,14 @@ class PitmanYorModel:
     parents: Sequence[_Parent]
     tiles: DataFrame
     shards: DataFrame
-    copies: dict[int, int]
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, place_pairs: int = 2_500_000) -> DataFrame:
         """Score texts, with each token's probability averaged over the sampled seatings.
 
         Returns a row per `doc_id`: `n_tokens`, `n_known` of them seen in training, the model's
         `train_tokens`, the text's log10 probability as `score`, its `perplexity`, and as a yardstick
         `base_score`, the log10 probability under unigram counts with one half added to each.
+        A worker holds about `place_pairs` of the texts' word pairs at a time; that changes no score.
 
         A null or empty text is just the end token; long texts are scored whole. Rows without a
         `doc_id` are left out, and the texts of rows that share one are added up. Other columns are
@@ -110,13 +110,16 @@ class PitmanYorModel:
         """
         franchise, parents, grid = self.franchise, self.parents, self.franchise.grid
         texts = documents.select("doc_id", "text").dropna(subset="doc_id")
-        tasks = grid.size + sum(self.copies.values())
-        pairs = map_batches(texts, partial(_deal_pairs, grid, self.copies), PARCEL)
-        pairs = pairs.repartitionById(tasks, "place")
+        workload = plan_workload(texts, grid, place_pairs)
+        route = Route.to(workload.n_places)
+        pairs = route.arrive(map_batches(texts, partial(_deal_pairs, grid, workload, route), PARCEL))
         requests = deliver(partial(_ask_for_tokens, grid), pairs)
-        answers = deliver(partial(_describe_tokens, len(parents)), requests, self.shards)
-        known = self._tile_copies().unionByName(answers).repartitionById(tasks, "place")
-        sums = deliver_together(partial(_score_tile, franchise, parents), pairs, known)
+        # Each gridful of places asks a copy of the shards of its own.
+        shifts = F.explode(F.sequence(F.lit(0), F.lit(route.n_places - 1), F.lit(grid.size)))
+        shards = self.shards.withColumn("shift", shifts).withColumn("place", F.col("place") + F.col("shift"))
+        answers = deliver(partial(_describe_tokens, len(parents)), requests, shards.drop("shift"))
+        known = route.spread(workload.copied(self.tiles).unionByName(answers))
+        sums = route.arrive(deliver_together(partial(_score_tile, franchise, parents, route), pairs, known))
         return spool(sums.groupBy("place").applyInArrow(_total_by_document, _SUMS)).withColumns(
             {
                 "train_tokens": F.lit(franchise.n_tokens).cast("long"),
@@ -124,17 +127,9 @@ class PitmanYorModel:
             }
         )
 
-    def _tile_copies(self) -> DataFrame:
-        """The tiles, with each busy one repeated at the further places that share its work."""
-        busy = F.from_json(F.lit(json.dumps(self.copies)), "map<string, int>")
-        tile, size = F.col("place"), self.franchise.grid.size
-        copies = F.coalesce(F.try_element_at(busy, tile.cast("string")), F.lit(1))
-        places = F.sequence(tile, tile + size * (copies - 1), F.lit(size))
-        return self.tiles.withColumn("place", F.explode(places))
-
 
 def fit_language_model(documents: DataFrame, sampling: Sampling = Sampling()) -> PitmanYorModel:
-    """Learn from the whole `text` of every row. The same seed and shuffle size give the same model.
+    """Learn from the whole `text` of every row. The same seed gives the same model, in any session.
 
     A-Z are lower-cased, words are split at ASCII white space, and each text ends with an end token.
     A null text is empty, and repeated rows count again. Without rows, all tokens are unknown.
@@ -154,8 +149,7 @@ def fit_language_model(documents: DataFrame, sampling: Sampling = Sampling()) ->
             tiles = tiles.unionByName(on_topics(contexts, "seating").withColumn("topic", topic))
             shards = shards.unionByName(on_topics(seated, "seating").withColumn("topic", topic))
             parents.append(parent)
-        copies = _busy_tiles(counted, franchise)
-        return PitmanYorModel(franchise, parents, spool(tiles), spool(shards), copies)
+        return PitmanYorModel(franchise, parents, spool(tiles), spool(shards))
 
 
 def _gibbs_chain(
@@ -182,13 +176,6 @@ def _gibbs_chain(
         yield parent, contexts, seated
 
 
-def _busy_tiles(counted: DataFrame, franchise: _Franchise) -> dict[int, int]:
-    """Over how many tasks to spread the scoring of the tiles that hold very common pairs."""
-    shares = F.floor(F.col("note") * (franchise.grid.size / max(franchise.n_tokens, 1)))
-    busy = on_topics(counted, "load").select("place", shares.alias("copies")).filter("copies > 1")
-    return dict(busy.orderBy(F.desc("copies"), "place").limit(_MAX_SPLIT_TILES).collect())
-
-
 def _merge_margins(inbox: Inbox) -> Iterator[Parcel]:
     """A shard's `lexicon`: its sorted tokens with their count, followers and contexts."""
     tokens, *margins = inbox.columns("margins", 4)
@@ -236,23 +223,20 @@ def _seat_contexts(franchise: _Franchise, sweep: int, parent: _Parent, inbox: In
     yield from scatter(franchise.grid.shards(extra[0]), "extra_tables", extra)
 
 
-def _deal_pairs(grid: Grid, copies: dict[int, int], batch: pa.RecordBatch) -> dict:
-    """Send each pair with its document to its tile, or to one of that tile's copies."""
+def _deal_pairs(grid: Grid, workload: Workload, route: Route, batch: pa.RecordBatch) -> dict:
+    """Send each pair with its document to one of the copies of its tile."""
     ids, keys, lengths = grid.read_pairs(batch["text"])
     order = keys.argsort(kind="stable")
     contexts, words = ids[keys[order] // len(ids)], ids[keys[order] % len(ids)]
     doc_ids = np.repeat(batch["doc_id"].to_numpy(), lengths)[order]
-    salt = xxhash.xxh3_64_intdigest(batch["doc_id"].to_numpy())
-    return as_columns(
-        parcel._replace(place=parcel.place + salt % copies.get(parcel.place, 1) * grid.size)
-        for parcel in scatter(grid.tiles(contexts, words), "pairs", [contexts, words, doc_ids])
-    )
+    places = workload.places(grid.tiles(contexts, words), xxhash.xxh32_intdigest(batch["doc_id"].to_numpy()))
+    return as_columns(route.send(places, "pairs", [contexts, words, doc_ids]))
 
 
 def _ask_for_tokens(grid: Grid, inbox: Inbox) -> Iterator[Parcel]:
     used = [column for parcel in inbox.parcels["pairs"] for column in parcel.columns()[:2]]
     asked = np.sort(pa.chunked_array(used).unique().to_numpy())
-    return scatter(grid.shards(asked), "request", [asked], inbox.place)
+    return scatter(grid.shards(asked) + inbox.place // grid.size * grid.size, "request", [asked], inbox.place)
 
 
 def _describe_tokens(n_samples: int, inbox: Inbox) -> Iterator[Parcel]:
@@ -264,7 +248,9 @@ def _describe_tokens(n_samples: int, inbox: Inbox) -> Iterator[Parcel]:
         yield pack(request.note, "answer", [asked, *look_up(tokens, asked, counts, *seatings)])
 
 
-def _score_tile(franchise: _Franchise, parents: Sequence[_Parent], inbox: Inbox) -> Iterator[Parcel]:
+def _score_tile(
+    franchise: _Franchise, parents: Sequence[_Parent], route: Route, inbox: Inbox
+) -> Iterator[Parcel]:
     """Send on each document's sums over those of its pairs that fall into one tile."""
     if not inbox.parcels["pairs"]:
         return
@@ -293,8 +279,8 @@ def _score_tile(franchise: _Franchise, parents: Sequence[_Parent], inbox: Inbox)
         sums.append(np.column_stack([np.bincount(members, term) for term in terms]))
         owners.append(distinct)
     doc_ids = np.concatenate(owners)
-    places = (pd.util.hash_array(doc_ids) % franchise.grid.size).astype(np.int64)
-    yield from scatter(places, "sums", [doc_ids, *np.concatenate(sums).T])
+    places = (pd.util.hash_array(doc_ids) % route.n_places).astype(np.int64)
+    yield from route.send(places, "sums", [doc_ids, *np.concatenate(sums).T])
 
 
 def _total_by_document(parcels: pa.Table) -> pa.Table:

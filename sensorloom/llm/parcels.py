@@ -7,9 +7,12 @@ number that can be read without unpacking, such as a total or a return address.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +21,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorloom.session import shuffle_tasks
+
 PARCEL = "place int, note long, payload binary, topic string"
 
+# A batch that is dealt to more places than this would make parcels of just a few rows.
+MAX_FAN_OUT = 1024
+
+_ROWS_PER_REPACKING = 2_000_000
 _ARROW_PARCEL = pa.schema(
     {"place": pa.int32(), "note": pa.int64(), "payload": pa.binary(), "topic": pa.string()}
 )
@@ -54,6 +63,58 @@ class Inbox:
         return [np.concatenate(parts) for parts in zip(*unpacked)] or [np.zeros(0, np.int64)] * count
 
 
+class Route(NamedTuple):
+    """The way to `n_places`. If they are many, rows first travel in bundles for `width` neighbouring ones.
+
+    That takes a second shuffle, but keeps parcels large, since either leg has far fewer destinations.
+    """
+
+    n_places: int
+    width: int
+
+    @classmethod
+    def to(cls, n_places: int) -> Route:
+        """A direct route if there are few places, and else one with two legs of equal fan-out."""
+        return cls(n_places, 1 if n_places <= MAX_FAN_OUT else math.isqrt(n_places) + 1)
+
+    def send(self, places: np.ndarray, topic: str, columns: Sequence[np.ndarray]) -> Iterator[Parcel]:
+        """Start each row of `columns` on its way to its place."""
+        if self.width == 1:
+            return scatter(places, topic, columns)
+        return scatter(places // self.width, topic, [places % self.width, *columns])
+
+    def arrive(self, sent: DataFrame) -> DataFrame:
+        """Parcels at their places, given those that were sent on one topic."""
+        if self.width > 1:
+            salts = -(-self._tasks(sent) * self.width // self.n_places)
+            bundles = sent.repartition(self._tasks(sent), "place", F.crc32("payload") % salts)
+            sent = bundles.sortWithinPartitions("place").mapInArrow(self._repack, PARCEL)
+        return self.spread(sent)
+
+    def spread(self, parcels: DataFrame) -> DataFrame:
+        """Deal the places evenly to tasks. A task with several takes them one at a time."""
+        return parcels.repartitionById(self._tasks(parcels), "place")
+
+    def _tasks(self, parcels: DataFrame) -> int:
+        return min(self.n_places, max(shuffle_tasks(parcels.sparkSession), MAX_FAN_OUT))
+
+    def _repack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle, parcels in by_place(batches):
+            for first in parcels:
+                held = [first.columns()]
+                n_rows = len(held[0][0])
+                while n_rows < _ROWS_PER_REPACKING and (parcel := next(parcels, None)):
+                    held.append(parcel.columns())
+                    n_rows += len(held[-1][0])
+                within, *columns = map(np.concatenate, zip(*held))
+                yield from as_table(scatter(bundle * self.width + within, first.topic, columns)).to_batches()
+
+
+def by_place(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[Parcel]]]:
+    """Stream a task's parcels, which must be sorted by place, one place at a time."""
+    return groupby((Parcel(**row) for batch in batches for row in batch.to_pylist()), attrgetter("place"))
+
+
 def pack(place: int, topic: str, columns: Sequence[np.ndarray] = (), note: int = 0) -> Parcel:
     """A parcel of equally long columns, laid out byte by byte so that small numbers take little."""
     kinds = "".join(column.dtype.kind for column in columns)

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import numpy as np
 
+from sensorloom.llm.stirling import log_stirling, log_stirling_numbers
+
+# Up to this many customers, listing all weights is the faster way to the same distribution.
 _TABULATED_CUSTOMERS = 256
 
 
@@ -39,20 +42,41 @@ def draw_tables(
     return tables
 
 
-def log_stirling_numbers(most: int, discount: float) -> np.ndarray:
-    """The logarithm of the total weight of seatings, by customers and tables up to `most`."""
-    numbers = np.full((most + 1, most + 1), -np.inf)
-    np.fill_diagonal(numbers, 0.0)
-    for seated in range(1, most):
-        joining = numbers[seated, 1 : seated + 1] + np.log(seated - discount * np.arange(1, seated + 1))
-        numbers[seated + 1, 1 : seated + 1] = np.logaddexp(numbers[seated, :seated], joining)
-    return numbers
-
-
 def _draw_crowded(
     customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """Draw from the binomial with the conditional's mean and variance, in constant time per dish.
+    """Draw from the very same conditional by rejection, in constant time per dish.
+
+    The logarithm of its weights is concave in the tables, so it lies below any chord that is lifted by twice
+    its sag. One such line on each side of the mean makes an envelope, which accepts most proposals.
+    """
+
+    def log_weight(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        return log_stirling(customers[dishes], tables, discount) + tables * np.log(rates[dishes])
+
+    waiting, (mean, spread) = np.arange(len(customers)), _moments(customers, rates, discount)
+    reach = np.maximum(spread // 8, 1)
+    touches = np.clip(np.rint([mean - spread, mean + spread]), 1 + reach, customers - reach)
+    low, middle, high = np.array([[log_weight(waiting, t + k * reach) for t in touches] for k in (-1, 0, 1)])
+    heights, slopes = 2 * middle - (low + high) / 2, (high - low) / (2 * reach)
+    divide = np.floor(touches.mean(axis=0))
+    widths, decays = np.array([divide, customers - divide]), np.maximum(abs(slopes), 1e-12)
+    tops = np.where(slopes > 0, [divide, customers], [np.ones_like(divide), divide + 1])
+    masses = heights + slopes * (tops - touches) + np.log(np.expm1(-decays * widths) / np.expm1(-decays))
+
+    tables = np.zeros_like(customers)
+    while len(waiting):
+        at = (masses[:, waiting] + random.gumbel(size=(2, len(waiting)))).argmax(axis=0), waiting
+        away = -np.log1p(random.random(len(waiting)) * np.expm1(-decays[at] * widths[at])) // decays[at]
+        tables[waiting] = tops[at] - np.where(slopes[at] > 0, 1, -1) * np.minimum(away, widths[at] - 1)
+        envelope = heights[at] + slopes[at] * (tables[waiting] - touches[at])
+        shortfall = envelope - log_weight(waiting, tables[waiting])
+        waiting = waiting[random.exponential(size=len(waiting)) < shortfall]
+    return tables
+
+
+def _moments(customers: np.ndarray, rates: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """Roughly the mean and spread of the number of tables. They decide how fast a draw is, not what it gives.
 
     The tables beside the first customer's are a Poisson process conditioned on seating everyone.
     Both moments come from the saddle point z of its generating function; `odds` is z / (1 - z).
@@ -66,5 +90,4 @@ def _draw_crowded(
         low, high = np.where(too_many, low, middle), np.where(too_many, middle, high)
     mean = rates / discount * -np.expm1(-discount * np.log1p(odds))
     seated_variance = at_first_table * (1 + odds) + elsewhere * (1 + at_first_table)
-    trials = np.clip(np.ceil((mean / elsewhere) ** 2 * seated_variance), 1, customers - 1)
-    return 1 + random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    return 1 + mean, np.sqrt(np.maximum(mean - elsewhere**2 / seated_variance, 0.25))

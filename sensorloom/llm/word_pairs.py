@@ -2,13 +2,12 @@
 
 A pair goes to the *tile* in the row of its context and the column of its word, so a very common
 token spreads over a whole row and column. What is known of a single token lives in its *shard*.
-There are as many shards as tiles, and their number grows with the corpus.
+There are as many shards as tiles, and their number depends on the size of the corpus alone.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,13 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.llm.batches import map_batches, split_words
-from sensorloom.llm.parcels import PARCEL, Parcel, as_columns, as_table, pack, scatter
-from sensorloom.session import shuffle_tasks
+from sensorloom.llm.parcels import PARCEL, Parcel, Route, as_columns, as_table, by_place, pack, scatter
 from sensorloom.sources.scratch import working_tables
 
 # The token that ends a text, and is the context of its first word.
 _BOUNDARY = 0
-_TOKENS_PER_TILE = 1_500_000
+_TOKENS_PER_TILE, _FEWEST_TILES = 1_500_000, 4
 
 
 @dataclass(frozen=True)
@@ -88,7 +86,7 @@ def plan_grid(documents: DataFrame, max_common: int) -> Grid:
         n_words = counts.agg(F.sum("count")).first()[0] or 0
         common = counts.filter(F.col("count") >= n_words / max_common).toArrow().sort_by("hash")
     numbers = 1 + (-common["count"].to_numpy()).argsort(kind="stable").argsort().astype(np.int32)
-    side = math.ceil(math.sqrt(max(n_words / _TOKENS_PER_TILE, shuffle_tasks(spark))))
+    side = math.ceil(math.sqrt(max(n_words / _TOKENS_PER_TILE, _FEWEST_TILES)))
     return Grid(side, spark.sparkContext.broadcast((common["hash"].to_numpy(), numbers)))
 
 
@@ -101,8 +99,9 @@ def count_pairs(documents: DataFrame, grid: Grid) -> DataFrame:
     - `margins`, at shards: tokens with their count, distinct followers and distinct contexts.
     - `request`, at shards: the tokens of a tile's repeated pairs, with the tile as the note.
     """
-    dealt = map_batches(documents.select("text"), partial(_deal_counts, grid), PARCEL)
-    return dealt.repartitionById(grid.size, "place").mapInArrow(partial(_merge_counts, grid), PARCEL)
+    route = Route.to(grid.size)
+    dealt = map_batches(documents.select("text"), partial(_deal_counts, grid, route), PARCEL)
+    return route.arrive(dealt).sortWithinPartitions("place").mapInArrow(partial(_merge_counts, grid), PARCEL)
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
@@ -111,24 +110,22 @@ def _count_words(batch: pa.RecordBatch) -> dict:
     return {"hash": words.fingerprints().view(np.int64), "count": counts}
 
 
-def _deal_counts(grid: Grid, batch: pa.RecordBatch) -> dict:
+def _deal_counts(grid: Grid, route: Route, batch: pa.RecordBatch) -> dict:
     ids, keys, _ = grid.read_pairs(batch["text"])
     keys, counts = np.unique(keys, return_counts=True)
     contexts, words = ids[keys // len(ids)], ids[keys % len(ids)]
-    return as_columns(scatter(grid.tiles(contexts, words), "pairs", [contexts, words, counts]))
+    return as_columns(route.send(grid.tiles(contexts, words), "pairs", [contexts, words, counts]))
 
 
 def _merge_counts(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up a tile's counts as they stream in, so that only its distinct pairs take up memory."""
-    parts, unmerged = defaultdict(list), Counter()
-    for batch in batches:
-        for parcel in (Parcel(**row) for row in batch.to_pylist()):
-            tile = parts[parcel.place]
+    for place, parcels in by_place(batches):
+        tile, unmerged = [], 0
+        for parcel in parcels:
             tile.append(parcel.columns())
-            unmerged[parcel.place] += len(tile[-1][0])
-            if unmerged[parcel.place] > _TOKENS_PER_TILE + len(tile[0][0]):
-                tile[:], unmerged[parcel.place] = [_sum_by_pair(tile)], 0
-    for place, tile in parts.items():
+            unmerged += len(tile[-1][0])
+            if unmerged > _TOKENS_PER_TILE + len(tile[0][0]):
+                tile, unmerged = [_sum_by_pair(tile)], 0
         yield from as_table(_describe_tile(grid, place, *_sum_by_pair(tile))).to_batches()
 
 

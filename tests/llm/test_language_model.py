@@ -9,13 +9,16 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from sensorloom.llm import queries
+from sensorloom.llm import language_model, parcels, queries
 from sensorloom.llm.language_model import Sampling, fit_language_model
-from sensorloom.llm.parcels import pack
-from sensorloom.llm.seating import draw_appetite, draw_tables, log_stirling_numbers
-from tests.compare import data_folder
+from sensorloom.llm.parcels import Inbox, Parcel, pack
+from sensorloom.llm.seating import draw_appetite, draw_tables
+from sensorloom.llm.stirling import log_stirling, log_stirling_numbers
+from sensorloom.llm.workload import plan_workload
+from tests.compare import assert_same_rows, data_folder
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
 
 END = ""
@@ -74,6 +77,94 @@ def test_crowded_dishes_get_the_right_number_of_tables(discount, rate):
     drawn = draw_tables(np.full(20_000, customers), np.full(20_000, rate), discount, np.random.default_rng(2))
     assert drawn.mean() == pytest.approx(mean, rel=0.02)
     assert drawn.std() == pytest.approx(np.sqrt(chances @ (tables - mean) ** 2), rel=0.1)
+    likely = chances * len(drawn) > 10
+    found, expected = np.bincount(drawn, minlength=len(tables))[likely], chances[likely] * len(drawn)
+    assert ((found - expected) ** 2 / expected).sum() < len(found) + 4 * np.sqrt(2 * len(found))
+
+
+@pytest.mark.parametrize("discount", [0.01, 0.5, 0.8, 0.97])
+def test_stirling_numbers_by_integral_obey_their_recurrence(discount):
+    listed = log_stirling_numbers(1500, discount)
+    for n in (257, 1500):
+        found = log_stirling(np.full(n, n), np.arange(1, n + 1), discount) + math.lgamma(n)
+        assert np.allclose(found, listed[n, 1 : n + 1], rtol=0, atol=1e-9)
+
+    n, tables = np.full(50, 10**7), np.geomspace(2, 10**7, 50).astype(int)
+    joining = log_stirling(n, tables, discount) + np.log(n - discount * tables)
+    grown = np.logaddexp(log_stirling(n, tables - 1, discount), joining) - np.log(n)
+    assert np.allclose(log_stirling(n + 1, tables, discount), grown, rtol=0, atol=1e-6)
+
+
+def test_dishes_of_any_size_can_be_seated():
+    customers, rates = (grid.ravel() for grid in np.meshgrid(10 ** np.arange(3, 13), np.logspace(-9, 12, 8)))
+    tables = draw_tables(customers, rates, 0.8, np.random.default_rng(4))
+    assert (1 <= tables).all() and (tables <= customers).all()
+    assert (np.diff(tables.reshape(8, -1), axis=0) >= 0).all()
+
+
+def test_scores_are_the_mean_predictions_of_consistent_seatings(spark):
+    rng, sampling = random.Random(5), Sampling(0.6, 2.0, 0.3, 4.0, burn_in=1, samples=3)
+    training = [prose(rng, rng.randrange(30), 12) for _ in range(60)] + ["w1 " * 400]
+    model = fit_language_model(documents(spark, enumerate(training)), sampling)
+    grid = model.franchise.grid
+
+    def pairs_of(text):
+        ids, keys, _ = grid.read_pairs(pa.array([text], pa.string()))
+        return list(zip(ids[keys // len(ids)], ids[keys % len(ids)]))
+
+    def inboxes(stored):
+        return [Inbox(n, stored.filter(stored.place == n).toArrow()) for n in range(grid.size)]
+
+    customers, seatings = Counter(pair for text in training for pair in pairs_of(text)), []
+    tiles, shards = inboxes(model.tiles), inboxes(model.shards)
+    for topic in ("sample 0", "sample 1", "sample 2"):
+        tables, parent_tables = Counter(set(customers)), Counter()
+        for tile in tiles:
+            dict.update(tables, zip(zip(*tile.columns("repeated", 3)[:2]), *tile.columns(topic, 1)))
+        for shard in shards:
+            dict.update(parent_tables, zip(shard.columns("lexicon", 4)[0], shard.columns(topic, 3)[2]))
+        assert all(1 <= tables[pair] <= customers[pair] for pair in tables)
+        seatings.append((tables, parent_tables))
+    assert seatings[0] != seatings[1] != seatings[2]
+
+    def predict(context, word, tables, parent_tables):
+        served = sum(n for pair, n in tables.items() if pair[1] == word)
+        from_base = (4 + 0.3 * parent_tables.total()) / (len(parent_tables) + 1)
+        inherited = (served - 0.3 * parent_tables[word] + from_base) / (4 + tables.total())
+        seated, opened = (sum(own[pair] for pair in own if pair[0] == context) for own in (customers, tables))
+        joining = customers[context, word] - 0.6 * tables[context, word]
+        return (joining + (2 + 0.6 * opened) * inherited) / (2 + seated)
+
+    texts = [*training[-9:], *(prose(rng, 20, 15) for _ in range(9))]
+    found = by_id(model.score(documents(spark, enumerate(texts))))
+    for n, text in enumerate(texts):
+        means = [np.mean([predict(*pair, *seating) for seating in seatings]) for pair in pairs_of(text)]
+        assert found[n].score == pytest.approx(np.log10(means).sum(), rel=1e-10)
+
+
+def test_scores_depend_on_neither_partitions_nor_routes(spark, configure, monkeypatch):
+    rng = random.Random(6)
+    corpus = documents(spark, enumerate(prose(rng, 80, 30) for _ in range(100)))
+    first = fit_language_model(corpus, SHORT_CHAIN).score(corpus)
+    configure("spark.sql.shuffle.partitions", 9)
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 2)
+    assert_same_rows(fit_language_model(corpus.repartition(7), SHORT_CHAIN).score(corpus, 500), first)
+
+
+def test_a_small_model_scores_a_large_skewed_corpus_in_bounded_shares(spark, monkeypatch):
+    rng, loads = random.Random(7), Counter()
+    training = [prose(rng, 20, 50) for _ in range(10)]
+    rows = list(enumerate([*(prose(rng, 500, 500) for _ in range(200)), *["new pair " * 500] * 100]))
+
+    def measuring(step, pairs, known):
+        for row in pairs.collect():
+            loads[row.place] += len(Parcel(*row).columns()[0])
+        return parcels.deliver_together(step, pairs, known)
+
+    monkeypatch.setattr(language_model, "deliver_together", measuring)
+    model = fit_language_model(documents(spark, enumerate(training)), SHORT_CHAIN)
+    assert_base_scores(by_id(model.score(documents(spark, rows), place_pairs=5000)), rows, training)
+    assert loads.total() == 200_300 and max(loads.values()) <= 1.5 * 5000
 
 
 def test_scores_follow_the_formula_where_only_one_seating_is_possible(spark):
@@ -107,8 +198,8 @@ def test_word_order_is_learnt_from_odd_and_lopsided_rows(spark):
     training = [*ODD_TEXTS, "la " * 100_000, *(walk() for _ in range(200))]
     rows = list(enumerate([walk(), prose(rng, 51, 200), *training], start=-5))
     model = fit_language_model(documents(spark, enumerate(training)), SHORT_CHAIN)
-    found = by_id(model.score(documents(spark, rows)))
-    assert model.copies
+    found = by_id(model.score(documents(spark, rows), place_pairs=30_000))
+    assert plan_workload(documents(spark, rows), model.franchise.grid, 30_000).busy.value[0].size
     assert_base_scores(found, rows, training)
     assert found[-5].perplexity < 4 and found[-4].perplexity > 100
 
