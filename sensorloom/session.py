@@ -36,7 +36,7 @@ def build_session(
 ) -> SparkSession:
     """Start a session on the cluster named by `spark-submit`, or on `local_cores` local threads.
 
-    Results do not depend on these settings, so any other session works as well.
+    No job needs these settings, so any other session works as well.
     """
     chosen = dict(_SETTINGS)
     if local_cores:

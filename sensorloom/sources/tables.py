@@ -17,9 +17,11 @@ from sensorloom.sources import files
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan `<data_dir>/<name>.parquet` with its declared schema."""
-    rows = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
-    # Readings that take landed files have a folder per date and batch, which are not among their columns.
-    return rows.drop(schemas.READING_DATE, schemas.BATCH)
+    path = table_path(data_dir, name)
+    # Readings that take landed files have a folder per date and batch. If Spark took those for partitions,
+    # it would add columns for them, and pass over any files that were appended beside them.
+    is_dated = files.count(spark, path, f"{schemas.READING_DATE}=*") > 0
+    return spark.read.schema(schemas.TABLES[name]).parquet(path, recursiveFileLookup=is_dated)
 
 
 def table_path(folder: str, name: str) -> str:
