@@ -52,12 +52,13 @@ def _draw_crowded(
     """
 
     def log_weight(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        return log_stirling(customers[dishes], tables, discount) + tables * np.log(rates[dishes])
+        found = log_stirling(np.resize(customers[dishes], tables.size), tables.ravel(), discount)
+        return found.reshape(tables.shape) + tables * np.log(rates[dishes])
 
     waiting, (mean, spread) = np.arange(len(customers)), _moments(customers, rates, discount)
     reach = np.maximum(spread // 8, 1)
     touches = np.clip(np.rint([mean - spread, mean + spread]), 1 + reach, customers - reach)
-    low, middle, high = np.array([[log_weight(waiting, t + k * reach) for t in touches] for k in (-1, 0, 1)])
+    low, middle, high = log_weight(waiting, np.array([touches - reach, touches, touches + reach]))
     heights, slopes = 2 * middle - (low + high) / 2, (high - low) / (2 * reach)
     divide = np.floor(touches.mean(axis=0))
     widths, decays = np.array([divide, customers - divide]), np.maximum(abs(slopes), 1e-12)

@@ -8,7 +8,10 @@ import numpy as np
 
 # The trapezoid rule converges geometrically here. This many nodes leave little more than rounding error.
 _NODES = 128
-_DISHES_AT_ONCE = 1024
+# Most integrands have died away after the first few.
+_NODES_AT_ONCE, _NEGLIGIBLE = 8, 1e-15
+_DISHES_AT_ONCE = 16_384
+_HALVINGS = 28
 
 
 def log_stirling_numbers(most: int, discount: float) -> np.ndarray:
@@ -39,12 +42,6 @@ def _log_coefficient(joiners: np.ndarray, others: np.ndarray, discount: float) -
     For a low power the path is a circle in z. For a high one it bends around the cut that begins at z = 1.
     """
 
-    def log_integrand(s: np.ndarray) -> np.ndarray:
-        z = np.exp(-s)
-        log_rest = np.where(abs(z) < 0.5, 2 * np.arctanh(z / (z - 2)), np.log(-np.expm1(-s)))
-        per_table = np.log(-np.expm1(discount * log_rest) / (discount * z))
-        return joiners * s + (discount - 1) * log_rest + others * per_table
-
     def expected_joiners(s: np.ndarray) -> np.ndarray:
         odds = 1 / np.expm1(s)
         per_table = discount * odds / np.expm1(discount * np.log1p(odds)) - 1
@@ -52,7 +49,7 @@ def _log_coefficient(joiners: np.ndarray, others: np.ndarray, discount: float) -
 
     is_circle = joiners <= _NODES / 2
     low, high = np.log(np.where(is_circle, 16 / _NODES, 4 / (joiners + 1))), np.full(joiners.shape, 3.5)
-    for _ in range(36):
+    for _ in range(_HALVINGS):
         middle = (low + high) / 2
         too_many = expected_joiners(np.exp(middle)) > np.maximum(joiners, 0.5)
         low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
@@ -61,7 +58,21 @@ def _log_coefficient(joiners: np.ndarray, others: np.ndarray, discount: float) -
     step = np.where(is_circle, np.pi / _NODES, 1 / np.maximum(1.2 * spread + 4 / saddle, _NODES / np.pi))
     bend = np.where(is_circle | (saddle > 0.5), 0, 1 / (4 * saddle))
 
-    heights, peak = step * (np.arange(_NODES) + 0.5), log_integrand(saddle)
-    path, direction = saddle + 1j * heights - bend * heights**2, 1 + 2j * bend * heights
-    integral = (np.exp(log_integrand(path) - peak) * direction).real.sum(axis=1, keepdims=True)
+    peak, integral = _log_integrand(saddle, joiners, others, discount), np.zeros(joiners.shape)
+    rows = np.arange(len(joiners))
+    for nodes in np.split(np.arange(_NODES) + 0.5, _NODES // _NODES_AT_ONCE):
+        heights = step[rows] * nodes
+        path, direction = saddle[rows] + 1j * heights - bend[rows] * heights**2, 1 + 2j * bend[rows] * heights
+        terms = np.exp(_log_integrand(path, joiners[rows], others[rows], discount) - peak[rows]) * direction
+        integral[rows] += terms.real.sum(axis=1, keepdims=True)
+        if not len(rows := rows[abs(terms[:, -1]) > _NEGLIGIBLE]):
+            break
     return (peak + np.log(step / np.pi * integral)).ravel()
+
+
+def _log_integrand(s: np.ndarray, joiners: np.ndarray, others: np.ndarray, discount: float) -> np.ndarray:
+    log_rest, is_far = np.log(-np.expm1(-s)), s.real > 2
+    # NumPy's complex log1p loses the digits of a small argument, which this form keeps.
+    log_rest[is_far] = 2 * np.arctanh(1 / (1 - 2 * np.exp(s[is_far])))
+    per_table = np.log(-np.expm1(discount * log_rest) * np.exp(s) / discount)
+    return joiners * s + (discount - 1) * log_rest + others * per_table

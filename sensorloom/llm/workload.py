@@ -35,12 +35,12 @@ class Workload:
 
     def places(self, tiles: np.ndarray, salt: int) -> np.ndarray:
         """Where each pair of a batch goes, given its tile."""
-        order = tiles.astype(np.min_scalar_type(tiles.max(initial=0))).argsort(kind="stable")
-        starts = np.flatnonzero(np.diff(tiles[order], prepend=-1))
-        sizes, places = np.diff(starts, append=len(tiles)), np.empty_like(tiles)
-        first, copies = (np.repeat(column, sizes) for column in self._copies_of(tiles[order[starts]]))
-        places[order] = first + (salt + np.arange(len(tiles)) * _RUNS_PER_PLACE // self.place_pairs) % copies
-        return places
+        first, copies = self._copies_of(tiles)
+        shared = np.flatnonzero(copies > 1)
+        shared = shared[tiles[shared].argsort(kind="stable")]
+        runs = np.arange(len(shared)) * _RUNS_PER_PLACE // self.place_pairs
+        first[shared] += (salt + runs) % copies[shared]
+        return first
 
     def copied(self, tiles: DataFrame) -> DataFrame:
         """The parcels of each tile, at all its places."""
