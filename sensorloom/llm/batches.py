@@ -94,6 +94,13 @@ def lists_by_text(values: np.ndarray, positions: np.ndarray, words: Words) -> pa
     return pa.ListArray.from_arrays(positions.searchsorted(words.bounds), values)
 
 
+def in_steps(batch: pa.RecordBatch, text_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of whole rows, which each have about so many bytes of `text`."""
+    steps = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // text_bytes
+    edges = np.flatnonzero(np.diff(steps, prepend=-1, append=-1))
+    return (batch[start:end] for start, end in zip(edges, edges[1:]))
+
+
 def map_batches(
     rows: DataFrame, step: Callable[[pa.RecordBatch], Mapping], schema: str, *passed_on: str
 ) -> DataFrame:

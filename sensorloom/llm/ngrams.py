@@ -17,13 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.batches import RunningHash, split_tokens
+from sensorloom.llm.batches import RunningHash, in_steps, split_tokens
 from sensorloom.sources.scratch import working_tables
 
 # Words, character n-grams and word pairs each have 2**20 buckets.
 FAMILIES, _BITS = 3, 20
 _TABLE_SIZE = FAMILIES << _BITS
 _GRAM_CHARACTERS = 5
+# Learning takes far more memory per text than scoring, so it takes this many bytes of text at a time.
+EXAMPLE_BYTES = 2**19
 # A feature's weight starts from this many imagined examples, which have the overall share of each label.
 _PRIOR_EXAMPLES = 8
 # A feature tells of label 1 only as far as its share of such examples holds by this many standard errors.
@@ -35,33 +37,36 @@ class Grams:
 
     def __init__(self, texts: pa.Array) -> None:
         self.tokens = tokens = split_tokens(texts)
-        self.owners, self.lengths, hashes = tokens.owners, np.diff(tokens.bounds), tokens.fingerprints()
-        self.words = _buckets(hashes, 0)
-        # A text's last token is paired with its end.
-        closed = RunningHash(np.insert(hashes[tokens.codes], tokens.bounds[1:], 0)).windows(2)
-        self.pairs = _buckets(closed[np.arange(len(self.owners)) + self.owners], 2)
+        self.lengths, self._hashes = np.diff(tokens.bounds), tokens.fingerprints()
+        self.words = _buckets(self._hashes, 0)
 
         framed = pc.utf8_rpad(pc.binary_join_element_wise("<", tokens.distinct, ">", ""), _GRAM_CHARACTERS)
-        letters = np.frombuffer("".join(framed.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
+        [end_to_end] = pc.binary_join(pa.ListArray.from_arrays([0, len(framed)], framed), "").to_pylist()
+        letters = np.frombuffer(end_to_end.encode("utf-32-le"), "<u4")
         self.n_grams = pc.utf8_length(framed).to_numpy() - (_GRAM_CHARACTERS - 1)
         self.gram_owners = np.repeat(np.arange(len(framed)), self.n_grams)
         starts = np.arange(len(self.gram_owners)) + self.gram_owners * (_GRAM_CHARACTERS - 1)
         spelt = RunningHash(letters.astype(np.uint64)).windows(_GRAM_CHARACTERS)[starts]
         self.spellings = _buckets(mixed(spelt), 1)
 
+    def pairs(self) -> np.ndarray:
+        """The bucket of the pair at each place in the texts. A text's last token is paired with its end."""
+        closed = np.insert(self._hashes[self.tokens.codes], self.tokens.bounds[1:], 0)
+        return _buckets((mixed(closed[:-1]) + closed[1:])[closed[:-1] != 0], 2)
+
     def present(self) -> np.ndarray:
         """Each bucket, once for every text that has a feature in it."""
-        n_words = len(self.words)
-        owners, codes = np.divmod(_distinct(self.owners * n_words + self.tokens.codes), n_words)
+        n_words, by_place = len(self.words), self.tokens.owners
+        owners, codes = np.divmod(_distinct(by_place * n_words + self.tokens.codes), n_words)
         sizes, ends = self.n_grams[codes], np.cumsum(self.n_grams)[codes]
         grams = np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
-        texts = np.concatenate([owners, np.repeat(owners, sizes), self.owners])
-        buckets = np.concatenate([self.words[codes], self.spellings[grams], self.pairs])
+        texts = np.concatenate([owners, np.repeat(owners, sizes), by_place])
+        buckets = np.concatenate([self.words[codes], self.spellings[grams], self.pairs()])
         return _distinct(texts * _TABLE_SIZE + buckets) % _TABLE_SIZE
 
     def by_token(self, per_gram: np.ndarray) -> np.ndarray:
-        """At each place in the texts, the mean of a value over the token's character n-grams."""
-        return (np.bincount(self.gram_owners, per_gram) / self.n_grams)[self.tokens.codes]
+        """For each distinct token, the mean of a value over its character n-grams."""
+        return np.bincount(self.gram_owners, per_gram) / self.n_grams
 
     def by_text(self, per_place: np.ndarray) -> np.ndarray:
         """The mean of a value over each text's places; 0 for a text without tokens."""
@@ -83,7 +88,7 @@ class Usage(NamedTuple):
     def familiarity(self, grams: Grams) -> list[np.ndarray]:
         """Each text's mean log count of its words, and of its spellings."""
         words, spellings = (np.log(np.maximum(self.counts[at], 1)) for at in (grams.words, grams.spellings))
-        return [grams.by_text(words[grams.tokens.codes]), grams.by_text(grams.by_token(spellings))]
+        return [grams.by_text(known[grams.tokens.codes]) for known in (words, grams.by_token(spellings))]
 
 
 class NaiveBayes(NamedTuple):
@@ -102,8 +107,9 @@ class NaiveBayes(NamedTuple):
             zeros, ones = self._seen(buckets, counted_as) / self._shares[:, None]
             return np.log((ones + _PRIOR_EXAMPLES) / (zeros + _PRIOR_EXAMPLES))
 
-        words, spellings = weights(grams.words)[grams.tokens.codes], grams.by_token(weights(grams.spellings))
-        return [grams.by_text(placed) for placed in (words, spellings, weights(grams.pairs))]
+        by_token = weights(grams.words), grams.by_token(weights(grams.spellings))
+        means = [grams.by_text(weight[grams.tokens.codes]) for weight in by_token]
+        return [*means, grams.by_text(weights(grams.pairs()))]
 
     def giveaways(self, grams: Grams, counted_as: int | None = None) -> list[np.ndarray]:
         """What a few tokens can tell of label 1, as an insult does: at most, and for the text's length.
@@ -115,16 +121,17 @@ class NaiveBayes(NamedTuple):
             beyond_chance = _least_share(*self._seen(buckets, counted_as)) - self._shares[1]
             return np.maximum(beyond_chance, 0) / self._shares[0]
 
-        words, spellings = telling(grams.words)[grams.tokens.codes], grams.by_token(telling(grams.spellings))
-        ways = words, spellings, np.sqrt(words * spellings)
+        words, spellings = telling(grams.words), grams.by_token(telling(grams.spellings))
+        ways = (way[grams.tokens.codes] for way in (words, spellings, np.sqrt(words * spellings)))
         return [np.sqrt(summary(way)) for way in ways for summary in (grams.most_by_text, grams.by_text)]
 
     @property
     def _shares(self) -> np.ndarray:
-        return (self.examples + 1) / (self.examples.sum() + 2)
+        return np.float32((self.examples + 1) / (self.examples.sum() + 2))
 
     def _seen(self, buckets: np.ndarray, counted_as: int | None) -> np.ndarray:
-        return np.maximum([self.counts[label][buckets] - (label == counted_as) for label in (0, 1)], 0.0)
+        own = np.float32([[counted_as == 0], [counted_as == 1]])
+        return np.maximum(self.counts.take(buckets, axis=1) - own, 0)
 
 
 def count_usage(documents: DataFrame) -> Usage:
@@ -135,8 +142,9 @@ def count_usage(documents: DataFrame) -> Usage:
 def fit_naive_bayes(examples: DataFrame) -> NaiveBayes:
     """Count the features of texts with a `label` of 0 or 1."""
     sides = [examples.filter(F.col("label") == label) for label in (0, 1)]
-    counts = [_total(side, _presences).astype(np.int32) for side in sides]
-    return NaiveBayes(np.stack(counts), np.array([side.count() for side in sides]))
+    sizes = np.array([side.count() for side in sides])
+    counts = [_total(side, _presences).astype(np.min_scalar_type(sizes.max())) for side in sides]
+    return NaiveBayes(np.stack(counts), sizes)
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
@@ -159,17 +167,19 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return ordered[np.diff(ordered, prepend=-1) != 0]
 
 
-def _uses(grams: Grams, table: np.ndarray) -> None:
+def _uses(batch: pa.RecordBatch, table: np.ndarray) -> None:
+    grams = Grams(batch["text"])
     uses = np.bincount(grams.tokens.codes, minlength=len(grams.words))
     np.add.at(table, grams.words, uses)
     np.add.at(table, grams.spellings, uses[grams.gram_owners])
 
 
-def _presences(grams: Grams, table: np.ndarray) -> None:
-    np.add.at(table, grams.present(), 1)
+def _presences(batch: pa.RecordBatch, table: np.ndarray) -> None:
+    for some in in_steps(batch, EXAMPLE_BYTES):
+        np.add.at(table, Grams(some["text"]).present(), 1)
 
 
-def _total(texts: DataFrame, count: Callable[[Grams, np.ndarray], None]) -> np.ndarray:
+def _total(texts: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
     """Each task counts into a table of its own, and Spark adds up the buckets that are in use."""
     counted = texts.select("text").mapInArrow(partial(_count_batches, count), "bucket int, count long")
     totals = counted.groupBy("bucket").agg(F.sum("count").alias("count"))
@@ -183,6 +193,6 @@ def _total(texts: DataFrame, count: Callable[[Grams, np.ndarray], None]) -> np.n
 def _count_batches(count: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = np.zeros(_TABLE_SIZE, np.int64)
     for batch in batches:
-        count(Grams(batch["text"]), table)
+        count(batch, table)
     used = np.flatnonzero(table)
     yield pa.record_batch({"bucket": used.astype(np.int32), "count": table[used]})

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from sensorloom.llm.batches import split_words
+from sensorloom.llm.batches import in_steps, split_words
 
 SEQUENCE_TOKENS = 4096
 MAX_TOKENIZER_BYTES = 64 * 2**20
@@ -105,7 +105,7 @@ def _cut(
     encoder: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     end, width = np.array(end_id, _ID).tobytes(), capacity * _ID.itemsize
-    for batch in (step for batch in batches for step in _in_steps(batch)):
+    for batch in (step for batch in batches for step in in_steps(batch, _STEP_BYTES)):
         encoded = [ids + end for ids in encoder.value.encode(batch["text"])]
         cuts = [(row, at) for row, ids in enumerate(encoded) for at in range(0, len(ids), width)]
         pieces, starts = [encoded[row][at : at + width] for row, at in cuts], np.array(cuts)[:, 1]
@@ -118,10 +118,3 @@ def _cut(
                 "ids": pieces,
             }
         )
-
-
-def _in_steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of whole rows, however large the session makes its batches."""
-    steps = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // _STEP_BYTES
-    edges = np.flatnonzero(np.diff(steps, prepend=-1, append=-1))
-    return (batch[start:end] for start, end in zip(edges, edges[1:]))

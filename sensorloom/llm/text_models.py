@@ -16,9 +16,9 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.batches import RunningHash, map_batches, split_tokens
+from sensorloom.llm.batches import RunningHash, in_steps, map_batches, split_tokens
 from sensorloom.llm.measures import text_measures
-from sensorloom.llm.ngrams import FAMILIES, Grams, count_usage, fit_naive_bayes, mixed
+from sensorloom.llm.ngrams import EXAMPLE_BYTES, FAMILIES, Grams, count_usage, fit_naive_bayes, mixed
 from sensorloom.llm.text import WORD, count_matches, let, one_row_per_id, whole_text
 from sensorloom.sources.scratch import Spool, working_tables
 
@@ -119,7 +119,8 @@ def _regress(
 
     def describe(label: int) -> DataFrame:
         def step(batch: pa.RecordBatch) -> dict:
-            return {"values": list(np.column_stack(features(batch, Grams(batch["text"]), label)))}
+            parts = (features(some, Grams(some["text"]), label) for some in in_steps(batch, EXAMPLE_BYTES))
+            return {"values": [row for columns in parts for row in np.column_stack(columns)]}
 
         return map_batches(examples.filter(F.col("label") == label), step, "values array<double>", "label")
 
