@@ -8,6 +8,7 @@ Guarantees" (2018): *light* sets enumerate their prefix's subsets of two and mee
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -18,11 +19,15 @@ from sensorloom.functions.columns import once
 from sensorloom.llm.shingles import SIGNATURE_WORDS, Similarity, distinct_sets
 from sensorloom.operators.graphs import connected_components
 from sensorloom.operators.joins import join_summary
+from sensorloom.session import shuffle_tasks
 from sensorloom.sources.scratch import Spool, spool, working_tables
 
 _SUBSET_SIZE = 2
 # Shuffling and sorting one list entry costs about as much as scanning this many in a join.
 _ENTRY_COST = 50
+# A list in which more sets than this would meet each other is contracted again, and then cut into blocks.
+_BLOCK_ENTRIES = 512
+_MAX_CONTRACTIONS = 6
 
 
 class SizeClass(NamedTuple):
@@ -47,8 +52,9 @@ def similar_pairs(
     """
     with working_tables(documents.sparkSession) as keep:
         members, sets = distinct_sets(documents, similarity, keep)
-        entries = _list_entries(sets, similarity, keep)
-        candidates = _with_enough_votes(_meetings(entries, entries, similarity))
+        entries = keep(_with_centres(_list_entries(sets, similarity, keep)))
+        entries = entries.withColumn("strays", F.col("length"))
+        candidates = _with_enough_votes(_meetings(*_in_cells(entries, entries), similarity))
         return spool(_verify(candidates, sets, similarity)), members
 
 
@@ -60,7 +66,8 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity())
     least `doc_id` in its group) and `set_id` (the least with the very same shingles).
 
     Each list's sets are first compared with its most central one, which settles a large group of
-    near copies in linear time. After that, only pairs across the groups so far are formed.
+    near copies in linear time. Where that leaves many, it is repeated with other centres. After that,
+    only pairs across the groups so far are formed, those of a long list in blocks on many tasks.
 
     A null or wordless text has no shingles and stays alone; long texts are compared whole. A pair
     exactly at the threshold is linked. Rows without a `doc_id` are left out, and rows that share
@@ -69,18 +76,14 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity())
     """
     with working_tables(documents.sparkSession) as keep:
         members, sets = distinct_sets(documents, similarity, keep)
-        entries = _list_entries(sets, similarity, keep)
-        centres = entries.groupBy("list").agg(
-            F.min(F.struct("rarer", "set")).getField("set").alias("centre"),
-            F.count("*").alias("length"),
-        )
-        entries = keep(join_summary(entries, centres.filter(F.col("length") > 1), ["list"]))
+        entries = keep(_with_centres(_list_entries(sets, similarity, keep)))
         spokes = _verify(_spokes(entries, similarity), sets, similarity)
         early = keep(connected_components(spokes.select("left_id", "right_id")))
 
         grouped = _relabel(entries, F.col("set.id"), early, "group")
         grouped = _relabel(grouped, F.col("centre.id"), early, "central_group")
-        bridges = _verify(_pairs_across(keep(grouped.drop("centre")), similarity), sets, similarity)
+        grouped, early = _contract(keep(grouped.drop("centre")), early, sets, similarity, keep)
+        bridges = _verify(_pairs_across(grouped, similarity), sets, similarity)
         late = keep(connected_components(bridges.select("left_group", "right_group")))
 
         placed = _relabel(members, F.col("set_id"), early, "group")
@@ -169,6 +172,68 @@ def _list_entries(sets: DataFrame, similarity: Similarity, keep: Spool) -> DataF
     return subsets.union(singles).toDF("list", "set", "rarer", "votes", "searches")
 
 
+def _with_centres(entries: DataFrame) -> DataFrame:
+    """The entries that are not alone in their list, with its `length` and its most central set."""
+    centres = entries.groupBy("list").agg(
+        F.min(F.struct("rarer", "set")).getField("set").alias("centre"), F.count("*").alias("length")
+    )
+    return join_summary(entries, centres.filter(F.col("length") > 1), ["list"])
+
+
+def _contract(
+    entries: DataFrame, groups: DataFrame, sets: DataFrame, similarity: Similarity, keep: Spool
+) -> tuple[DataFrame, DataFrame]:
+    """Merge more groups in the lists with many *strays*, which are the sets outside a list's central group.
+
+    Such a list's centre may have been an outsider, or it may hold several crowds. So its strays are
+    compared with one of their own, and its largest group becomes the central one, for as long as that helps.
+    Returns the entries, with a count of `strays` where those are still many, and the merged groups.
+    """
+    is_stray = F.col("group") != F.col("central_group")
+    for attempt in range(_MAX_CONTRACTIONS + 1):
+        counts = entries.filter(is_stray).groupBy("list").agg(F.count("*").alias("strays"))
+        crowded = keep(counts.filter(F.col("strays") > _BLOCK_ENTRIES))
+        if attempt == _MAX_CONTRACTIONS or crowded.isEmpty():
+            break
+        strays = entries.filter(is_stray).join(crowded, "list", "semi")
+        drawn = F.min(F.struct(F.xxhash64(F.lit(attempt), "set.id"), "set")).getField("set")
+        centred = join_summary(strays, strays.groupBy("list").agg(drawn.alias("centre")), ["list"])
+        spokes = _spokes(centred, similarity)
+        for side in ("left", "right"):
+            spokes = _relabel(spokes, F.col(f"{side}_id"), groups, f"{side}_group")
+        links = keep(_verify(spokes.filter(F.col("left_group") != F.col("right_group")), sets, similarity))
+        if links.isEmpty() and attempt:
+            break
+        groups = keep(connected_components(groups.union(links.select("left_group", "right_group"))))
+        entries = keep(_regrouped(entries, groups, crowded))
+    return entries.join(crowded, "list", "left"), groups
+
+
+def _regrouped(entries: DataFrame, groups: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The entries with their merged groups. In the `crowded` lists, the largest is now the central one."""
+    for name in ("group", "central_group"):
+        entries = _relabel(entries.withColumnRenamed(name, "old"), F.col("old"), groups, name).drop("old")
+    sizes = entries.join(crowded, "list", "semi").groupBy("list", "group").count()
+    largest = sizes.groupBy("list").agg(F.max(F.struct("count", "group")).getField("group").alias("largest"))
+    led = join_summary(entries, largest, ["list"], "left")
+    return led.withColumn("central_group", F.coalesce("largest", "central_group")).drop("largest")
+
+
+def _in_cells(strays: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of each list a `cell`, so that any two entries share exactly one.
+
+    Where a list has many `strays`, each side is cut into blocks, and a cell pairs one block of each. There
+    are never many more cells than tasks, as each block has to be copied for every block of the other side.
+    """
+    side = math.ceil(2 * math.sqrt(shuffle_tasks(strays.sparkSession)))
+    most = F.when(F.col("strays") > _BLOCK_ENTRIES, side).otherwise(1)
+    rows, columns = (F.least(F.ceil(F.col(size) / _BLOCK_ENTRIES), most) for size in ("strays", "length"))
+    row, column = (F.pmod(F.xxhash64("set.id"), blocks) for blocks in (rows, columns))
+    along_row = F.sequence(row * columns, row * columns + columns - 1)
+    down_column = F.sequence(column, rows * columns - 1, columns)
+    return strays.withColumn("cell", F.explode(along_row)), others.withColumn("cell", F.explode(down_column))
+
+
 def _may_match(first: Column, second: Column, similarity: Similarity) -> Column:
     """Whether the sizes and signatures of two sets leave room for a link."""
     flipped = sum(
@@ -188,15 +253,17 @@ def _leaves_enough(entry: Column, other_size: Column, similarity: Similarity) ->
 
 
 def _meetings(smaller: DataFrame, larger: DataFrame, similarity: Similarity) -> DataFrame:
-    """Entries `left` and `right` in one list whose sets could be linked, the smaller set left."""
+    """Entries `left` and `right` in one cell whose sets could be linked, the smaller set left."""
     left, right = F.col("left"), F.col("right")
     left_size, right_size = F.col("left.set.size"), F.col("right.set.size")
-    listed = smaller.select("list", F.struct("*").alias("left"))
-    searching = larger.filter("searches").select("list", F.struct("*").alias("right"))
+    key = ["list", "cell"]
+    entry = [name for name in ("set", "rarer", "votes", "group") if name in larger.columns]
+    listed = smaller.select(*key, F.struct(*entry).alias("left"))
+    searching = larger.filter("searches").select(*key, F.struct(*entry).alias("right"))
     tied = (left_size == right_size) & (F.col("left.set.id") < F.col("right.set.id"))
     return (
         listed.filter(_leaves_enough(left, left_size, similarity))
-        .join(searching, "list")
+        .join(searching, key)
         .filter((left_size < right_size) | tied)
         .filter(_leaves_enough(left, right_size, similarity))
         .filter(_leaves_enough(right, left_size, similarity))
@@ -223,7 +290,8 @@ def _pairs_across(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """All candidates from different groups. Sets in the group of a list's centre never meet there."""
     central = F.col("group") == F.col("central_group")
     insiders, strays = entries.filter(central), entries.filter(~central)
-    meetings = _meetings(strays, entries, similarity).union(_meetings(insiders, strays, similarity))
+    sides = _in_cells(strays, entries), _in_cells(strays, insiders)[::-1]
+    meetings = DataFrame.union(*(_meetings(smaller, larger, similarity) for smaller, larger in sides))
     left, right = F.col("left.group"), F.col("right.group")
     return _with_enough_votes(
         meetings.filter(left != right), left.alias("left_group"), right.alias("right_group")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -88,6 +89,61 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert sum(compared) < 20 * len(rows)
 
 
+@pytest.fixture
+def meetings_by_cell(monkeypatch):
+    """Makes lists of 20 strays count as long, and records how many entries meet in each of their cells."""
+    meet, counted = jaccard_join._meetings, Counter()
+
+    def counting(smaller, larger, similarity):
+        left, right = (Counter(side.select("list", "cell").collect()) for side in (smaller, larger))
+        counted.update({cell: left[cell] * right[cell] for cell in left})
+        return meet(smaller, larger, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_meetings", counting)
+    monkeypatch.setattr(jaccard_join, "_BLOCK_ENTRIES", 20)
+    return counted
+
+
+def test_a_templated_family_is_spread_over_cells_and_loses_no_link(spark, meetings_by_cell):
+    rng, similarity = random.Random(3), Similarity(3, 90)
+    stretches = [prose(rng, 20) for _ in range(14)]
+    rows = [(n, " ".join(f"{words} slot{rng.randrange(3)}" for words in stretches)) for n in range(400)]
+    links, groups = brute_force(rows, similarity)
+    assert groups_of(similar_groups(documents(spark, rows), similarity)) == groups
+
+    meetings_by_cell.clear()
+    found, _ = similar_pairs(documents(spark, rows), similarity)
+    assert sorted(tuple(sorted(row[:2])) for row in found.collect()) == sorted(links) != []
+    by_list = Counter()
+    for cell, meetings in meetings_by_cell.items():
+        by_list[cell.list] += meetings
+    assert 6 * max(meetings_by_cell.values()) < max(by_list.values())
+
+
+def test_a_family_that_cannot_be_contracted_is_compared_in_cells(spark, meetings_by_cell):
+    rng, similarity = random.Random(4), Similarity(3, 96)
+    stretches = [prose(rng, 20) for _ in range(14)]
+    rows = [(n, " ".join(f"{words} slot{rng.randrange(2)}" for words in stretches)) for n in range(400)]
+    links, groups = brute_force(rows, similarity)
+    assert links and groups_of(similar_groups(documents(spark, rows), similarity)) == groups
+    assert max(cell.cell for cell in meetings_by_cell) == 15
+
+
+def test_a_crowd_that_its_first_centres_miss_is_contracted_later(spark, monkeypatch, meetings_by_cell):
+    spokes, calls = jaccard_join._spokes, []
+
+    def failing_at_first(entries, similarity):
+        calls.append(entries)
+        return spokes(entries, similarity).filter(f"{len(calls)} > 1")
+
+    monkeypatch.setattr(jaccard_join, "_spokes", failing_at_first)
+    rng = random.Random(5)
+    original = prose(rng, 200)
+    rows = [(n, edited(rng, original, 1)) for n in range(600)]
+    assert {row.component_id for row in similar_groups(documents(spark, rows)).collect()} == {0}
+    assert meetings_by_cell.total() < 20 * len(rows)
+
+
 def test_the_boundary_follows_the_costs():
     def boundary(list_length, subset_list_length=1):
         sizes = [(20, 4, 6), (100, 12, 66), (5000, 502, 125_751)]
