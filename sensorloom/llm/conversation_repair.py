@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from sensorloom.functions.columns import named, once
+from sensorloom.functions.columns import ColumnOrName, named, once
 from sensorloom.llm.edit_search import ACCEPTING, ANSWERED, ASKED, START, STATES, EditCosts, cheapest_edits
 from sensorloom.llm.text import WORD, whole_text
 from sensorloom.operators.joins import join_null_safe, join_summary
@@ -104,8 +104,9 @@ def _repair_in_parts(rows: DataFrame, costs: EditCosts, part_turns: int) -> Data
     parts = _gather(join_summary(placed, firsts, ["said"]), "conv_id", "part", "count")
     crossings = _crossings(costs, F.col("part") == 0, (F.col("part") + 1) * part_turns >= F.col("count"))
     parts = spool(parts.withColumn("crossings", crossings))
-    schema = "part long, entry int, edits string, steps_before long"
-    chosen = _by_conversation(parts.select("conv_id", "part", "crossings"), "part", _link, schema)
+    outlines = parts.select("conv_id", "part", "crossings")
+    best = _by_conversation(outlines, F.desc("part"), _look_ahead, f"part long, crossings {_CROSSINGS}")
+    chosen = _by_conversation(best, "part", _follow, "part long, entry int, edits string, steps_before long")
     return _spell_out(join_null_safe(parts, chosen, ["conv_id", "part"], "inner"), costs)
 
 
@@ -144,23 +145,28 @@ def _crossings(costs: EditCosts, is_first: Column, is_last: Column) -> Column:
     return search(F.concat_ws("", F.transform("turns", outline)), is_first, is_last)
 
 
-def _link(parts: Iterable[dict]) -> Iterator[dict]:
-    """Choose a crossing of each part: the cheapest chain, and of those the first by its edits.
+def _look_ahead(parts: Iterable[dict]) -> Iterator[dict]:
+    """From the last part to the first, keep for each state the crossing that begins the cheapest way on.
 
-    Every crossing but the last ends on its part's last turn, so none is the beginning of another
-    and ties can be settled part by part.
+    Every crossing but the last ends on its part's last turn, so none is the beginning of another and
+    ties can be settled part by part.
     """
-    options = [part["crossings"] for part in parts]
-    to_go, best = {ANSWERED: 0}, []
-    for crossings in reversed(options):
-        usable = (one for one in crossings if one["exit"] in to_go)
-        chains = [one | {"cost": one["cost"] + to_go[one["exit"]]} for one in usable]
-        best.append({one["entry"]: one for one in sorted(chains, key=itemgetter("cost", "edits"))[::-1]})
-        to_go = {entry: one["cost"] for entry, one in best[-1].items()}
+    to_go = {ANSWERED: 0}
+    for part in parts:
+        usable = (one for one in part["crossings"] if one["exit"] in to_go)
+        ways = [one | {"cost": one["cost"] + to_go[one["exit"]]} for one in usable]
+        best = {one["entry"]: one for one in sorted(ways, key=itemgetter("cost", "edits"), reverse=True)}
+        to_go = {entry: one["cost"] for entry, one in best.items()}
+        yield part | {"crossings": list(best.values())}
+
+
+def _follow(parts: Iterable[dict]) -> Iterator[dict]:
+    """From the first part to the last, take the crossing that begins where the one before it ends."""
     state, steps = START, 0
-    for number, by_entry in enumerate(reversed(best)):
-        yield by_entry[state] | {"part": number, "steps_before": steps}
-        state, steps = by_entry[state]["exit"], steps + len(by_entry[state]["edits"])
+    for part in parts:
+        [taken] = (one for one in part["crossings"] if one["entry"] == state)
+        yield taken | {"part": part["part"], "steps_before": steps}
+        state, steps = taken["exit"], steps + len(taken["edits"])
 
 
 def _spell_out(parts: DataFrame, costs: EditCosts) -> DataFrame:
@@ -211,7 +217,7 @@ def _report(edits: Iterable[dict]) -> Iterator[dict]:
     yield figures | {"audit": "".join(audit), "repaired_sha256": digest.hexdigest()}
 
 
-def _by_conversation(rows: DataFrame, order: str, fold: Fold, schema: str) -> DataFrame:
+def _by_conversation(rows: DataFrame, order: ColumnOrName, fold: Fold, schema: str) -> DataFrame:
     """Stream each conversation's rows, in `order`, through `fold`, which yields rows of `schema`."""
     made = StructType([rows.schema["conv_id"], *StructType.fromDDL(schema)])
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", order)

@@ -71,7 +71,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """A row per `sequence_id`: its `ids` end to end, its `length`, and its `pieces`, for attention masks."""
     described = ("offset", "length", "doc_id", "piece")
     ordered = F.sort_array(F.collect_list(F.struct(*described, "ids"))).alias("pieces")
-    return packed.groupBy("sequence_id").agg(ordered, F.sum("length").alias("length")).select(
+    placed = packed.filter(F.col("sequence_id").isNotNull())
+    return placed.groupBy("sequence_id").agg(ordered, F.sum("length").alias("length")).select(
         "sequence_id",
         F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more)).alias("ids"),
         "length",
