@@ -14,7 +14,7 @@ from sensorloom.sources import files
 from tests.builders import at, awkward_readings, reading, staged, values
 from tests.compare import assert_same_rows, data_folder, run_sql
 from tests.metering import rows_moved
-from tests.test_incremental import Stopped, stop, stop_halfway_through_writing
+from tests.stops import Stopped, stop, stop_halfway_through_writing
 
 
 def assert_compact(store, target):

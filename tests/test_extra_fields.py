@@ -15,9 +15,8 @@ from sensorloom.sources.extra_fields import MAX_EXTRA_COLUMNS, extra_values, fie
 from sensorloom.sources.tables import table_path
 from tests.builders import reading, values
 from tests.metering import rows_moved
-from tests.test_incremental import Stopped
-from tests.test_landed import lines_of, stop_at_call
-from tests.test_warehouse import FLEET, write_source_root
+from tests.stops import Stopped, stop_at_call
+from tests.warehouses import FLEET, lines_of, write_source_root
 
 
 def test_numbers_and_text_are_kept_as_sent(spark, tmp_path):

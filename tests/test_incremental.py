@@ -18,32 +18,13 @@ from sensorloom.incremental.retention import ReadingStore
 from sensorloom.operators.anomalies import int_anomaly_detection
 from sensorloom.operators.hourly import int_hourly_metrics
 from sensorloom.sources.scratch import spool
-from sensorloom.sources.tables import replace_table
 from sensorloom.streaming.alerts import LiveAlerts
 from sensorloom.streaming.resends import FirstCopies
 from sensorloom.streaming.status import LiveHealth
 from tests.builders import at, awkward_readings, reading, staged, table, values
 from tests.compare import assert_same_rows
 from tests.metering import rows_moved
-
-
-class Stopped(Exception):
-    """Stands for the application being killed."""
-
-
-def stop(*_):
-    raise Stopped
-
-
-def stop_halfway_through_writing(spark, path, _):
-    tables.files.touch(spark, path)
-    raise Stopped
-
-
-def stop_while_publishing(rows, target, *partition_by, **options):
-    replace_table(rows.limit(0) if partition_by else rows, target, *partition_by, **options)
-    if partition_by:
-        raise Stopped
+from tests.stops import Stopped, stop, stop_halfway_through_writing, stop_while_publishing
 
 
 def assert_feed_is_current(feed, rows):

@@ -59,7 +59,8 @@ def test_overview_for_every_kind_of_list(spark, health, filters):
     for number, machines, _ in FILTERS:
         grades = Counter(row[-1] for row in kept(HEALTH).elements() if row[0] == number)
         n_events = sum(chooses(machines, machine, 0) for machine in EVENTS)
-        expected.append((number, grades.total(), grades["healthy"], grades["warning"], grades["critical"], n_events))
+        by_grade = [grades[name] for name in ("healthy", "warning", "critical")]
+        expected.append((number, grades.total(), *by_grade, n_events))
     assert sorted(map(tuple, selections.overview_by_selection(health, events, filters).collect())) == expected
 
 

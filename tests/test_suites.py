@@ -11,8 +11,7 @@ from sensorloom.queries import quality
 from sensorloom.sources.suites import read_suite
 from tests.builders import awkward_tables, values, write_data_folder
 from tests.compare import assert_same_rows, data_folder, run_sql
-from tests.test_landed import built
-from tests.test_warehouse import FLEET
+from tests.warehouses import FLEET, built
 
 HEAD = "version: 2\nmodels:\n- name: things\n  columns:\n  - name: code\n"
 

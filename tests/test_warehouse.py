@@ -25,31 +25,11 @@ from sensorloom.sources.roots import read_with_fallback
 from sensorloom.sources.tables import read_mart, table_path
 from tests.builders import at, awkward_tables, incident, listing, reading, table, values, write_data_folder
 from tests.compare import assert_same_rows, data_folder, run_sql
+from tests.warehouses import FLEET, write_source_root
 
 # A made-up address on an object store for which no connector is installed.
 UNREACHABLE = "s3a://example-bucket/telemetry"
 
-FLEET = [
-    *[reading(at(hours=n), "steady", temperature_c=10.0 * (n + 1)) for n in range(3)],
-    *[reading(at(2 * n), "even", site="South", status="error", error_code="E1") for n in range(40)],
-    *[reading(at(2 * n + 1), "odd", status="error") for n in range(40)],
-]
-
-
-def write_source_root(root: Path, readings, readings_file="readings.ndjson") -> str:
-    """Plain files, as a source other than Spark would deliver them."""
-    records = [{name: row[name] for name in schemas.READING.names} for row in readings]
-    lookups = {
-        "machines": [listing("steady")],
-        "error_codes": [{"code": "E1", "description": "Jam"}],
-        "sites": [],
-    }
-    texts = {f"reference/{name}.json": json.dumps(rows, indent=2) for name, rows in lookups.items()}
-    for name, text in {readings_file: "\n".join(map(json.dumps, records)), **texts}.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_text(text)
-    return str(root)
-
 
 @pytest.fixture(scope="module")
 def warehouse(spark, tmp_path_factory):
