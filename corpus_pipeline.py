@@ -8,6 +8,7 @@ Long texts are handled whole, and no rows give no rows.
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from sensorloom.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS, read_corpus_table
 from sensorloom.llm.secret_scan import SecretLedger, redact
 from sensorloom.llm.text import one_row_per_id
 from sensorloom.session import build_session
-from sensorloom.sources.scratch import scratch_folder, spool
+from sensorloom.sources.scratch import scratch_folder, scratch_scope, spool, working_tables
+from sensorloom.sources.tables import replace_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Session setting: a folder in which the secret scan's ledger is kept from run to run.
@@ -91,11 +93,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's `documents`, each reading the Parquet of the one before."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = spool(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to a data folder's `documents`, each reading the Parquet of the one before.
+
+    Once a stage is stored, its own intermediate tables and the stage before it are deleted.
+    """
+    docs, mix = read_corpus_table(spark, sf_dir), scratch_folder(spark, "mix")
+    *earlier, (_, last) = STAGES
+    with ExitStack() as previous:
+        for _, stage in earlier:
+            with ExitStack() as current, scratch_scope(spark):
+                docs = current.enter_context(working_tables(spark))(stage(spark, docs, sf_dir))
+                previous.close()
+                previous.push(current.pop_all())
+        with scratch_scope(spark):
+            return replace_table(last(spark, docs, sf_dir), mix, compression="zstd")
 
 
 def _row_key() -> Column:
