@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from corpus_pipeline import COLUMNS, STAGES
-from sensorloom.sources.scratch import spool
+from sensorloom.sources.scratch import shared_folder, spool
 from tests.llm.corpora import documents, edited, prose, table
 
 ITEM = prose(random.Random(0), 30)
@@ -54,3 +55,22 @@ def test_each_stage_on_odd_rows(spark, tmp_path):
 
 def test_no_documents_give_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder_with(spark, tmp_path, [])).isEmpty()
+
+
+def test_finished_stages_are_released(spark, tmp_path, monkeypatch):
+    shared, held = Path(shared_folder(spark).removeprefix("file:")), []
+    earlier = set(shared.rglob("_SUCCESS"))
+
+    def watched(stage):
+        def run(*args):
+            held.append(len(set(shared.rglob("_SUCCESS")) - earlier))
+            return stage(*args)
+
+        return run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in STAGES])
+    rng = random.Random(3)
+    folder = data_folder_with(spark, tmp_path, [(n, prose(rng, 60)) for n in range(4)])
+    mix = corpus_pipeline.run(spark, folder)
+    assert held == [0, 1, 1, 1, 1] and len(set(shared.rglob("_SUCCESS")) - earlier) == 1
+    assert mix.count() == 6
