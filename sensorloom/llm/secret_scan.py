@@ -108,6 +108,8 @@ class SecretLedger:
             whole_text().alias("text"),
         )
         places = spool(blobs.drop("text"))
+        # Stored keys are nullable. If the join had to cast them, the texts would be shuffled a second time.
+        blobs = blobs.withColumn("place", F.col("place").cast(places.schema["place"].dataType))
         with working_tables(self.spark) as keep:
             unseen = blobs.join(keep(self._unseen(places, rules)), ["blob_id", "place"])
             scans = _scan_blobs(unseen.dropDuplicates(["blob_id", "place"]), rules)
