@@ -60,13 +60,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, np.delete(codes, empty), bounds - empty.searchsorted(bounds))
 
 
-def split_tokens(texts: pa.Array) -> Words:
-    """Split texts into lower-cased runs of letters and digits.
+def tokens_of(words: Words) -> Words:
+    """Split words further, into lower-cased runs of letters and digits.
 
     Chinese and Japanese are split into characters, and Thai, Lao, Khmer and Burmese roughly into
     syllables. Each distinct word is normalised once, and its tokens are put in its place.
     """
-    words = split_words(texts)
     pattern = rf"({_UNSPACED})|({_MARKED})|[^\pL\pM\pN]+"
     parts = split_words(pc.replace_substring_regex(pc.utf8_lower(words.distinct), pattern, r"\2 \1 "))
     counts = np.diff(parts.bounds)[words.codes]
@@ -75,6 +74,23 @@ def split_tokens(texts: pa.Array) -> Words:
     return Words(parts.distinct, parts.codes[members], edges[words.bounds])
 
 
+def code_points(strings: pa.Array) -> np.ndarray:
+    """The characters of all the strings, end to end."""
+    [joined] = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), "").to_pylist()
+    return np.frombuffer(joined.encode("utf-32-le"), "<u4")
+
+
+def distinct_sorted(numbers: np.ndarray) -> np.ndarray:
+    """Each of some numbers from 0 up once, in order."""
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=-1) != 0]
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Other hashes, in whose leading bits every bit of these has a say."""
+    return (hashes ^ hashes >> 31) * np.uint64(_BASE)
+
+
 class RunningHash:
     """Karp-Rabin hashes of a sequence's windows, of any width, from one running sum."""
 

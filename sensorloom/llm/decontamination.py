@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.batches import RunningHash, lists_by_text, map_batches, split_tokens
+from sensorloom.llm.batches import RunningHash, lists_by_text, map_batches, split_words, tokens_of
 from sensorloom.llm.text import covered_length, let
 from sensorloom.operators.joins import join_summary
 from sensorloom.sources.scratch import spool, working_tables
@@ -30,7 +30,7 @@ def find_contamination(
 ) -> DataFrame:
     """Find the `benchmark` items (`item_id`, `text`) that each document largely contains.
 
-    Texts are compared by their `split_tokens`. Documents meet items on seeds, which are
+    Texts are compared by the `tokens_of` their words. Documents meet items on seeds, which are
     shared runs of `min_tile` tokens. A pair whose seeds could cover enough is tiled: the longest
     common run of unmarked tokens is marked, again and again, down to `min_tile`. The item has
     leaked if tiles cover at least `min_percent` of its tokens, in any order. No text is shuffled.
@@ -135,7 +135,7 @@ def _free_windows(free: np.ndarray, positions: np.ndarray, length: int) -> np.nd
 
 
 def _read_items(min_tile: int, batch: pa.RecordBatch) -> dict:
-    words = split_tokens(batch["text"])
+    words = tokens_of(split_words(batch["text"]))
     tokens, widths = words.fingerprints()[words.codes], np.minimum(np.diff(words.bounds), min_tile)
     hashes, seeds, is_start = RunningHash(tokens), np.zeros_like(tokens), np.zeros(len(tokens), bool)
     for width in np.unique(widths[widths > 0]).tolist():
@@ -165,7 +165,7 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
 
 def _scan_documents(widths: Sequence[int], seed_filter: Broadcast, batch: pa.RecordBatch) -> dict:
     """Each text's possible seeds, and the tokens in them: no other token can be part of a tile."""
-    words = split_tokens(batch["text"])
+    words = tokens_of(split_words(batch["text"]))
     tokens = words.fingerprints()[words.codes]
     hashes = RunningHash(tokens)
 

@@ -1,4 +1,4 @@
-"""Counts that tell prose from junk, shared by the quality rules and the quality classifier."""
+"""Counts that tell prose from junk, for the quality rules."""
 
 from __future__ import annotations
 

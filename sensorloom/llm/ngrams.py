@@ -17,7 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.batches import RunningHash, in_steps, split_tokens
+from sensorloom.llm.batches import (
+    RunningHash,
+    code_points,
+    distinct_sorted,
+    in_steps,
+    map_batches,
+    mixed,
+    split_words,
+    tokens_of,
+)
+from sensorloom.llm.parcels import PARCEL, Parcel, as_columns, pack
 from sensorloom.sources.scratch import working_tables
 
 # Words, character n-grams and word pairs each have 2**20 buckets.
@@ -36,17 +46,16 @@ class Grams:
     """The buckets of a batch of texts: of each distinct token, of its spelling, and of each pair."""
 
     def __init__(self, texts: pa.Array) -> None:
-        self.tokens = tokens = split_tokens(texts)
+        self.texts, self.split = texts, split_words(texts)
+        self.tokens = tokens = tokens_of(self.split)
         self.lengths, self._hashes = np.diff(tokens.bounds), tokens.fingerprints()
         self.words = _buckets(self._hashes, 0)
 
         framed = pc.utf8_rpad(pc.binary_join_element_wise("<", tokens.distinct, ">", ""), _GRAM_CHARACTERS)
-        [end_to_end] = pc.binary_join(pa.ListArray.from_arrays([0, len(framed)], framed), "").to_pylist()
-        letters = np.frombuffer(end_to_end.encode("utf-32-le"), "<u4")
         self.n_grams = pc.utf8_length(framed).to_numpy() - (_GRAM_CHARACTERS - 1)
         self.gram_owners = np.repeat(np.arange(len(framed)), self.n_grams)
         starts = np.arange(len(self.gram_owners)) + self.gram_owners * (_GRAM_CHARACTERS - 1)
-        spelt = RunningHash(letters.astype(np.uint64)).windows(_GRAM_CHARACTERS)[starts]
+        spelt = RunningHash(code_points(framed).astype(np.uint64)).windows(_GRAM_CHARACTERS)[starts]
         self.spellings = _buckets(mixed(spelt), 1)
 
     def pairs(self) -> np.ndarray:
@@ -57,12 +66,12 @@ class Grams:
     def present(self) -> np.ndarray:
         """Each bucket, once for every text that has a feature in it."""
         n_words, by_place = len(self.words), self.tokens.owners
-        owners, codes = np.divmod(_distinct(by_place * n_words + self.tokens.codes), n_words)
+        owners, codes = np.divmod(distinct_sorted(by_place * n_words + self.tokens.codes), n_words)
         sizes, ends = self.n_grams[codes], np.cumsum(self.n_grams)[codes]
         grams = np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
         texts = np.concatenate([owners, np.repeat(owners, sizes), by_place])
         buckets = np.concatenate([self.words[codes], self.spellings[grams], self.pairs()])
-        return _distinct(texts * _TABLE_SIZE + buckets) % _TABLE_SIZE
+        return distinct_sorted(texts * _TABLE_SIZE + buckets) % _TABLE_SIZE
 
     def by_token(self, per_gram: np.ndarray) -> np.ndarray:
         """For each distinct token, the mean of a value over its character n-grams."""
@@ -147,11 +156,6 @@ def fit_naive_bayes(examples: DataFrame) -> NaiveBayes:
     return NaiveBayes(np.stack(counts), sizes)
 
 
-def mixed(hashes: np.ndarray) -> np.ndarray:
-    """Other hashes, in whose leading bits every bit of these has a say."""
-    return (hashes ^ hashes >> 31) * np.uint64(0x9E3779B97F4A7C15)
-
-
 def _least_share(misses: np.ndarray, hits: np.ndarray) -> np.ndarray:
     """The lower end of Wilson's interval for the share of hits."""
     spread = _DOUBT * np.sqrt(hits * misses / np.maximum(hits + misses, 1) + _DOUBT**2 / 4)
@@ -162,11 +166,6 @@ def _buckets(hashes: np.ndarray, family: int) -> np.ndarray:
     return (hashes >> (64 - _BITS)).astype(np.int64) + (family << _BITS)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[np.diff(ordered, prepend=-1) != 0]
-
-
 def _uses(batch: pa.RecordBatch, table: np.ndarray) -> None:
     grams = Grams(batch["text"])
     uses = np.bincount(grams.tokens.codes, minlength=len(grams.words))
@@ -184,12 +183,17 @@ def _total(texts: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None]
     counted = texts.select("text").mapInArrow(partial(_count_batches, count), "bucket int, count long")
     totals = counted.groupBy("bucket").agg(F.sum("count").alias("count"))
     with working_tables(texts.sparkSession) as keep:
-        found = keep(totals).toArrow()
+        parcels = keep(map_batches(totals, _packed, PARCEL)).collect()
     table = np.zeros(_TABLE_SIZE, np.int64)
-    table[found["bucket"].to_numpy()] = found["count"].to_numpy()
+    for buckets, counts in (Parcel(*row).columns() for row in parcels):
+        table[buckets] = counts
     return table
 
 
+def _packed(batch: pa.RecordBatch) -> dict:
+    return as_columns([pack(0, "totals", [column.to_numpy() for column in batch.columns])])
+
+
 def _count_batches(count: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = np.zeros(_TABLE_SIZE, np.int64)
     for batch in batches:

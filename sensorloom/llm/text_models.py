@@ -9,21 +9,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.llm.batches import RunningHash, in_steps, map_batches, split_tokens
-from sensorloom.llm.measures import text_measures
-from sensorloom.llm.ngrams import EXAMPLE_BYTES, FAMILIES, Grams, count_usage, fit_naive_bayes, mixed
-from sensorloom.llm.text import WORD, count_matches, let, one_row_per_id, whole_text
+from sensorloom.llm.batches import RunningHash, in_steps, map_batches, mixed, split_words, tokens_of
+from sensorloom.llm.ngrams import EXAMPLE_BYTES, FAMILIES, Grams, count_usage, fit_naive_bayes
+from sensorloom.llm.shapes import shape_features
+from sensorloom.llm.text import WORD, one_row_per_id
 from sensorloom.sources.scratch import Spool, working_tables
 
 # Columns of numbers for a batch, from its n-grams and from the label that its texts were counted as.
-Features = Callable[[pa.RecordBatch, Grams, int | None], list[np.ndarray]]
+Features = Callable[[Grams, int | None], list[np.ndarray]]
 
 _REGULARISATION = 1e-4
 # MLlib scales a coefficient's bound by the feature's spread, which can be 0, so it has to be finite.
@@ -39,8 +40,8 @@ class _Regression(NamedTuple):
     coefficients: np.ndarray
     intercept: float
 
-    def log_probability(self, batch: pa.RecordBatch, grams: Grams) -> np.ndarray:
-        return -np.logaddexp(0, -self.coefficients @ self.features(batch, grams, None) - self.intercept)
+    def log_probability(self, grams: Grams) -> np.ndarray:
+        return -np.logaddexp(0, -self.coefficients @ self.features(grams, None) - self.intercept)
 
 
 class TextModel(NamedTuple):
@@ -49,11 +50,11 @@ class TextModel(NamedTuple):
     conditions: list[_Regression]
     unseen: float
 
-    def log_odds(self, batch: pa.RecordBatch, grams: Grams) -> np.ndarray | float:
+    def log_odds(self, grams: Grams) -> np.ndarray | float:
         """The log odds of the label for each text."""
         if not self.conditions:
             return self.unseen
-        all_hold = np.minimum(sum(one.log_probability(batch, grams) for one in self.conditions), -1e-300)
+        all_hold = np.minimum(sum(one.log_probability(grams) for one in self.conditions), -1e-300)
         return all_hold - np.log(-np.expm1(all_hold))
 
 
@@ -65,18 +66,18 @@ def fit_quality_model(documents: DataFrame, known: DataFrame, max_rows: int) ->
     """
     broadcast = documents.sparkSession.sparkContext.broadcast
     with working_tables(documents.sparkSession) as keep:
-        examples = keep(_examples(documents, known, max_rows, keep).withColumn("shape", _shape()))
+        examples = keep(_examples(documents, known, max_rows, keep))
         ngrams = broadcast(fit_naive_bayes(_originals(examples, keep)))
         if not ngrams.value.examples.all():
             return _model(examples)
         usage = broadcast(count_usage(documents))
 
-        def familiarity(batch: pa.RecordBatch, grams: Grams, label: int | None) -> list[np.ndarray]:
+        def familiarity(grams: Grams, label: int | None) -> list[np.ndarray]:
             return usage.value.familiarity(grams)
 
-        def everything(batch: pa.RecordBatch, grams: Grams, label: int | None) -> list[np.ndarray]:
-            shape = batch["shape"].flatten().to_numpy().reshape(len(batch), -1)
-            return [*ngrams.value.style(grams, label), *familiarity(batch, grams, label), *shape.T]
+        def everything(grams: Grams, label: int | None) -> list[np.ndarray]:
+            shape = shape_features(grams.texts, grams.split)
+            return [*ngrams.value.style(grams, label), *familiarity(grams, label), *shape]
 
         good = examples.filter(F.col("label") == 1).select("text", "label")
         gibberish = map_batches(good, _shuffle_letters, "text string").withColumn("label", F.lit(0))
@@ -94,7 +95,7 @@ def fit_flag_model(documents: DataFrame, known: DataFrame, max_rows: int) -> Tex
         if not ngrams.value.examples.all():
             return _model(examples)
 
-        def giveaways(batch: pa.RecordBatch, grams: Grams, label: int | None) -> list[np.ndarray]:
+        def giveaways(grams: Grams, label: int | None) -> list[np.ndarray]:
             return ngrams.value.giveaways(grams, label)
 
         return _model(examples, _regress(examples, giveaways, keep))
@@ -103,8 +104,7 @@ def fit_flag_model(documents: DataFrame, known: DataFrame, max_rows: int) -> Tex
 def score_texts(rows: DataFrame, models: Mapping[str, TextModel]) -> DataFrame:
     """Replace `text` with each model's log odds, under its name. They are null for a text without words."""
     schema = ", ".join(f"{name} double" for name in models)
-    shaped = rows.withColumn("shape", _shape())
-    return map_batches(shaped, partial(_score, models), schema, *rows.drop("text").columns)
+    return map_batches(rows, partial(_score, models), schema, *rows.drop("text").columns)
 
 
 def _model(examples: DataFrame, *conditions: _Regression) -> TextModel:
@@ -119,7 +119,7 @@ def _regress(
 
     def describe(label: int) -> DataFrame:
         def step(batch: pa.RecordBatch) -> dict:
-            parts = (features(some, Grams(some["text"]), label) for some in in_steps(batch, EXAMPLE_BYTES))
+            parts = (features(Grams(some["text"]), label) for some in in_steps(batch, EXAMPLE_BYTES))
             return {"values": [row for columns in parts for row in np.column_stack(columns)]}
 
         return map_batches(examples.filter(F.col("label") == label), step, "values array<double>", "label")
@@ -134,12 +134,12 @@ def _regress(
 
 
 def _score(models: Mapping[str, TextModel], batch: pa.RecordBatch) -> dict:
-    has_words = batch["shape"].is_valid().to_numpy(zero_copy_only=False)
-    worded, odds = batch.filter(has_words), {name: np.zeros(len(batch)) for name in models}
-    if len(worded):
-        grams = Grams(worded["text"])
+    has_words = pc.match_substring_regex(batch["text"].fill_null(""), WORD).to_numpy(zero_copy_only=False)
+    odds = {name: np.zeros(len(batch)) for name in models}
+    if has_words.any():
+        grams = Grams(batch["text"].filter(has_words))
         for name, model in models.items():
-            odds[name][has_words] = model.log_odds(worded, grams)
+            odds[name][has_words] = model.log_odds(grams)
     return {name: pa.array(odds[name], mask=~has_words) for name in models}
 
 
@@ -162,7 +162,7 @@ def _originals(examples: DataFrame, keep: Spool) -> DataFrame:
 
 def _sketch(batch: pa.RecordBatch) -> dict:
     """Each text's bands of least shingle hashes, which near copies are likely to share."""
-    tokens, sketches = split_tokens(batch["text"]), []
+    tokens, sketches = tokens_of(split_words(batch["text"])), []
     for own in np.split(tokens.fingerprints()[tokens.codes], tokens.bounds[1:-1]):
         hashes, least = RunningHash(own).windows(_SHINGLE_TOKENS), []
         while len(hashes) and len(least) < 2 * _SKETCH_BANDS:
@@ -183,27 +183,3 @@ def _shuffled(text: str) -> str:
     random = np.random.default_rng(xxhash.xxh3_64_intdigest(text.encode()))
     characters[letters] = random.permutation(characters[letters])
     return characters.tobytes().decode("utf-32-le")
-
-
-def _shape() -> Column:
-    return let(text_measures(whole_text()), lambda counts: _shape_features(whole_text(), counts))
-
-
-def _shape_features(text: Column, counts: Column) -> Column:
-    """An array of numbers that mean the same in any language; null for a text without words."""
-    n_words, n_chars, n_lines = counts["n_words"], counts["word_chars"], counts["n_lines"]
-    repeated = counts["n_repeat_words"] / n_words
-    features = F.array(
-        F.log(n_words),
-        F.log(n_chars / n_words),
-        F.log(n_words / n_lines),
-        repeated,
-        repeated**4,
-        counts["n_dup_lines"] / n_lines,
-        F.sqrt(counts["n_symbols"] / n_chars),
-        count_matches(text, r"\p{Lu}") / n_chars,
-        count_matches(text, r"\p{Nd}") / n_chars,
-        count_matches(text, "[!?]") / n_chars,
-        count_matches(text, "[.,]") / n_chars,
-    )
-    return F.when(n_words > 0, features)
