@@ -21,7 +21,16 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from sensorloom.functions.columns import ColumnOrName, named, once
-from sensorloom.llm.edit_search import ACCEPTING, ANSWERED, ASKED, START, STATES, EditCosts, cheapest_edits
+from sensorloom.llm.edit_search import (
+    ACCEPTING,
+    ANSWERED,
+    ASKED,
+    LEGAL_NEIGHBOURS,
+    START,
+    STATES,
+    EditCosts,
+    EditSearch,
+)
 from sensorloom.llm.text import WORD, whole_text
 from sensorloom.operators.joins import join_null_safe, join_summary
 from sensorloom.operators.ranking import number_rows
@@ -34,7 +43,6 @@ FAULTS = ("blank", "duplicate", "truncated")
 # Turns go by number, those without one first, and ties by role and text.
 _ORDER = ("numbered", "turn", "role", "text")
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
-_LEGAL_NEIGHBOURS = ("su", "ua", "au")
 _CROSSINGS = "array<struct<entry: int, exit: int, cost: long, edits: string>>"
 _COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 _ROWS_PER_BATCH = 4096
@@ -128,10 +136,11 @@ def _crossings(costs: EditCosts, is_first: Column, is_last: Column) -> Column:
 
     def cross(shape: str, first: bool, last: bool) -> list[tuple]:
         goals = {ANSWERED: ACCEPTING} if last else {state: [state] for state in STATES}
+        searches = {goal: EditSearch(shape, costs, exits, last) for goal, exits in goals.items()}
         return [
             (entry, goal, *best)
             for entry, goal in product([START] if first else STATES, goals)
-            if (best := cheapest_edits(shape, costs, entry, goals[goal], last))
+            if (best := searches[goal].cheapest(entry))
         ]
 
     @F.arrow_udf(kind)
@@ -209,7 +218,7 @@ def _report(edits: Iterable[dict]) -> Iterator[dict]:
             separator = "\n"
         if row["edit"] != "I":
             if previous:
-                counts["illegal"] += previous["sent_role"][:1] + row["sent_role"][:1] not in _LEGAL_NEIGHBOURS
+                counts["illegal"] += previous["sent_role"][:1] + row["sent_role"][:1] not in LEGAL_NEIGHBOURS
             if previous and previous["turn"] is not None:
                 counts["gaps"] += max(row["turn"] - previous["turn"] - 1, 0)
             previous = row

@@ -8,14 +8,15 @@ two characters per turn, the initial of its role and that of its fault or `-`.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import product
 
 # The role initials must spell (s?(ua)+)?, which this automaton reads.
 START, PRIMED, ASKED, ANSWERED = STATES = range(4)
 ACCEPTING = (START, ANSWERED)
 _FOLLOWERS = ({"s": PRIMED, "u": ASKED}, {"u": ASKED}, {"a": ANSWERED}, {"u": ASKED})
+LEGAL_NEIGHBOURS = ("su", "ua", "au")
 
 _MUST_GO, _TRUNCATED = "bd", "t"
 
@@ -34,47 +35,65 @@ class EditCosts:
             raise ValueError("Every edit must cost at least 1, and a truncated turn at least 0")
 
 
-def cheapest_edits(
-    shape: str, costs: EditCosts, entry: int = START, exits: Collection[int] = ACCEPTING, ends: bool = True
-) -> tuple[int, str] | None:
-    """The least cost of getting from `entry` to one of `exits`, and the ASCII-least edits at that cost.
+class EditSearch:
+    """Finds the edits, D(elete), I(nsert), K(eep) and R(erole), that take a shape to one of the `exits`.
 
-    Edits are D(elete), I(nsert), K(eep) and R(erole). A turn may be inserted behind the last one only
-    if the conversation `ends` there. Returns None if no edits lead to such a state.
+    A turn may be inserted behind the last one only if the conversation `ends` there.
     """
-    roles, faults = shape[::2], shape[1::2]
-    unavoidable = {_TRUNCATED: min(costs.truncated, costs.delete)} | dict.fromkeys(_MUST_GO, costs.delete)
-    owed = [*accumulate((unavoidable.get(fault, 0) for fault in reversed(faults)), initial=0)][::-1]
-    # For each state whose search has failed, the least budget with which it still might succeed.
-    failed: dict[tuple[int, int], float] = {}
-
-    def estimate(at: int, state: int) -> float:
-        is_stuck = at == len(roles) and not ends and state not in exits
-        # Only ASKED and ANSWERED can be entered again once they have been left.
-        return math.inf if is_stuck or min(state, ASKED) > max(exits) else failed.get((at, state), owed[at])
-
-    def moves(at: int, state: int) -> Iterator[tuple[str, int, int, int]]:
-        due, has_turn = ANSWERED if state == ASKED else ASKED, at < len(roles)
-        if has_turn:
-            yield "D", costs.delete, at + 1, state
-        yield "I", costs.insert, at, due
-        if has_turn and faults[at] not in _MUST_GO:
-            surcharge = costs.truncated * (faults[at] == _TRUNCATED)
-            if roles[at] in _FOLLOWERS[state]:
-                yield "K", surcharge, at + 1, _FOLLOWERS[state][roles[at]]
-            yield "R", costs.rerole + surcharge, at + 1, due
-
-    while (bound := estimate(0, entry)) < math.inf:
-        path = [("", bound, 0, entry, moves(0, entry))]
-        while path:
-            _, budget, at, state, untried = path[-1]
-            if at == len(roles) and state in exits:
-                return bound, "".join(edit for edit, *_ in path)
-            for edit, cost, *onward in untried:
-                if cost + estimate(*onward) <= budget:
-                    path.append((edit, budget - cost, *onward, moves(*onward)))
-                    break
-            else:
-                failed[at, state] = min(cost + estimate(*onward) for _, cost, *onward in moves(at, state))
-                path.pop()
-    return None
+
+    def __init__(self, shape: str, costs: EditCosts, exits: Collection[int] = ACCEPTING, ends: bool = True):
+        self.roles, self.faults = shape[::2], shape[1::2]
+        self.costs, self.exits, self.ends = costs, exits, ends
+        # The transposition table: by place and state, a cost below which there is no way on. It starts as
+        # the heuristic, and a state whose search fails gets more than the budget that it failed with.
+        self._least = [[owed] * len(STATES) for owed in self._owed()]
+        for at, state in product(range(len(self._least)), STATES):
+            is_stuck = at == len(self.roles) and not ends and state not in exits
+            # Only ASKED and ANSWERED can be entered again once they have been left.
+            if is_stuck or min(state, ASKED) > max(exits):
+                self._least[at][state] = math.inf
+
+    def cheapest(self, entry: int = START) -> tuple[int, str] | None:
+        """The least cost from state `entry` and the ASCII-least edits at that cost, if there are any."""
+        least = self._least
+        while (bound := least[0][entry]) < math.inf:
+            path = [("", bound, 0, entry, self._moves(0, entry))]
+            while path:
+                _, budget, at, state, moves = path[-1]
+                if at == len(self.roles) and state in self.exits:
+                    return bound, "".join(edit for edit, *_ in path)
+                for edit, cost, to, reached in moves:
+                    if cost + least[to][reached] <= budget:
+                        path.append((edit, budget - cost, to, reached, self._moves(to, reached)))
+                        break
+                else:
+                    least[at][state] = min([cost + least[to][reached] for _, cost, to, reached in moves])
+                    path.pop()
+        return None
+
+    def _moves(self, at: int, state: int) -> list[tuple[str, int, int, int]]:
+        """Each possible edit in ASCII order, with its cost and the place and state that it leads to."""
+        costs, due = self.costs, ANSWERED if state == ASKED else ASKED
+        if at == len(self.roles):
+            return [("I", costs.insert, at, due)]
+        moves = [("D", costs.delete, at + 1, state), ("I", costs.insert, at, due)]
+        if self.faults[at] not in _MUST_GO:
+            surcharge = costs.truncated * (self.faults[at] == _TRUNCATED)
+            if self.roles[at] in _FOLLOWERS[state]:
+                moves.append(("K", surcharge, at + 1, _FOLLOWERS[state][self.roles[at]]))
+            moves.append(("R", costs.rerole + surcharge, at + 1, due))
+        return moves
+
+    def _owed(self) -> list[int]:
+        """The heuristic: from each place on, the cost of faults, and of an edit per separate role clash."""
+        costs, truncated = self.costs, min(self.costs.truncated, self.costs.delete)
+        by_fault = {_TRUNCATED: truncated} | dict.fromkeys(_MUST_GO, costs.delete)
+        faults, clashes, following = [0] * (len(self.roles) + 1), [0] * (len(self.roles) + 1), None
+        for at in reversed(range(len(self.roles))):
+            faults[at], clashes[at] = faults[at + 1] + by_fault.get(self.faults[at], 0), clashes[at + 1]
+            if self.faults[at] not in _MUST_GO:
+                if following and self.roles[at] + self.roles[following] not in LEGAL_NEIGHBOURS:
+                    clashes[at] = clashes[following + 1] + 1
+                following = at
+        mending = min(costs.insert, costs.rerole, costs.delete - truncated)
+        return [cost + mending * count for cost, count in zip(faults, clashes)]

@@ -11,7 +11,7 @@ from itertools import pairwise, product
 import pytest
 
 from sensorloom.llm.conversation_repair import FAULTS, repair_conversations, repair_report
-from sensorloom.llm.edit_search import EditCosts, cheapest_edits
+from sensorloom.llm.edit_search import EditCosts, EditSearch
 from tests.llm.corpora import ODD_TEXTS, by_id, prose, table, words_of
 from tests.metering import rows_moved
 
@@ -88,7 +88,16 @@ def test_the_search_finds_the_first_of_the_cheapest_scripts(costs):
         turns = [(role, "", rng.choice([*FAULTS, None, None])) for role in roles]
         shape = "".join(role + (fault or "-")[0] for role, _, fault in turns)
         best = cheapest_repair(turns, costs, merge=False)
-        assert cheapest_edits(shape, costs) == best[:2] and cheapest_repair(turns, costs) == best
+        assert EditSearch(shape, costs).cheapest() == best[:2] and cheapest_repair(turns, costs) == best
+
+
+@pytest.mark.parametrize("costs", [EditCosts(), EditCosts(4, 1, 3, 2), EditCosts(2, 5, 1, 3)])
+def test_the_heuristic_hides_no_cheaper_repair_of_a_longer_conversation(costs):
+    rng = random.Random(2)
+    for _ in range(150):
+        turns = [(role, "", rng.choice([*FAULTS, *[None] * 6])) for role in rng.choices("suuuaaax", k=25)]
+        shape = "".join(role + (fault or "-")[0] for role, _, fault in turns)
+        assert EditSearch(shape, costs).cheapest() == cheapest_repair(turns, costs)[:2]
 
 
 @pytest.mark.parametrize("part_turns", [1, 3, 64])
