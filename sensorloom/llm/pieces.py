@@ -60,9 +60,10 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._memo = _NO_WORDS
-        by_word = [sum(self._ids(text.split()), []) for text in _PROBES]
+        probes = [*_PROBES, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())]
+        by_word = [sum(self._ids(text.split()), []) for text in probes]
         [self._separator] = self._ids([_SEPARATOR])
-        self._goes_by_word = self._ids(_PROBES) == by_word and len(self._separator) == 1
+        self._goes_by_word = self._ids(probes) == by_word and len(self._separator) == 1
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids."""
