@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from functools import cached_property, partial, reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ from sensorloom.plans.live_views import publish_live_views
 from sensorloom.session import in_parallel
 from sensorloom.sources import files
 from sensorloom.sources.scratch import checkpoint
-from sensorloom.sources.tables import materialize, read_mart, read_table, replace_table, table_path
+from sensorloom.sources.tables import read_mart, read_table, register_table, replace_table, table_path
+from sensorloom.sources.versions import finish_replacement, pending_replacement, replace_together
 
 VIEWS = ("stg_telemetry", "stg_machines", "int_hourly_metrics", "int_anomaly_detection")
 MARTS = ("mart_anomaly_events", "mart_hourly_dashboard", "mart_equipment_health")
@@ -96,13 +97,23 @@ def store_mart(mart: DataFrame, name: str, warehouse: str) -> DataFrame:
 
 
 def build_models(models: Models, warehouse: str) -> dict[str, DataFrame]:
-    """Publish the four views and rebuild the three marts; return all seven as they are now."""
-    _require_tables(models.spark, models.data_dir, _INPUTS)
+    """Publish the four views and rebuild the three marts; return all seven as they are now.
+
+    The old marts stay readable until all three new ones are written, and stay for good if one fails.
+    """
+    spark = models.spark
+    finish_replacement(spark, warehouse)
+    _require_tables(spark, models.data_dir, _INPUTS)
     from_rollup = ("mart_hourly_dashboard", "mart_equipment_health")
     marts = {name: _clustered(getattr(models, name)) for name in (*from_rollup, "mart_anomaly_events")}
-    steps = {name: partial(materialize, marts[name], name, "table", warehouse) for name in MARTS}
-    steps["views"] = partial(publish_live_views, models.spark, models.data_dir, VIEWS, models.rules)
-    built = in_parallel(lambda step: steps[step](), steps)
+    steps = {
+        "views": lambda: publish_live_views(spark, models.data_dir, VIEWS, models.rules),
+        "marts": lambda: replace_together(
+            spark, warehouse, MARTS, lambda table: replace_table(marts[table.name], table.spare)
+        ),
+    }
+    stored = in_parallel(lambda step: steps[step](), steps)["marts"]
+    built = in_parallel(lambda name: register_table(spark, name, warehouse, stored[name].schema), MARTS)
     return {name: built[name] if name in MARTS else getattr(models, name) for name in MODELS}
 
 
@@ -165,6 +176,8 @@ def model_inventory(spark: SparkSession) -> DataFrame:
 
 def _require_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
     """A failed write leaves an empty folder, which would otherwise read as a table without rows."""
+    if pending := ", ".join(pending_replacement(spark, folder)):
+        raise RuntimeError(f"{pending} in {folder} are being replaced; if that job was stopped, run a build")
     for name in names:
         if not files.has_data(spark, table_path(folder, name)):
             raise FileNotFoundError(f"{name} is not loaded in {folder}")

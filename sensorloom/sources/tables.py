@@ -9,6 +9,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorloom import schemas
 from sensorloom.functions.columns import literal_name
@@ -78,6 +79,20 @@ def materialize(
     return spark.table(name)
 
 
+def register_table(spark: SparkSession, name: str, warehouse: str, schema: StructType) -> DataFrame:
+    """Point `name` in the catalog at a table that `warehouse` already holds, and return what it now reads.
+
+    A name that stands for files of the catalog's own is refused, because dropping it would erase them.
+    """
+    spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"The catalog keeps its own {name}; not replacing it")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    path = files.qualify(spark, table_path(warehouse, name))
+    return spark.catalog.createTable(name, path, "parquet", schema)
+
+
 def read_mart(spark: SparkSession, name: str, warehouse: str | None = None) -> DataFrame:
     """Scan a stored mart, from the files of `warehouse` or else through the catalog."""
     if not warehouse:
