@@ -45,6 +45,7 @@ _ORDER = ("numbered", "turn", "role", "text")
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _CROSSINGS = "array<struct<entry: int, exit: int, cost: long, edits: string>>"
 _COUNTS = ("gaps", *FAULTS, "illegal", "cost")
+_REPORT = ", ".join([*(f"{name} long" for name in _COUNTS), "audit string, repaired_sha256 string"])
 _ROWS_PER_BATCH = 4096
 
 
@@ -77,18 +78,30 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), part_
     return short.union(_repair_in_parts(counted, costs, part_turns))
 
 
-def repair_report(edits: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+def repair_report(edits: DataFrame, expected: DataFrame | None = None, block_steps: int = 128) -> DataFrame:
     """Sum up the `edits` of `repair_conversations` in a row per conversation.
 
     Gives `gaps` (turn numbers missing between the least and the greatest), a count per fault,
     `illegal` (neighbours whose roles could not follow each other), `cost`, the edits as `audit`, and
     `repaired_sha256`, of the repaired turns as lines of `role:text`. Each `conv_id` in `expected` is
-    reported even if none of its turns arrived. Turns stream past the digest and are never gathered.
+    reported even if none of its turns arrived.
+
+    Edits are summed up in blocks of `block_steps`, which spread over all tasks and never change the
+    result. The blocks of a longer conversation then stream past its digest, and are never gathered.
     """
-    if expected:
+    if block_steps < 1:
+        raise ValueError("A block needs at least one step")
+    if expected is not None:
         edits = edits.unionByName(expected.select("conv_id").distinct(), allowMissingColumns=True)
-    schema = ", ".join([*(f"{name} long" for name in _COUNTS), "audit string, repaired_sha256 string"])
-    return _by_conversation(edits, "step", _report, schema)
+    is_whole = (F.col("block") == 0) & (F.length("audit") < block_steps)
+    digested = {"repaired_sha256": F.when(is_whole, F.sha2("lines", 256))}
+    digested["lines"] = F.when(~is_whole, F.col("lines"))
+    blocks = spool(_sum_up_blocks(edits, block_steps).withColumns(digested))
+
+    reports = blocks.filter(is_whole).select("conv_id", *_COUNTS, "audit", "repaired_sha256")
+    if (longer := blocks.filter(~is_whole)).isEmpty():
+        return reports
+    return reports.union(_by_conversation(longer, "block", _join_blocks, _REPORT))
 
 
 def _repair_whole(rows: DataFrame, costs: EditCosts) -> DataFrame:
@@ -207,23 +220,53 @@ def _spell_out(parts: DataFrame, costs: EditCosts) -> DataFrame:
     return steps.select("conv_id", *named(columns))
 
 
-def _report(edits: Iterable[dict]) -> Iterator[dict]:
-    counts, audit, digest = Counter(dict.fromkeys(_COUNTS, 0)), [], hashlib.sha256()
-    previous, separator = None, ""
-    for row in filter(itemgetter("edit"), edits):
-        audit.append(row["edit"])
-        counts.update({"cost": row["cost"], row["fault"]: 1})
-        if row["edit"] != "D":
-            digest.update(f"{separator}{row['role']}:{row['text']}".encode())
+def _sum_up_blocks(edits: DataFrame, block_steps: int) -> DataFrame:
+    """A report per `block` of steps, with its repaired `lines`, and the `initials` and turn range as sent."""
+    edit, number = F.col("edit"), F.col("turn").cast("long")
+    initial = F.when(edit != "I", F.rpad("sent_role", 1, "-")).alias("initial")
+    line = F.when(edit != "D", F.concat_ws(":", "role", "text")).alias("line")
+    block = F.call_function("div", F.coalesce("step", F.lit(1)) - 1, F.lit(block_steps)).alias("block")
+    totals = {
+        **{fault: F.count_if(F.col("fault") == fault) for fault in FAULTS},
+        "cost": F.coalesce(F.sum("cost"), F.lit(0)),
+        "first_turn": F.min(number),
+        "last_turn": F.max(number),
+    }
+    steps = F.sort_array(F.collect_list(F.struct("step", "edit", "turn", initial, line))).alias("steps")
+
+    initials = F.concat_ws("", "steps.initial")
+    n_legal = F.regexp_count(initials, F.lit(f"(?={'|'.join(LEGAL_NEIGHBOURS)})."))
+    n_numbers = F.size(F.array_distinct(F.array_compact("steps.turn")))
+    in_order = {
+        "gaps": F.coalesce(F.col("last_turn") - F.col("first_turn") + 1 - n_numbers, F.lit(0)),
+        "illegal": F.greatest(F.length(initials) - 1 - n_legal, F.lit(0)).cast("long"),
+        "audit": F.concat_ws("", "steps.edit"),
+        "initials": initials,
+        "lines": F.concat_ws("\n", "steps.line"),
+    }
+    blocks = edits.groupBy("conv_id", block).agg(*named(totals), steps)
+    return blocks.select("conv_id", "block", *totals, *named(in_order))
+
+
+def _join_blocks(blocks: Iterable[dict]) -> Iterator[dict]:
+    """Add up a conversation's blocks in order, with the gaps and illegal neighbours where they meet."""
+    counts, audit, digest = Counter(), [], hashlib.sha256()
+    last_initial, last_turn, separator = None, None, ""
+    for block in blocks:
+        counts.update({name: block[name] for name in _COUNTS})
+        audit.append(block["audit"])
+        if block["lines"]:
+            digest.update(f"{separator}{block['lines']}".encode())
             separator = "\n"
-        if row["edit"] != "I":
-            if previous:
-                counts["illegal"] += previous["sent_role"][:1] + row["sent_role"][:1] not in LEGAL_NEIGHBOURS
-            if previous and previous["turn"] is not None:
-                counts["gaps"] += max(row["turn"] - previous["turn"] - 1, 0)
-            previous = row
-    figures = {name: counts[name] for name in _COUNTS}
-    yield figures | {"audit": "".join(audit), "repaired_sha256": digest.hexdigest()}
+        if block["initials"]:
+            if last_initial:
+                counts["illegal"] += last_initial + block["initials"][0] not in LEGAL_NEIGHBOURS
+            last_initial = block["initials"][-1]
+        if block["first_turn"] is not None:
+            if last_turn is not None:
+                counts["gaps"] += max(block["first_turn"] - last_turn - 1, 0)
+            last_turn = block["last_turn"]
+    yield {**counts, "audit": "".join(audit), "repaired_sha256": digest.hexdigest()}
 
 
 def _by_conversation(rows: DataFrame, order: ColumnOrName, fold: Fold, schema: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 
 from sensorloom.llm.conversation_repair import FAULTS, repair_conversations, repair_report
 from sensorloom.llm.edit_search import EditCosts, EditSearch
+from sensorloom.sources.scratch import spool
 from tests.llm.corpora import ODD_TEXTS, by_id, prose, table, words_of
 from tests.metering import rows_moved
 
@@ -113,7 +114,9 @@ def test_reports_match_brute_force_however_conversations_are_cut(spark, part_tur
     ]
     rows += [*rng.sample(rows, 60), (7, 99, "user", prose(rng, 200_000))]
     edits = repair_conversations(table(spark, rows, TURNS), part_turns=part_turns)
-    assert_reports(repair_report(edits, table(spark, [(500,), (500,), (1,)], "conv_id long")), rows, [500])
+    edits, expected = spool(edits), table(spark, [(500,), (500,), (1,)], "conv_id long")
+    assert_reports(repair_report(edits, expected), rows, [500])
+    assert_reports(repair_report(edits, expected, block_steps=part_turns), rows, [500])
 
 
 def test_the_edits_are_the_repaired_turns(spark):
@@ -143,5 +146,18 @@ def test_a_very_long_conversation_is_searched_in_parts(spark):
     assert max(stage["written"] for stage in stages) == -(-19_980 // 64)
 
 
+def test_a_very_long_conversation_is_summed_up_before_it_is_shuffled(spark):
+    roles = "if(id % 2 = 0, 'user', 'assistant')"
+    edits = spark.range(0, 25_600, numPartitions=4).selectExpr(
+        *["1 AS conv_id", "id + 1 AS step", "'K' AS edit", "2 * id AS turn", f"{roles} AS sent_role"],
+        *["'truncated' AS fault", "1 AS cost", f"{roles} AS role", "string(id) AS text"],
+    )
+    lines, reports = (f"{'assistant' if n % 2 else 'user'}:{n}" for n in range(25_600)), []
+    stages = rows_moved(spark, lambda: reports.extend(repair_report(edits).collect()))
+    digest = sha256("\n".join(lines).encode()).hexdigest()
+    assert reports == [(1, 25_599, 0, 0, 25_600, 0, 25_600, "K" * 25_600, digest)]
+    assert max(stage["shuffled"] for stage in stages) == 25_600 // 128
+
+
 def test_no_turns_give_no_rows(spark):
     assert repair_report(repair_conversations(table(spark, [], TURNS))).isEmpty()
