@@ -10,7 +10,9 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 # Data files, partition folders, a stored schema and version, and the traces of Spark's commit protocol.
-_SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_common_metadata,_version-*,_temporary,__magic*,.*.crc,.spark-staging-*}"
+_SPARK_OUTPUT = (
+    "{part-*,*=*,_SUCCESS,_common_metadata,_version-*,_temporary,__magic*,.*.crc,.spark-staging-*}"
+)
 _DATA = "[!._]*"
 
 
