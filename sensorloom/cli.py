@@ -149,7 +149,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     """Write a data folder out as a source root."""
     names = ["raw_telemetry", "raw_incidents", "raw_error_codes", "raw_sites"]
     tables = [read_table(spark, args.data_dir, name) for name in names]
-    _show(publish_sources(*tables, args.target, args.mirror).summary(), args)
+    _show(publish_sources(*tables, args.target, args.mirror, args.compression).summary(), args)
 
 
 def _register(spark: SparkSession, args: Namespace) -> None:
@@ -242,6 +242,7 @@ _OPTIONS = {
     "keep-days": dict(type=int, default=30, help="how many dates stay in full detail"),
     "file-bytes": dict(type=int, default=TARGET_FILE_BYTES, help="the size that files should have"),
     "mirror": dict(action="append", default=[], help="a further root to copy to; may be repeated"),
+    "compression": dict(choices=["gzip", "none"], default="gzip", help="of the readings' files"),
     "every": dict(help="keep running at this interval, such as '15 minutes'"),
     "through": dict(type=date.fromisoformat, required=True, help="the last complete load date"),
     "machine": dict(action="append", help="a machine to show; may be repeated"),
@@ -277,7 +278,7 @@ def _parser() -> ArgumentParser:
     add("query", _query, "data-dir", "output").add_argument(
         "name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s"
     )
-    add("publish", _publish, "data-dir", "target", "mirror")
+    add("publish", _publish, "data-dir", "target", "mirror", "compression")
     add("register", _register, "landing", "warehouse")
     merge = add("merge", _merge, "data-dir", "target", "through")
     merge.add_argument("name", choices=MERGED_TABLES)
