@@ -76,9 +76,10 @@ EXPORTED_READINGS_SQL = "SELECT * EXCLUDE (_ingested_at), 10 AS field_count FROM
 
 
 def export_readings_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the raw readings as JSON lines, and read the lines back."""
+    """Export the raw readings as gzipped JSON lines, and read the lines back."""
     path = scratch_folder(spark, "readings")
-    json_files.write_ndjson(read_table(spark, data_dir, "raw_telemetry").drop("_ingested_at"), path)
+    readings = read_table(spark, data_dir, "raw_telemetry").drop("_ingested_at")
+    json_files.write_ndjson(readings, path, compression="gzip")
     return json_files.inspect_ndjson(spark, path, schemas.READING)
 
 
