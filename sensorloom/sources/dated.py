@@ -12,7 +12,7 @@ from sensorloom import schemas
 from sensorloom.functions.clock import date_of
 from sensorloom.schemas import READING_DATE
 from sensorloom.sources import files
-from sensorloom.sources.tables import replace_partitions, replace_table
+from sensorloom.sources.tables import open_partition_files, replace_partitions, replace_table
 
 DATED_READINGS = f"{schemas.STAGED}, {READING_DATE} date"
 
@@ -72,7 +72,8 @@ def read_dates(
 
 def write_by_date(readings: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` and return it. Untimed readings get a folder of their own."""
-    return replace_table(with_reading_date(readings), path, READING_DATE)
+    with open_partition_files(readings.sparkSession):
+        return replace_table(with_reading_date(readings), path, READING_DATE)
 
 
 def replace_dates(rows: DataFrame, path: str, dates: Collection[date | None]) -> None:
@@ -88,7 +89,8 @@ def replace_dates(rows: DataFrame, path: str, dates: Collection[date | None]) ->
 
 def reload_date(readings: DataFrame, path: str, day: date | None) -> None:
     """Replace one date's folder with that date's `readings`, leaving all others untouched."""
-    replace_dates(with_reading_date(readings).filter(F.col(READING_DATE).eqNullSafe(day)), path, [day])
+    with open_partition_files(readings.sparkSession):
+        replace_dates(with_reading_date(readings).filter(F.col(READING_DATE).eqNullSafe(day)), path, [day])
 
 
 def reading_extent() -> list[Column]:

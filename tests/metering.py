@@ -11,7 +11,11 @@ from pyspark.sql import SparkSession
 
 
 def rows_moved(spark: SparkSession, action: Callable[[], object]) -> list[Counter]:
-    """Run `action`, and give each of its stages' rows `read`, `written` and `shuffled`."""
+    """Run `action`, and give each of its stages' rows `read`, `written` and `shuffled`.
+
+    `most_fetched` is the most shuffled rows that one task got, and `most_memory` its most bytes of
+    sorts and hash tables.
+    """
     [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
     listeners.waitUntilEmpty()
@@ -24,6 +28,10 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> list[Counte
             if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
                 task = json.loads(line)
                 if metrics := task.get("Task Metrics"):
+                    stages[task["Stage ID"]] |= Counter(
+                        most_fetched=metrics["Shuffle Read Metrics"]["Total Records Read"],
+                        most_memory=metrics["Peak Execution Memory"],
+                    )
                     stages[task["Stage ID"]].update(
                         read=metrics["Input Metrics"]["Records Read"],
                         written=metrics["Output Metrics"]["Records Written"],
