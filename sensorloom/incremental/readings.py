@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from sensorloom import schemas
 from sensorloom.functions.columns import ascending
 from sensorloom.incremental.tables import BatchLog, DeltaTable
+from sensorloom.operators.joins import fits_broadcast
 from sensorloom.operators.ranking import first_of_each
 from sensorloom.operators.staging import on_timeline
+from sensorloom.session import spread_by_rows
 from sensorloom.sources.dated import READING_DATE, with_reading_date
+from sensorloom.sources.scratch import checkpoint
 
 _KEY = ("machine_id", "reading_timestamp")
 
@@ -41,3 +44,18 @@ class CorrectedReadings(DeltaTable):
     def read(self) -> DataFrame:
         """The winning version of every reading."""
         return self.stored().drop(READING_DATE)
+
+    def _merge(self, layered: DataFrame) -> DataFrame:
+        """Shuffle only the readings that several deltas hold, unless they are too many to broadcast.
+
+        They are found by a hash of the key. Readings that merely share a hash are told apart by `combine`.
+        """
+        hashed = layered.withColumn("_key", F.xxhash64(*_KEY))
+        counts = spread_by_rows(hashed.select("_key"), layered.count(), "_key").groupBy("_key").count()
+        repeated = checkpoint(counts.filter(F.col("count") > 1).select("_key"))
+        if not repeated.agg(fits_broadcast(repeated)).first()[0]:
+            return self.combine(layered)
+        sole, rivals = (
+            hashed.join(F.broadcast(repeated), "_key", how).drop("_key") for how in ("anti", "semi")
+        )
+        return sole.unionByName(self.combine(rivals))

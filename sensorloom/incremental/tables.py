@@ -201,11 +201,15 @@ class DeltaTable(BatchTable):
         batches |= {day: [COMPACTED] for day in self._deltas.staged_dates()}
         single = {day for day in batches if len(batches[day]) == 1}
         settled, layered = (self._deltas.read(days).drop(BATCH) for days in (single, batches.keys() - single))
-        return settled.unionByName(self.combine(layered))
+        return settled if single == batches.keys() else settled.unionByName(self._merge(layered))
 
     def compact(self) -> None:
         self._deltas.compact(self.combine, self.has_applied)
 
+    def _merge(self, layered: DataFrame) -> DataFrame:
+        """The combined rows of the dates that have several deltas."""
+        return self.combine(layered)
+
     def _take(self, batch: DataFrame, batch_id: str) -> None:
         self._deltas.append(self.delta(batch, batch_id), batch_id)
 
