@@ -18,7 +18,7 @@ from sensorloom.operators.joins import join_null_safe
 from sensorloom.schemas import READING_DATE
 from sensorloom.sources import files
 from sensorloom.sources.dated import with_reading_date
-from sensorloom.sources.tables import replace_partitions
+from sensorloom.sources.tables import open_partition_files, replace_partitions
 
 _EXPIRED = "_EXPIRED"
 _REPORTED = (
@@ -110,7 +110,8 @@ class ReadingStore(BatchTable):
         return combine_totals(both, key, tier=F.max("tier")).select(*key, "tier", *named(figures))
 
     def _take(self, batch: DataFrame, batch_id: str) -> None:
-        self._detail.append(with_reading_date(batch), batch_id)
+        with open_partition_files(batch.sparkSession):
+            self._detail.append(with_reading_date(batch), batch_id)
 
     def _live(self) -> set[Segment]:
         stored = set(self._detail.segments()).difference(self._summary.segments(_EXPIRED))
