@@ -16,12 +16,15 @@ from sensorloom.functions.columns import has_status, named
 from sensorloom.learning.features import log_scale, with_vector
 from sensorloom.operators.staging import on_timeline
 from sensorloom.schemas import TIME
+from sensorloom.session import spread_by_rows
 from sensorloom.sources.scratch import spool
 
 # A machine counts as unworn for this many days after a stop.
 _FRESH_DAYS = 8
 # Its present level is taken over each of these numbers of days.
 _SPANS = (3, 8)
+# About how many sorted copies of its days a task holds for the windows.
+_SORTED_COPIES = 4
 _MEASURES = ("vibration", "temperature", "power", "warnings")
 _KEY = ("machine_id", "day", "as_of", "actual_hours")
 
@@ -33,6 +36,8 @@ def wear_cases(stg: DataFrame, machines: DataFrame, incidents: DataFrame) -> Dat
     use nothing timed from `as_of` on, which rules out the register's date of the last maintenance.
     """
     days = _reading_days(stg).join(_stop_days(incidents), ["machine_id", "day"], "full")
+    # Each day has a reading or an incident, which are cheaper to count.
+    days = spread_by_rows(days, _SORTED_COPIES * (stg.count() + incidents.count()), "machine_id")
     register = machines.groupBy("machine_id").agg(F.min("install_date").alias("installed"))
     backward = Window.partitionBy("machine_id").orderBy(F.desc("day"))
     next_stop = F.min("first_stop").over(backward.rowsBetween(Window.unboundedPreceding, -1))
