@@ -16,7 +16,7 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> list[Counte
     `most_fetched` is the most shuffled rows that one task got, and `most_memory` its most bytes of
     sorts and hash tables.
     """
-    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    [log] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
     listeners.waitUntilEmpty()
     stages = defaultdict(Counter)
