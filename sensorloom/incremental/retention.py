@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,8 @@ from sensorloom.operators.hourly import TOTALS_SCHEMA, combine_totals, metrics_f
 from sensorloom.operators.joins import join_null_safe
 from sensorloom.schemas import READING_DATE
 from sensorloom.sources import files
-from sensorloom.sources.dated import with_reading_date
-from sensorloom.sources.tables import open_partition_files, replace_partitions
+from sensorloom.sources.dated import dates_in, with_reading_date
+from sensorloom.sources.tables import MAX_OPEN_FILES, open_partition_files, replace_partitions
 
 _EXPIRED = "_EXPIRED"
 _REPORTED = (
@@ -110,8 +111,11 @@ class ReadingStore(BatchTable):
         return combine_totals(both, key, tier=F.max("tier")).select(*key, "tier", *named(figures))
 
     def _take(self, batch: DataFrame, batch_id: str) -> None:
-        with open_partition_files(batch.sparkSession):
-            self._detail.append(with_reading_date(batch), batch_id)
+        dated = with_reading_date(batch)
+        # With more dates a task has to sort after all, and would split the first ones over two files.
+        has_few_dates = len(dates_in(dated)) < MAX_OPEN_FILES
+        with open_partition_files(batch.sparkSession) if has_few_dates else nullcontext():
+            self._detail.append(dated, batch_id)
 
     def _live(self) -> set[Segment]:
         stored = set(self._detail.segments()).difference(self._summary.segments(_EXPIRED))

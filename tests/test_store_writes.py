@@ -11,6 +11,7 @@ def test_a_batch_is_stored_without_a_sort_and_one_of_many_dates_is_stored_whole(
     store = ReadingStore(spark, str(tmp_path))
     recent = staged(spark, [reading(at(n, days=n % 3)) for n in range(60)])
     stages = rows_moved(spark, lambda: store.apply(recent, "recent"))
-    assert [(stage["written"], stage["most_memory"]) for stage in stages] == [(60, 0)]
+    assert [(stage["written"], stage["most_memory"]) for stage in stages if stage["written"]] == [(60, 0)]
     store.apply(staged(spark, [reading(at(n, days=n % 20)) for n in range(60)]).coalesce(1), "archive")
     assert store.read().count() == 120
+    assert len(list(tmp_path.glob("readings/*/batch=archive/part-*"))) == 20
