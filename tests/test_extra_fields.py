@@ -101,10 +101,10 @@ def test_a_load_with_extra_fields_numbers_its_lines_without_a_copy_of_their_text
     # The last form is cut short for the test.
     forms = ['{"site": "%d"}', "%.0s", " %.0s", '{"site": "%d", "floor": 2}', '{"site": "%d']
     Path(root, "readings.ndjson").write_text("\n".join(forms[n % 5] % n for n in range(1, 501)))
-    loaded, warehouse = {}, str(tmp_path / "warehouse")
-    stages = rows_moved(spark, lambda: loaded.update(ingest(spark, [root], warehouse, keep_extra_fields=True)))
+    raw, warehouse = {}, str(tmp_path / "warehouse")
+    stages = rows_moved(spark, lambda: raw.update(ingest(spark, [root], warehouse, keep_extra_fields=True)))
     accepted = [(n, str(n), 2 if n % 5 else None) for n in range(1, 501) if n % 5 in (0, 3)]
-    assert values(loaded["raw_telemetry"], "line_no", "site", "floor") == accepted
-    assert values(loaded["rejected_lines"], "line_no", "body") == [(n, forms[4] % n) for n in range(4, 501, 5)]
+    assert values(raw["raw_telemetry"], "line_no", "site", "floor") == accepted
+    assert values(raw["rejected_lines"], "line_no", "body") == [(n, forms[4] % n) for n in range(4, 501, 5)]
     # Each line once as parsed, then the two tables of lines and the lookups' two rows.
     assert sum(stage["written"] for stage in stages) == 500 + 200 + 100 + 2

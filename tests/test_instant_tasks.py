@@ -26,7 +26,7 @@ def test_more_readings_get_more_tasks_and_the_same_result(spark, configure, repo
     assert_same_rows(report(readings), expected)
 
 
-@pytest.mark.parametrize("report", [interpolate_glitches, stuck_sensor_runs])
+@pytest.mark.parametrize("report", [interpolate_glitches, stuck_sensor_runs, energy_per_sample])
 def test_a_history_too_long_for_a_task_is_split_with_the_same_result(spark, configure, report):
     temperatures = [-9999.0 if n % 300 < 12 else 50.0 + n // 40 for n in range(4000)]
     readings = staged(spark, [reading(at(n / 10), temperature_c=t) for n, t in enumerate(temperatures)])
