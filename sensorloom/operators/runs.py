@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sensorloom.operators.histories import CHUNK, Histories
 from sensorloom.schemas import TIME
-from sensorloom.sources.scratch import checkpoint
 
 _CHUNK_KEY = ["machine_id", CHUNK]
 
@@ -50,7 +49,9 @@ def find_runs(
     long_enough = F.col("run_length") >= min_length
     if histories.is_split:
         may_grow = (F.col("run_no") == 0) | F.col("_ends_chunk")
-        runs = _join_across_chunks(checkpoint(runs.filter(long_enough | may_grow)), values)
+        runs = _join_across_chunks(histories.compute(runs.filter(long_enough | may_grow)), values)
+    else:
+        runs = histories.compute(runs.filter(long_enough))
     return runs.filter(long_enough).drop(CHUNK, "_ends_chunk")
 
 
@@ -90,7 +91,9 @@ def nearest_known(instants: Histories, value: str) -> DataFrame:
     )
     if instants.is_split:
         at_chunk_edge = F.col("before").isNull() | F.col("after").isNull()
-        rows = _reach_across_chunks(checkpoint(rows.filter(is_missing | at_chunk_edge)))
+        rows = _reach_across_chunks(instants.compute(rows.filter(is_missing | at_chunk_edge)))
+    else:
+        rows = instants.compute(rows.filter(is_missing))
     return rows.filter(is_missing).select("machine_id", TIME, "before", "after")
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 def rows_moved(spark: SparkSession, action: Callable[[], object]) -> list[Counter]:
     """Run `action`, and give each of its stages' rows `read`, `written` and `shuffled`.
 
-    `most_fetched` is the most shuffled rows that one task got, and `most_memory` its most bytes of
-    sorts and hash tables.
+    `most_fetched` is the most shuffled rows that one task got, `most_sent` the most that one shuffled,
+    and `most_memory` its most bytes of sorts and hash tables.
     """
     [log] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
@@ -30,6 +30,7 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> list[Counte
                 if metrics := task.get("Task Metrics"):
                     stages[task["Stage ID"]] |= Counter(
                         most_fetched=metrics["Shuffle Read Metrics"]["Total Records Read"],
+                        most_sent=metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
                         most_memory=metrics["Peak Execution Memory"],
                     )
                     stages[task["Stage ID"]].update(
