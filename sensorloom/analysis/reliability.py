@@ -44,7 +44,7 @@ def fault_reliability(stg: DataFrame) -> DataFrame:
         hours_where(~was_down).alias("up_hours"),
         hours_where(was_down).alias("down_hours"),
     )
-    return totals.withColumns(
+    return instants.compute(totals).withColumns(
         {
             "mtbf_hours": F.try_divide("up_hours", "fault_count"),
             "mttr_hours": F.try_divide("down_hours", "fault_count"),
@@ -84,7 +84,8 @@ def energy_per_sample(stg: DataFrame) -> DataFrame:
     # A date whose only instant is the machine's last accrues nothing but is still listed.
     dates = F.array_distinct(F.array_compact(F.array("accrued_on", "seen_on")))
     return (
-        days.withColumn("reading_date", F.explode(dates))
+        instants.compute(days)
+        .withColumn("reading_date", F.explode(dates))
         .groupBy("machine_id", "reading_date")
         .agg(accrued("energy_kwh"), accrued("samples"))
         .withColumn("kwh_per_sample", F.try_divide("energy_kwh", "samples"))

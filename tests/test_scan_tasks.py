@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from sensorloom.analysis.reliability import energy_per_sample, fault_reliability
 from sensorloom.analysis.sensors import interpolate_glitches, stuck_sensor_runs
 from sensorloom.operators.histories import split_instants
 from sensorloom.session import TASK_ROWS
@@ -25,7 +26,9 @@ def readings(spark, tmp_path_factory, request):
     return spark.read.parquet(path)
 
 
-@pytest.mark.parametrize("report", [stuck_sensor_runs, interpolate_glitches])
+@pytest.mark.parametrize(
+    "report", [stuck_sensor_runs, interpolate_glitches, energy_per_sample, fault_reliability]
+)
 def test_no_scan_shuffles_more_than_a_task_can_sort(spark, configure, readings, report):
     expected = report(readings)
     configure(TASK_ROWS, 100)
