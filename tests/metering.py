@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 
 def rows_moved(spark: SparkSession, action: Callable[[], object]) -> list[Counter]:
-    """Run `action`, and give each of its stages' rows `read`, `written` and `shuffled`.
+    """Run `action`, and give each of its stages' rows `read`, `written`, `shuffled` and `fetched`.
 
     `most_fetched` is the most shuffled rows that one task got, `most_sent` the most that one shuffled,
     and `most_memory` its most bytes of sorts and hash tables.
@@ -37,5 +37,6 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> list[Counte
                         read=metrics["Input Metrics"]["Records Read"],
                         written=metrics["Output Metrics"]["Records Written"],
                         shuffled=metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+                        fetched=metrics["Shuffle Read Metrics"]["Total Records Read"],
                     )
     return list(stages.values())
